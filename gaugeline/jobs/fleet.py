@@ -15,7 +15,8 @@ from gaugeline.sources import storage
 from gaugeline.sources.keyed_table import KeyedTable
 from gaugeline.sources.sinks import label_path, write_labelled, write_once
 from gaugeline.sources.tables import from_records, read_table, stream_table
-from gaugeline.streaming.batches import Batch, last_state, run_batches
+from gaugeline.streaming.batches import Batch, run_batches
+from gaugeline.streaming.carried import CarriedState
 from gaugeline.streaming.keyed import KeyedLogic, keyed_process
 from gaugeline.streaming.ordered import continue_expiring_count, continue_sessions
 from gaugeline.streaming.runner import UNTIL_DRAINED, RunOptions, append_stream
@@ -135,9 +136,9 @@ def detect_sessions(
 
     readings = complete(_stream(spark, source)).select("sensor_id", "arrival_time")
     run_batches(readings, detect, output, options)
-    if end_of_input and (last := last_state(spark, options.checkpoint_for(output))):
-        number, still_open = last
-        write_once(still_open.withColumnsRenamed(names), ended_after(number))
+    carried = CarriedState(options.checkpoint_for(output))
+    if end_of_input and (number := carried.last_number(spark)) is not None:
+        write_once(carried.load(spark, number).withColumnsRenamed(names), ended_after(number))
 
 
 def count_with_expiry(
@@ -164,13 +165,14 @@ def run_sensor_logic(
     logic: KeyedLogic,
     state_schema: str,
     schema: str,
-    files_per_batch: int | None = None,
     options: RunOptions = UNTIL_DRAINED,
 ) -> None:
     """Run a caller's stateful Python logic on each sensor's finite readings, in arrival order."""
-    readings = finite(stream_table(spark, source, "readings", files_per_batch))
-    rows = readings.select("seq", *READING_FIELDS)
-    append_stream(keyed_process(rows, "sensor_id", "seq", logic, state_schema, schema), output, options)
+
+    def process(batch: Batch) -> None:
+        batch.append(keyed_process(batch, "sensor_id", "seq", logic, state_schema, schema), output)
+
+    run_batches(finite(_stream(spark, source)).select("seq", *READING_FIELDS), process, output, options)
 
 
 def trace_watermark(

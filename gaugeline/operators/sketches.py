@@ -59,6 +59,7 @@ def approx_frequent(df: DataFrame, column: str, share: float) -> DataFrame:
         df.withColumn("_merger", merger)
         .groupBy("_merger")
         .agg(sketch.alias("_sketch"), F.count("*").alias("_rows"))
+        .groupBy(F.lit("no input gives no group"))
         .agg(F.expr(top), F.sum("_rows").alias("_rows"))
         .select("_rows", F.inline("_top").alias(column, "n_estimate"))
         .where(F.col("n_estimate") >= F.col("_rows") * (0.75 * share))

@@ -5,14 +5,16 @@ batches were cut. These watermarks move with every row and give the same result
 ``time`` names a column of whole epoch seconds, and ``order`` one unique column.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import LongType
 
 from gaugeline.functions import measures as M
 from gaugeline.operators.scan import Scan
-from gaugeline.plans.hot_keys import json_array, with_rank_among
 from gaugeline.plans.lookups import group_limit
+from gaugeline.plans.ranges import NULL, array_constant, rank_among, sorted_rows
 from gaugeline.plans.sizing import reusable
 
 WATERMARK = "watermark"
@@ -96,20 +98,15 @@ def _with_watermark(df: DataFrame, marks: DataFrame, time: str, order: str, dela
     """
     marks = marks.select(order, (F.col(time) - delay).cast("bigint").alias("_mark"))
     marks, limit = marks.where("_mark IS NOT NULL"), group_limit(df)
-    few = marks.limit(limit + 1).orderBy(order).select(F.to_json(F.array(order)), "_mark").collect()
+    few = sorted_rows(marks.limit(limit + 1))
     if len(few) > limit:
         both = df.unionByName(marks, allowMissingColumns=True)
         scan = Scan(None, [order, "_mark"], before={WATERMARK: M.largest("_mark")})
         return scan.apply(both).where("_mark IS NULL").drop("_mark")
 
-    moves, levels = [], [None]
+    levels, highest = {NULL: NULL}, -math.inf
     for position, mark in few:
-        if levels[-1] is None or mark > levels[-1]:
-            if position == "[null]":
-                levels[0] = mark
-            else:
-                moves.append(position[1:-1])
-                levels.append(mark)
-    table = json_array(["null" if n is None else str(n) for n in levels], ArrayType(LongType()))
-    ranked = with_rank_among(df, order, moves, "_moves")
-    return ranked.withColumn(WATERMARK, F.get(table, "_moves")).drop("_moves")
+        if int(mark) > highest:
+            levels[position], highest = mark, int(mark)
+    moves_before = rank_among(F.col(order), list(levels), df.schema[order].dataType)
+    return df.withColumn(WATERMARK, F.get(array_constant(levels.values(), LongType()), moves_before))

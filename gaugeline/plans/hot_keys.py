@@ -4,34 +4,33 @@ A sample finds the keys that would overload a shuffle partition and places cuts
 columns. The sample decides only where work is done: results are the same for any cuts.
 """
 
-import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StructType
 
 from gaugeline.functions.columns import Names, as_names
-from gaugeline.plans.sizing import is_small, shuffle_partitions, sorted_sample
+from gaugeline.plans.ranges import rank_among, sorted_sample
+from gaugeline.plans.sizing import is_small, shuffle_partitions
 
 RANGE = "_range"
 RANGES_PER_PARTITION = 16
 SAMPLES_PER_RANGE = 16
 MAX_SAMPLE_SIZE = 2**20
 
-_POINT = "_point"
-
 
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of a frame's hot keys and the cuts through their rows. False if there are none."""
 
-    keys: Sequence[str]
-    order: Sequence[str]
+    keys: Sequence[str] = ()
     hashes: Sequence[int] = ()
-    cuts: Sequence[str] = ()
+    order: StructType | None = None
+    cuts: Sequence[tuple[str, ...]] = ()
 
     @classmethod
     def find(cls, df: DataFrame, key: Names, order: Names = None) -> "HotKeys":
@@ -40,63 +39,45 @@ class HotKeys:
         There can be at most two per partition. Without ``key`` the whole frame is one hot key.
         """
         keys, order = as_names(key), as_names(order)
-        if is_small(df):
-            return cls(keys, order)
+        if is_small(df, share=1 if keys else 1 / 3):
+            return cls()
         partitions = shuffle_partitions(df.sparkSession)
         size = min(partitions * RANGES_PER_PARTITION * SAMPLES_PER_RANGE, MAX_SAMPLE_SIZE)
-        sample = sorted_sample(df.withColumn(_POINT, _point(keys, order)), _POINT, size)
-        hashes = [json.loads(point)["_hash"] for point in sample]
-        hot = {value for value, n in Counter(hashes).items() if 2 * partitions * n > len(sample)}
-        hot_points = [point for point, value in zip(sample, hashes) if value in hot]
+        points = df.select(*order, _key_hash(keys).alias("_hash"))
+        sample = sorted_sample(points, size)
+        drawn = Counter(point[-1] for point in sample)
+        hot = {key_hash for key_hash, n in drawn.items() if 2 * partitions * n > len(sample)}
         step = max(len(sample) * SAMPLES_PER_RANGE // size, 1)
-        return cls(keys, order, sorted(hot), hot_points[step::step])
+        cuts = [point[:-1] for point in sample if point[-1] in hot][step::step]
+        return cls(keys, sorted(map(int, hot)), points.schema[:-1], cuts)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    @property
+    @cached_property
     def contains_row(self) -> Column:
         return _key_hash(self.keys).isin(*self.hashes)
 
     @property
     def has_heavy_ties(self) -> bool:
-        """Whether rows with one key and one order value, which no cut can part, fill a range."""
+        """Whether rows with equal order values, which no cut can part, fill a whole range."""
         return len(set(self.cuts)) < len(self.cuts)
 
     def with_range(self, df: DataFrame) -> DataFrame:
         """Add ``RANGE``: 0 for ordinary keys, and rising from 1 along the order of a hot key."""
-        if not self:
-            return df.withColumn(RANGE, F.lit(0))
-        points = df.withColumn(_POINT, F.when(self.contains_row, _point(self.keys, self.order)))
-        ranked = with_rank_among(points, _POINT, self.cuts, RANGE)
-        hot_range = F.when(F.col(_POINT).isNotNull(), F.col(RANGE) + 1)
-        return ranked.withColumn(RANGE, hot_range.otherwise(0)).drop(_POINT)
-
-
-def with_rank_among(df: DataFrame, column: str, cuts: Sequence[str], name: str) -> DataFrame:
-    """Add ``name``: how many of the sorted ``cuts`` (JSON texts) are below ``column``; 0 for null.
+        return df.withColumn(RANGE, self._range if self else F.lit(0))
 
-    This is a binary search with one projection per step, so it stays in generated code.
-    """
-    array_type = ArrayType(df.schema[column].dataType)
-    value, node = F.col(column), F.col("_node")
-    df = df.withColumn("_node", F.lit(0))
-    for level in reversed(range(len(cuts).bit_length())):
-        pivots = json_array(cuts[2**level - 1 :: 2 ** (level + 1)], array_type)
-        df = df.withColumn("_node", node * 2 + F.when(value > F.get(pivots, node), 1).otherwise(0))
-    # A filter on the rank must not be pushed through the steps, which would double it at each one.
-    # Catalyst pushes no filter through the generator that it depends on.
-    return df.withColumn(name, F.explode(F.array(node))).drop("_node")
-
-
-def json_array(values: Sequence[str], array_type: ArrayType) -> Column:
-    """An array constant from JSON texts. It reaches the JVM in one call, whatever its length."""
-    return F.from_json(F.lit(f"[{','.join(values)}]"), array_type)
+    @cached_property
+    def _range(self) -> Column:
+        leading = [cut[0] for cut in self.cuts]
+        if len(set(leading)) == len(set(self.cuts)):
+            rank = rank_among(F.col(self.order[0].name), leading, self.order[0].dataType)
+        else:
+            # The first column alone, which is far quicker to search, cannot tell the cuts apart.
+            template = "{" + ",".join(f'"{name}":%s' for name in self.order.names) + "}"
+            rank = rank_among(F.struct(*self.order.names), [template % c for c in self.cuts], self.order)
+        return F.when(self.contains_row, rank + 1).otherwise(0)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
-
-
-def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(_key_hash(keys).alias("_hash"), *order)

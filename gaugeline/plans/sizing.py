@@ -1,15 +1,14 @@
 """How large a frame is, and what follows from that."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeline.sources.storage import shared_path
 
-SMALL_INPUT_SETTING = "spark.gaugeline.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 4 * 2**20
+SMALL_INPUT_SETTING = "spark.gaugeline.smallInputRows"
+DEFAULT_SMALL_INPUT_ROWS = 400_000
 
-_GENEROUS_ROW_BYTES = 64
-_SAMPLE_SEED = 1
+_ROW_OVERHEAD_BYTES = 8
+_TYPICAL_COMPRESSION = 5
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -17,10 +16,15 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether all of ``df`` is less work than is worth dividing between tasks."""
-    limit = df.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    return estimated_bytes(df) <= int(limit)
+def estimated_rows(df: DataFrame) -> float:
+    """A rough row count from the size estimate. Unlike the size, dropping columns leaves it alone."""
+    return estimated_bytes(df) * _TYPICAL_COMPRESSION / (_ROW_OVERHEAD_BYTES + df._jdf.schema().defaultSize())
+
+
+def is_small(df: DataFrame, share: float = 1) -> bool:
+    """Whether ``df`` is within this ``share`` of the size up to which skew cannot hurt."""
+    limit = df.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_ROWS))
+    return estimated_rows(df) <= int(limit) * share
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -45,22 +49,3 @@ def materialize(df: DataFrame) -> DataFrame:
 def reusable(df: DataFrame) -> DataFrame:
     """``df``, materialized unless it is so small that computing it again costs less."""
     return df if is_small(df) else materialize(df)
-
-
-def sorted_sample(df: DataFrame, column: str, size: int) -> list[str]:
-    """At most ``size`` uniformly drawn values of ``column``, sorted, each as JSON text.
-
-    The sampling rate is guessed from the size estimate. Rows are counted only if that draws far
-    too few.
-    """
-
-    def draw(rate: float) -> list[str]:
-        drawn = df.select(column).sample(min(rate, 1.0), _SAMPLE_SEED)
-        ordered = drawn.orderBy(F.rand(_SAMPLE_SEED)).limit(size).orderBy(column)
-        return [row[0][1:-1] for row in ordered.select(F.to_json(F.array(column))).collect()]
-
-    guessed_rate = size * _GENEROUS_ROW_BYTES / max(estimated_bytes(df), 1)
-    sample = draw(guessed_rate)
-    if guessed_rate < 1 and len(sample) < size // 4:
-        sample = draw(size / max(df.count(), 1))
-    return sample

@@ -1,11 +1,10 @@
-"""Per-sensor layout, rolling values and streaming state over the stored ``readings``."""
+"""Per-sensor layout, display and streaming state over the stored ``readings``."""
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.functions import measures as M
 from gaugeline.jobs import fleet
-from gaugeline.operators import ingest, rolling
+from gaugeline.operators import ingest
 from gaugeline.operators.alerts import JUMP_THRESHOLD
 from gaugeline.queries import sql_parts as sql
 from gaugeline.queries.locations import new_output, replayed
@@ -28,19 +27,6 @@ def format_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 FORMAT_READINGS_SQL = f"SELECT seq, display FROM {sql.with_display('readings')}"
 
 
-def composite_key_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rolling count and maximum on another table, ``events``, with a key of two columns."""
-    events = load_table(spark, data_dir, "events").where("value IS NOT NULL")
-    measures = {"n": M.count(), "max_value": M.largest("value")}
-    return rolling.rolling_with_ties(events, ["user_id", "event_type"], "event_id", measures).drop("value")
-
-
-COMPOSITE_KEY_ROLLING_SQL = """
-    SELECT event_id, user_id, event_type, count(*) OVER so_far AS n, max(value) OVER so_far AS max_value
-    FROM events WHERE value IS NOT NULL
-    WINDOW so_far AS (PARTITION BY user_id, event_type ORDER BY event_id)"""
-
-
 def stream_sensor_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of each sensor's count, total, hottest and latest reading, kept by a stream."""
     output = new_output(spark)
@@ -101,16 +87,14 @@ def stream_custom_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, output, schema)
 
 
-def report_far_moves(state: tuple | None, readings: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
+def report_far_moves(state: tuple | None, readings: pa.RecordBatch) -> tuple[tuple, list[tuple]]:
     """Report a first reading, and then those over the jump threshold away from the last report."""
     reported, suppressed = state or (None, 0)
-    places, gaps = [], []
-    for place, temperature in enumerate(readings["temperature"].tolist()):
+    sensor_id, seq, reports = readings["sensor_id"][0].as_py(), readings["seq"].to_numpy(), []
+    for place, temperature in enumerate(readings["temperature"].to_numpy().tolist()):
         if reported is None or abs(temperature - reported) > JUMP_THRESHOLD:
-            places.append(place)
-            gaps.append(suppressed)
+            reports.append((seq[place], sensor_id, temperature, suppressed))
             reported, suppressed = temperature, 0
         else:
             suppressed += 1
-    reports = {name: readings[name].to_numpy()[places] for name in ("seq", "sensor_id", "temperature")}
-    return (reported, suppressed), pd.DataFrame({**reports, "n_suppressed": gaps})
+    return (reported, suppressed), reports

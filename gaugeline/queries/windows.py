@@ -139,3 +139,17 @@ SLIDING_COUNT_TOTAL_SQL = f"""
     FROM {sql.COMPLETE}
     WINDOW last_five AS (PARTITION BY sensor_id ORDER BY seq ROWS 4 PRECEDING)
     QUALIFY row_number() OVER {sql.BY_SENSOR} % 2 = 0"""
+
+
+def global_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole fleet's readings in blocks of a hundred, with the time that each block took to come."""
+    arrival = F.unix_millis("arrival_time")
+    block = {"first_seq": F.min("seq"), "last_seq": F.max("seq"), "span_ms": F.max(arrival) - F.min(arrival)}
+    return count_windows.global_count_window(_readings(spark, data_dir), "seq", 100, block)
+
+
+GLOBAL_COUNT_WINDOW_SQL = """
+    SELECT window_no, min(seq) AS first_seq, max(seq) AS last_seq, max(arrival) - min(arrival) AS span_ms
+    FROM (SELECT seq, floor(epoch_us(arrival_time) / 1000)::BIGINT AS arrival,
+                 (row_number() OVER (ORDER BY seq) + 99) // 100 AS window_no FROM readings)
+    GROUP BY window_no HAVING count(*) = 100"""

@@ -29,6 +29,16 @@ def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 BATCH_WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM {sql.WORDS} GROUP BY word"
 
 
+def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of a word in the stored lines, with the word's count so far."""
+    return words.running_word_count(load_table(spark, data_dir, "text_lines").select("seq", "line"), "seq")
+
+
+RUNNING_WORD_COUNT_SQL = f"""
+    SELECT seq, pos, word, row_number() OVER (PARTITION BY word ORDER BY seq, pos) AS n
+    FROM {sql.WORDS}"""
+
+
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words in a live feed, giving the count so far at every occurrence."""
     output = new_output(spark)
@@ -37,9 +47,7 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, output, f"{OCCURRENCE}, n BIGINT")
 
 
-STREAM_WORD_COUNT_SQL = f"""
-    SELECT seq, pos, word, row_number() OVER (PARTITION BY word ORDER BY seq, pos) AS n
-    FROM {sql.WORDS}"""
+STREAM_WORD_COUNT_SQL = RUNNING_WORD_COUNT_SQL
 
 
 def stream_windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,9 @@ def write_lines(lines: DataFrame, path: str) -> None:
     line = F.col("line")
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_PARTITION - 1) == 0
     guard = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
-    lines.select(F.concat(guard, line)).write.option("maxRecordsPerFile", 0).text(path)
+    # The generator makes the tasks evaluate the guard, even for rows that are held in memory.
+    in_tasks = lines.select(F.explode(F.array(line)).alias("line"))
+    in_tasks.select(F.concat(guard, line)).write.option("maxRecordsPerFile", 0).text(path)
 
 
 @dataclass(frozen=True)

@@ -53,8 +53,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, location = _resolve(spark, path)
-        file_system.delete(location, True)
+        discard_own(spark, path)
+
+
+def discard_own(spark: SparkSession, own_folder: str) -> None:
+    """Remove a working folder that this process made. Never for inputs, outputs or earlier runs."""
+    file_system, location = _resolve(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -10,33 +10,37 @@ earlier batches wrote. When Spark runs a batch again after a failure, no row is
 from collections.abc import Callable
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from gaugeline.plans.sizing import is_small
 from gaugeline.sources.keyed_table import KeyedTable
 from gaugeline.sources.sinks import run_together, write_once
-from gaugeline.sources.storage import child_names
+from gaugeline.streaming.carried import CarriedState
 from gaugeline.streaming.runner import RunOptions, run_stream
 
 
 class Batch:
     """One micro-batch. Its writes are queued, and run side by side once all are declared."""
 
-    def __init__(self, rows: DataFrame, number: int, checkpoint: str):
+    def __init__(self, rows: DataFrame, number: int, carried: CarriedState):
         self.rows, self.number = rows, number
-        self._checkpoint = checkpoint
+        self._carried = carried
         self._writes: list[Callable[[], bool | None]] = []
         self._held: list[DataFrame] = []
 
     @cached_property
     def state(self) -> DataFrame | None:
         """What the previous batch passed to :meth:`carry`; None in the very first batch."""
-        if self.number == 0:
-            return None
-        return self.rows.sparkSession.read.parquet(_state_path(self._checkpoint, self.number - 1))
+        return self._carried.load(self.rows.sparkSession, self.number - 1) if self.number else None
+
+    @cached_property
+    def held_rows(self) -> DataFrame:
+        """The rows, for operators that read them several times. A large batch is parsed only once."""
+        return self.rows if is_small(self.rows, share=1 / 3) else self.hold(self.rows)
 
     def carry(self, state: DataFrame) -> None:
         """Save ``state`` for the next batch, beside the stream's read position."""
-        self._writes.append(partial(write_once, state, _state_path(self._checkpoint, self.number)))
+        self._writes.append(partial(self._carried.save, state, self.number))
 
     def append(self, rows: DataFrame, output: str) -> None:
         """Add ``rows`` to the Parquet folder ``output``."""
@@ -78,20 +82,8 @@ def run_batches(
 
     Parse and project before this call: column pruning does not reach through a micro-batch.
     """
-    checkpoint = options.checkpoint_for(output)
+    carried = CarriedState(options.checkpoint_for(output))
     writer = stream.writeStream.outputMode(mode).foreachBatch(
-        lambda rows, number: Batch(rows, number, checkpoint).run(handler)
+        lambda rows, number: Batch(rows, number, carried).run(handler)
     )
     run_stream(writer, output, options)
-
-
-def last_state(spark: SparkSession, checkpoint: str) -> tuple[int, DataFrame] | None:
-    """The number of a stopped job's last batch and the state that it left, if any batch ran."""
-    numbers = [int(name) for name in child_names(spark, _state_path(checkpoint)) if name.isdigit()]
-    if not numbers:
-        return None
-    return max(numbers), spark.read.parquet(_state_path(checkpoint, max(numbers)))
-
-
-def _state_path(checkpoint: str, number: int | str = "") -> str:
-    return f"{checkpoint}/carried/{number}"

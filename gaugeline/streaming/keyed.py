@@ -1,40 +1,84 @@
-"""A caller's stateful Python logic for each key of a stream."""
+"""A caller's stateful Python logic for each key of a stream.
 
-from collections.abc import Callable, Iterator
+``applyInPandasWithState`` hands over a key's rows unsorted, so ordered logic would have to hold all
+of them in memory. Here Spark sorts them, and the logic gets them in pieces of one Arrow batch.
+"""
 
-import pandas as pd
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gaugeline.functions.columns import Names, as_names
+from gaugeline.streaming.batches import Batch
+
+KeyedLogic = Callable[[tuple | None, pa.RecordBatch], tuple[tuple | None, Iterable[tuple]]]
 
-KeyedLogic = Callable[[tuple | None, pd.DataFrame], tuple[tuple | None, pd.DataFrame]]
+_STATE = "_state"
 
 
 def keyed_process(
-    stream: DataFrame, key: Names, order: Names, logic: KeyedLogic, state_schema: str, schema: str
+    batch: Batch, key: Names, order: Names, logic: KeyedLogic, state_schema: str, schema: str
 ) -> DataFrame:
-    """Run ``logic(state, rows) -> (state, results)`` on each key's rows of each micro-batch.
+    """Run ``logic(state, rows) -> (state, results)`` along each key's rows, by rising ``order``.
 
-    The rows are sorted by ``order``. The state is None at first, lives in Spark's state store, and
-    is removed when the logic returns None for it.
+    The state is a tuple of ``state_schema``. It is None at first, and returning None releases it.
+    The results are tuples of ``schema``.
 
-    Arbitrary logic cannot be split, so a key's rows of one batch meet in one task: bound the
-    batches at the source. Logic made of counts, sums, extremes and previous values should use
-    :func:`gaugeline.streaming.ordered.continue_scan`, which has no such limit.
+    Arbitrary logic cannot be split, so one task works through all of a key's rows in the batch, in
+    constant memory. Logic made of counts, sums, extremes and previous values should use
+    :func:`gaugeline.streaming.ordered.continue_scan`, which shares out hot keys too.
     """
-    sort_columns = as_names(order)
-
-    def process(_: tuple, chunks: Iterator[pd.DataFrame], saved: GroupState):
-        rows = pd.concat(chunks).sort_values(sort_columns, ignore_index=True)
-        state, results = logic(saved.getOption, rows)
-        if state is None:
-            saved.remove()
-        else:
-            saved.update(state)
-        if len(results):
-            yield results
-
-    return stream.groupBy(*as_names(key)).applyInPandasWithState(
-        process, schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    keys, columns = as_names(key), batch.rows.columns
+    state_type = StructType.fromDDL(state_schema)
+    saved_type = batch.rows.select(*keys).schema[:].add(_STATE, state_type)
+    outcome_type = StructType().add("result", StructType.fromDDL(schema)).add("saved", saved_type)
+    arrow_schema = to_arrow_schema(outcome_type)
+
+    rows = batch.rows.withColumn(_STATE, F.lit(None).cast(state_type))
+    if batch.state is not None:
+        rows = rows.unionByName(batch.state, allowMissingColumns=True)
+    # A saved state has no order value, which sorts it ahead of its key's rows.
+    ordered = rows.repartition(*keys).sortWithinPartitions(F.xxhash64(*keys), *keys, *as_names(order))
+    outcomes = batch.hold(
+        ordered.mapInArrow(lambda chunks: _run(chunks, keys, columns, logic, arrow_schema), outcome_type)
     )
+    batch.carry(outcomes.where("saved IS NOT NULL").select("saved.*"))
+    return outcomes.where("result IS NOT NULL").select("result.*")
+
+
+def _run(
+    chunks: Iterator[pa.RecordBatch], keys: list[str], columns: list[str], logic: KeyedLogic, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    def pack(outcomes: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(pa.array(outcomes, pa.struct(schema)))
+
+    current, state = None, None
+    for chunk in chunks:
+        rows, outcomes = chunk.select(columns), []
+        for key, start, end in _runs_of_equal_keys(chunk, keys):
+            if key != current:
+                if state is not None:
+                    outcomes.append((None, (*current, state)))
+                current, state = key, None
+                if (saved := chunk[_STATE][start].as_py()) is not None:
+                    state, start = tuple(saved.values()), start + 1
+            if start < end:
+                state, results = logic(state, rows.slice(start, end - start))
+                outcomes.extend((result, None) for result in results)
+        yield pack(outcomes)
+    if state is not None:
+        yield pack([(None, (*current, state))])
+
+
+def _runs_of_equal_keys(chunk: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, int, int]]:
+    codes = [chunk[name].dictionary_encode(null_encoding="encode").indices for name in keys]
+    starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+    values = zip(*(chunk[name].take(starts).to_pylist() for name in keys))
+    for key, (start, end) in zip(values, pairwise([*starts.tolist(), chunk.num_rows])):
+        yield key, start, end

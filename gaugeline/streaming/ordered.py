@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import measures as M
 from gaugeline.functions.columns import Names, as_names
+from gaugeline.functions.numeric import floor_to
 from gaugeline.operators.count_windows import ORDINAL, Aggregates, CountWindows
+from gaugeline.operators.rolling import count_scan
 from gaugeline.operators.scan import Scan
 from gaugeline.operators.sessions import END, MICROS_PER_SECOND, Sessions
 from gaugeline.plans.hot_keys import HotKeys
+from gaugeline.plans.sizing import materialize
 from gaugeline.streaming.batches import Batch
 
 
@@ -26,15 +29,15 @@ def continue_scan(
     ``initial`` supplies the state to begin with, and is called in the very first batch only.
     """
     seed = initial() if initial and batch.state is None else batch.state
-    batch.carry(scan.final_values(batch.rows, seed))
-    return scan.apply(batch.rows, seed)
+    batch.carry(scan.final_values(batch.held_rows, seed))
+    return scan.apply(batch.held_rows, seed)
 
 
 def continue_count_windows(batch: Batch, windows: CountWindows, aggregates: Aggregates) -> DataFrame:
     """The count windows that the batch completes. The state is each key's last few rows."""
     keys, tail = as_names(windows.key), batch.state
     seed = None if tail is None else tail.groupBy(*keys).agg(F.max(ORDINAL).alias(ORDINAL))
-    numbered = batch.hold(windows.numbering.apply(batch.rows, seed)).withColumn("_new", F.lit(True))
+    numbered = batch.hold(windows.numbering.apply(batch.held_rows, seed)).withColumn("_new", F.lit(True))
     if tail is not None:
         numbered = numbered.unionByName(tail.withColumn("_new", F.lit(False)))
     batch.carry(_last_rows(numbered.drop("_new"), keys, max(windows.size - 1, 1)))
@@ -48,23 +51,32 @@ def continue_expiring_count(
 
     Rows are taken by the timestamp ``time``. A key that has been silent for more than ``silence``
     seconds counts from 1 again, and its state is released as soon as the stream is that far.
+
+    No such pause fits inside a cell of ``silence`` seconds. So the restarts are worked out on a
+    small table of cells, and the rows are then numbered within their cell.
     """
-    keys, order = as_names(key), ["_micros", *as_names(tie_break)]
-    rows, limit = batch.rows.withColumn("_micros", F.unix_micros(time)), silence * MICROS_PER_SECOND
-    hot = HotKeys.find(rows, keys, order)
-    counting = Scan(keys, order, so_far={"n": M.count()}, before={"_heard": M.largest("_micros")})
-    forgotten = F.when(F.col("_micros") - F.col("_heard") > limit, F.col("n") - 1).otherwise(0)
-    forgetting = Scan(keys, order, so_far={"_forgotten": M.largest(forgotten)})
-    counted = forgetting.apply(counting.apply(rows, batch.state, hot), hot=hot)
-    counted = batch.hold(counted.selectExpr(*rows.columns, "n - _forgotten AS n"))
-
-    heard = counted.selectExpr(*keys, "n", "_micros AS _heard")
+    keys, limit = as_names(key), silence * MICROS_PER_SECOND
+    micros = F.unix_micros(time)
+    rows = batch.rows.withColumn("_cell", floor_to(micros, limit))
+    extent = [F.min(micros).alias("_first"), F.max(micros).alias("_last"), F.count("*").alias("_rows")]
+    cells = materialize(rows.groupBy(*keys, "_cell").agg(*extent))
+
+    hot = HotKeys.find(cells, keys, "_cell")
+    counting = Scan(keys, "_cell", so_far={"n": M.total("_rows")}, before={"_heard": M.largest("_last")})
+    forgotten = F.expr(f"if(_first - _heard > {limit}, n - _rows, 0)")
+    forgetting = Scan(keys, "_cell", so_far={"_forgotten": M.largest(forgotten)})
+    cells = forgetting.apply(counting.apply(cells, batch.state, hot), hot=hot)
+
+    heard = cells.selectExpr(*keys, "n - _forgotten AS n", "_last AS _heard")
     if batch.state is not None:
         heard = heard.unionByName(batch.state)
     recent = heard.where(F.col("_heard") >= heard.agg(F.max("_heard") - limit).scalar())
-    last = recent.groupBy(*keys).agg(F.max(F.struct("_heard", "n")).alias("_last"))
-    batch.carry(last.select(*keys, "_last.*"))
-    return counted.drop("_micros")
+    last = recent.groupBy(*keys).agg(F.max(F.struct("_heard", "n")).alias("_state"))
+    batch.carry(last.select(*keys, "_state.*"))
+
+    at_cell_start = cells.selectExpr(*keys, "_cell", "n - _forgotten - _rows AS n")
+    numbering = count_scan([*keys, "_cell"], [time, *as_names(tie_break)])
+    return numbering.apply(rows, at_cell_start).drop("_cell")
 
 
 def continue_sessions(batch: Batch, sessions: Sessions, still_open: DataFrame | None) -> DataFrame:

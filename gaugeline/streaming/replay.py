@@ -6,12 +6,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from gaugeline.plans.hot_keys import with_rank_among
-from gaugeline.plans.sizing import estimated_bytes, sorted_sample
+from gaugeline.plans.ranges import rank_among, sorted_sample
+from gaugeline.plans.sizing import estimated_rows
 from gaugeline.sources import storage
 
 MIN_INCREMENTS, MAX_INCREMENTS = 2, 4096
-BYTES_PER_CORE = 128 * 2**20
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 25_000, 10_000_000
 SAMPLES_PER_INCREMENT = 128
 
 
@@ -30,16 +30,23 @@ def replay(table: DataFrame, order: str, increments: int | None = None) -> Itera
     of tasks. The table is copied once, without a shuffle, and the copy is removed at the end.
     """
     spark = table.sparkSession
+    rows_per_core = estimated_rows(table) / spark.sparkContext.defaultParallelism
     if increments is None:
-        waves = estimated_bytes(table) / (BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-        increments = min(max(math.ceil(waves), MIN_INCREMENTS), MAX_INCREMENTS)
-    sample = sorted_sample(table, order, increments * SAMPLES_PER_INCREMENT)
-    cuts = [sample[len(sample) * cut // increments] for cut in range(1, increments) if sample]
+        increments = _clamp(rows_per_core / MAX_ROWS_PER_TASK, MIN_INCREMENTS, MAX_INCREMENTS)
+    sample = sorted_sample(table.select(order), increments * SAMPLES_PER_INCREMENT)
+    cuts = [sample[len(sample) * cut // increments][0] for cut in range(1, increments) if sample]
+    numbered = table.withColumn("increment", rank_among(table[order], cuts, table.schema[order].dataType))
+    # Only some tasks write a given increment, but all cores should get a file of it to read.
+    rows_per_file = _clamp(rows_per_core / increments, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
 
     with storage.scratch_folder(spark, "replay") as folder:
         waiting, landing = f"{folder}/waiting", storage.make_folder(spark, f"{folder}/landing")
-        with_rank_among(table, order, cuts, "increment").write.parquet(waiting, partitionBy="increment")
+        numbered.write.option("maxRecordsPerFile", rows_per_file).parquet(waiting, partitionBy="increment")
         for number in range(increments):
             if storage.exists(spark, source := f"{waiting}/increment={number}"):
                 storage.rename(spark, source, f"{landing}/{number}")
             yield Landing(landing, is_complete=number == increments - 1)
+
+
+def _clamp(value: float, lowest: int, highest: int) -> int:
+    return min(max(math.ceil(value), lowest), highest)

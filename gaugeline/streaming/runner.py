@@ -1,8 +1,8 @@
 """Starting, awaiting and restarting streaming queries."""
 
 import logging
-import time
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -49,7 +49,7 @@ def run_stream(writer: DataStreamWriter, output: str, options: RunOptions) -> No
             logger.warning("stream to %s failed; %d restarts left", output, restarts_left)
         finally:
             query.stop()
-        time.sleep(options.restart_delay)
+        sleep(options.restart_delay)
 
 
 def append_stream(

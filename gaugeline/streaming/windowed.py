@@ -31,7 +31,7 @@ def continue_event_counts(
     The state is the open windows' counts and largest times. A partition's largest time always lies
     in an open window, so this also restores the watermark.
     """
-    rows, seen, lanes = batch.rows, batch.state, as_names(partition)
+    rows, seen, lanes = batch.held_rows, batch.state, as_names(partition)
     if partition:
         rows = slowest_partition_watermark(rows, partition, partitions, time, order, delay, seen)
     else:

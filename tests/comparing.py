@@ -34,10 +34,12 @@ def run_sql(statement: str, data_dir: str | Path) -> tuple[list[str], list[tuple
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> None:
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> int:
+    """Compare columns and rows, and return the number of rows."""
     columns, rows = run_sql(statement, data_dir)
     assert actual.columns == columns
     assert_same_rows(actual, rows)
+    return len(rows)
 
 
 def _sort_key(row: tuple) -> tuple:
