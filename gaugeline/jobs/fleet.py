@@ -88,7 +88,7 @@ def keep_window_counts(
     def count(batch: Batch) -> None:
         windows, too_late = continue_event_counts(batch, "ts", "seq", size, delay + lateness)
         batch.upsert(windows, table)
-        batch.append(too_late.select(*batch.rows.columns), label_path(output, "late"))
+        batch.append(too_late, label_path(output, "late"))
 
     run_batches(timed(_stream(spark, source)), count, output, options)
 
@@ -159,18 +159,12 @@ def count_with_expiry(
 
 
 def run_sensor_logic(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    logic: KeyedLogic,
-    state_schema: str,
-    schema: str,
-    options: RunOptions = UNTIL_DRAINED,
+    spark: SparkSession, source: str, output: str, logic: KeyedLogic, options: RunOptions = UNTIL_DRAINED
 ) -> None:
     """Run a caller's stateful Python logic on each sensor's finite readings, in arrival order."""
 
     def process(batch: Batch) -> None:
-        batch.append(keyed_process(batch, "sensor_id", "seq", logic, state_schema, schema), output)
+        batch.append(keyed_process(batch, "sensor_id", "seq", logic), output)
 
     run_batches(finite(_stream(spark, source)).select("seq", *READING_FIELDS), process, output, options)
 

@@ -1,8 +1,9 @@
 """Streaming jobs that subscribe to a message topic."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions import measures as M
 from gaugeline.functions.text import ordered_concat
 from gaugeline.operators import delivery, ingest
 from gaugeline.operators.alerts import JUMP_THRESHOLD, JumpRule
@@ -10,6 +11,7 @@ from gaugeline.operators.count_windows import CountWindows
 from gaugeline.operators.delivery import POSITION
 from gaugeline.operators.ingest import READING_FIELDS
 from gaugeline.operators.rolling import count_scan
+from gaugeline.operators.scan import Scan
 from gaugeline.sources.sinks import QUARANTINE, label_path, read_output
 from gaugeline.sources.topics import Topic
 from gaugeline.streaming.batches import Batch, run_batches
@@ -74,10 +76,14 @@ def position_windows(
     text = F.concat("position", "body", F.lit(MEMBER_END))
     if size == 1:
         append_stream(envelopes.select("seq", text.alias("window_text")), output, options)
-    else:
-        members = envelopes.select("seq", "position", text.alias("text"))
-        windows = CountWindows("position", "seq", size, size)
-        _append_window_texts(members, windows, F.col("seq"), output, options)
+        return
+    windows = CountWindows("position", "seq", size, size)
+    aggregates = {"seq": F.max("seq"), "window_text": ordered_concat(text, "seq")}
+
+    def emit(batch: Batch) -> None:
+        batch.append(continue_count_windows(batch, windows, aggregates).select(*aggregates), output)
+
+    run_batches(envelopes.select("seq", "position", "body"), emit, output, options)
 
 
 def pair_records(
@@ -93,9 +99,14 @@ def pair_records(
     have no bearing on the pairing.
     """
     text = F.concat("body", "position") if keyed_by_body else F.concat("position", "body")
+    scan = Scan(None, "seq", so_far={"number": M.count()}, before={"earlier": M.latest("text")})
+
+    def pair_up(batch: Batch) -> None:
+        closers = continue_scan(batch, scan).where("number % 2 = 0")
+        batch.append(closers.selectExpr("number div 2 AS pair_no", "earlier || text AS window_text"), output)
+
     members = _envelopes(_subscribe(spark, topic, output, options)).select("seq", text.alias("text"))
-    pairs = CountWindows(None, "seq", size=2, slide=2)
-    _append_window_texts(members, pairs, F.col("window_no").alias("pair_no"), output, options)
+    run_batches(members, pair_up, output, options)
 
 
 def ingest_integers(
@@ -199,15 +210,3 @@ def _subscribe(spark: SparkSession, topic: Topic, output: str, options: RunOptio
 
 def _envelopes(log: DataFrame) -> DataFrame:
     return ingest.split_envelope(ingest.kafka_with_position(log, "envelope"))
-
-
-def _append_window_texts(
-    members: DataFrame, windows: CountWindows, identity: Column, output: str, options: RunOptions
-) -> None:
-    aggregates = {"seq": F.max("seq"), "window_text": ordered_concat("text", "seq")}
-
-    def emit(batch: Batch) -> None:
-        full = continue_count_windows(batch, windows, aggregates)
-        batch.append(full.select(identity, "window_text"), output)
-
-    run_batches(members, emit, output, options)

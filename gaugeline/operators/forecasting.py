@@ -2,14 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import Names, as_names
 from gaugeline.functions.numeric import quotient
 from gaugeline.operators.alerts import JUMP_THRESHOLD, JumpRule
-from gaugeline.operators.rolling import count_scan
-from gaugeline.plans.hot_keys import HotKeys
+from gaugeline.plans.hot_keys import RANGE
 from gaugeline.plans.lookups import attach
 from gaugeline.plans.sizing import materialize
 
@@ -31,27 +30,32 @@ def fit_next_value(
     training pairs, or with one previous value only, give no row.
     """
     keys, rule = as_names(key), JumpRule(key, value, order, max_step)
-    rows = df.select(*keys, order, value)
-    hot = HotKeys.find(rows, keys, order)
     x, y = F.col(rule.previous), F.col(value)
-    pairs = rule.scan.apply(rows, hot=hot).where(F.abs(y - x) <= max_step)
-    pairs = materialize(count_scan(keys, order, "_number").apply(pairs, hot=hot).drop(order))
+    rows, within_range = rule.scan.apply_by_range(df.select(*keys, order, value))
+    place = F.row_number().over(within_range).alias("_place")
+    pairs = materialize(rows.where(F.abs(y - x) <= max_step).select(*keys, RANGE, place, x, y))
+    pairs = attach(pairs, _training_quotas(pairs, keys, train_share), [*keys, RANGE])
 
-    n_train = quotient(F.count("*") * train_share.numerator, train_share.denominator)
-    sizes = pairs.groupBy(*keys).agg(n_train.alias("n_train")).where(F.col("n_train") >= min_train)
     line = [F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept")]
     models = (
-        attach(pairs, sizes, keys)
-        .where("_number <= n_train")
-        .groupBy(*keys, "n_train")
-        .agg(*line, (F.min(x) < F.max(x)).alias("_varies"))
-        .where("_varies")
+        pairs.where("_place <= _quota")
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n_train"), *line, (F.min(x) < F.max(x)).alias("_varies"))
+        .where(F.col("_varies") & (F.col("n_train") >= min_train))
     )
     error = F.abs(y - (F.col("intercept") + F.col("slope") * x))
     return (
-        attach(pairs, models, keys)
-        .where("_number > n_train")
+        attach(pairs.where("_place > _quota"), models, keys)
         .groupBy(*keys, "n_train", "slope", "intercept")
         .agg(F.count("*").alias("n_test"), F.avg(error).alias("test_error"))
         .select(*keys, "n_train", "n_test", "slope", "intercept", "test_error")
     )
+
+
+def _training_quotas(pairs: DataFrame, keys: list[str], share: Fraction) -> DataFrame:
+    """For each key and range, how many training pairs the key still needs when the range begins."""
+    sizes = pairs.groupBy(*keys, RANGE).agg(F.count("*").alias("_pairs"))
+    of_key = Window.partitionBy(*keys)
+    wanted = quotient(F.sum("_pairs").over(of_key) * share.numerator, share.denominator)
+    earlier = F.sum("_pairs").over(of_key.orderBy(RANGE)) - F.col("_pairs")
+    return sizes.select(*keys, RANGE, (wanted - earlier).alias("_quota"))

@@ -13,7 +13,7 @@ from gaugeline.functions import measures as M
 from gaugeline.operators.scan import Scan
 from gaugeline.operators.time_windows import BOUNDS, Windows
 from gaugeline.operators.watermarks import WATERMARK, bounded_watermark
-from gaugeline.plans.sizing import reusable
+from gaugeline.plans.sizing import materialize
 
 
 def is_past(lateness: int = 0) -> Column:
@@ -77,7 +77,7 @@ def counts_with_lateness(
         F.when(is_past() | lifts, F.col(order)).alias(order),
         F.when(lifts, lifted).alias("_lifted"),
     )
-    events = reusable(events.agg(F.count("*").alias("n")))
+    events = materialize(events.agg(F.count("*").alias("n")))
 
     on_time = events.where("NOT is_update").groupBy(*BOUNDS).agg(F.sum("n").alias("n"))
     corrections = Scan(BOUNDS, order, so_far={"n": M.total("n")})

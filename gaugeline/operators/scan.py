@@ -9,15 +9,15 @@ the stored values as the lead-in.
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import Names, as_names
 from gaugeline.functions.measures import Measures, aggregates, contributions, merged
 from gaugeline.plans.hot_keys import RANGE, HotKeys
+from gaugeline.plans.sorting import GROUP_HASH, ordered_window
 
 _IS_ROW = "_is_row"
-_GROUP_HASH = "_group_hash"
 
 
 @dataclass(frozen=True)
@@ -47,19 +47,38 @@ class Scan:
         ``seed`` holds the :meth:`final_values` of rows that came before ``df``. Pass ``hot`` to
         share one sample between several scans with the same key and order.
         """
+        return self.apply_by_range(df, seed, hot)[0].drop(RANGE, GROUP_HASH)
+
+    def apply_by_range(
+        self, df: DataFrame, seed: DataFrame | None = None, hot: HotKeys | None = None
+    ) -> tuple[DataFrame, WindowSpec]:
+        """Like :meth:`apply`, but keep ``RANGE`` and also return the window over a key's range.
+
+        Further window functions over it need no new shuffle or sort.
+        """
         group, order = as_names(self.key), as_names(self.order)
         if hot is None:
             hot = HotKeys.find(df, group, order)
         rows, lead_ins = df.withColumns(contributions(self.measures)), seed
         if hot:
-            rows, lead_ins = hot.with_range(rows), self._lead_ins(rows, seed, hot)
+            lead_ins = self._lead_ins(rows, seed, hot)
             group.append(RANGE)
+        rows = hot.with_range(rows)
         if lead_ins is not None:
-            rows = rows.withColumn(_IS_ROW, F.lit(True))
-            rows = rows.unionByName(lead_ins, allowMissingColumns=True)
+            rows = rows.withColumn(_IS_ROW, F.lit(True)).unionByName(lead_ins, allowMissingColumns=True)
             order.append(_IS_ROW)
-        rows = self._run_windows(rows, group, order)
-        return rows if lead_ins is None else rows.where(_IS_ROW).drop(_IS_ROW, RANGE)
+
+        # Partitioned by the group alone, the rows also suit a later aggregate by the key.
+        rows, window = ordered_window(rows.repartition(*group) if group else rows, group, order)
+        between = window.rangeBetween if self.with_ties else window.rowsBetween
+        through_row = between(Window.unboundedPreceding, Window.currentRow)
+        ahead_of_row = window.rowsBetween(Window.unboundedPreceding, -1)
+        results = {name: m.of_frame(through_row) for name, m in merged(self.so_far).items()}
+        results |= {name: m.of_frame(ahead_of_row) for name, m in merged(self.before).items()}
+        rows = rows.withColumns(results)
+        if lead_ins is not None:
+            rows = rows.where(_IS_ROW).drop(_IS_ROW)
+        return rows, window.orderBy(*as_names(self.order))
 
     def final_values(self, df: DataFrame, seed: DataFrame | None = None) -> DataFrame:
         """One row per key, with every measure over ``seed`` followed by all of ``df``."""
@@ -70,19 +89,6 @@ class Scan:
         both = seed.withColumn(RANGE, F.lit(0)).unionByName(finals.withColumn(RANGE, F.lit(1)))
         return both.groupBy(*keys).agg(*aggregates(merged(self.measures), RANGE))
 
-    def _run_windows(self, rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-        if group:
-            # Spark's sort looks at the first 8 bytes first, which ids like "sensor_12" all share.
-            rows = rows.repartition(*group).withColumn(_GROUP_HASH, F.xxhash64(*group))
-            group = [_GROUP_HASH, *group]
-        window = Window.partitionBy(*group).orderBy(*order)
-        between = window.rangeBetween if self.with_ties else window.rowsBetween
-        through_row = between(Window.unboundedPreceding, Window.currentRow)
-        ahead_of_row = window.rowsBetween(Window.unboundedPreceding, -1)
-        results = {name: m.of_frame(through_row) for name, m in merged(self.so_far).items()}
-        results |= {name: m.of_frame(ahead_of_row) for name, m in merged(self.before).items()}
-        return rows.withColumns(results).drop(_GROUP_HASH)
-
     def _lead_ins(self, rows: DataFrame, seed: DataFrame | None, hot: HotKeys) -> DataFrame:
         keys, measures = as_names(self.key), merged(self.measures)
         ranges = hot.with_range(rows.where(hot.contains_row)).groupBy(*keys, RANGE)

@@ -14,6 +14,8 @@ from gaugeline.functions import measures as M
 from gaugeline.functions.columns import ColumnOrName, Names, as_column, as_names
 from gaugeline.functions.numeric import floor_to
 from gaugeline.operators.time_windows import is_timestamp
+from gaugeline.plans.sizing import is_small
+from gaugeline.plans.sorting import GROUP_HASH, ordered_window
 
 START, END = "session_start", "session_end"
 GAPS_PER_BLOCK = 4096
@@ -48,6 +50,8 @@ class Sessions:
         spans = cells.agg(*bounds, *M.aggregates(self.measures)).drop("_cell")
         if earlier is not None:
             spans = spans.unionByName(earlier)
+        if is_small(df):
+            return self._merge(spans, F.lit(0))
 
         length = self.gap * GAPS_PER_BLOCK
         within_blocks = self._merge(spans, floor_to(F.col(END) - self.gap, length))
@@ -57,16 +61,13 @@ class Sessions:
 
     def _merge(self, spans: DataFrame, region: Column) -> DataFrame:
         group = [*as_names(self.key), "_region"]
-        by_start = Window.partitionBy(*group).orderBy(START)
+        spans, by_start = ordered_window(spans.withColumn("_region", region), group, START)
         reach = F.max(END).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = (
-            spans.withColumn("_region", region)
-            .withColumn("_opens", F.col(START) > reach)
-            .withColumn("_number", F.count_if("_opens").over(by_start))
-        )
+        marked = spans.withColumn("_opens", F.col(START) > reach)
+        numbered = marked.withColumn("_number", F.count_if("_opens").over(by_start))
         bounds = [F.min(START).alias(START), F.max(END).alias(END)]
-        merged = numbered.groupBy(*group, "_number")
-        return merged.agg(*bounds, *M.aggregates(M.merged(self.measures))).drop("_region", "_number")
+        merged = numbered.groupBy(GROUP_HASH, *group, "_number").agg(*bounds, *M.aggregates(M.merged(self.measures)))
+        return merged.drop(GROUP_HASH, "_region", "_number")
 
 
 def session_summary(

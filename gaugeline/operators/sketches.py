@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import ColumnOrName
-from gaugeline.operators.time_windows import BOUNDS, PANE, Windows
+from gaugeline.operators.time_windows import BOUNDS, PANE, Panes, Windows
 from gaugeline.plans.sizing import shuffle_partitions
 
 
@@ -20,10 +20,11 @@ def approx_distinct_per_window(
     """
     # The sketch would skip empty strings, so it is given hashes.
     sketch = F.hll_sketch_agg(F.xxhash64(value), precision).alias("_sketch")
-    rows = windows.with_pane(df.where(F.col(value).isNotNull()), time)
-    panes = rows.groupBy(PANE).agg(F.count("*").alias("n"), sketch)
+    panes = Panes(windows, key=None)
+    rows = panes.with_pane(df.where(F.col(value).isNotNull()), time)
+    partial = rows.groupBy(PANE).agg(F.count("*").alias("n"), sketch)
     distinct = F.hll_sketch_estimate(F.hll_union_agg("_sketch"))
-    return windows.combine_panes(panes, None, [F.sum("n").alias("n"), distinct.alias(name)])
+    return panes.combine(partial, [F.sum("n").alias("n"), distinct.alias(name)])
 
 
 def approx_quantiles_per_window(
@@ -39,7 +40,7 @@ def approx_quantiles_per_window(
     Each estimate is one of the window's values, within ``rank_error * n`` of the wanted rank.
     """
     estimates = F.percentile_approx(value, list(quantiles.values()), math.ceil(1 / rank_error))
-    grouped = windows.assign(df.where(F.col(time).isNotNull()), time).groupBy(*BOUNDS)
+    grouped = windows.assign(df, time).groupBy(*BOUNDS)
     summary = grouped.agg(F.count(value).alias("n"), estimates.alias("_estimates"))
     named = [F.col("_estimates")[place].alias(name) for place, name in enumerate(quantiles)]
     return summary.select(*BOUNDS, "n", *named)

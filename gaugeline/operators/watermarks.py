@@ -6,6 +6,7 @@ batches were cut. These watermarks move with every row and give the same result
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +39,16 @@ def slowest_partition_watermark(
     order: str,
     delay: int,
     seen: DataFrame | None = None,
+    keep: Callable[[DataFrame], DataFrame] = reusable,
 ) -> DataFrame:
     """Add ``watermark``: the smallest of the partitions' own watermarks.
 
     It is null until ``partitions`` different partitions have delivered a row, so a partition that
     starts late or stalls holds windows open instead of losing its rows. ``seen`` holds the
-    ``partition`` and ``time`` values that came before all of ``df``.
+    ``partition`` and ``time`` values that came before all of ``df``. ``keep`` stores the
+    intermediate results that are read more than once.
     """
-    arrivals = reusable(_first_arrivals(df, [partition, time], order, seen))
+    arrivals = keep(_first_arrivals(df, [partition, time], order, seen))
     progress = arrivals.groupBy(partition).agg(F.max(time).alias(time))
     started, slowest = progress.agg(F.count("*"), F.min(time)).first()
     if started > partitions:
@@ -57,7 +60,7 @@ def slowest_partition_watermark(
     arrivals = Scan(partition, order, before={"_was_at": M.largest(time)}).apply(arrivals)
     left_behind = arrivals.groupBy(F.col("_was_at").alias(time)).agg(F.max(order).alias("_left_at"))
     final_time = df.sparkSession.range(slowest, slowest + 1).toDF(time)
-    levels = reusable(left_behind.unionByName(final_time, allowMissingColumns=True))
+    levels = keep(left_behind.unionByName(final_time, allowMissingColumns=True))
     reached = Scan(None, time, before={order: M.largest("_left_at")}).apply(levels)
     return _with_watermark(df, reached.where(F.col(time) <= slowest), time, order, delay)
 

@@ -16,9 +16,10 @@ from gaugeline.functions.columns import ColumnOrName, Names, as_column, as_names
 from gaugeline.functions.numeric import quotient
 from gaugeline.functions.text import ordered_list
 from gaugeline.operators.rolling import running_count
-from gaugeline.operators.time_windows import BOUNDS, PANE, Windows
+from gaugeline.operators.time_windows import BOUNDS, PANE, Panes, Windows
 from gaugeline.plans.lookups import attach, group_limit, split_oversized
 from gaugeline.plans.sizing import materialize
+from gaugeline.plans.sorting import GROUP_HASH
 
 Rule = Callable[[Column, Column], Column]
 
@@ -51,14 +52,14 @@ def window_aggregate(
     accumulator: Accumulator,
 ) -> DataFrame:
     """Run ``accumulator`` over each window's ``member`` values, by rising ``order``."""
-    keys = as_names(key)
-    df = df.where(F.col(time).isNotNull())
+    keys, panes = as_names(key), Panes(windows, key)
+    df = df.withColumn(_MEMBERS, as_column(member))
     if windows.overlap and accumulator.any_order and accumulator.merge:
-        panes = _accumulate(windows.with_pane(df, time), [*keys, PANE], order, member, accumulator)
-        state = F.aggregate(F.collect_list(_STATE), accumulator.start, accumulator.merge)
-        states = windows.combine_panes(panes, keys, [state.alias(_STATE)])
+        rows = panes.with_blocks(panes.with_pane(df, time))
+        states = panes.collect(_accumulate(rows, panes.block_key, [PANE], order, accumulator), _STATE)
+        states = states.withColumn(_STATE, F.aggregate(_STATE, accumulator.start, accumulator.merge))
     else:
-        states = _accumulate(windows.assign(df, time), [*keys, *BOUNDS], order, member, accumulator)
+        states = _accumulate(windows.assign(df, time), [*keys, *BOUNDS], [], order, accumulator)
     finished = states.withColumn(_STATE, accumulator.finish(F.col(_STATE)))
     return finished.select(*keys, *BOUNDS, f"{_STATE}.*")
 
@@ -116,20 +117,20 @@ def window_apply(
     ``window`` is a struct of the key and the bounds, and ``members`` an unsorted array. The logic
     returns an array of structs with the fields of ``schema``, one for each result row.
 
-    A window too large for an array goes to ``for_oversized(rows, group)`` instead, which states
+    Windows in a stretch too dense for arrays go to ``for_oversized(rows, group)`` instead, which states
     the same logic with DataFrame operations. Leave it out only if every window fits in memory.
     """
-    group = [*as_names(key), *BOUNDS]
+    group, panes = [*as_names(key), *BOUNDS], Panes(windows, key)
     fields = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
-    rows, oversized = windows.assign(df.where(F.col(time).isNotNull()), time), None
+    rows, oversized = panes.with_blocks(panes.with_pane(df, time)), None
     if for_oversized:
-        rows, oversized = split_oversized(rows, group)
-    whole = rows.groupBy(*group).agg(F.collect_list(member).alias(_MEMBERS))
-    results = whole.select(*group, F.inline(logic(F.struct(*group), F.col(_MEMBERS))))
-    results = results.select(*group, *fields)
+        rows, oversized = split_oversized(rows, panes.block_key)
+    by_pane = _gather(rows, panes.block_key, [PANE], F.collect_list(member))
+    outcomes = logic(F.struct(*group), F.flatten(_MEMBERS))
+    results = panes.collect(by_pane, _MEMBERS).select(*group, F.inline(outcomes)).select(*group, *fields)
     if oversized is None:
         return results
-    return results.union(for_oversized(oversized, group).select(*group, *fields))
+    return results.union(for_oversized(panes.assign(oversized), group).select(*group, *fields))
 
 
 def window_apply_pandas(
@@ -144,25 +145,31 @@ def window_apply_pandas(
 
     For logic that expressions cannot state. Each window must fit in a worker's memory.
     """
-    rows = windows.assign(df.where(F.col(time).isNotNull()), time)
-    return rows.groupBy(*as_names(key), *BOUNDS).applyInPandas(logic, schema)
+    return windows.assign(df, time).groupBy(*as_names(key), *BOUNDS).applyInPandas(logic, schema)
+
+
+def _gather(rows: DataFrame, together: list[str], within: list[str], members: Column) -> DataFrame:
+    """An array of ``members`` per group. Arrays are no smaller than rows, so the shuffle comes first."""
+    shuffled = rows.repartition(*together)
+    grouped = shuffled.groupBy(F.xxhash64(*together, *within).alias(GROUP_HASH), *together, *within)
+    return grouped.agg(members.alias(_MEMBERS)).drop(GROUP_HASH)
 
 
 def _accumulate(
-    df: DataFrame, group: list[str], order: Names, member: ColumnOrName, rules: Accumulator
+    df: DataFrame, together: list[str], within: list[str], order: Names, rules: Accumulator
 ) -> DataFrame:
-    """The final accumulator state of each group."""
-    rows = df.select(*group, *as_names(order), as_column(member).alias(_MEMBERS))
-    members = ordered_list(_MEMBERS, order).alias(_MEMBERS)
+    """The final state of each group. The rows are shuffled by ``together`` and parted by ``within``."""
+    group = [*together, *within]
+    members = ordered_list(_MEMBERS, order)
     state = F.aggregate(_MEMBERS, rules.start, rules.add).alias(_STATE)
-    fitting, oversized = split_oversized(rows, group)
-    states = fitting.groupBy(*group).agg(members).select(*group, state)
+    fitting, oversized = split_oversized(df.select(*group, *as_names(order), _MEMBERS), together)
+    states = _gather(fitting, together, within, members).select(*group, state)
     if oversized is None:
         return states
 
     numbered = running_count(oversized, group, order, _CHUNK)
     chunk = quotient(F.col(_CHUNK) - 1, group_limit(df)).alias(_CHUNK)
-    chunks = numbered.groupBy(*group, chunk).agg(members)
+    chunks = numbered.groupBy(*group, chunk).agg(members.alias(_MEMBERS))
     if rules.merge is None:
         return states.union(_chunk_after_chunk(materialize(chunks), group, rules))
     merged = F.aggregate(ordered_list(_STATE, _CHUNK), rules.start, rules.merge)

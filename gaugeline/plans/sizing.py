@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.sources.sinks import SHORT_LIVED
 from gaugeline.sources.storage import shared_path
 
 SMALL_INPUT_SETTING = "spark.gaugeline.smallInputRows"
@@ -13,12 +14,16 @@ _TYPICAL_COMPRESSION = 5
 
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate. It runs no job, and it is huge when the size is unknown."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return int(_statistics(df).sizeInBytes())
 
 
 def estimated_rows(df: DataFrame) -> float:
-    """A rough row count from the size estimate. Unlike the size, dropping columns leaves it alone."""
-    return estimated_bytes(df) * _TYPICAL_COMPRESSION / (_ROW_OVERHEAD_BYTES + df._jdf.schema().defaultSize())
+    """The row count if Catalyst knows it, or else a rough one from its size estimate."""
+    known = _statistics(df).rowCount()
+    if known.isDefined():
+        return int(known.get())
+    row_bytes = (_ROW_OVERHEAD_BYTES + df._jdf.schema().defaultSize()) / _TYPICAL_COMPRESSION
+    return estimated_bytes(df) / row_bytes
 
 
 def is_small(df: DataFrame, share: float = 1) -> bool:
@@ -42,10 +47,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage, where it outlives executors and has a known size."""
     path = shared_path(df.sparkSession, "intermediate")
-    df.write.parquet(path)
+    df.write.options(**SHORT_LIVED).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def reusable(df: DataFrame) -> DataFrame:
     """``df``, materialized unless it is so small that computing it again costs less."""
     return df if is_small(df) else materialize(df)
+
+
+def _statistics(df: DataFrame):
+    return df._jdf.queryExecution().optimizedPlan().stats()

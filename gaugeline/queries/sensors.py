@@ -10,6 +10,7 @@ from gaugeline.queries import sql_parts as sql
 from gaugeline.queries.locations import new_output, replayed
 from gaugeline.sources.sinks import read_output
 from gaugeline.sources.tables import READING, load_table, table_path
+from gaugeline.streaming.keyed import KeyedLogic
 
 
 def readings_keyed_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +81,17 @@ STREAM_COUNT_WITH_EXPIRY_SQL = f"""
 
 def stream_custom_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stateful Python logic per sensor: report only readings far from the last one reported."""
-    output, state = new_output(spark), "reported DOUBLE, suppressed BIGINT"
-    schema = "seq BIGINT, sensor_id STRING, temperature DOUBLE, n_suppressed BIGINT"
+    logic = KeyedLogic(
+        report_far_moves,
+        state_schema="reported DOUBLE, suppressed BIGINT",
+        schema="seq BIGINT, sensor_id STRING, temperature DOUBLE, n_suppressed BIGINT",
+        # A spike is reported whatever came before it, and from then on the past has no effect.
+        forgetful=True,
+    )
+    output = new_output(spark)
     for landing in replayed(spark, data_dir, "readings"):
-        fleet.run_sensor_logic(spark, landing.path, output, report_far_moves, state, schema)
-    return read_output(spark, output, schema)
+        fleet.run_sensor_logic(spark, landing.path, output, logic)
+    return read_output(spark, output, logic.schema)
 
 
 def report_far_moves(state: tuple | None, readings: pa.RecordBatch) -> tuple[tuple, list[tuple]]:

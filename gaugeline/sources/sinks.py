@@ -13,6 +13,9 @@ from gaugeline.sources import storage
 
 QUARANTINE = "quarantine"
 
+# For files that are read soon and seldom: without dictionaries, writing is about a third quicker.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+
 
 def label_path(output: str, label: str) -> str:
     """Where the output with this label lies. Spark reads the folder name as a ``label`` column."""

@@ -56,6 +56,8 @@ class Batch:
 
     def hold(self, df: DataFrame) -> DataFrame:
         """Cache a frame that several writes need, until the batch ends."""
+        # The session is the stream's own copy. This lets a small result be cached in few partitions.
+        df.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         self._held.append(df.persist())
         return df
 

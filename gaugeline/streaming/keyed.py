@@ -5,75 +5,126 @@ of them in memory. Here Spark sorts them, and the logic gets them in pieces of o
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from gaugeline.functions.columns import Names, as_names
+from gaugeline.plans.hot_keys import RANGE, HotKeys
 from gaugeline.streaming.batches import Batch
 
-KeyedLogic = Callable[[tuple | None, pa.RecordBatch], tuple[tuple | None, Iterable[tuple]]]
+MAX_GUESSES = 4
 
-_STATE = "_state"
+_BEGAN, _STATE = "_began", "_state"
 
 
-def keyed_process(
-    batch: Batch, key: Names, order: Names, logic: KeyedLogic, state_schema: str, schema: str
-) -> DataFrame:
-    """Run ``logic(state, rows) -> (state, results)`` along each key's rows, by rising ``order``.
+@dataclass(frozen=True)
+class KeyedLogic:
+    """``step(state, rows) -> (state, results)``, called for consecutive pieces of one key's rows.
 
     The state is a tuple of ``state_schema``. It is None at first, and returning None releases it.
-    The results are tuples of ``schema``.
+    The results are tuples of ``schema``. A step may be run again, so it must have no side effects.
 
-    Arbitrary logic cannot be split, so one task works through all of a key's rows in the batch, in
-    constant memory. Logic made of counts, sums, extremes and previous values should use
-    :func:`gaugeline.streaming.ordered.continue_scan`, which shares out hot keys too.
+    ``forgetful`` says that the state after many rows hardly ever depends on the state before them.
+    That lets hot keys be shared out between tasks. A wrong claim costs time but changes no result.
     """
-    keys, columns = as_names(key), batch.rows.columns
-    state_type = StructType.fromDDL(state_schema)
-    saved_type = batch.rows.select(*keys).schema[:].add(_STATE, state_type)
-    outcome_type = StructType().add("result", StructType.fromDDL(schema)).add("saved", saved_type)
-    arrow_schema = to_arrow_schema(outcome_type)
-
-    rows = batch.rows.withColumn(_STATE, F.lit(None).cast(state_type))
-    if batch.state is not None:
-        rows = rows.unionByName(batch.state, allowMissingColumns=True)
-    # A saved state has no order value, which sorts it ahead of its key's rows.
-    ordered = rows.repartition(*keys).sortWithinPartitions(F.xxhash64(*keys), *keys, *as_names(order))
-    outcomes = batch.hold(
-        ordered.mapInArrow(lambda chunks: _run(chunks, keys, columns, logic, arrow_schema), outcome_type)
-    )
-    batch.carry(outcomes.where("saved IS NOT NULL").select("saved.*"))
-    return outcomes.where("result IS NOT NULL").select("result.*")
-
-
-def _run(
-    chunks: Iterator[pa.RecordBatch], keys: list[str], columns: list[str], logic: KeyedLogic, schema: pa.Schema
+
+    step: Callable[[tuple | None, pa.RecordBatch], tuple[tuple | None, Iterable[tuple]]]
+    state_schema: str
+    schema: str
+    forgetful: bool = False
+
+
+def keyed_process(batch: Batch, key: Names, order: Names, logic: KeyedLogic) -> DataFrame:
+    """The results of ``logic`` along each key's rows, by rising ``order``.
+
+    The ranges of a hot key run in parallel from guessed states, if the logic is forgetful. The
+    results stand once every range began with the state that the range before it ended with.
+    Otherwise one task works through all of a key's rows in the batch, in constant memory.
+    """
+    keys, rows, saved = as_names(key), batch.rows, batch.state
+    if saved is None:
+        saved = rows.select(*keys, F.lit(None).cast(StructType.fromDDL(logic.state_schema)).alias(_STATE)).limit(0)
+    saved = saved.withColumn(RANGE, F.lit(0))
+
+    def run(ranges: DataFrame, states: DataFrame) -> DataFrame:
+        return batch.hold(_run_groups(ranges, states, [*keys, RANGE], as_names(order), logic))
+
+    hot = HotKeys.find(rows, keys, order) if logic.forgetful else HotKeys()
+    shared_out = None
+    if hot:
+        is_hot = hot.contains_row
+        shared_out = _guess_until_consistent(run, hot.with_range(rows.where(is_hot)), saved.where(is_hot), keys)
+    if shared_out is None:
+        outcomes = run(rows.withColumn(RANGE, F.lit(0)), saved)
+    else:
+        outcomes = run(rows.where(~is_hot).withColumn(RANGE, F.lit(0)), saved.where(~is_hot)).union(shared_out)
+
+    states = _part(outcomes, "end").groupBy(*keys).agg(F.max_by(_STATE, RANGE).alias(_STATE))
+    batch.carry(states.where(F.col(_STATE).isNotNull()))
+    return _part(outcomes, "result")
+
+
+def _guess_until_consistent(
+    run: Callable[[DataFrame, DataFrame], DataFrame], ranges: DataFrame, saved: DataFrame, keys: list[str]
+) -> DataFrame | None:
+    """Run the ranges, each time from the states that their predecessors last ended with."""
+    due = F.lag(_STATE).over(Window.partitionBy(*keys).orderBy(RANGE))
+    guesses = saved.limit(0)
+    for _ in range(MAX_GUESSES):
+        outcomes = run(ranges, guesses)
+        ends = _part(outcomes, "end").unionByName(saved, allowMissingColumns=True)
+        chain = ends.withColumn(_STATE, due).where(F.col(RANGE) > 0)
+        if chain.where(~F.col(_STATE).eqNullSafe(F.col(_BEGAN))).isEmpty():
+            return outcomes
+        guesses = chain.drop(_BEGAN).where(F.col(_STATE).isNotNull())
+    return None
+
+
+def _run_groups(
+    rows: DataFrame, states: DataFrame, group: list[str], order: list[str], logic: KeyedLogic
+) -> DataFrame:
+    """Rows that hold either a ``result``, or a group's ``end`` with its first and last state."""
+    state_type = StructType.fromDDL(logic.state_schema)
+    end_type = rows.select(*group).schema[:].add(_BEGAN, state_type).add(_STATE, state_type)
+    outcome_type = StructType().add("result", StructType.fromDDL(logic.schema)).add("end", end_type)
+    outcome_type = outcome_type.toNullable()
+    # A state has no order value, which sorts it ahead of its group's rows.
+    both = rows.unionByName(states, allowMissingColumns=True).repartition(*group)
+    ordered = both.sortWithinPartitions(F.xxhash64(*group), *group, *order)
+    return ordered.mapInArrow(partial(_run_sorted, logic.step, group, to_arrow_type(outcome_type)), outcome_type)
+
+
+def _run_sorted(
+    step: Callable, group: list[str], outcome_type: pa.StructType, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def pack(outcomes: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_struct_array(pa.array(outcomes, pa.struct(schema)))
+        return pa.RecordBatch.from_struct_array(pa.array(outcomes, outcome_type))
 
-    current, state = None, None
+    current = began = state = None
     for chunk in chunks:
-        rows, outcomes = chunk.select(columns), []
-        for key, start, end in _runs_of_equal_keys(chunk, keys):
+        rows, outcomes = chunk.drop_columns([RANGE, _STATE]), []
+        for key, start, end in _runs_of_equal_keys(chunk, group):
             if key != current:
-                if state is not None:
-                    outcomes.append((None, (*current, state)))
-                current, state = key, None
+                if current:
+                    outcomes.append((None, (*current, began, state)))
+                current, began = key, None
                 if (saved := chunk[_STATE][start].as_py()) is not None:
-                    state, start = tuple(saved.values()), start + 1
+                    began, start = tuple(saved.values()), start + 1
+                state = began
             if start < end:
-                state, results = logic(state, rows.slice(start, end - start))
+                state, results = step(state, rows.slice(start, end - start))
                 outcomes.extend((result, None) for result in results)
         yield pack(outcomes)
-    if state is not None:
-        yield pack([(None, (*current, state))])
+    if current:
+        yield pack([(None, (*current, began, state))])
 
 
 def _runs_of_equal_keys(chunk: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, int, int]]:
@@ -82,3 +133,7 @@ def _runs_of_equal_keys(chunk: pa.RecordBatch, keys: list[str]) -> Iterator[tupl
     values = zip(*(chunk[name].take(starts).to_pylist() for name in keys))
     for key, (start, end) in zip(values, pairwise([*starts.tolist(), chunk.num_rows])):
         yield key, start, end
+
+
+def _part(outcomes: DataFrame, name: str) -> DataFrame:
+    return outcomes.where(F.col(name).isNotNull()).select(f"{name}.*")

@@ -17,7 +17,6 @@ from gaugeline.operators.rolling import count_scan
 from gaugeline.operators.scan import Scan
 from gaugeline.operators.sessions import END, MICROS_PER_SECOND, Sessions
 from gaugeline.plans.hot_keys import HotKeys
-from gaugeline.plans.sizing import materialize
 from gaugeline.streaming.batches import Batch
 
 
@@ -59,9 +58,10 @@ def continue_expiring_count(
     micros = F.unix_micros(time)
     rows = batch.rows.withColumn("_cell", floor_to(micros, limit))
     extent = [F.min(micros).alias("_first"), F.max(micros).alias("_last"), F.count("*").alias("_rows")]
-    cells = materialize(rows.groupBy(*keys, "_cell").agg(*extent))
+    cells = batch.hold(rows.groupBy(*keys, "_cell").agg(*extent))
 
-    hot = HotKeys.find(cells, keys, "_cell")
+    (clock,) = cells.agg(F.max("_last")).first()
+    hot = HotKeys.find(cells.select(*keys, "_cell"), keys, "_cell")
     counting = Scan(keys, "_cell", so_far={"n": M.total("_rows")}, before={"_heard": M.largest("_last")})
     forgotten = F.expr(f"if(_first - _heard > {limit}, n - _rows, 0)")
     forgetting = Scan(keys, "_cell", so_far={"_forgotten": M.largest(forgotten)})
@@ -70,7 +70,7 @@ def continue_expiring_count(
     heard = cells.selectExpr(*keys, "n - _forgotten AS n", "_last AS _heard")
     if batch.state is not None:
         heard = heard.unionByName(batch.state)
-    recent = heard.where(F.col("_heard") >= heard.agg(F.max("_heard") - limit).scalar())
+    recent = heard.where(F.col("_heard") >= clock - limit) if clock is not None else heard
     last = recent.groupBy(*keys).agg(F.max(F.struct("_heard", "n")).alias("_state"))
     batch.carry(last.select(*keys, "_state.*"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from gaugeline.plans.ranges import rank_among, sorted_sample
 from gaugeline.plans.sizing import estimated_rows
 from gaugeline.sources import storage
+from gaugeline.sources.sinks import SHORT_LIVED
 
 MIN_INCREMENTS, MAX_INCREMENTS = 2, 4096
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 25_000, 10_000_000
@@ -41,7 +42,8 @@ def replay(table: DataFrame, order: str, increments: int | None = None) -> Itera
 
     with storage.scratch_folder(spark, "replay") as folder:
         waiting, landing = f"{folder}/waiting", storage.make_folder(spark, f"{folder}/landing")
-        numbered.write.option("maxRecordsPerFile", rows_per_file).parquet(waiting, partitionBy="increment")
+        writer = numbered.write.options(maxRecordsPerFile=rows_per_file, **SHORT_LIVED)
+        writer.parquet(waiting, partitionBy="increment")
         for number in range(increments):
             if storage.exists(spark, source := f"{waiting}/increment={number}"):
                 storage.rename(spark, source, f"{landing}/{number}")

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import measures as M
 from gaugeline.functions.columns import as_names
+from gaugeline.functions.numeric import floor_to
 from gaugeline.operators.lateness import is_past
 from gaugeline.operators.time_windows import BOUNDS, Windows
 from gaugeline.operators.watermarks import bounded_watermark, slowest_partition_watermark
 from gaugeline.sources.keyed_table import KeyedTable
 from gaugeline.streaming.batches import Batch
 
+_REACH = "_reach"
+
 
 def continue_event_counts(
     batch: Batch,
@@ -28,30 +31,32 @@ def continue_event_counts(
     Returns the windows that the batch changed or closed, with ``n`` and ``is_final``, and the rows
     that came too late. With ``partition``, the watermark is that of the slowest of ``partitions``.
 
-    The state is the open windows' counts and largest times. A partition's largest time always lies
-    in an open window, so this also restores the watermark.
+    The state is each partition's open windows, with their counts and the watermark that they set.
+    A partition's latest time always lies in an open window, so nothing else need be remembered.
     """
-    rows, seen, lanes = batch.held_rows, batch.state, as_names(partition)
+    seen, lanes = batch.state, as_names(partition)
+    # Only the last window end that a row's watermark reaches matters, which leaves fewer steps.
+    rows = batch.held_rows.withColumn(_REACH, floor_to(F.col(time) - delay, size))
     if partition:
-        rows = slowest_partition_watermark(rows, partition, partitions, time, order, delay, seen)
+        rows = slowest_partition_watermark(rows, partition, partitions, _REACH, order, 0, seen, batch.hold)
     else:
-        rows = bounded_watermark(rows, time, order, delay, seen)
+        rows = bounded_watermark(rows, _REACH, order, 0, seen)
     rows = Windows(size).assign(rows, time)
 
-    measures = {"n": M.count(), time: M.largest(time), "_changed": M.largest(F.lit(True))}
+    measures = {"n": M.count(), _REACH: M.largest(_REACH), "_changed": M.largest(F.lit(True))}
     counts = rows.where(~is_past()).withColumns(M.contributions(measures))
     if seen is not None:
         counts = counts.unionByName(seen, allowMissingColumns=True)
     counts = batch.hold(counts.groupBy(*lanes, *BOUNDS).agg(*M.aggregates(M.merged(measures))))
 
-    progress = counts.groupBy(*lanes).agg(F.max(time).alias(time))
-    started, slowest = progress.agg(F.count(time), F.min(time)).first()
-    is_final = F.col("window_end") <= slowest - delay if started >= max(partitions, 1) else F.lit(False)
+    progress = counts.groupBy(*lanes).agg(F.max(_REACH).alias(_REACH))
+    started, closed_up_to = progress.agg(F.count(_REACH), F.min(_REACH)).first()
+    is_final = F.col("window_end") <= closed_up_to if started >= max(partitions, 1) else F.lit(False)
     batch.carry(counts.where(~is_final).drop("_changed"))
     if partition:
         counts = counts.groupBy(*BOUNDS).agg(*M.aggregates(M.merged(measures)))
-    news = counts.where(is_final | F.col("_changed"))
-    return news.select(*BOUNDS, "n", is_final.alias("is_final")), rows.where(is_past())
+    news = counts.where(is_final | F.col("_changed")).select(*BOUNDS, "n", is_final.alias("is_final"))
+    return news, rows.where(is_past()).select(*batch.rows.columns)
 
 
 def merge_into_windows(

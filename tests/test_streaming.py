@@ -23,7 +23,7 @@ from gaugeline.sources.tables import SCHEMAS, load_table, stream_table
 from gaugeline.sources.topics import Topic
 from gaugeline.streaming import batches, runner
 from gaugeline.streaming.carried import CarriedState
-from gaugeline.streaming.keyed import keyed_process
+from gaugeline.streaming.keyed import KeyedLogic, keyed_process
 from gaugeline.streaming.replay import replay
 from gaugeline.streaming.runner import RunOptions, append_stream
 from tests import by_hand, made_up
@@ -233,14 +233,17 @@ def far_moves(readings):
 
 
 @pytest.mark.parametrize("tables", ["stored_tables", "awkward_tables"])
-def test_custom_state_spans_arrow_batches_and_restarts(spark, request, configure, tables):
+def test_custom_state_spans_ranges_arrow_batches_and_restarts(spark, request, configure, any_layout, tables):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "23"})
     data_dir = request.getfixturevalue(tables)
     expected = far_moves(rows_of(load_table(spark, data_dir, "readings")))
     assert_same_rows(sensors.stream_custom_state(spark, data_dir), expected)
 
 
-def test_custom_logic_can_release_the_state_of_a_composite_key(spark, tmp_path, output, crashes):
+@pytest.mark.parametrize("wrongly_forgetful", [False, True])
+def test_custom_logic_can_count_and_release_the_state_of_a_composite_key(
+    spark, tmp_path, output, spread_out, wrongly_forgetful
+):
     def every_third(state, rows):
         seen = (state or (0,))[0]
         thirds = [(seq,) for place, seq in enumerate(rows["seq"].to_pylist(), seen + 1) if place % 3 == 0]
@@ -248,11 +251,12 @@ def test_custom_logic_can_release_the_state_of_a_composite_key(spark, tmp_path,
         return (left_over,) if left_over else None, thirds
 
     def handle(batch):
-        batch.append(keyed_process(batch, ["sensor_id", "warm"], "seq", every_third, "n INT", "seq BIGINT"), output)
+        logic = KeyedLogic(every_third, "n INT", "seq BIGINT", wrongly_forgetful)
+        batch.append(keyed_process(batch, ["sensor_id", "warm"], "seq", logic), output)
 
-    source = land(tmp_path / "in", "readings", *pieces(READINGS))
+    source = land(tmp_path / "in", "readings", READINGS[:100], READINGS[100:])
     stream = stream_table(spark, source, "readings", 1).withColumn("warm", F.col("temperature").between(22, 99))
-    batches.run_batches(stream, handle, output, RESTARTING)
+    batches.run_batches(stream, handle, output, RunOptions())
     groups = by_hand.grouped(READINGS, lambda row: (row[1], None if row[3] is None else 22 <= row[3] <= 99)).values()
     assert_same_rows(read_output(spark, output, "seq BIGINT"), [row[:1] for rows in groups for row in rows[2::3]])
     assert final_state(spark, output).count() == sum(len(rows) % 3 > 0 for rows in groups)
