@@ -12,8 +12,10 @@ from gaugeline.functions.columns import ColumnOrName, as_column
 INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|Infinity)"
 PADDED_DECIMAL = rf"\s*+{DECIMAL}\s*+"
-READING_LINE = rf"\A[^,]*+,{INTEGER},{PADDED_DECIMAL}(?:,|\z)"
 
+# The slot takes the pattern of ts. Up to 18 digits always fit 64 bits.
+_READING_LINE = rf"\A[^,]*+,%s,{PADDED_DECIMAL}(?:,|\z)"
+_SHORT_INTEGER = r"[+-]?[0-9]{1,18}+"
 _NUMBER_PATTERNS = {"int": INTEGER, "bigint": INTEGER, "double": PADDED_DECIMAL}
 
 
@@ -26,7 +28,8 @@ def to_number(text: ColumnOrName, number_type: str) -> Column:
 def is_reading_line(line: ColumnOrName) -> Column:
     """Whether ``line`` is ``id,ts,temperature``, perhaps followed by more fields. Never null."""
     line = as_column(line)
-    return line.rlike(READING_LINE) & _field(line, 2).try_cast("bigint").isNotNull()
+    long_but_fitting = line.rlike(_READING_LINE % INTEGER) & _field(line, 2).try_cast("bigint").isNotNull()
+    return line.isNotNull() & (line.rlike(_READING_LINE % _SHORT_INTEGER) | long_but_fitting)
 
 
 def reading_fields(line: ColumnOrName) -> dict[str, Column]:

@@ -20,15 +20,13 @@ from gaugeline.operators.time_windows import BOUNDS, Windows
 from gaugeline.operators.words import tokenize
 from gaugeline.sources.keyed_table import KeyedTable
 from gaugeline.sources.lines import Lines
-from gaugeline.sources.tables import READING, stream_table
+from gaugeline.sources.tables import stream_table
 from gaugeline.sources.topics import Topic
 from gaugeline.streaming.batches import Batch, run_batches
 from gaugeline.streaming.ordered import continue_count_windows, continue_scan
 from gaugeline.streaming.runner import UNTIL_DRAINED, RunOptions, append_stream, run_stream
 from gaugeline.streaming.windowed import merge_into_windows
 
-NUMBERED_READING = f"seq BIGINT, {READING}"
-
 
 def count_words_live(
     spark: SparkSession, source: Lines, output: str, options: RunOptions = UNTIL_DRAINED
@@ -68,11 +66,22 @@ def count_words_per_window(
 def publish_readings(
     spark: SparkSession, source: Lines, topic: Topic, options: RunOptions = UNTIL_DRAINED
 ) -> None:
-    """Publish each valid line of a feed to a topic, as a reading in display form."""
+    """Publish each valid line of a feed to a topic, as a reading in display form.
+
+    A folder of log records needs integer offsets, so lines from plain text files are numbered first.
+    """
     if topic.servers and not options.checkpoint:
         raise ValueError("publishing to a broker needs a checkpoint folder")
-    messages = format_readings(parse_readings(source.stream(spark)), "message")
-    run_stream(topic.producer(messages), topic.location, options)
+    readings = parse_readings(source.stream(spark)).select("seq", "arrival_time", *READING_FIELDS)
+    if topic.servers or source.is_stamped:
+        run_stream(topic.producer(format_readings(readings, "message")), topic.location, options)
+        return
+
+    def number_and_publish(batch: Batch) -> None:
+        numbered = continue_scan(batch, count_scan(None, "seq")).withColumn("seq", F.col("n") - 1)
+        batch.append(topic.as_records(format_readings(numbered, "message")), topic.location)
+
+    run_batches(readings, number_and_publish, topic.location, options)
 
 
 def map_with_resource(
@@ -82,12 +91,12 @@ def map_with_resource(
     open_resource: Callable[[], Resource],
     map_batch: Callable[[pa.RecordBatch, Resource], pa.RecordBatch],
     close_resource: Callable[[Resource], object],
-    schema: str = NUMBERED_READING,
+    schema: str | None = None,
     options: RunOptions = UNTIL_DRAINED,
 ) -> None:
     """Map a feed's readings with a resource that each task opens once and always closes."""
     readings = _readings(source.stream(spark))
-    mapped = mapping.map_with_resource(readings, open_resource, map_batch, close_resource, schema)
+    mapped = mapping.map_with_resource(readings, open_resource, map_batch, close_resource, schema or readings.schema)
     append_stream(mapped, output, options)
 
 
@@ -97,11 +106,12 @@ def map_with_parameter(
     output: str,
     set_up: Callable[[Parameter], BatchMapping],
     parameter: Parameter,
-    schema: str = NUMBERED_READING,
+    schema: str | None = None,
     options: RunOptions = UNTIL_DRAINED,
 ) -> None:
     """Map a feed's readings with a mapping that is set up once per job from a parameter."""
-    mapped = mapping.map_with_params(_readings(source.stream(spark)), set_up, parameter, schema)
+    readings = _readings(source.stream(spark))
+    mapped = mapping.map_with_params(readings, set_up, parameter, schema or readings.schema)
     append_stream(mapped, output, options)
 
 
@@ -172,7 +182,7 @@ def summarise_last_readings(
 def merge_feeds(
     spark: SparkSession, typed: str, text: Lines, output: str, options: RunOptions = UNTIL_DRAINED
 ) -> None:
-    """Merge a stream of typed readings and a line feed, naming each row's ``origin``."""
+    """Merge a stream of typed readings and a stamped line feed, naming each row's ``origin``."""
     merged = co_map(
         stream_table(spark, typed, "readings"),
         text.stream(spark),

@@ -61,7 +61,9 @@ def split_envelope(df: DataFrame, column: str = "line") -> DataFrame:
 
 def log_readings(log: DataFrame, on_error: str = "drop") -> DataFrame:
     """Parse the payloads of log records as reading lines."""
-    return parse_readings(with_message(log), on_error, "message").drop("message")
+    # The other fields of a valid line are ASCII, so only the id can need its bytes repaired.
+    readings = parse_readings(log.withColumn("_raw", F.col("payload").cast("string")), on_error, "_raw")
+    return readings.withColumn("sensor_id", F.make_valid_utf8("sensor_id")).drop("_raw")
 
 
 def complete(readings: DataFrame) -> DataFrame:

@@ -10,24 +10,26 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+Schema = StructType | str
 BatchMapping = Callable[[pa.RecordBatch], pa.RecordBatch]
 Resource = TypeVar("Resource")
 Parameter = TypeVar("Parameter")
 
 
-def flat_map_rows(df: DataFrame, expand: BatchMapping, schema: str) -> DataFrame:
+def flat_map_rows(df: DataFrame, expand: BatchMapping, schema: Schema) -> DataFrame:
     """Turn each batch into any number of rows of ``schema``."""
     return df.mapInArrow(lambda batches: map(expand, batches), schema)
 
 
-def map_rows(df: DataFrame, mapping: BatchMapping, schema: str) -> DataFrame:
+def map_rows(df: DataFrame, mapping: BatchMapping, schema: Schema) -> DataFrame:
     """Turn each row into exactly one row of ``schema``."""
     return flat_map_rows(df, _one_to_one(mapping), schema)
 
 
 def map_with_params(
-    df: DataFrame, set_up: Callable[[Parameter], BatchMapping], parameter: Parameter, schema: str
+    df: DataFrame, set_up: Callable[[Parameter], BatchMapping], parameter: Parameter, schema: Schema
 ) -> DataFrame:
     """Map rows with ``set_up(parameter)``, which is built once here and shipped to the tasks."""
     return map_rows(df, set_up(parameter), schema)
@@ -38,7 +40,7 @@ def map_with_resource(
     open_resource: Callable[[], Resource],
     mapping: Callable[[pa.RecordBatch, Resource], pa.RecordBatch],
     close_resource: Callable[[Resource], object],
-    schema: str,
+    schema: Schema,
 ) -> DataFrame:
     """Map rows with the help of a resource, such as a connection.
 

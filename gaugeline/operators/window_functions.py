@@ -126,8 +126,8 @@ def window_apply(
     if for_oversized:
         rows, oversized = split_oversized(rows, panes.block_key)
     by_pane = _gather(rows, panes.block_key, [PANE], F.collect_list(member))
-    outcomes = logic(F.struct(*group), F.flatten(_MEMBERS))
-    results = panes.collect(by_pane, _MEMBERS).select(*group, F.inline(outcomes)).select(*group, *fields)
+    whole = panes.collect(by_pane, _MEMBERS).withColumn(_MEMBERS, F.flatten(_MEMBERS))
+    results = whole.select(*group, F.inline(logic(F.struct(*group), F.col(_MEMBERS)))).select(*group, *fields)
     if oversized is None:
         return results
     return results.union(for_oversized(panes.assign(oversized), group).select(*group, *fields))
@@ -151,7 +151,7 @@ def window_apply_pandas(
 def _gather(rows: DataFrame, together: list[str], within: list[str], members: Column) -> DataFrame:
     """An array of ``members`` per group. Arrays are no smaller than rows, so the shuffle comes first."""
     shuffled = rows.repartition(*together)
-    grouped = shuffled.groupBy(F.xxhash64(*together, *within).alias(GROUP_HASH), *together, *within)
+    grouped = shuffled.groupBy(F.xxhash64(*together).alias(GROUP_HASH), *together, *within)
     return grouped.agg(members.alias(_MEMBERS)).drop(GROUP_HASH)
 
 
@@ -166,6 +166,8 @@ def _accumulate(
     states = _gather(fitting, together, within, members).select(*group, state)
     if oversized is None:
         return states
+    if within:
+        return states.union(_accumulate(oversized, group, [], order, rules))
 
     numbered = running_count(oversized, group, order, _CHUNK)
     chunk = quotient(F.col(_CHUNK) - 1, group_limit(df)).alias(_CHUNK)

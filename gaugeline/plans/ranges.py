@@ -15,7 +15,8 @@ from gaugeline.plans.sizing import estimated_rows
 
 NULL = "null"
 
-_MICROSECONDS = {
+_EXACT_TIMES = {
+    "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -25,7 +26,7 @@ _SEED = 1
 
 def sorted_rows(bounded: DataFrame) -> list[tuple[str, ...]]:
     """The rows of a frame that ends in a ``limit``, sorted, with each value as JSON text."""
-    texts = [F.to_json(F.array(name), _MICROSECONDS) for name in bounded.columns]
+    texts = [F.to_json(F.array(name), _EXACT_TIMES) for name in bounded.columns]
     rows = bounded.orderBy(*bounded.columns).select(*texts).collect()
     return [tuple(text[1:-1] for text in row) for row in rows]
 
@@ -58,4 +59,4 @@ def rank_among(value: Column, cuts: Sequence[str], data_type: DataType) -> Colum
 
 def array_constant(values: Iterable[str], data_type: DataType) -> Column:
     """An array literal from JSON texts."""
-    return F.from_json(F.lit(f"[{','.join(values)}]"), ArrayType(data_type), _MICROSECONDS)
+    return F.from_json(F.lit(f"[{','.join(values)}]"), ArrayType(data_type), _EXACT_TIMES)

@@ -6,7 +6,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.jobs import feeds
-from gaugeline.jobs.feeds import NUMBERED_READING
 from gaugeline.operators.ingest import with_message
 from gaugeline.operators.mapping import BatchMapping
 from gaugeline.queries import sql_parts as sql
@@ -17,6 +16,7 @@ from gaugeline.sources.tables import READING, SCHEMAS, table_path
 from gaugeline.sources.topics import Topic
 
 _READINGS = sql.parsed("feed_lines")
+_NUMBERED = f"seq BIGINT, {READING}"
 _WINDOW = "window_start BIGINT, window_end BIGINT"
 
 
@@ -37,7 +37,7 @@ def feed_map_with_resource(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_output(spark)
     feed = stored_lines(data_dir, "feed_lines")
     feeds.map_with_resource(spark, feed, output, io.StringIO, _log_and_pass, io.StringIO.close)
-    return read_output(spark, output, NUMBERED_READING)
+    return read_output(spark, output, _NUMBERED)
 
 
 def _log_and_pass(readings: pa.RecordBatch, log: io.TextIOBase) -> pa.RecordBatch:
@@ -50,7 +50,7 @@ FEED_MAP_WITH_RESOURCE_SQL = f"SELECT seq, sensor_id, ts, temperature FROM {_REA
 
 def feed_map_with_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map a live feed with a mapping that is set up once: here it adds its own ``setting``."""
-    output, schema = new_output(spark), f"{NUMBERED_READING}, setting STRING"
+    output, schema = new_output(spark), f"{_NUMBERED}, setting STRING"
     feed = stored_lines(data_dir, "feed_lines")
     feeds.map_with_parameter(spark, feed, output, _add_setting, "test-property", schema)
     return read_output(spark, output, schema)
@@ -114,7 +114,7 @@ def merge_unlike_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds.merge_feeds(
         spark, table_path(data_dir, "readings"), stored_lines(data_dir, "feed_lines"), output
     )
-    return read_output(spark, output, f"origin STRING, {NUMBERED_READING}")
+    return read_output(spark, output, f"origin STRING, {_NUMBERED}")
 
 
 MERGE_UNLIKE_FEEDS_SQL = f"""

@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.session import SHARE_COMPILED_CODE, using_settings
 from gaugeline.sources.lines import Lines, write_lines
 from gaugeline.sources.storage import scratch_folder, shared_path
 from gaugeline.sources.tables import load_table, table_path
@@ -38,11 +39,16 @@ def stored_topic(data_dir: str, name: str) -> Topic:
 
 def replayed(spark: SparkSession, data_dir: str, table: str, order: str = "seq") -> Iterator[Landing]:
     """A stored table landing in increments, for jobs that carry state from batch to batch."""
-    return replay(load_table(spark, data_dir, table), order)
+    return _replay(load_table(spark, data_dir, table), order)
 
 
 def replayed_topic(spark: SparkSession, data_dir: str, name: str = READINGS_TOPIC) -> Iterator[Topic]:
     """A topic of the stored log, once after each of its increments has landed."""
     log = load_table(spark, data_dir, "topic_records")
-    for landing in replay(log.where(log["topic"] == name), "seq"):
+    for landing in _replay(log.where(log["topic"] == name), "seq"):
         yield Topic(landing.path, name, start="earliest")
+
+
+def _replay(table: DataFrame, order: str) -> Iterator[Landing]:
+    with using_settings(table.sparkSession, SHARE_COMPILED_CODE):
+        yield from replay(table, order)

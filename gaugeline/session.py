@@ -1,15 +1,21 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Each start of a stream otherwise gets its own class loader, and compiles all generated code anew.
+SHARE_COMPILED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column costs milliseconds each, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **SHARE_COMPILED_CODE,
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -19,3 +25,19 @@ def build_session(
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings until the block ends."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

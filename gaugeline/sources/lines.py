@@ -59,9 +59,13 @@ class Lines:
         if self.format not in ("parquet", "text"):
             raise ValueError(f"format must be 'parquet' or 'text', not {self.format!r}")
 
+    @property
+    def is_stamped(self) -> bool:
+        return self.format == "parquet"
+
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.option("recursiveFileLookup", True)
-        if self.format == "parquet":
+        if self.is_stamped:
             return reader.schema(NUMBERED_LINE).parquet(self.location)
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
         lines = reader.text(self.location).select("_metadata", place.alias("place"), "value")
@@ -69,7 +73,7 @@ class Lines:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Stream the files as they land. Text files are read whole, so they should be small."""
-        if self.format == "parquet":
+        if self.is_stamped:
             return stream_parquet(spark, self.location, NUMBERED_LINE, self.files_per_batch)
         reader = spark.readStream.option("recursiveFileLookup", True)
         if self.files_per_batch:

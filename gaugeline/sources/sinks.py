@@ -1,5 +1,6 @@
 """Parquet outputs. Nothing here overwrites or removes what is already stored."""
 
+import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,10 +24,15 @@ def label_path(output: str, label: str) -> str:
 
 
 def write_labelled(outputs: Mapping[str, DataFrame], output: str) -> None:
-    """Write each frame under its label, all at the same time. Fails if a label is taken."""
+    """Write each frame under its label, side by side. None appears unless all were written."""
     spark = next(iter(outputs.values())).sparkSession
-    writes = [partial(df.write.parquet, label_path(output, label)) for label, df in outputs.items()]
-    run_together(spark, writes)
+    paths = [label_path(output, label) for label in outputs]
+    for path in paths:
+        if storage.exists(spark, path):
+            raise FileExistsError(f"{path} already exists")
+    written = run_together(spark, [partial(_write_hidden, df, output) for df in outputs.values()])
+    for hidden, path in zip(written, paths):
+        storage.rename(spark, hidden, path)
 
 
 def write_once(df: DataFrame, path: str) -> bool:
@@ -35,12 +41,9 @@ def write_once(df: DataFrame, path: str) -> bool:
     The files are written to a hidden sibling folder that is then renamed, so ``path`` is either
     missing or whole. The file system must rename folders atomically.
     """
-    spark = df.sparkSession
-    if storage.exists(spark, path):
+    if storage.exists(df.sparkSession, path):
         return False
-    unfinished = f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
-    df.write.parquet(unfinished)
-    storage.rename(spark, unfinished, path)
+    storage.rename(df.sparkSession, _write_hidden(df, posixpath.dirname(path)), path)
     return True
 
 
@@ -56,3 +59,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inherit(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _write_hidden(df: DataFrame, parent: str) -> str:
+    hidden = posixpath.join(parent, f"_unfinished-{uuid.uuid4().hex}")
+    df.write.parquet(hidden)
+    return hidden

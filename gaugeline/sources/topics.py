@@ -68,22 +68,23 @@ class Topic:
     def producer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that publishes the ``message`` column as keyless UTF-8 records.
 
-        A broker may get a record again after a failure. A folder gets each once, in partition 0,
-        with the message's ``seq`` as its offset.
+        A broker may get a record again after a failure. A folder gets each once.
         """
-        topic, payload = F.lit(self.name).alias("topic"), encode_payload("message")
         if self.servers:
-            writer = messages.select(topic, payload.alias("value")).writeStream.format("kafka")
-            return writer.option("kafka.bootstrap.servers", self.servers)
-        records = messages.select(
+            writer = messages.select(encode_payload("message").alias("value")).writeStream.format("kafka")
+            return writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name)
+        return self.as_records(messages).writeStream.format("parquet").option("path", self.location)
+
+    def as_records(self, messages: DataFrame) -> DataFrame:
+        """Messages as records of this topic's partition 0, with their integer ``seq`` as offset."""
+        return messages.select(
             "seq",
-            topic,
+            F.lit(self.name).alias("topic"),
             F.lit(0).cast("bigint").alias("partition_id"),
-            F.col("seq").cast("bigint").alias("log_offset"),
-            payload.alias("payload"),
+            F.col("seq").alias("log_offset"),
+            encode_payload("message").alias("payload"),
             "arrival_time",
         )
-        return records.writeStream.format("parquet").option("path", self.location)
 
     def _end_at_first_start(self, spark: SparkSession, checkpoint: str) -> int | None:
         saved = f"{checkpoint}/subscribed"

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from gaugeline.session import build_session
+from gaugeline.session import build_session, using_settings
 from tests.layouts import COMPACT, SPREAD_OUT
 from tests.made_up import write_awkward_tables
 
@@ -38,18 +38,8 @@ def awkward_tables(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""
-    with ExitStack() as undo:
-
-        def apply(settings: dict[str, str]) -> None:
-            for name, value in settings.items():
-                before = spark.conf.get(name, None)
-                if before is None:
-                    undo.callback(spark.conf.unset, name)
-                else:
-                    undo.callback(spark.conf.set, name, before)
-                spark.conf.set(name, value)
-
-        yield apply
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(using_settings(spark, settings))
 
 
 @pytest.fixture

@@ -47,7 +47,8 @@ def test_distinct_estimates_hold_when_the_sketch_is_full(spark):
 
 def test_delay_quantiles_hold_nearly_the_wanted_rank(spark, tables):
     delay = "floor(epoch_us(arrival_time) / 1000)::BIGINT - ts * 1000"
-    statement = f"SELECT window_start, list_sort(list({delay})) FROM {sql.arrival_windows(sql.TIMED, 60, 60)} GROUP BY 1"
+    minutes = sql.arrival_windows(sql.TIMED, 60, 60)
+    statement = f"SELECT window_start, list_sort(list({delay})) FROM {minutes} GROUP BY 1"
     truth = dict(run_sql(statement, tables)[1])
     for minute, n, *estimates in rows_of(lateness.approx_delay_quantiles(spark, tables)):
         delays, slack = truth.pop(minute), 0.005 * n + 1

@@ -5,11 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import functions as F
+from pyspark.errors import PySparkException
 
 from gaugeline import cli
-from gaugeline.jobs import archive, feeds, fleet, landed_log
+from gaugeline.jobs import archive, feeds, fleet, landed_log, topics
 from gaugeline.operators.alerts import jump_alerts
 from gaugeline.operators.ingest import log_readings
 from gaugeline.operators.lateness import late_records
@@ -48,7 +47,7 @@ def test_lines_survive_the_trip_through_text_files(spark, output):
 def test_plain_text_files_are_ordered_by_landing_time_and_place(spark, tmp_path, output, configure):
     configure({"spark.sql.files.maxPartitionBytes": "4"})
     source = Lines(text_files(tmp_path / "in", b"a\r\nb\r\n\r\na\r\n", b"", b"a\nb"), "text", files_per_batch=2)
-    assert [line for (line,) in rows_of(source.read(spark).orderBy("seq").select("line"))] == ["a", "b", "", "a", "a", "b"]
+    assert [row.line for row in source.read(spark).orderBy("seq").collect()] == ["a", "b", "", "a", "a", "b"]
     feeds.count_words_live(spark, source, output)
     counts = rows_of(spark.read.parquet(output).orderBy("seq").select("word", "n"))
     assert counts == [("a", 1), ("b", 1), ("", 1), ("a", 2), ("a", 3), ("b", 2)]
@@ -61,10 +60,11 @@ def test_ingest_keeps_a_raw_copy_maps_readings_and_sets_bad_lines_aside(spark, t
         read_output(spark, output, "label STRING, line STRING, temperature DOUBLE"),
         [("source", "s,1,100", None), ("source", "bad", None), ("map", "s,1,100", 212.0), ("quarantine", "bad", None)],
     )
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         archive.ingest_files(spark, source, output)
     with pytest.raises((PySparkException, Py4JJavaError), match="malformed input: bad"):
         archive.ingest_files(spark, source, str(tmp_path / "strict"), strict=True)
+    assert not list((tmp_path / "strict").glob("label=*"))
 
 
 def test_each_branch_has_its_own_mapping(spark, tmp_path, output):
@@ -87,6 +87,15 @@ def test_published_readings_read_back(spark, tmp_path, output):
     assert_same_rows(read_output(spark, output, f"label STRING, {READING}"), [("readings", "\xe9", 1, 0.0004)])
 
 
+def test_plain_text_files_are_published_with_consecutive_offsets(spark, tmp_path, output):
+    topic = Topic(str(tmp_path / "log"), "sensor", start="earliest")
+    for content in (b"a,1,1\njunk\nb,2,2", b"c,3,3"):
+        feeds.publish_readings(spark, Lines(text_files(tmp_path / "in", content), "text"), topic)
+    topics.land_positions(spark, topic, output)
+    expected = [f"0,{n},SensorReading{{sensorId='{'abc'[n]}', timestamp={n + 1}, temp={n + 1}.0}}" for n in range(3)]
+    assert_same_rows(spark.read.parquet(output).select("line"), zip(expected))
+
+
 def test_a_sensors_shard_depends_on_its_id_alone(spark, awkward_tables, output):
     sharded = readings_keyed_by_sensor(spark, awkward_tables)
     assert_same_rows(sharded.drop("shard"), load_table(spark, awkward_tables, "readings").drop("arrival_time"))
@@ -115,7 +124,11 @@ def test_a_broker_subscription_passes_on_group_and_start():
 
 def test_broker_records_work_with_the_ordered_operators(spark, any_layout):
     schema = "value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    rows = [(b"s,99,20", "t", 1, 0, at(1)), (b"s,300,25", "t", 0, 5, at(1.000002)), (b"s,98,40", "t", 0, 6, at(1.000002))]
+    rows = [
+        (b"s,99,20", "t", 1, 0, at(1)),
+        (b"s,300,25", "t", 0, 5, at(1.000002)),
+        (b"s,98,40", "t", 0, 6, at(1.000002)),
+    ]
     readings = log_readings(from_broker_records(frame(spark, rows, schema)))
     assert rows_of(jump_alerts(readings).select("log_offset", "previous_temperature")) == [(6, 25.0)]
     assert rows_of(late_records(readings, "ts", "seq", 5, 10).select("log_offset", "watermark")) == [(6, 290)]
@@ -139,7 +152,7 @@ def test_range_reads_return_every_row_once(spark, database, ranges, bounds):
 
 def test_an_empty_database_table_is_copied(spark, database, output):
     frame(spark, [], "NUM BIGINT").write.jdbc(database, "numbers")
-    cli.main(["copy-table", "--url", database, "--table", "numbers", "--column", "num", "--ranges", "2", "--output", output], spark)
+    cli.main(f"copy-table --url {database} --table numbers --column num --ranges 2 --output {output}".split(), spark)
     assert spark.read.parquet(output).isEmpty()
 
 

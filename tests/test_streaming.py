@@ -171,7 +171,8 @@ def test_a_run_keeps_only_the_state_that_a_retry_could_need(spark, tmp_path, out
 
 
 def test_history_is_read_at_the_first_start_only(spark, tmp_path, output):
-    archive = Lines(land(tmp_path / "archive", "file_lines", [(2, "f", "a,1,20"), (1, "f", "a,1,50"), (3, "f", "b,1,0")]))
+    history = [(2, "f", "a,1,20"), (1, "f", "a,1,50"), (3, "f", "b,1,0")]
+    archive = Lines(land(tmp_path / "archive", "file_lines", history))
     feed = land(tmp_path / "feed", "feed_lines", [(1, at(0), "a,1,50")])
     feeds.alert_from_history(spark, archive, Lines(feed), output)
     land(tmp_path / "feed", "feed_lines", [(2, at(0), "a,1,20"), (3, at(0), "b,1,20")])
@@ -182,7 +183,8 @@ def test_history_is_read_at_the_first_start_only(spark, tmp_path, output):
 
 def test_a_very_late_line_still_reaches_its_window(spark, tmp_path):
     lines = [[(1, at(3), "a,1,1")], [(2, at(5000), "b,2,2")], [(3, at(4), "a,1,1")]]
-    feed, words, ids = Lines(land(tmp_path / "feed", "feed_lines", *lines), files_per_batch=1), f"{tmp_path}/w", f"{tmp_path}/i"
+    feed = Lines(land(tmp_path / "feed", "feed_lines", *lines), files_per_batch=1)
+    words, ids = str(tmp_path / "words"), str(tmp_path / "ids")
     feeds.count_words_per_window(spark, feed, words)
     assert_same_rows(feeds.window_words_table(spark, words).read(), [(0, 20, "a,1,1", 2), (5000, 5020, "b,2,2", 1)])
     feeds.concat_window_ids(spark, feed, ids)

@@ -112,6 +112,13 @@ def test_malformed_bytes_are_replaced_as_python_does(spark):
         assert text == payload.decode(errors="replace")
 
 
+def test_malformed_bytes_never_swallow_the_comma_after_them(spark):
+    ids = [b"\xe2", b"a\xf0\x9f", b"\xed\xa0\x80", b"\xff\xc3\xa9"]
+    log = frame(spark, [(sensor + b",1,2,\xe2",) for sensor in ids] + [(b"s,1,2\xe2",)], "payload BINARY")
+    expected = [(sensor.decode(errors="replace"), 1, 2.0) for sensor in ids]
+    assert_same_rows(ingest.log_readings(log).drop("payload"), expected)
+
+
 def test_records_are_shown_with_their_position(spark):
     log = frame(spark, [(1, "t", 0, 7, b"b#x", at(0)), (2, "t", 0, 8, None, at(0))], SCHEMAS["topic_records"])
     assert rows_of(ingest.kafka_with_position(log).select("line")) == [("0,7,b#x",)]
