@@ -29,7 +29,8 @@ def drop_redelivered(log: DataFrame, position: Sequence[str] = POSITION) -> Data
     """The first delivery of each record, with its number of ``deliveries``."""
     fields = [name for name in log.columns if name not in position]
     first = F.min_by(F.struct(*fields), "seq").alias("_first")
-    records = log.groupBy(*position).agg(first, F.count("*").alias("deliveries"))
+    # This aggregate sorts its groups, which is quickest with the most varied column first.
+    records = log.groupBy(*reversed(position)).agg(first, F.count("*").alias("deliveries"))
     return records.select(*position, "_first.*", "deliveries")
 
 

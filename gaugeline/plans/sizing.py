@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.sources.sinks import SHORT_LIVED
-from gaugeline.sources.storage import shared_path
+from gaugeline.sources.storage import working_folder
 
 SMALL_INPUT_SETTING = "spark.gaugeline.smallInputRows"
 DEFAULT_SMALL_INPUT_ROWS = 400_000
@@ -46,7 +46,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage, where it outlives executors and has a known size."""
-    path = shared_path(df.sparkSession, "intermediate")
+    path = f"{working_folder(df.sparkSession, 'intermediate')}/rows"
     df.write.options(**SHORT_LIVED).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

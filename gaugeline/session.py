@@ -18,12 +18,21 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# Without Hadoop's native library, every checksum file and checkpoint rename starts a shell process.
+LOCAL_DISK = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})})
+    local = LOCAL_DISK if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -46,6 +46,14 @@ def shared_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new shared folder, which is removed when the application ends."""
+    path = make_folder(spark, shared_path(spark, purpose))
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)
+    return path
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new shared folder, and remove it when the block ends."""
