@@ -1,12 +1,12 @@
 """Jobs over archived text files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions import measures as M
 from gaugeline.functions.parsing import is_reading_line, reading_fields
 from gaugeline.operators import routing
-from gaugeline.operators.ingest import READING_FIELDS, parse_readings
+from gaugeline.operators.ingest import READING_FIELDS, line_readings, parse_readings
 from gaugeline.operators.routing import StructMapping, unchanged
 from gaugeline.operators.scan import Scan
 from gaugeline.operators.words import word_count
@@ -111,7 +111,7 @@ def running_totals(
         totals = continue_scan(batch, Scan("sensor_id", "seq", so_far=measures))
         batch.append(totals.select("seq", "sensor_id", *measures), label_path(output, "sum"))
 
-    run_batches(_readings(source.stream(spark)), add_up, output, options)
+    run_batches(line_readings(source.stream(spark)), add_up, output, options)
 
 
 def roll_up(spark: SparkSession, source: Lines, output: str) -> None:
@@ -124,7 +124,7 @@ def roll_up(spark: SparkSession, source: Lines, output: str) -> None:
         "total": M.total("temperature"),
         "hottest": M.top_row("temperature", "seq", "ts"),
     }
-    rolled = Scan("sensor_id", "seq", so_far=measures).apply(reusable(_readings(source.read(spark))))
+    rolled = Scan("sensor_id", "seq", so_far=measures).apply(reusable(line_readings(source.read(spark))))
     labelled = rolled.selectExpr(
         "seq",
         "sensor_id",
@@ -161,7 +161,3 @@ def load_valid_files(spark: SparkSession, source: Lines, output: str) -> None:
         "report": report.withColumn("accepted", accepted),
     }
     write_labelled(outputs, output)
-
-
-def _readings(lines: DataFrame) -> DataFrame:
-    return parse_readings(lines).select("seq", *READING_FIELDS)

@@ -11,7 +11,7 @@ from gaugeline.functions import measures as M
 from gaugeline.operators import mapping, time_windows
 from gaugeline.operators.alerts import JUMP_THRESHOLD, JumpRule
 from gaugeline.operators.count_windows import CountWindows
-from gaugeline.operators.ingest import READING_FIELDS, complete, format_readings, parse_readings
+from gaugeline.operators.ingest import READING_FIELDS, complete, format_readings, line_readings, parse_readings
 from gaugeline.operators.mapping import BatchMapping, Parameter, Resource
 from gaugeline.operators.rolling import count_scan
 from gaugeline.operators.routing import co_map
@@ -95,7 +95,7 @@ def map_with_resource(
     options: RunOptions = UNTIL_DRAINED,
 ) -> None:
     """Map a feed's readings with a resource that each task opens once and always closes."""
-    readings = _readings(source.stream(spark))
+    readings = line_readings(source.stream(spark))
     mapped = mapping.map_with_resource(readings, open_resource, map_batch, close_resource, schema or readings.schema)
     append_stream(mapped, output, options)
 
@@ -110,7 +110,7 @@ def map_with_parameter(
     options: RunOptions = UNTIL_DRAINED,
 ) -> None:
     """Map a feed's readings with a mapping that is set up once per job from a parameter."""
-    readings = _readings(source.stream(spark))
+    readings = line_readings(source.stream(spark))
     mapped = mapping.map_with_params(readings, set_up, parameter, schema or readings.schema)
     append_stream(mapped, output, options)
 
@@ -176,7 +176,7 @@ def summarise_last_readings(
     def summarise(batch: Batch) -> None:
         batch.append(continue_count_windows(batch, windows, extent), output)
 
-    run_batches(_readings(source.stream(spark)).select("seq", "sensor_id"), summarise, output, options)
+    run_batches(line_readings(source.stream(spark)).select("seq", "sensor_id"), summarise, output, options)
 
 
 def merge_feeds(
@@ -187,7 +187,7 @@ def merge_feeds(
         stream_table(spark, typed, "readings"),
         text.stream(spark),
         lambda rows: complete(rows).selectExpr("'typed' AS origin", "seq", *READING_FIELDS),
-        lambda lines: _readings(lines).withColumn("origin", F.lit("text")),
+        lambda lines: line_readings(lines).withColumn("origin", F.lit("text")),
     )
     append_stream(merged, output, options)
 
@@ -208,13 +208,13 @@ def alert_from_history(
     scan = Scan(rule.key, rule.order, before={**rule.scan.before, "from_history": M.latest("_old")})
 
     def history() -> DataFrame:
-        return scan.final_values(_readings(archive.read(spark)).withColumn("_old", F.lit(True)))
+        return scan.final_values(line_readings(archive.read(spark)).withColumn("_old", F.lit(True)))
 
     def alert(batch: Batch) -> None:
         alerts = continue_scan(batch, scan, history).where(rule.is_alert)
         batch.append(alerts.drop("_old"), output)
 
-    live = _readings(source.stream(spark)).withColumn("_old", F.lit(False))
+    live = line_readings(source.stream(spark)).withColumn("_old", F.lit(False))
     run_batches(live, alert, output, options)
 
 
@@ -231,7 +231,7 @@ def wall_clock_maxima(
     when the input is used up first waits for its last window to end.
     """
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-    rows = _readings(source.stream(spark)).unionByName(ticks.load().select(), allowMissingColumns=True)
+    rows = line_readings(source.stream(spark)).unionByName(ticks.load().select(), allowMissingColumns=True)
     clocked = time_windows.with_time(rows, name="clock").withWatermark("clock", "0 seconds")
     measures = {
         "n": M.count(F.col("sensor_id").isNotNull()),
@@ -243,7 +243,3 @@ def wall_clock_maxima(
     if not options.interval:
         time.sleep(size - time.time() % size)
         append_stream(maxima.where("n > 0"), output, options)
-
-
-def _readings(lines: DataFrame) -> DataFrame:
-    return parse_readings(lines).select("seq", *READING_FIELDS)

@@ -5,8 +5,6 @@ gets records again, and one that commits before it processes can skip them.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +12,11 @@ from pyspark.sql import functions as F
 from gaugeline.functions import measures as M
 from gaugeline.operators.scan import Scan
 from gaugeline.plans.lookups import attach
+from gaugeline.plans.ranges import bounding_ranges
 from gaugeline.plans.sizing import is_small, reusable
 
 PARTITION = ("topic", "partition_id")
 POSITION = (*PARTITION, "log_offset")
-MAX_PRUNING_RANGES = 64
 
 # Offsets are dense, so 64 neighbours are packed into the bits of one number before any shuffle.
 _BLOCK = "log_offset & -64 AS _block"
@@ -43,7 +41,7 @@ def not_yet_stored(log: DataFrame, stored: DataFrame) -> DataFrame:
     position = ["partition_id", "log_offset"]
     stored = stored.select(*position)
     if not is_small(stored):
-        stored = stored.where(_touched_ranges(log))
+        stored = stored.where(bounding_ranges(log, position, bucket=F.col("partition_id")))
     return drop_redelivered(log.drop("topic"), position).join(stored, position, "left_anti")
 
 
@@ -136,16 +134,3 @@ def still_to_consume(log: DataFrame, standing: DataFrame) -> DataFrame:
 def _offsets_of(bits: str) -> Column:
     places = f"filter(sequence(0, 63), place -> getbit({bits}, place) = 1)"
     return F.expr(f"transform({places}, place -> _block + place)")
-
-
-def _touched_ranges(records: DataFrame) -> Column:
-    """A predicate of bounded size that holds for at least the positions of ``records``."""
-    partition, offset = F.col("partition_id"), F.col("log_offset")
-    ranges = records.groupBy(F.pmod(partition, F.lit(MAX_PRUNING_RANGES))).agg(
-        F.min(partition), F.max(partition), F.min(offset), F.max(offset)
-    )
-    tests = [
-        partition.between(first, last) & offset.between(lowest, highest)
-        for _, first, last, lowest, highest in ranges.collect()
-    ]
-    return reduce(or_, tests, F.lit(False))

@@ -59,6 +59,11 @@ def split_envelope(df: DataFrame, column: str = "line") -> DataFrame:
     return df.withColumns(records.envelope_fields(column))
 
 
+def line_readings(lines: DataFrame) -> DataFrame:
+    """Just ``seq`` and the reading of each valid line."""
+    return parse_readings(lines).select("seq", *READING_FIELDS)
+
+
 def log_readings(log: DataFrame, on_error: str = "drop") -> DataFrame:
     """Parse the payloads of log records as reading lines."""
     # The other fields of a valid line are ASCII, so only the id can need its bytes repaired.

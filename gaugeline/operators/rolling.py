@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import measures as M
 from gaugeline.functions.columns import Names, as_names
+from gaugeline.functions.numeric import quotient
 from gaugeline.operators.scan import Scan
 from gaugeline.plans.hot_keys import HotKeys
-from gaugeline.plans.lookups import attach
+from gaugeline.plans.lookups import attach, group_limit
+
+CHUNK = "_chunk"
 
 
 def count_scan(key: Names, order: Names, name: str = "n") -> Scan:
@@ -20,6 +23,11 @@ def running_count(df: DataFrame, key: Names, order: Names, name: str = "n") -> D
     return count_scan(key, order, name).apply(df)
 
 
+def with_chunks(df: DataFrame, key: Names, order: Names) -> DataFrame:
+    """Add ``CHUNK``, from 0: consecutive stretches of a key's rows that each fit in an array."""
+    return running_count(df, key, order, CHUNK).withColumn(CHUNK, quotient(F.col(CHUNK) - 1, group_limit(df)))
+
+
 def partition_running_count(
     log: DataFrame, partition: Names = ("topic", "partition_id"), order: Names = "seq"
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from gaugeline.functions import measures as M
 from gaugeline.functions.columns import ColumnOrName, Names, as_names
 from gaugeline.functions.numeric import floor_to
 from gaugeline.functions.text import ordered_concat
-from gaugeline.plans.hot_keys import RANGE, HotKeys
+from gaugeline.operators.rolling import CHUNK, with_chunks
 from gaugeline.plans.sorting import ordered_window
 
 BOUNDS = ["window_start", "window_end"]
@@ -179,7 +179,7 @@ def sliding_max(
 
 
 def sliding_seeded_max(
-    df: DataFrame, key: Names, time: str, values: Names, size: int, slide: int, seed: float = 0
+    df: DataFrame, key: Names, time: str, values: Names, size: int, slide: int, seed: int = 0
 ) -> DataFrame:
     """Like :func:`sliding_max`, with every maximum starting from ``seed``."""
     maxima = [f"max_{name}" for name in as_names(values)]
@@ -231,8 +231,8 @@ def offset_tumbling_concat(
 def concat_in_order(df: DataFrame, key: Names, order: Names, text: str, last: Names) -> DataFrame:
     """Per key: every ``text`` joined in order, and the ``order`` and ``last`` of its last row.
 
-    The result has the form of the input, so results can be joined again. A hot key is joined range
-    by range first, and only those finished pieces meet in one task.
+    The result has the form of the input, so results can be joined again. A large key is joined
+    chunk by chunk first, and only those finished pieces meet in one task.
     """
     keys, kept = as_names(key), [*as_names(order), *as_names(last)]
 
@@ -241,6 +241,4 @@ def concat_in_order(df: DataFrame, key: Names, order: Names, text: str, last: Na
         joined = rows.groupBy(*group).agg(ordered_concat(text, order).alias(text), last_row)
         return joined.select(*keys, text, "_last.*")
 
-    if hot := HotKeys.find(df, keys, order):
-        df = join(hot.with_range(df), [*keys, RANGE])
-    return join(df, keys)
+    return join(join(with_chunks(df, keys, order), [*keys, CHUNK]), keys)

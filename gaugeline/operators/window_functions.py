@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.functions.columns import ColumnOrName, Names, as_column, as_names
-from gaugeline.functions.numeric import quotient
 from gaugeline.functions.text import ordered_list
-from gaugeline.operators.rolling import running_count
+from gaugeline.operators.rolling import CHUNK, with_chunks
 from gaugeline.operators.time_windows import BOUNDS, PANE, Panes, Windows
-from gaugeline.plans.lookups import attach, group_limit, split_oversized
+from gaugeline.plans.lookups import attach, split_oversized
 from gaugeline.plans.sizing import materialize
 from gaugeline.plans.sorting import GROUP_HASH
 
 Rule = Callable[[Column, Column], Column]
 
-_STATE, _MEMBERS, _CHUNK = "_state", "_members", "_chunk"
+_STATE, _MEMBERS = "_state", "_members"
 
 
 @dataclass(frozen=True, eq=False)
@@ -169,13 +168,11 @@ def _accumulate(
     if within:
         return states.union(_accumulate(oversized, group, [], order, rules))
 
-    numbered = running_count(oversized, group, order, _CHUNK)
-    chunk = quotient(F.col(_CHUNK) - 1, group_limit(df)).alias(_CHUNK)
-    chunks = numbered.groupBy(*group, chunk).agg(members.alias(_MEMBERS))
+    chunks = with_chunks(oversized, group, order).groupBy(*group, CHUNK).agg(members.alias(_MEMBERS))
     if rules.merge is None:
         return states.union(_chunk_after_chunk(materialize(chunks), group, rules))
-    merged = F.aggregate(ordered_list(_STATE, _CHUNK), rules.start, rules.merge)
-    return states.union(chunks.select(*group, _CHUNK, state).groupBy(*group).agg(merged))
+    merged = F.aggregate(ordered_list(_STATE, CHUNK), rules.start, rules.merge)
+    return states.union(chunks.select(*group, CHUNK, state).groupBy(*group).agg(merged))
 
 
 def _chunk_after_chunk(chunks: DataFrame, group: list[str], rules: Accumulator) -> DataFrame:
@@ -183,8 +180,8 @@ def _chunk_after_chunk(chunks: DataFrame, group: list[str], rules: Accumulator)
     first_state = F.aggregate(_MEMBERS, rules.start, rules.add).alias(_STATE)
     fed = F.aggregate(_MEMBERS, F.col(_STATE), rules.add)
     next_state = F.when(F.col(_MEMBERS).isNull(), F.col(_STATE)).otherwise(fed).alias(_STATE)
-    states = chunks.where(F.col(_CHUNK) == 0).select(*group, first_state)
-    for number in range(1, (chunks.agg(F.max(_CHUNK)).first()[0] or 0) + 1):
-        due = chunks.where(F.col(_CHUNK) == number)
+    states = chunks.where(F.col(CHUNK) == 0).select(*group, first_state)
+    for number in range(1, (chunks.agg(F.max(CHUNK)).first()[0] or 0) + 1):
+        due = chunks.where(F.col(CHUNK) == number)
         states = materialize(attach(states, due, group, "left").select(*group, next_state))
     return states

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, DataType
 from gaugeline.plans.sizing import estimated_rows
 
 NULL = "null"
+MAX_BOUNDING_RANGES = 64
 
 _EXACT_TIMES = {
     "timeZone": "UTC",
@@ -60,3 +61,15 @@ def rank_among(value: Column, cuts: Sequence[str], data_type: DataType) -> Colum
 def array_constant(values: Iterable[str], data_type: DataType) -> Column:
     """An array literal from JSON texts."""
     return F.from_json(F.lit(f"[{','.join(values)}]"), ArrayType(data_type), _EXACT_TIMES)
+
+
+def bounding_ranges(df: DataFrame, columns: Sequence[str], bucket: Column) -> Column:
+    """A predicate that holds for at least the values of ``df``'s integer ``columns``.
+
+    It has one set of ranges per ``bucket``, up to a fixed number, and reaches a Parquet scan. So a
+    stored table can skip the row groups that a new increment cannot concern.
+    """
+    extremes = [extreme(name) for name in columns for extreme in (F.min, F.max)]
+    boxes = df.groupBy(F.pmod(bucket, F.lit(MAX_BOUNDING_RANGES))).agg(*extremes).collect()
+    inside = " AND ".join(f"{name} >= %dL AND {name} <= %dL" for name in columns)
+    return F.expr(" OR ".join(inside % tuple(box[1:]) for box in boxes) or "false")

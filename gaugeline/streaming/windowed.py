@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import measures as M
 from gaugeline.functions.columns import as_names
-from gaugeline.functions.numeric import floor_to
+from gaugeline.functions.numeric import floor_to, quotient
 from gaugeline.operators.lateness import is_past
 from gaugeline.operators.time_windows import BOUNDS, Windows
 from gaugeline.operators.watermarks import bounded_watermark, slowest_partition_watermark
+from gaugeline.plans.ranges import bounding_ranges
 from gaugeline.sources.keyed_table import KeyedTable
 from gaugeline.streaming.batches import Batch
 
 _REACH = "_reach"
+_HOUR = 3600
 
 
 def continue_event_counts(
@@ -65,11 +67,10 @@ def merge_into_windows(
     """Upsert the windows of the batch's rows, however late they are, so that none is dropped.
 
     ``pieces`` are those rows in the table's form. ``merge`` reduces them, together with the stored
-    rows of the same stretch of time, to one row per key. Only that stretch of the table is read.
+    rows of the same stretches of time, to one row per key. Only those stretches of the table are read.
     """
-    start = F.col("window_start")
     if batch.number > 0:
-        first, last = batch.rows.agg(F.min(start), F.max(start)).first()
-        stored = table.read(before=batch.number).where(start.between(first, last))
+        touched = bounding_ranges(batch.rows, ["window_start"], bucket=quotient("window_start", _HOUR))
+        stored = table.read(before=batch.number).where(touched)
         pieces = pieces.unionByName(stored, allowMissingColumns=True)
     batch.upsert(merge(pieces), table)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeline.operators.rolling import running_count
 from gaugeline.plans.hot_keys import RANGE, HotKeys
 from gaugeline.plans.lookups import GROUP_LIMIT_SETTING, attach, split_oversized
-from gaugeline.plans.ranges import sorted_sample
+from gaugeline.plans.ranges import bounding_ranges, sorted_sample
 from gaugeline.queries import alerts, custom_windows, delivery, lateness, windows
 
 ROWS = 240_000
@@ -86,6 +86,15 @@ def test_queries_stay_in_the_jvm_and_shuffle_little(spark, stored_tables, query,
     assert shuffles(result) <= most_shuffles
 
 
+def test_an_increment_reads_only_the_stored_ranges_that_it_touches(spark, configure, output):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    spark.range(-1000, 1000).write.parquet(output)
+    increment = spark.range(-1000, 1000).where("id IN (-995, -993, 900)")
+    stored = spark.read.parquet(output).where(bounding_ranges(increment, ["id"], F.expr("id div 100")))
+    assert sorted(row.id for row in stored.collect()) == [-995, -994, -993, 900]
+    assert "GreaterThanOrEqual(id,-995)" in plan_of(stored)
+
+
 def test_filters_and_projections_reach_the_scan(spark, stored_tables, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(alerts.jump_alerts(spark, stored_tables))
