@@ -1,4 +1,4 @@
-"""Fleet reports that combine jump alerts with sessions, tags and delivery records."""
+"""Fleet reports that combine jump alerts with sessions, baselines, tags and delivery records."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from gaugeline.functions import measures as M
 from gaugeline.functions.numeric import differs_by_more, is_finite
 from gaugeline.operators.alerts import JUMP_THRESHOLD, JumpRule, jump_alerts
-from gaugeline.operators.delivery import POSITION, drop_redelivered
+from gaugeline.operators.delivery import POSITION
 from gaugeline.operators.ingest import log_readings
+from gaugeline.operators.levels import clipped_baseline
 from gaugeline.operators.routing import tag_watched_sensor
 from gaugeline.operators.scan import Scan
-from gaugeline.operators.sessions import session_summary
+from gaugeline.operators.sessions import END, MICROS_PER_SECOND, START, Sessions, session_summary
 from gaugeline.operators.time_windows import BOUNDS, Windows, window_measures
+from gaugeline.plans.lookups import attach
 from gaugeline.plans.sizing import reusable
 
 
@@ -30,22 +32,25 @@ def alert_episodes(readings: DataFrame, gap: int, threshold: float = JUMP_THRESH
 
 def alert_order_audit(readings: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame:
     """The readings that alert in arrival order, in event-time order or in both."""
-    alerts = {
-        "by_arrival": jump_alerts(readings, order="seq", threshold=threshold),
-        "by_event_time": jump_alerts(readings, order=["ts", "seq"], threshold=threshold),
-    }
-    counts = _count_each(alerts, ["seq", "sensor_id"])
-    return counts.withColumns({name: F.col(name) > 0 for name in alerts})
+    by_arrival, by_event_time = (
+        jump_alerts(readings, order=order, threshold=threshold).select("seq", "sensor_id", F.lit(timed).alias("_timed"))
+        for order, timed in (("seq", False), (["ts", "seq"], True))
+    )
+    verdicts = [F.bool_or(~F.col("_timed")).alias("by_arrival"), F.bool_or("_timed").alias("by_event_time")]
+    return by_arrival.union(by_event_time).groupBy("seq", "sensor_id").agg(*verdicts)
 
 
 def redelivery_alert_audit(log: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame:
     """Each sensor's number of alerts over all deliveries, and over first deliveries only."""
-    log = log.select("seq", *POSITION, "payload")
-    alerts = {}
-    for name, records in {"alerts_delivered": log, "alerts_once": drop_redelivered(log)}.items():
-        readings = reusable(log_readings(records).select("seq", "sensor_id", "temperature"))
-        alerts[name] = jump_alerts(readings, threshold=threshold)
-    return _count_each(alerts, ["sensor_id"])
+    deliveries = log.groupBy(*POSITION).agg(F.min("seq").alias("_first"), F.count("*").alias("_times"))
+    marked = attach(log, deliveries.where("_times > 1"), POSITION, "left")
+    once = F.expr("if(_first IS NULL OR seq = _first, temperature, NULL) AS once")
+    readings = reusable(log_readings(marked).select("seq", "sensor_id", "temperature", once))
+
+    values = {"alerts_delivered": "temperature", "alerts_once": "once"}
+    scan = Scan("sensor_id", "seq", before={f"_{value}": M.latest(value) for value in values.values()})
+    counts = [F.count_if(differs_by_more(value, f"_{value}", threshold)).alias(name) for name, value in values.items()]
+    return scan.apply(readings).groupBy("sensor_id").agg(*counts).where("alerts_delivered + alerts_once > 0")
 
 
 def tag_window_summary(readings: DataFrame, size: int, threshold: float = JUMP_THRESHOLD) -> DataFrame:
@@ -98,8 +103,23 @@ def sensor_health(readings: DataFrame, threshold: float = JUMP_THRESHOLD) -> Dat
     )
 
 
-def _count_each(frames: dict[str, DataFrame], keys: list[str]) -> DataFrame:
-    """Per key, a column for each of two named frames with its number of rows."""
-    first, second = (df.select(*keys, F.lit(name).alias("_of")) for name, df in frames.items())
-    counts = [F.count_if(F.col("_of") == name).alias(name) for name in frames]
-    return first.union(second).groupBy(*keys).agg(*counts)
+def adaptive_jump_alerts(readings: DataFrame, deviations: float, least: float) -> DataFrame:
+    """Jump alerts on finite readings, each sensor with a ``threshold`` of its own.
+
+    That is ``deviations`` times the sensor's outlier-clipped deviation, but at ``least`` that much.
+    A freezer then alerts on a change that is ordinary for an oven.
+    """
+    threshold = F.greatest(F.col("deviation") * deviations, F.lit(least)).alias("threshold")
+    thresholds = clipped_baseline(readings, "sensor_id", "temperature").select("sensor_id", threshold)
+    candidates = jump_alerts(readings, threshold=least)
+    return attach(candidates, thresholds, "sensor_id").where(JumpRule(threshold=F.col("threshold")).is_alert)
+
+
+def sensor_outages(readings: DataFrame, silence: int) -> DataFrame:
+    """Each pause of more than ``silence`` seconds between two arrivals from a sensor."""
+    heard = readings.where("sensor_id IS NOT NULL")
+    gap = silence * MICROS_PER_SECOND
+    bursts = reusable(Sessions("sensor_id", F.unix_micros("arrival_time"), gap, {}).find(heard))
+    scan = Scan("sensor_id", START, before={"last_heard_us": M.largest(F.col(END) - gap)})
+    resumed = scan.apply(bursts).where("last_heard_us IS NOT NULL")
+    return resumed.select("sensor_id", "last_heard_us", F.col(START).alias("heard_again_us"))

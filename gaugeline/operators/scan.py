@@ -56,6 +56,8 @@ class Scan:
 
         Further window functions over it need no new shuffle or sort.
         """
+        if df.isStreaming:
+            raise TypeError("a stream needs state between batches: use gaugeline.streaming.ordered")
         group, order = as_names(self.key), as_names(self.order)
         if hot is None:
             hot = HotKeys.find(df, group, order)

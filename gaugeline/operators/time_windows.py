@@ -17,6 +17,7 @@ from gaugeline.functions.columns import ColumnOrName, Names, as_names
 from gaugeline.functions.numeric import floor_to
 from gaugeline.functions.text import ordered_concat
 from gaugeline.operators.rolling import CHUNK, with_chunks
+from gaugeline.plans.sizing import spread_by
 from gaugeline.plans.sorting import ordered_window
 
 BOUNDS = ["window_start", "window_end"]
@@ -97,7 +98,7 @@ class Panes:
 
     def combine(self, panes: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         """Aggregate one row per key and pane into one row per key and window."""
-        members = self.assign(self.with_blocks(panes).repartition(*self.block_key))
+        members = self.assign(spread_by(self.with_blocks(panes), self.block_key))
         return members.groupBy(*self.block_key, *BOUNDS).agg(*aggregates).drop(BLOCK)
 
     def collect(self, panes_in_blocks: DataFrame, column: str) -> DataFrame:

@@ -17,7 +17,7 @@ from gaugeline.functions.text import ordered_list
 from gaugeline.operators.rolling import CHUNK, with_chunks
 from gaugeline.operators.time_windows import BOUNDS, PANE, Panes, Windows
 from gaugeline.plans.lookups import attach, split_oversized
-from gaugeline.plans.sizing import materialize
+from gaugeline.plans.sizing import materialize, spread_by
 from gaugeline.plans.sorting import GROUP_HASH
 
 Rule = Callable[[Column, Column], Column]
@@ -149,7 +149,7 @@ def window_apply_pandas(
 
 def _gather(rows: DataFrame, together: list[str], within: list[str], members: Column) -> DataFrame:
     """An array of ``members`` per group. Arrays are no smaller than rows, so the shuffle comes first."""
-    shuffled = rows.repartition(*together)
+    shuffled = spread_by(rows, together)
     grouped = shuffled.groupBy(F.xxhash64(*together).alias(GROUP_HASH), *together, *within)
     return grouped.agg(members.alias(_MEMBERS)).drop(GROUP_HASH)
 

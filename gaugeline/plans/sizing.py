@@ -1,5 +1,7 @@
 """How large a frame is, and what follows from that."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.sources.sinks import SHORT_LIVED
@@ -44,6 +46,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle ahead of a step that multiplies the rows.
+
+    Adaptive execution would merge the partitions by their size before that step, so their number is fixed.
+    """
+    partitions = shuffle_partitions(df.sparkSession)
+    if is_small(df):
+        partitions = min(partitions, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(partitions, *columns)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage, where it outlives executors and has a known size."""
     path = f"{working_folder(df.sparkSession, 'intermediate')}/rows"

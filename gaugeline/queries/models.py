@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.operators import reports
 from gaugeline.operators.forecasting import fit_next_value
 from gaugeline.operators.ingest import finite
 from gaugeline.operators.levels import clipped_baseline, exact_median
@@ -36,6 +37,18 @@ CLIPPED_SENSOR_BASELINE_SQL = f"""
     FROM {_clipped("used", 10)} GROUP BY sensor_id, n"""
 
 
+def adaptive_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jumps of more than six of the sensor's own clipped deviations, and more than two degrees."""
+    readings = _readings(spark, data_dir).select("seq", "sensor_id", "temperature")
+    return reports.adaptive_jump_alerts(readings, deviations=6.0, least=2.0)
+
+
+ADAPTIVE_JUMP_ALERTS_SQL = f"""
+    SELECT seq, sensor_id, temperature, previous_temperature, greatest(6 * deviation, 2.0) AS threshold
+    FROM {sql.with_alerts(sql.FINITE)} JOIN ({CLIPPED_SENSOR_BASELINE_SQL}) USING (sensor_id)
+    WHERE jump > threshold"""
+
+
 def next_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, a line from one temperature to the next, tested on the sensor's last fifth."""
     return fit_next_value(_readings(spark, data_dir), "sensor_id", "temperature", "seq")

@@ -1,10 +1,10 @@
-"""Per-sensor layout, display and streaming state over the stored ``readings``."""
+"""Per-sensor layout, display, outages and streaming state over the stored ``readings``."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.jobs import fleet
-from gaugeline.operators import ingest
+from gaugeline.operators import ingest, reports
 from gaugeline.operators.alerts import JUMP_THRESHOLD
 from gaugeline.queries import sql_parts as sql
 from gaugeline.queries.locations import new_output, replayed
@@ -28,6 +28,17 @@ def format_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 FORMAT_READINGS_SQL = f"SELECT seq, display FROM {sql.with_display('readings')}"
 
 
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each sensor fell silent for more than a minute, and when it was heard again."""
+    return reports.sensor_outages(load_table(spark, data_dir, "readings"), silence=60)
+
+
+SENSOR_OUTAGES_SQL = """
+    SELECT sensor_id, epoch_us(lag(arrival_time) OVER (PARTITION BY sensor_id ORDER BY arrival_time)) AS last_heard_us,
+           epoch_us(arrival_time) AS heard_again_us
+    FROM readings WHERE sensor_id IS NOT NULL QUALIFY heard_again_us - last_heard_us > 60000000"""
+
+
 def stream_sensor_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of each sensor's count, total, hottest and latest reading, kept by a stream."""
     output = new_output(spark)

@@ -112,3 +112,5 @@ def test_senseless_arguments_are_refused(spark):
         CountWindows("key", "seq", 0, 1)
     with pytest.raises(ValueError, match="take an order"):
         M.latest("ts").of_group()
+    with pytest.raises(TypeError, match="streaming.ordered"):
+        rolling.running_count(spark.readStream.format("rate").load(), None, "value")
