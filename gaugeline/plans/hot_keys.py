@@ -4,36 +4,41 @@ A sample finds the keys that would overload a shuffle partition and places cuts
 columns. The sample decides only where work is done: results are the same for any cuts.
 """
 
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from gaugeline.functions.columns import Names, as_names
-from gaugeline.plans.ranges import rank_among, sorted_sample
+from gaugeline.plans.ranges import array_constant, rank_among, sorted_sample
 from gaugeline.plans.sizing import is_small, shuffle_partitions
 
 RANGE = "_range"
-RANGES_PER_PARTITION = 16
-SAMPLES_PER_RANGE = 16
+SAMPLES_PER_PARTITION = 256
 MAX_SAMPLE_SIZE = 2**20
+MAX_RANGES = 2**16
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a frame's hot keys and the cuts through their rows. False if there are none."""
+    """A frame's hot keys and the cuts through their rows. False if there are none.
+
+    All hot keys share the cuts. ``strides`` holds, by key hash, how many neighbouring ranges a key
+    can merge into one without any of them getting too many of its rows.
+    """
 
     keys: Sequence[str] = ()
-    hashes: Sequence[int] = ()
+    strides: Mapping[int, int] = field(default_factory=dict)
     order: StructType | None = None
     cuts: Sequence[tuple[str, ...]] = ()
 
     @classmethod
-    def find(cls, df: DataFrame, key: Names, order: Names = None) -> "HotKeys":
+    def find(cls, df: DataFrame, key: Names, order: Names = None, ranges_per_partition: int = 16) -> "HotKeys":
         """Find the keys with more than half a shuffle partition's share of the rows.
 
         There can be at most two per partition. Without ``key`` the whole frame is one hot key.
@@ -42,41 +47,59 @@ class HotKeys:
         if is_small(df, share=1 if keys else 1 / 3):
             return cls()
         partitions = shuffle_partitions(df.sparkSession)
-        size = min(partitions * RANGES_PER_PARTITION * SAMPLES_PER_RANGE, MAX_SAMPLE_SIZE)
         points = df.select(*order, _key_hash(keys).alias("_hash"))
-        sample = sorted_sample(points, size)
+        sample = sorted_sample(points, min(partitions * SAMPLES_PER_PARTITION, MAX_SAMPLE_SIZE))
         drawn = Counter(point[-1] for point in sample)
-        hot = {key_hash for key_hash, n in drawn.items() if 2 * partitions * n > len(sample)}
-        step = max(len(sample) * SAMPLES_PER_RANGE // size, 1)
-        cuts = [point[:-1] for point in sample if point[-1] in hot][step::step]
-        return cls(keys, sorted(map(int, hot)), points.schema[:-1], cuts)
+        hot_points = [point for point in sample if 2 * partitions * drawn[point[-1]] > len(sample)]
+
+        step = max(len(sample) // min(partitions * ranges_per_partition, MAX_RANGES), 1)
+        places = defaultdict(list)
+        for place, point in enumerate(hot_points):
+            places[int(point[-1])].append(place // step)
+        strides = {key_hash: _narrowest_gap(own[::step]) for key_hash, own in sorted(places.items())}
+        return cls(keys, strides, points.schema[:-1], [point[:-1] for point in hot_points[step::step]])
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.strides)
 
     @cached_property
     def contains_row(self) -> Column:
-        return _key_hash(self.keys).isin(*self.hashes)
+        return _key_hash(self.keys).isin(list(self.strides))
 
     @property
     def has_heavy_ties(self) -> bool:
         """Whether rows with equal order values, which no cut can part, fill a whole range."""
         return len(set(self.cuts)) < len(self.cuts)
 
+    def among(self, df: DataFrame) -> "HotKeys":
+        """Those of the hot keys that occur in ``df``, with the same ranges."""
+        present = df.where(self.contains_row).select(_key_hash(self.keys)).distinct().collect()
+        return replace(self, strides={key_hash: self.strides[key_hash] for (key_hash,) in sorted(present)})
+
     def with_range(self, df: DataFrame) -> DataFrame:
         """Add ``RANGE``: 0 for ordinary keys, and rising from 1 along the order of a hot key."""
         return df.withColumn(RANGE, self._range if self else F.lit(0))
 
     @cached_property
     def _range(self) -> Column:
+        rank = self._rank_among_cuts()
+        if max(self.strides.values()) > 1:
+            key_number = rank_among(_key_hash(self.keys), list(map(str, self.strides)), LongType())
+            stride = F.get(array_constant(map(str, self.strides.values()), IntegerType()), key_number)
+            rank = F.call_function("div", rank, stride).cast("int")
+        return F.when(self.contains_row, rank + 1).otherwise(0)
+
+    def _rank_among_cuts(self) -> Column:
         leading = [cut[0] for cut in self.cuts]
         if len(set(leading)) == len(set(self.cuts)):
-            rank = rank_among(F.col(self.order[0].name), leading, self.order[0].dataType)
-        else:
-            # The first column alone, which is far quicker to search, cannot tell the cuts apart.
-            template = "{" + ",".join(f'"{name}":%s' for name in self.order.names) + "}"
-            rank = rank_among(F.struct(*self.order.names), [template % c for c in self.cuts], self.order)
-        return F.when(self.contains_row, rank + 1).otherwise(0)
+            return rank_among(F.col(self.order[0].name), leading, self.order[0].dataType)
+        # The first column alone, which is far quicker to search, cannot tell the cuts apart.
+        template = "{" + ",".join(f'"{name}":%s' for name in self.order.names) + "}"
+        return rank_among(F.struct(*self.order.names), [template % cut for cut in self.cuts], self.order)
+
+
+def _narrowest_gap(ranges: Sequence[int]) -> int:
+    return max(min((later - earlier for earlier, later in pairwise(ranges)), default=1), 1)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -55,11 +55,15 @@ class Batch:
         self._writes.append(write)
 
     def hold(self, df: DataFrame) -> DataFrame:
-        """Cache a frame that several writes need, until the batch ends."""
+        """Cache a frame that several writes need, until the batch ends.
+
+        It is computed at once, so that the writes do not each compute it and its row count is known.
+        """
         # The session is the stream's own copy. This lets a small result be cached in few partitions.
         df.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         self._held.append(df.persist())
-        return df
+        _read_through(df)
+        return df.select("*")
 
     def run(self, handler: Callable[["Batch"], None]) -> None:
         try:
@@ -67,7 +71,7 @@ class Batch:
             outcomes = run_together(self.rows.sparkSession, self._writes)
             if all(outcome is False for outcome in outcomes):
                 # A retry had nothing left to write, but upstream state is saved only when read.
-                self.rows.write.format("noop").mode("append").save()
+                _read_through(self.rows)
         finally:
             for df in self._held:
                 df.unpersist()
@@ -89,3 +93,7 @@ def run_batches(
         lambda rows, number: Batch(rows, number, carried).run(handler)
     )
     run_stream(writer, output, options)
+
+
+def _read_through(df: DataFrame) -> None:
+    df.select().write.format("noop").mode("append").save()

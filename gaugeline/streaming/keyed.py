@@ -6,12 +6,12 @@ of them in memory. Here Spark sorts them, and the logic gets them in pieces of o
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,7 +22,7 @@ from gaugeline.streaming.batches import Batch
 
 MAX_GUESSES = 4
 
-_BEGAN, _STATE = "_began", "_state"
+_RESULT, _BEGAN, _STATE = "_result", "_began", "_state"
 
 
 @dataclass(frozen=True)
@@ -45,57 +45,50 @@ class KeyedLogic:
 def keyed_process(batch: Batch, key: Names, order: Names, logic: KeyedLogic) -> DataFrame:
     """The results of ``logic`` along each key's rows, by rising ``order``.
 
-    The ranges of a hot key run in parallel from guessed states, if the logic is forgetful. The
-    results stand once every range began with the state that the range before it ended with.
-    Otherwise one task works through all of a key's rows in the batch, in constant memory.
+    If the logic is forgetful, the ranges of a hot key run in parallel, each from the state that the
+    range before it last ended with. A key's results stand once those guesses prove right. For all
+    other keys, one task works through the key's rows of the batch, in constant memory.
     """
     keys, rows, saved = as_names(key), batch.rows, batch.state
     if saved is None:
         saved = rows.select(*keys, F.lit(None).cast(StructType.fromDDL(logic.state_schema)).alias(_STATE)).limit(0)
     saved = saved.withColumn(RANGE, F.lit(0))
 
-    def run(ranges: DataFrame, states: DataFrame) -> DataFrame:
-        return batch.hold(_run_groups(ranges, states, [*keys, RANGE], as_names(order), logic))
-
-    hot = HotKeys.find(rows, keys, order) if logic.forgetful else HotKeys()
-    shared_out = None
-    if hot:
-        is_hot = hot.contains_row
-        shared_out = _guess_until_consistent(run, hot.with_range(rows.where(is_hot)), saved.where(is_hot), keys)
-    if shared_out is None:
-        outcomes = run(rows.withColumn(RANGE, F.lit(0)), saved)
-    else:
-        outcomes = run(rows.where(~is_hot).withColumn(RANGE, F.lit(0)), saved.where(~is_hot)).union(shared_out)
+    def run(ranges: DataFrame, states: DataFrame, chosen: Column) -> DataFrame:
+        outcomes = _run_groups(ranges.where(chosen), states.where(chosen), [*keys, RANGE], as_names(order), logic)
+        return batch.hold(outcomes)
+
+    # Few, long ranges give the logic time to forget.
+    hot = HotKeys.find(rows, keys, order, ranges_per_partition=4) if logic.forgetful else HotKeys()
+    unsettled, guesses, settled = hot, saved.limit(0), []
+    while unsettled and len(settled) < MAX_GUESSES:
+        guessed = run(hot.with_range(rows), guesses, unsettled.contains_row)
+        chain = _with_due_state(guessed, saved.where(unsettled.contains_row), keys)
+        unsettled = unsettled.among(chain.where(~F.col(_STATE).eqNullSafe(F.col(_BEGAN))))
+        settled.append(guessed.where(~unsettled.contains_row))
+        guesses = chain.drop(_BEGAN).where(F.col(_STATE).isNotNull())
+    in_one_piece = run(rows.withColumn(RANGE, F.lit(0)), saved, ~hot.contains_row | unsettled.contains_row)
 
-    states = _part(outcomes, "end").groupBy(*keys).agg(F.max_by(_STATE, RANGE).alias(_STATE))
+    outcomes = reduce(lambda left, right: left.union(right), settled, in_one_piece)
+    states = outcomes.where(F.col(_RESULT).isNull()).groupBy(*keys).agg(F.max_by(_STATE, RANGE).alias(_STATE))
     batch.carry(states.where(F.col(_STATE).isNotNull()))
-    return _part(outcomes, "result")
+    return outcomes.where(F.col(_RESULT).isNotNull()).select(f"{_RESULT}.*")
 
 
-def _guess_until_consistent(
-    run: Callable[[DataFrame, DataFrame], DataFrame], ranges: DataFrame, saved: DataFrame, keys: list[str]
-) -> DataFrame | None:
-    """Run the ranges, each time from the states that their predecessors last ended with."""
+def _with_due_state(outcomes: DataFrame, saved: DataFrame, keys: list[str]) -> DataFrame:
+    """Each range with the state that it began with, and the one that its predecessor ended with."""
+    ends = outcomes.where(F.col(_RESULT).isNull()).drop(_RESULT).unionByName(saved, allowMissingColumns=True)
     due = F.lag(_STATE).over(Window.partitionBy(*keys).orderBy(RANGE))
-    guesses = saved.limit(0)
-    for _ in range(MAX_GUESSES):
-        outcomes = run(ranges, guesses)
-        ends = _part(outcomes, "end").unionByName(saved, allowMissingColumns=True)
-        chain = ends.withColumn(_STATE, due).where(F.col(RANGE) > 0)
-        if chain.where(~F.col(_STATE).eqNullSafe(F.col(_BEGAN))).isEmpty():
-            return outcomes
-        guesses = chain.drop(_BEGAN).where(F.col(_STATE).isNotNull())
-    return None
+    return ends.withColumn(_STATE, due).where(F.col(RANGE) > 0)
 
 
 def _run_groups(
     rows: DataFrame, states: DataFrame, group: list[str], order: list[str], logic: KeyedLogic
 ) -> DataFrame:
-    """Rows that hold either a ``result``, or a group's ``end`` with its first and last state."""
-    state_type = StructType.fromDDL(logic.state_schema)
-    end_type = rows.select(*group).schema[:].add(_BEGAN, state_type).add(_STATE, state_type)
-    outcome_type = StructType().add("result", StructType.fromDDL(logic.schema)).add("end", end_type)
-    outcome_type = outcome_type.toNullable()
+    """For each group, a row per result and one more with its first and last state."""
+    state_type, result_type = StructType.fromDDL(logic.state_schema), StructType.fromDDL(logic.schema)
+    outcome_type = rows.select(*group).schema.toNullable()
+    outcome_type = outcome_type.add(_RESULT, result_type).add(_BEGAN, state_type).add(_STATE, state_type)
     # A state has no order value, which sorts it ahead of its group's rows.
     both = rows.unionByName(states, allowMissingColumns=True).repartition(*group)
     ordered = both.sortWithinPartitions(F.xxhash64(*group), *group, *order)
@@ -114,17 +107,17 @@ def _run_sorted(
         for key, start, end in _runs_of_equal_keys(chunk, group):
             if key != current:
                 if current:
-                    outcomes.append((None, (*current, began, state)))
+                    outcomes.append((*current, None, began, state))
                 current, began = key, None
                 if (saved := chunk[_STATE][start].as_py()) is not None:
                     began, start = tuple(saved.values()), start + 1
                 state = began
             if start < end:
                 state, results = step(state, rows.slice(start, end - start))
-                outcomes.extend((result, None) for result in results)
+                outcomes.extend((*current, result, None, None) for result in results)
         yield pack(outcomes)
     if current:
-        yield pack([(None, (*current, began, state))])
+        yield pack([(*current, None, began, state)])
 
 
 def _runs_of_equal_keys(chunk: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, int, int]]:
@@ -133,7 +126,3 @@ def _runs_of_equal_keys(chunk: pa.RecordBatch, keys: list[str]) -> Iterator[tupl
     values = zip(*(chunk[name].take(starts).to_pylist() for name in keys))
     for key, (start, end) in zip(values, pairwise([*starts.tolist(), chunk.num_rows])):
         yield key, start, end
-
-
-def _part(outcomes: DataFrame, name: str) -> DataFrame:
-    return outcomes.where(F.col(name).isNotNull()).select(f"{name}.*")

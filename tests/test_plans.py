@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gaugeline.operators.rolling import running_count
@@ -10,6 +11,9 @@ from gaugeline.plans.hot_keys import RANGE, HotKeys
 from gaugeline.plans.lookups import GROUP_LIMIT_SETTING, attach, split_oversized
 from gaugeline.plans.ranges import bounding_ranges, sorted_sample
 from gaugeline.queries import alerts, custom_windows, delivery, lateness, windows
+from gaugeline.streaming.batches import Batch
+from gaugeline.streaming.carried import CarriedState
+from gaugeline.streaming.keyed import KeyedLogic, keyed_process
 
 ROWS = 240_000
 
@@ -47,6 +51,29 @@ def test_only_hot_keys_are_cut_into_ranges(skewed):
     assert not HotKeys.find(skewed.where("key >= 0"), "key", "seq")
 
 
+def test_each_hot_key_gets_ranges_in_proportion_to_its_rows(skewed):
+    rows = skewed.withColumn("key", F.expr("CASE WHEN seq < 1e14 THEN 0 ELSE pmod(hash(seq), 10) + 1 END"))
+    sizes = HotKeys.find(rows, "key", "seq").with_range(rows).groupBy("key", RANGE).count()
+    assert sizes.count() < 3 * 16 * 16
+    assert sizes.agg(F.max("count")).first()[0] < 3 * ROWS / (16 * 16)
+
+
+def test_forgetful_logic_shares_out_a_hot_key_even_if_another_never_settles(skewed, output):
+    def echo(state, rows):
+        keeps_count = rows["key"][0].as_py() == -2
+        state = ((state or (0,))[0] + rows.num_rows if keeps_count else rows["seq"][-1].as_py(),)
+        return state, [(key, TaskContext.get().taskAttemptId()) for key in rows["key"].to_pylist()]
+
+    def handle(batch):
+        logic = KeyedLogic(echo, "n BIGINT", "key BIGINT, task BIGINT", forgetful=True)
+        results = keyed_process(batch, "key", "seq", logic)
+        tasks = dict(results.where("key < 0").groupBy("key").agg(F.count_distinct("task")).collect())
+        assert results.count() == ROWS and tasks[-1] > 5 and tasks[-2] == 1
+
+    rows = skewed.withColumn("key", F.expr("if(key % 5 = 1, -2, key)"))
+    Batch(rows, 0, CarriedState(output)).run(handle)
+
+
 def test_a_sample_is_bounded_and_not_starved_by_a_wrong_estimate(skewed):
     assert len(sorted_sample(skewed, 100)) == 100
     assert 50 <= len(sorted_sample(skewed.where("ts < 300 AND key >= 0"), 100)) <= 100

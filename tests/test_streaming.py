@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions import measures as M
 from gaugeline.jobs import feeds, fleet, landed_log, topics
 from gaugeline.operators.sessions import session_summary
+from gaugeline.plans.sizing import estimated_rows
 from gaugeline.queries import feeds as feed_queries
 from gaugeline.queries import lateness, sensors
 from gaugeline.queries import sql_parts as sql
@@ -170,6 +171,12 @@ def test_a_run_keeps_only_the_state_that_a_retry_could_need(spark, tmp_path, out
     assert sorted(folder.name for folder in Path(output, "_checkpoint", "carried").iterdir()) == ["0", "2", "3"]
 
 
+def test_a_batch_of_unknown_size_is_counted_once_and_uncached_afterwards(spark, output):
+    rows, counted = spark.createDataFrame([(1,), (2,)], "n INT"), []
+    batches.Batch(rows, 0, CarriedState(output)).run(lambda batch: counted.append(estimated_rows(batch.held_rows)))
+    assert counted == [2] and not rows.storageLevel.useMemory
+
+
 def test_history_is_read_at_the_first_start_only(spark, tmp_path, output):
     history = [(2, "f", "a,1,20"), (1, "f", "a,1,50"), (3, "f", "b,1,0")]
     archive = Lines(land(tmp_path / "archive", "file_lines", history))
