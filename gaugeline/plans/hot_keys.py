@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 
 from gaugeline.functions.columns import Names, as_names
 from gaugeline.plans.ranges import array_constant, rank_among, sorted_sample
-from gaugeline.plans.sizing import is_small, shuffle_partitions
+from gaugeline.plans.sizing import is_small, useful_partitions
 
 RANGE = "_range"
 SAMPLES_PER_PARTITION = 256
@@ -46,7 +46,7 @@ class HotKeys:
         keys, order = as_names(key), as_names(order)
         if is_small(df, share=1 if keys else 1 / 3):
             return cls()
-        partitions = shuffle_partitions(df.sparkSession)
+        partitions = useful_partitions(df)
         points = df.select(*order, _key_hash(keys).alias("_hash"))
         sample = sorted_sample(points, min(partitions * SAMPLES_PER_PARTITION, MAX_SAMPLE_SIZE))
         drawn = Counter(point[-1] for point in sample)

@@ -12,6 +12,7 @@ DEFAULT_SMALL_INPUT_ROWS = 400_000
 
 _ROW_OVERHEAD_BYTES = 8
 _TYPICAL_COMPRESSION = 5
+_TASKS_PER_SMALL_INPUT = 8
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -30,8 +31,7 @@ def estimated_rows(df: DataFrame) -> float:
 
 def is_small(df: DataFrame, share: float = 1) -> bool:
     """Whether ``df`` is within this ``share`` of the size up to which skew cannot hurt."""
-    limit = df.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_ROWS))
-    return estimated_rows(df) <= int(limit) * share
+    return estimated_rows(df) <= _small_input_rows(df) * share
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -46,6 +46,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def useful_partitions(df: DataFrame) -> int:
+    """The number of shuffle partitions that ``df`` can give a worthwhile number of rows."""
+    rows_each, partitions = _small_input_rows(df) / _TASKS_PER_SMALL_INPUT, shuffle_partitions(df.sparkSession)
+    return min(partitions, int(estimated_rows(df) / rows_each) + 1) if rows_each else partitions
+
+
 def spread_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Shuffle ahead of a step that multiplies the rows.
 
@@ -69,5 +75,9 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if is_small(df) else materialize(df)
 
 
+def _small_input_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_ROWS)))
+
+
 def _statistics(df: DataFrame):
     return df._jdf.queryExecution().optimizedPlan().stats()

@@ -10,6 +10,7 @@ from gaugeline.operators.rolling import running_count
 from gaugeline.plans.hot_keys import RANGE, HotKeys
 from gaugeline.plans.lookups import GROUP_LIMIT_SETTING, attach, split_oversized
 from gaugeline.plans.ranges import bounding_ranges, sorted_sample
+from gaugeline.plans.sizing import SMALL_INPUT_SETTING
 from gaugeline.queries import alerts, custom_windows, delivery, lateness, windows
 from gaugeline.streaming.batches import Batch
 from gaugeline.streaming.carried import CarriedState
@@ -74,6 +75,12 @@ def test_forgetful_logic_shares_out_a_hot_key_even_if_another_never_settles(skew
     Batch(rows, 0, CarriedState(output)).run(handle)
 
 
+def test_a_modest_input_is_not_cut_finer_than_is_useful(skewed, configure):
+    configure({SMALL_INPUT_SETTING: "200000", "spark.sql.shuffle.partitions": "2000"})
+    hot = HotKeys.find(skewed, "key", "seq")
+    assert len(hot.strides) == 1 and 16 < len(hot.cuts) < 200
+
+
 def test_a_sample_is_bounded_and_not_starved_by_a_wrong_estimate(skewed):
     assert len(sorted_sample(skewed, 100)) == 100
     assert 50 <= len(sorted_sample(skewed.where("ts < 300 AND key >= 0"), 100)) <= 100
