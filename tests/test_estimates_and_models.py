@@ -1,5 +1,6 @@
 """Results that SQL cannot state exactly, held against brute force and their error bounds."""
 
+import math
 import random
 import statistics
 from bisect import bisect_left, bisect_right
@@ -147,8 +148,23 @@ def test_few_distinct_values_get_a_group_each(spark, values):
     assert len(grouped) == len(values) and squared_error(checked_groups(grouped)) == 0
 
 
+def least_squared_error(values: list[float], groups: int) -> float:
+    ordered = sorted(values)
+    least = [0.0] + [math.inf] * len(ordered)
+    for _ in range(groups):
+        extended = list(least)
+        for start in range(len(ordered)):
+            total = squares = 0.0
+            for n, value in enumerate(ordered[start:], 1):
+                total, squares = total + value - ordered[start], squares + (value - ordered[start]) ** 2
+                extended[start + n] = min(extended[start + n], least[start] + squares - total**2 / n)
+        least = extended
+    return least[-1]
+
+
 def test_sensors_are_grouped_by_their_median(spark, tables):
     grouped = rows_of(models.sensor_regime_groups(spark, tables))
     medians = run_sql(f"SELECT sensor_id, median(temperature) FROM {sql.FINITE} GROUP BY 1", tables)[1]
     assert_same_rows([row[:2] for row in grouped], medians)
-    checked_groups([row[1:] for row in grouped])
+    error = squared_error(checked_groups([row[1:] for row in grouped]))
+    assert error <= 1.12 * least_squared_error([row[1] for row in grouped], groups=5) + 1e-6
