@@ -1,9 +1,11 @@
 """How large a frame is, and what follows from that."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.session import using_settings
 from gaugeline.sources.sinks import SHORT_LIVED
 from gaugeline.sources.storage import working_folder
 
@@ -13,6 +15,7 @@ DEFAULT_SMALL_INPUT_ROWS = 400_000
 _ROW_OVERHEAD_BYTES = 8
 _TYPICAL_COMPRESSION = 5
 _TASKS_PER_SMALL_INPUT = 8
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -63,11 +66,16 @@ def spread_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.repartition(partitions, *columns)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared storage, where it outlives executors and has a known size."""
-    path = f"{working_folder(df.sparkSession, 'intermediate')}/rows"
-    df.write.options(**SHORT_LIVED).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def materialize(df: DataFrame, folder: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``df`` once into shared storage, where it outlives executors and has a known size.
+
+    It is written with the Parquet ``options`` into ``folder``, or else into one that lasts as long as the application.
+    """
+    spark = df.sparkSession
+    path = f"{folder or working_folder(spark, 'intermediate')}/{uuid.uuid4().hex}"
+    with using_settings(spark, _FREE_SHUFFLE_FILES):
+        df.write.options(**SHORT_LIVED | dict(options or {})).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def reusable(df: DataFrame) -> DataFrame:
