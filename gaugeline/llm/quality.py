@@ -14,11 +14,10 @@ from gaugeline.llm.expressions import WORD, let, text_or_empty, with_computed
 from gaugeline.plans.lookups import attach
 from gaugeline.plans.sizing import materialize
 
-# Character classes. Prose is nearly all of the first; whatever fits none of them is a symbol.
-_PROSE = r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]"
+# Character classes; whatever fits none is a symbol. Digits count as prose, where figures are no fault.
+_PROSE = r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}\p{N}]"
 _RARER_CLASSES = {
     "capital": r"[\p{Lu}\p{Lt}]",
-    "digit": r"\p{N}",
     "punctuation": r"""[.,;:?'"()¿。，、；：？\p{Pd}\p{Pi}\p{Pf}]""",
 }
 _N_CLASSES = len(_RARER_CLASSES) + 2
@@ -37,16 +36,16 @@ class QualityRules:
     It fails the base rules with fewer than ``min_words`` or more than ``max_repeat_percent`` of them
     in repeated passages. A distance is judged only from ``min_chars_compared`` or
     ``min_words_compared`` on, and only against a reference of ``min_reference_docs`` or more. Small
-    samples diverge by chance, so a squared limit grows by ``sampling_allowance`` per bin and observation.
+    samples diverge by chance, so a squared limit grows by ``sampling_allowance`` over the sample's size.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_char_distance: float = 0.25
-    max_word_distance: float = 0.30
+    max_char_distance: float = 0.16
+    max_word_distance: float = 0.25
     min_chars_compared: int = 50
     min_words_compared: int = 25
-    sampling_allowance: float = 0.25
+    sampling_allowance: float = 4.0
     n_common_words: int = 16
     min_reference_docs: int = 10
 
@@ -139,7 +138,7 @@ def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None)
     def compared(counts: str, reference: str, least: int, limit: float) -> tuple[Column, Column]:
         observations = _sum(F.col(counts))
         distance = F.when(observations >= max(least, 1), jensen_shannon_distance(_shares(F.col(counts)), F.col(reference)))
-        allowed = F.sqrt(limit**2 + F.try_divide(rules.sampling_allowance * F.size(counts), observations))
+        allowed = F.sqrt(limit**2 + F.try_divide(F.lit(rules.sampling_allowance), observations))
         return distance, F.coalesce(distance <= allowed, F.lit(True))
 
     char_distance, chars_fit = compared("char_counts", "char_shares", rules.min_chars_compared, rules.max_char_distance)
