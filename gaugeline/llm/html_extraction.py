@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,9 +30,17 @@ _FURNITURE = _FURNITURE_BLOCKS | frozenset(
 )
 _BLOCKS = _PARAGRAPHS | _GROUPS | _CONTENT | _FURNITURE_BLOCKS | frozenset("div section td th details center hr".split())
 _IGNORED = frozenset("html head body".split())
+_TEXTUAL = _PARAGRAPHS | _GROUPS
+_MAY_BE_ALL_LINK = _PARAGRAPHS | {"tr", "td", "th"}
 # The open elements that a start tag ends without an end tag, besides a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
-         "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in a class, id or role that mark furniture, and those that mark content or a layout around it.
 _FURNITURE_WORDS = frozenset(
@@ -48,6 +57,7 @@ _CONTENT_BONUS = 25
 _SIBLING_SHARE = 0.2
 _FULL_PARAGRAPH_CHARS = 25
 _MAX_LINK_DENSITY = 0.5
+_MIN_UNWRAPPED_CHARS = 140
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: Names = ("page_id", "url")) -> DataFrame:
@@ -86,8 +96,14 @@ class _Element:
 
 
 def main_text(html: str) -> str:
-    """The main text of one page."""
-    page = _Page(html)
+    """The main text of one page. If there is none, the whole page may lie in a form or a misleadingly named wrapper."""
+    if text := _best_text(_Page(html, unwrap=False)):
+        return text
+    unwrapped = _best_text(_Page(html, unwrap=True))
+    return unwrapped if len(unwrapped) >= _MIN_UNWRAPPED_CHARS else ""
+
+
+def _best_text(page: "_Page") -> str:
     for element in reversed(page.elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
@@ -98,7 +114,7 @@ def main_text(html: str) -> str:
         return ""
     kept = _with_siblings(best, page.elements)
     for element in page.elements:
-        is_link_list = element.tag not in _PARAGRAPHS | {"td", "th", "tr"} and element.link_density > _MAX_LINK_DENSITY
+        is_link_list = element.tag not in _MAY_BE_ALL_LINK and element.link_density > _MAX_LINK_DENSITY
         if element.parent in kept and not is_link_list:
             kept.add(element)
     return " ".join(text for element, text in page.blocks if element in kept)
@@ -108,7 +124,7 @@ def _award(element: _Element, text: str) -> None:
     """Pass a paragraph's points to the containers above it, less to each further one."""
     points = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + sum(map(text.count, ",，、،")) + min(len(text) / 100, 3)
     for _ in _ANCESTOR_SHARES:
-        if element.tag in _PARAGRAPHS or element.tag in _GROUPS:
+        if element.tag in _TEXTUAL:
             element = element.parent
     for share in _ANCESTOR_SHARES:
         element.points += points * share
@@ -132,7 +148,7 @@ def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
     for element in reversed(elements[1:]):
         peak[element.parent] = max(peak[element.parent], peak[element])
     siblings = (other for other in elements if other.parent is best.parent and other.link_density < _MAX_LINK_DENSITY / 2)
-    return {best, *(other for other in siblings if peak[other] >= enough or other.tag in _PARAGRAPHS | _GROUPS)}
+    return {best, *(other for other in siblings if peak[other] >= enough or other.tag in _TEXTUAL)}
 
 
 @dataclass
@@ -145,10 +161,14 @@ class _OpenTag:
 
 
 class _Page(HTMLParser):
-    """A page's block ``elements`` and its ``blocks`` of text outside furniture, both in page order."""
+    """A page's block ``elements`` and its ``blocks`` of text outside furniture, both in page order.
+
+    With ``unwrap``, an outermost form is no furniture, and neither is an article or main element inside furniture.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, unwrap: bool):
         super().__init__()
+        self._unwrap = unwrap
         self.elements = [_Element("body", None)]
         self.blocks: list[tuple[_Element, str]] = []
         self._open, self._n_open, self._text = [_OpenTag("body", self.elements[0])], Counter(), []
@@ -168,13 +188,15 @@ class _Page(HTMLParser):
             self.handle_endtag("a")
         if tag in _VOID or tag in _IGNORED:
             return
-        outer, attributes = self._open[-1], dict(attrs)
-        words, block = _naming_words(attributes), outer.block
+        outer = self._open[-1]
+        words, block = _naming_words(attrs), outer.block
         if tag in _BLOCKS:
             block = _Element(tag, outer.block, tag in _CONTENT or not words.isdisjoint(_CONTENT_WORDS))
             self.elements.append(block)
-        is_furniture = outer.is_furniture or _is_hidden(attributes) or _is_furniture(tag, words, outer.in_article)
-        is_link = outer.is_link or tag == "a" and "href" in attributes
+        is_furniture = outer.is_furniture or any(starmap(_hides, attrs)) or _is_furniture(tag, words, outer.in_article)
+        if self._unwrap and (tag in _CONTENT or tag == "form" and len(self._open) == 1):
+            is_furniture = False
+        is_link = outer.is_link or tag == "a" and "href" in dict(attrs)
         self._open.append(_OpenTag(tag, block, is_furniture, is_link, outer.in_article or tag == "article"))
         self._n_open[tag] += 1
 
@@ -204,16 +226,21 @@ class _Page(HTMLParser):
         self._text.clear()
 
 
-def _naming_words(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
-    own = " ".join(name for name in names if not name.startswith(_LAYOUT_PREFIXES))
-    return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", own)}
+def _naming_words(attributes: list[tuple[str, str | None]]) -> set[str]:
+    return {
+        word.lower()
+        for attribute, names in attributes
+        if names and attribute in ("class", "id", "role")
+        for name in names.split()
+        if not name.startswith(_LAYOUT_PREFIXES)
+        for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)
+    }
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    style = (attributes.get("style") or "").replace(" ", "").lower()
-    unseen = "display:none" in style or "visibility:hidden" in style
-    return unseen or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+def _hides(attribute: str, value: str | None) -> bool:
+    if attribute == "style":
+        return bool(re.search(r"(?i)display:\s*none|visibility:\s*hidden", value or ""))
+    return attribute == "hidden" or (attribute, value) == ("aria-hidden", "true")
 
 
 def _is_furniture(tag: str, words: set[str], in_article: bool) -> bool:
