@@ -10,7 +10,7 @@ import heapq
 import json
 import re
 from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from gaugeline.llm.vocabularies import read_vocabulary
 Merges = Mapping[tuple[int, int], tuple[int, int]]
 
 _BORDER, _MERGED = -1, -2
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 400_000
 
 
 def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", keep: Names = "doc_id") -> DataFrame:
@@ -58,7 +58,7 @@ def decode(ids: ColumnOrName, tokenizer_path: str, readable: bool = False) -> Co
     return F.array_join(spelled, " ")
 
 
-def merge_pairs(words: Sequence[Sequence[int]], merges: Merges) -> list[bytes]:
+def merge_pairs(words: Iterable[Sequence[int]], merges: Merges) -> list[bytes]:
     """The ids of each word, as packed 32-bit integers. ``merges`` maps a pair to its rank and merged symbol."""
     symbols = [_BORDER]
     for word in words:
@@ -113,12 +113,15 @@ class WordEncoder:
         spellings = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)"
         self.around_special = re.compile(f"({spellings})").split
         self.known: dict[str, bytes] = {}
+        self.known_parts: dict[str | int, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = Words.of(texts)
         distinct = strings(words.distinct)
-        if len(self.known) > _REMEMBERED_WORDS:
-            self.known = {word: self.known[word] for word in distinct if word in self.known}
+        # Frequent words tend to come early, so it is the latest that are forgotten.
+        for memory in (self.known, self.known_parts):
+            while len(memory) > _REMEMBERED_WORDS:
+                memory.popitem()
         self._learn([word for word in distinct if word not in self.known])
         packed = [self.known[word] for word in distinct]
         ids = np.frombuffer(b"".join(packed), np.int32)
@@ -127,22 +130,27 @@ class WordEncoder:
         return lists(offsets_of(lengths)[words.offsets], ids[ranges(offsets_of(sizes)[words.codes], lengths)])
 
     def _learn(self, words: list[str]) -> None:
-        numbers: dict[tuple[int, ...], int] = {}
-        parts = [[numbers.setdefault(part, len(numbers)) for part in self._parts(word)] for word in words]
-        merged = merge_pairs(list(numbers), self.merges)
-        self.known.update((word, b"".join([merged[number] for number in own])) for word, own in zip(words, parts))
-
-    def _parts(self, word: str) -> list[tuple[int, ...]]:
-        """The first symbols of each stretch of ``word`` that is merged on its own."""
+        """Words that differ only in case or punctuation have parts in common, which are merged once."""
+        parts = [self._parts(word) for word in words]
+        new = list({part for own in parts for part in own if part not in self.known_parts})
+        self.known_parts.update(zip(new, merge_pairs(map(self._symbols, new), self.merges)))
+        self.known.update(zip(words, (b"".join(map(self.known_parts.__getitem__, own)) for own in parts)))
+
+    def _parts(self, word: str) -> list[str | int]:
+        """The stretches of ``word`` that are merged on their own, and the ids of special tokens between them."""
         parts = []
         for stretch in self.around_special(word):
             if stretch in self.special:
-                parts.append((self.special[stretch],))
-                continue
-            for piece, _ in self.split(self.normalize(stretch)):
-                parts.append((*map(self.ids.__getitem__, piece[:-1]), self.ids[piece[-1] + self.word_end]))
+                parts.append(self.special[stretch])
+            else:
+                parts += [part for part, _ in self.split(self.normalize(stretch))]
         return parts
 
+    def _symbols(self, part: str | int) -> list[int]:
+        if isinstance(part, int):
+            return [part]
+        return [*map(self.ids.__getitem__, part[:-1]), self.ids[part[-1] + self.word_end]]
+
 
 def _definition(tokenizer_path: str) -> dict:
     """The parsed tokenizer file. Files that would be encoded or decoded wrongly here are refused."""
