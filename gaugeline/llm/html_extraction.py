@@ -28,7 +28,8 @@ _FURNITURE_BLOCKS = frozenset("nav menu header footer aside form dialog".split()
 _FURNITURE = _FURNITURE_BLOCKS | frozenset(
     "title script style noscript template iframe object svg canvas video audio button select textarea label".split()
 )
-_BLOCKS = _PARAGRAPHS | _GROUPS | _CONTENT | _FURNITURE_BLOCKS | frozenset("div section td th details center hr".split())
+_CONTAINERS = frozenset("div section td th details center".split())
+_BLOCKS = _PARAGRAPHS | _GROUPS | _CONTENT | _CONTAINERS | _FURNITURE_BLOCKS | {"hr"}
 _IGNORED = frozenset("html head body".split())
 _TEXTUAL = _PARAGRAPHS | _GROUPS
 _MAY_BE_ALL_LINK = _PARAGRAPHS | {"tr", "td", "th"}
@@ -55,6 +56,7 @@ _LAYOUT_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
 _SIBLING_SHARE = 0.2
+_SIBLING_LINKS = 0.25
 _FULL_PARAGRAPH_CHARS = 25
 _MAX_LINK_DENSITY = 0.5
 _MIN_UNWRAPPED_CHARS = 140
@@ -76,7 +78,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", keep: Names = ("page
 
 @dataclass(eq=False)
 class _Element:
-    """A block element. The character counts cover its whole subtree."""
+    """A block element. The counts cover its whole subtree; ``listed_chars`` are those in lists of links."""
 
     tag: str
     parent: "_Element | None"
@@ -84,11 +86,18 @@ class _Element:
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
+    listed_chars: int = 0
 
     @property
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def is_link_list(self) -> bool:
+        """Whether it is mostly links even without the lists of links inside it."""
+        mostly_links = self.link_chars - self.listed_chars > _MAX_LINK_DENSITY * (self.chars - self.listed_chars)
+        return mostly_links and self.tag not in _MAY_BE_ALL_LINK
+
     @property
     def score(self) -> float:
         bonus = min(_CONTENT_BONUS, 4 * self.points) if self.is_content else 0
@@ -104,18 +113,18 @@ def main_text(html: str) -> str:
 
 
 def _best_text(page: "_Page") -> str:
+    for element, text in page.blocks:
+        _award(element, text)
     for element in reversed(page.elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
-    for element, text in page.blocks:
-        _award(element, text)
+        element.parent.listed_chars += element.chars if element.is_link_list else element.listed_chars
     best = max(page.elements, key=lambda element: element.score)
     if best.score <= 0:
         return ""
     kept = _with_siblings(best, page.elements)
     for element in page.elements:
-        is_link_list = element.tag not in _MAY_BE_ALL_LINK and element.link_density > _MAX_LINK_DENSITY
-        if element.parent in kept and not is_link_list:
+        if element.parent in kept and not element.is_link_list:
             kept.add(element)
     return " ".join(text for element, text in page.blocks if element in kept)
 
@@ -123,6 +132,7 @@ def _best_text(page: "_Page") -> str:
 def _award(element: _Element, text: str) -> None:
     """Pass a paragraph's points to the containers above it, less to each further one."""
     points = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + sum(map(text.count, ",，、،")) + min(len(text) / 100, 3)
+    points *= 1 - element.link_density
     for _ in _ANCESTOR_SHARES:
         if element.tag in _TEXTUAL:
             element = element.parent
@@ -147,7 +157,7 @@ def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
     peak = {element: element.score for element in elements}
     for element in reversed(elements[1:]):
         peak[element.parent] = max(peak[element.parent], peak[element])
-    siblings = (other for other in elements if other.parent is best.parent and other.link_density < _MAX_LINK_DENSITY / 2)
+    siblings = (other for other in elements if other.parent is best.parent and other.link_density < _SIBLING_LINKS)
     return {best, *(other for other in siblings if peak[other] >= enough or other.tag in _TEXTUAL)}
 
 
@@ -163,7 +173,7 @@ class _OpenTag:
 class _Page(HTMLParser):
     """A page's block ``elements`` and its ``blocks`` of text outside furniture, both in page order.
 
-    With ``unwrap``, an outermost form is no furniture, and neither is an article or main element inside furniture.
+    With ``unwrap``, an outermost form is no furniture, and neither is an element that is marked as content.
     """
 
     def __init__(self, html: str, unwrap: bool):
@@ -172,8 +182,7 @@ class _Page(HTMLParser):
         self.elements = [_Element("body", None)]
         self.blocks: list[tuple[_Element, str]] = []
         self._open, self._n_open, self._text = [_OpenTag("body", self.elements[0])], Counter(), []
-        # The standard parser raises on unknown marked sections and on numbers with thousands of digits.
-        self.feed(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html.replace("<![", "<! [")))
+        self.feed(_mended(html))
         self.close()
         self._end_block()
 
@@ -194,7 +203,7 @@ class _Page(HTMLParser):
             block = _Element(tag, outer.block, tag in _CONTENT or not words.isdisjoint(_CONTENT_WORDS))
             self.elements.append(block)
         is_furniture = outer.is_furniture or any(starmap(_hides, attrs)) or _is_furniture(tag, words, outer.in_article)
-        if self._unwrap and (tag in _CONTENT or tag == "form" and len(self._open) == 1):
+        if self._unwrap and (block is not outer.block and block.is_content or tag == "form" and len(self._open) == 1):
             is_furniture = False
         is_link = outer.is_link or tag == "a" and "href" in dict(attrs)
         self._open.append(_OpenTag(tag, block, is_furniture, is_link, outer.in_article or tag == "article"))
@@ -226,6 +235,13 @@ class _Page(HTMLParser):
         self._text.clear()
 
 
+def _mended(html: str) -> str:
+    """The standard parser raises on unknown marked sections and on huge numbers, and takes a cut-off tag for text."""
+    if cut_off := re.compile("<[a-zA-Z/!]").search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
+    return re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html.replace("<![", "<! ["))
+
+
 def _naming_words(attributes: list[tuple[str, str | None]]) -> set[str]:
     return {
         word.lower()
