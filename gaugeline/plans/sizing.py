@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.session import using_settings
 from gaugeline.sources.sinks import SHORT_LIVED
-from gaugeline.sources.storage import working_folder
+from gaugeline.sources.storage import parquet_rows, shared_root, working_folder
 
 SMALL_INPUT_SETTING = "spark.gaugeline.smallInputRows"
 DEFAULT_SMALL_INPUT_ROWS = 400_000
@@ -15,6 +15,8 @@ DEFAULT_SMALL_INPUT_ROWS = 400_000
 _ROW_OVERHEAD_BYTES = 8
 _TYPICAL_COMPRESSION = 5
 _TASKS_PER_SMALL_INPUT = 8
+_MAX_FOOTERS = 32
+_NEVER_ADD_ROWS = {"Project", "Filter", "Aggregate", "Window", "Sort", "RepartitionByExpression"}
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -32,9 +34,30 @@ def estimated_rows(df: DataFrame) -> float:
     return estimated_bytes(df) / row_bytes
 
 
+def rows_up_to(df: DataFrame, plenty: float) -> float:
+    """A proven upper bound for the rows of ``df``, or at least ``plenty`` if it may have that many.
+
+    An estimate from compressed bytes can be too low by any factor, so a low one is never trusted.
+    Parquet footers give the bound where the plan cannot add rows. Otherwise the rows are counted.
+    """
+    estimate = estimated_rows(df)
+    if estimate >= plenty or _statistics(df).rowCount().isDefined():
+        return estimate
+    source = df._jdf.queryExecution().optimizedPlan()
+    while source.nodeName() in _NEVER_ADD_ROWS:
+        source = source.child()
+    if source.stats().rowCount().isDefined():
+        return int(source.stats().rowCount().get())
+    is_parquet = source.nodeName() == "LogicalRelation" and source.relation().toString() == "parquet"
+    if is_parquet and len(files := df.inputFiles()) <= _MAX_FOOTERS:
+        return sum(parquet_rows(df.sparkSession, file) for file in files)
+    return df.count()
+
+
 def is_small(df: DataFrame, share: float = 1) -> bool:
-    """Whether ``df`` is within this ``share`` of the size up to which skew cannot hurt."""
-    return estimated_rows(df) <= _small_input_rows(df) * share
+    """Whether ``df`` is surely within this ``share`` of the size up to which skew cannot hurt."""
+    limit = _small_input_rows(df) * share
+    return limit > 0 and rows_up_to(df, limit) < limit
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -52,7 +75,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def useful_partitions(df: DataFrame) -> int:
     """The number of shuffle partitions that ``df`` can give a worthwhile number of rows."""
     rows_each, partitions = _small_input_rows(df) / _TASKS_PER_SMALL_INPUT, shuffle_partitions(df.sparkSession)
-    return min(partitions, int(estimated_rows(df) / rows_each) + 1) if rows_each else partitions
+    return min(partitions, int(rows_up_to(df, rows_each * partitions) / rows_each) + 1) if rows_each else partitions
 
 
 def spread_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,7 +84,7 @@ def spread_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Adaptive execution would merge the partitions by their size before that step, so their number is fixed.
     """
     partitions = shuffle_partitions(df.sparkSession)
-    if is_small(df):
+    if _looks_small(df):
         partitions = min(partitions, df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(partitions, *columns)
 
@@ -79,8 +102,17 @@ def materialize(df: DataFrame, folder: str | None = None, options: Mapping[str,
 
 
 def reusable(df: DataFrame) -> DataFrame:
-    """``df``, materialized unless it is so small that computing it again costs less."""
-    return df if is_small(df) else materialize(df)
+    """``df``, materialized unless it is so small that computing it again costs less.
+
+    A cluster without a shared folder is refused at every size, so that a small trial run shows the fault.
+    """
+    shared_root(df.sparkSession)
+    return df if _looks_small(df) else materialize(df)
+
+
+def _looks_small(df: DataFrame) -> bool:
+    """A free guess, for choices that leave all cores at work either way."""
+    return estimated_rows(df) <= _small_input_rows(df)
 
 
 def _small_input_rows(df: DataFrame) -> int:

@@ -4,7 +4,9 @@ import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The number of rows in one Parquet file, from its footer."""
+    jvm, (_, location) = spark._jvm, _resolve(spark, unquote(uri))
+    files = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    file = files.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+        return reader.getRecordCount()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
@@ -41,9 +52,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files under ``source`` to the same partition folders under ``target``. It can be resumed."""
+    for name in child_names(spark, source):
+        if "=" in name:
+            move_files(spark, f"{source}/{name}", f"{target}/{name}")
+        elif not name.startswith(("_", ".")):
+            rename(spark, f"{source}/{name}", f"{make_folder(spark, target)}/{name}")
+
+
 def shared_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
@@ -70,17 +90,22 @@ def discard_own(spark: SparkSession, own_folder: str) -> None:
     file_system.delete(location, True)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a session on a single machine may leave it unnamed."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _local_stand_in()
+
+
+@cache
+def _local_stand_in() -> str:
     folder = tempfile.TemporaryDirectory(prefix="gaugeline-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)
-    context.setCheckpointDir(folder.name)
-    return context.getCheckpointDir()
+    return folder.name
 
 
 def _resolve(spark: SparkSession, path: str):
