@@ -3,16 +3,21 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import Names, as_names
 from gaugeline.functions.numeric import quotient
+from gaugeline.functions.text import ordered_list
 from gaugeline.operators.rolling import count_scan
 from gaugeline.operators.scan import Scan
+from gaugeline.plans.hot_keys import RANGE, HotKeys
+from gaugeline.plans.sorting import ordered_window
 
 ORDINAL = "_ordinal"
 
+_SKIPPED = "_skipped"
+
 Aggregates = Mapping[str, Column]
 
 
@@ -37,12 +42,29 @@ class CountWindows:
     def numbering(self) -> Scan:
         return count_scan(self.key, self.order, ORDINAL)
 
+    @property
+    def reach_back(self) -> int:
+        """How many of the rows before a stretch its windows need. One at least, to tell where the count stands."""
+        return max(self.size - 1, 1)
+
     def aggregate(self, df: DataFrame, aggregates: Aggregates) -> DataFrame:
-        """The key, ``window_no`` from 1, and any aggregate expressions over each window."""
-        return self.aggregate_numbered(self.numbering.apply(df), aggregates, F.lit(True))
+        """The key, ``window_no`` from 1, and any aggregate expressions over each window.
+
+        A hot key is cut into ranges, each led in by copies of the last rows before it. The rows are
+        shuffled once, and every window is aggregated in the task that numbered its last row.
+        """
+        hot = HotKeys.find(df, self.key, self.order)
+        if not hot:
+            return self.aggregate_numbered(self.numbering.apply(df, hot=hot), aggregates, F.lit(True))
+        group, rows = [*as_names(self.key), RANGE], hot.with_range(df)
+        rows = rows.unionByName(self._lead_ins(rows.where(hot.contains_row)), allowMissingColumns=True)
+        rows, window = ordered_window(rows.repartition(*group), group, self.order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        numbered = rows.withColumn(ORDINAL, F.row_number().over(window) + F.zeroifnull(F.max(_SKIPPED).over(so_far)))
+        return self.aggregate_numbered(numbered, aggregates, F.col(_SKIPPED).isNull(), within=RANGE)
 
     def aggregate_numbered(
-        self, numbered: DataFrame, aggregates: Aggregates, may_fire: Column
+        self, numbered: DataFrame, aggregates: Aggregates, may_fire: Column, within: Names = None
     ) -> DataFrame:
         """The windows of rows that have their ordinal, if the window's last row ``may_fire``."""
         ordinal, window_no = F.col(ORDINAL), F.col("window_no")
@@ -54,8 +76,32 @@ class CountWindows:
         )
         fired = F.bool_or((ordinal == window_no * self.slide) & may_fire).alias("_fired")
         results = [value.alias(name) for name, value in aggregates.items()]
-        windows = members.groupBy(*as_names(self.key), window_no).agg(fired, *results)
-        return windows.where("_fired").drop("_fired")
+        windows = members.groupBy(*as_names(self.key), *as_names(within), window_no).agg(fired, *results)
+        return windows.where("_fired").drop("_fired", *as_names(within))
+
+    def _lead_ins(self, hot_rows: DataFrame) -> DataFrame:
+        """For each range, the last rows before it, with the number of rows ``_SKIPPED`` before those."""
+        keys = as_names(self.key)
+        group, row = [*keys, RANGE], F.struct(*(name for name in hot_rows.columns if name != RANGE))
+        sizes = hot_rows.groupBy(*group).agg(F.count("*").alias("_rows"))
+        tails = last_rows(hot_rows, group, self.order, self.reach_back).unionByName(sizes, allowMissingColumns=True)
+        tail = F.array_compact(ordered_list(F.when(F.col("_rows").isNull(), row), self.order))
+        ranges = tails.groupBy(*group).agg(F.sum("_rows").alias("_rows"), tail.alias("_tail"))
+        in_order = Window.partitionBy(*keys).orderBy(RANGE)
+        recent = F.flatten(F.collect_list("_tail").over(in_order.rowsBetween(-self.reach_back, -1)))
+        earlier = F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        lead = F.slice(F.reverse(recent), 1, self.reach_back)
+        led = ranges.select(RANGE, earlier.alias("_rows"), lead.alias("_tail"))
+        return led.select(RANGE, (F.col("_rows") - F.size("_tail")).alias(_SKIPPED), F.inline("_tail"))
+
+
+def last_rows(df: DataFrame, key: Names, order: Names, count: int) -> DataFrame:
+    """Each key's last ``count`` rows. Spark trims to them before it shuffles."""
+    latest_first = [F.desc(name) for name in as_names(order)]
+    if not key:
+        return df.orderBy(*latest_first).limit(count)
+    age = F.row_number().over(Window.partitionBy(*as_names(key)).orderBy(*latest_first))
+    return df.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")
 
 
 def sliding_count_window(
