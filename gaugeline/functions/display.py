@@ -16,17 +16,20 @@ _FIXED_PARTS = DISPLAY_FORM.split("%s")
 _SLOT_PATTERNS = ("(.*)", f"({NULL_WORD}|{INTEGER})", f"({NULL_WORD}|{DECIMAL})")
 _DISPLAY_PATTERN = rf"(?s)\A{re.escape(DISPLAY_FORM) % _SLOT_PATTERNS}\z"
 _NUMBER_WRITER = "com.fasterxml.jackson.core.io.NumberOutput"
+_SAFE_LENGTH = 16
 
 
 def format_double(value: ColumnOrName) -> Column:
     """The fewest digits that read back equal, such as ``36.0``, ``4.0E-4`` or ``NaN``.
 
     Before Java 19 a cast prints needless digits for some values (2e23 as 1.9999999999999998E23).
-    The number writer of Jackson, which ships with Spark, gives the same text on every JVM.
+    The number writer of Jackson, which ships with Spark, gives the same text on every JVM. It is
+    called only for long or extreme texts: no two decimals of up to 15 digits are the same normal double.
     """
     value = as_column(value)
     shortest = F.java_method(F.lit(_NUMBER_WRITER), F.lit("toString"), value, F.lit(True))
-    return F.when(value.isNotNull(), shortest)
+    plain = value.cast("string")
+    return F.when((F.length(plain) > _SAFE_LENGTH) | plain.contains("E"), shortest).otherwise(plain)
 
 
 def format_reading(
