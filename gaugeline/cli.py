@@ -15,13 +15,13 @@ from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from gaugeline.jobs import archive, database, feeds, fleet, landed_log, topics
+from gaugeline.jobs import archive, database, feeds, fleet, landed_log, stored, topics
 from gaugeline.session import build_session
 from gaugeline.streaming.runner import RunOptions
 
-JOB_MODULES = (archive, database, feeds, fleet, landed_log, topics)
+JOB_MODULES = (archive, database, feeds, fleet, landed_log, stored, topics)
 
-_CONVERTERS = {int: int, float: float, Callable: resolve_name, Mapping: json.loads}
+_CONVERTERS = {int: int, float: float, Callable: resolve_name, Mapping: json.loads, tuple: json.loads}
 _PLACEHOLDERS = {resolve_name: "MODULE:FUNCTION", json.loads: "JSON"}
 
 

@@ -7,6 +7,8 @@ from gaugeline.functions.columns import ColumnOrName, as_column
 
 INFINITY = float("inf")
 
+_DAY = 86_400
+
 
 def is_finite(value: ColumnOrName) -> Column:
     """False for infinities and for NaN, which Spark sorts above infinity."""
@@ -31,3 +33,8 @@ def floor_to(value: ColumnOrName, step: int, offset: int = 0) -> Column:
 def quotient(value: ColumnOrName, divisor: int) -> Column:
     """Integer division without a detour through doubles."""
     return F.call_function("div", as_column(value), F.lit(divisor))
+
+
+def utc_date(seconds: ColumnOrName) -> Column:
+    """The date of a time in epoch seconds, whatever the session's time zone."""
+    return F.date_from_unix_date(quotient(floor_to(seconds, _DAY), _DAY).cast("int"))

@@ -107,13 +107,30 @@ def running_totals(
     measures = {"first_ts": M.earliest("ts"), "total": M.total("temperature")}
 
     def add_up(batch: Batch) -> None:
-        batch.append(batch.rows, label_path(output, "keyBy"))
-        totals = continue_scan(batch, Scan("sensor_id", "seq", so_far=measures))
+        batch.append(batch.held_rows, label_path(output, "keyBy"))
+        totals = continue_scan(batch, Scan("sensor_id", "seq", so_far=measures), from_results=True)
         batch.append(totals.select("seq", "sensor_id", *measures), label_path(output, "sum"))
 
     run_batches(line_readings(source.stream(spark)), add_up, output, options)
 
 
+def running_maxima(spark: SparkSession, source: Lines, output: str, options: RunOptions = UNTIL_DRAINED) -> None:
+    """Stream readings, appending at each its sensor's running ``max`` and hottest reading so far, ``maxBy``.
+
+    ``n`` numbers the sensor's readings, and ``max`` keeps the ``ts`` of its first.
+    """
+    measures = {"n": M.count(), "first_ts": M.earliest("ts"), "hottest": M.top_row("temperature", "seq", "ts")}
+
+    def track(batch: Batch) -> None:
+        rolled = continue_scan(batch, Scan("sensor_id", "seq", so_far=measures))
+        rolled = batch.hold(rolled.select("sensor_id", "n", "first_ts", "hottest.ts", "hottest.temperature"))
+        for label, ts in (("max", "first_ts"), ("maxBy", "ts")):
+            own = rolled.select("sensor_id", "n", F.col(ts).alias("ts"), "temperature")
+            batch.append(own, label_path(output, label))
+
+    run_batches(line_readings(source.stream(spark)), track, output, options)
+
+
 def roll_up(spark: SparkSession, source: Lines, output: str) -> None:
     """Write each sensor's running ``sum``, running ``max`` and hottest reading so far, ``maxBy``.
 

@@ -23,9 +23,10 @@ from gaugeline.sources.lines import Lines
 from gaugeline.sources.tables import stream_table
 from gaugeline.sources.topics import Topic
 from gaugeline.streaming.batches import Batch, run_batches
+from gaugeline.streaming.logs import publish
 from gaugeline.streaming.ordered import continue_count_windows, continue_scan
-from gaugeline.streaming.runner import UNTIL_DRAINED, RunOptions, append_stream, run_stream
-from gaugeline.streaming.windowed import merge_into_windows
+from gaugeline.streaming.runner import UNTIL_DRAINED, RunOptions, append_stream
+from gaugeline.streaming.windowed import continue_window_measures, merge_into_windows
 
 
 def count_words_live(
@@ -64,24 +65,17 @@ def count_words_per_window(
 
 
 def publish_readings(
-    spark: SparkSession, source: Lines, topic: Topic, options: RunOptions = UNTIL_DRAINED
+    spark: SparkSession, source: Lines, topic: Topic, partition: int = 0, options: RunOptions = UNTIL_DRAINED
 ) -> None:
     """Publish each valid line of a feed to a topic, as a reading in display form.
 
-    A folder of log records needs integer offsets, so lines from plain text files are numbered first.
+    In a folder of log records, each publisher of a topic needs a ``partition`` of its own.
     """
     if topic.servers and not options.checkpoint:
         raise ValueError("publishing to a broker needs a checkpoint folder")
-    readings = parse_readings(source.stream(spark)).select("seq", "arrival_time", *READING_FIELDS)
-    if topic.servers or source.is_stamped:
-        run_stream(topic.producer(format_readings(readings, "message")), topic.location, options)
-        return
-
-    def number_and_publish(batch: Batch) -> None:
-        numbered = continue_scan(batch, count_scan(None, "seq")).withColumn("seq", F.col("n") - 1)
-        batch.append(topic.as_records(format_readings(numbered, "message")), topic.location)
-
-    run_batches(readings, number_and_publish, topic.location, options)
+    messages = format_readings(parse_readings(source.stream(spark)), "message").select("seq", "arrival_time", "message")
+    own_folder = options.checkpoint if topic.servers else topic.partition_folder(partition)
+    run_batches(messages, lambda batch: publish(batch, topic, "seq", partition), own_folder, options)
 
 
 def map_with_resource(
@@ -129,6 +123,28 @@ def list_window_members(
     append_stream(members.select("seq", *BOUNDS, *READING_FIELDS), output, options)
 
 
+def track_sliding_maxima(
+    spark: SparkSession,
+    source: Lines,
+    output: str,
+    size: int = 20,
+    slide: int = 10,
+    end_of_input: bool = False,
+    options: RunOptions = UNTIL_DRAINED,
+) -> None:
+    """Append each sensor's largest timestamp and temperature per sliding arrival window, as windows end.
+
+    With ``end_of_input``, the windows still open when the run stops are written too.
+    """
+    maxima = {"max_ts": M.largest("ts"), "max_temperature": M.largest("temperature")}
+
+    def track(batch: Batch) -> None:
+        batch.append(continue_window_measures(batch, "sensor_id", "arrival_time", Windows(size, slide), maxima), output)
+
+    readings = parse_readings(source.stream(spark)).select("arrival_time", *READING_FIELDS)
+    run_batches(readings, track, output, options, end_of_input=end_of_input)
+
+
 def window_ids_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`concat_window_ids` keeps."""
     schema = (
@@ -154,7 +170,7 @@ def concat_window_ids(
         return time_windows.concat_in_order(pieces, BOUNDS, "seq", "sensor_ids", last).drop("seq")
 
     def concat(batch: Batch) -> None:
-        merge_into_windows(batch, table, batch.rows, extend)
+        merge_into_windows(batch, table, batch.held_rows, extend)
 
     members = Windows(size, offset=offset).assign(parse_readings(source.stream(spark)), "arrival_time")
     pieces = members.selectExpr(*BOUNDS, "seq", "sensor_id AS sensor_ids", "ts", "temperature")
@@ -223,6 +239,7 @@ def wall_clock_maxima(
     source: Lines,
     output: str,
     size: int = 20,
+    slide: int | None = None,
     options: RunOptions = UNTIL_DRAINED,
 ) -> None:
     """Window a feed by the job's own clock, and append each sensor's maxima as windows end.
@@ -238,8 +255,8 @@ def wall_clock_maxima(
         "max_ts": M.largest("ts"),
         "max_temperature": M.largest("temperature"),
     }
-    maxima = time_windows.window_measures(clocked, "sensor_id", "clock", Windows(size), measures)
+    maxima = time_windows.window_measures(clocked, "sensor_id", "clock", Windows(size, slide), measures)
     append_stream(maxima.where("n > 0"), output, options)
     if not options.interval:
-        time.sleep(size - time.time() % size)
+        time.sleep(size - time.time() % (slide or size))
         append_stream(maxima.where("n > 0"), output, options)

@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions import measures as M
+from gaugeline.operators.folds import Fold, Reduction
 from gaugeline.operators.ingest import READING_FIELDS, complete, finite, timed
 from gaugeline.operators.lateness import event_time_counts, flag_late
 from gaugeline.operators.routing import with_shard
 from gaugeline.operators.sessions import END, MICROS_PER_SECOND, START, Sessions
 from gaugeline.operators.time_windows import BOUNDS, Windows, window_measures, with_time
-from gaugeline.sources import storage
+from gaugeline.operators.window_functions import WindowLogic
 from gaugeline.sources.keyed_table import KeyedTable
-from gaugeline.sources.sinks import label_path, write_labelled, write_once
+from gaugeline.sources.sinks import label_path, write_labelled
 from gaugeline.sources.tables import from_records, read_table, stream_table
 from gaugeline.streaming.batches import Batch, run_batches
-from gaugeline.streaming.carried import CarriedState
 from gaugeline.streaming.keyed import KeyedLogic, keyed_process
 from gaugeline.streaming.ordered import continue_expiring_count, continue_sessions
 from gaugeline.streaming.runner import UNTIL_DRAINED, RunOptions, append_stream
-from gaugeline.streaming.windowed import continue_event_counts
+from gaugeline.streaming.windowed import continue_event_counts, continue_window_apply, continue_window_folds
 
 
 def shard_readings(spark: SparkSession, source: str | Iterable, output: str, shards: int = 8) -> None:
@@ -127,18 +127,83 @@ def detect_sessions(
     sessions = Sessions("sensor_id", arrival, gap * MICROS_PER_SECOND, {"n": M.count()})
     names = {START: "start_us", END: "end_us"}
 
-    def ended_after(number: int) -> str:
-        return f"{output}/batch={number}-end"
-
     def detect(batch: Batch) -> None:
-        still_open = None if storage.exists(spark, ended_after(batch.number - 1)) else batch.state
-        batch.append(continue_sessions(batch, sessions, still_open).withColumnsRenamed(names), output)
+        batch.append(continue_sessions(batch, sessions).withColumnsRenamed(names), output)
 
     readings = complete(_stream(spark, source)).select("sensor_id", "arrival_time")
-    run_batches(readings, detect, output, options)
-    carried = CarriedState(options.checkpoint_for(output))
-    if end_of_input and (number := carried.last_number(spark)) is not None:
-        write_once(carried.load(spark, number).withColumnsRenamed(names), ended_after(number))
+    run_batches(readings, detect, output, options, end_of_input=end_of_input)
+
+
+def alert_on_outages(
+    spark: SparkSession, source: str, output: str, silence: int = 60, options: RunOptions = UNTIL_DRAINED
+) -> None:
+    """Append an alert as soon as a sensor has been silent for more than ``silence`` seconds.
+
+    The clock is the latest arrival from any sensor, so neither a stop nor a slow run raises alerts.
+    """
+    gap, last_row = silence * MICROS_PER_SECOND, M.largest(F.struct("last_seen_us", "last_seq"))
+    bursts = Sessions("sensor_id", "last_seen_us", gap, {"last": last_row})
+
+    def alert(batch: Batch) -> None:
+        ended = continue_sessions(batch, bursts)
+        batch.append(ended.select("sensor_id", "last.*", ended[END].alias("deadline_us")), output)
+
+    heard = _stream(spark, source).where("sensor_id IS NOT NULL")
+    heard = heard.selectExpr("sensor_id", "seq AS last_seq", "unix_micros(arrival_time) AS last_seen_us")
+    run_batches(heard, alert, output, options)
+
+
+def fold_windows(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    reduction: Reduction,
+    accumulator: Fold,
+    size: int = 20,
+    slide: int | None = None,
+    fleet_wide: bool = False,
+    end_of_input: bool = False,
+    options: RunOptions = UNTIL_DRAINED,
+) -> None:
+    """Run a caller's order-dependent rules over each sensor's temperatures, appending arrival windows as they end.
+
+    ``fleet_wide`` windows are shared by all sensors. With ``end_of_input``, those still open when the run
+    stops are written too.
+    """
+    key, windows, rules = None if fleet_wide else "sensor_id", Windows(size, slide), [reduction, accumulator]
+
+    def fold(batch: Batch) -> None:
+        batch.append(continue_window_folds(batch, key, "arrival_time", windows, "seq", "temperature", rules), output)
+
+    run_batches(finite(_stream(spark, source)).drop("ts"), fold, output, options, end_of_input=end_of_input)
+
+
+def run_window_logic(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    logic: WindowLogic,
+    schema: str,
+    size: int = 5,
+    slide: int | None = None,
+    delay: int = 10,
+    per_sensor: bool = False,
+    by_arrival: bool = False,
+    end_of_input: bool = False,
+    options: RunOptions = UNTIL_DRAINED,
+) -> None:
+    """Hand each closing window of finite readings, whole, to a caller's logic, and append what it returns.
+
+    Event-time windows close ``delay`` seconds after their end, and windows ``by_arrival`` at their end.
+    With ``end_of_input``, those still open when the run stops are closed too.
+    """
+    key, readings = "sensor_id" if per_sensor else None, finite(_stream(spark, source))
+    time, disorder = ("arrival_time", ()) if by_arrival else ("ts", ("seq", delay))
+
+    def apply(batch: Batch) -> None:
+        batch.append(continue_window_apply(batch, key, time, Windows(size, slide), logic, schema, *disorder), output)
+
+    run_batches(readings if by_arrival else timed(readings), apply, output, options, end_of_input=end_of_input)
 
 
 def count_with_expiry(

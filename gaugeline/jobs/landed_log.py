@@ -1,12 +1,18 @@
 """Jobs over a message log that a consumer has landed in Parquet."""
 
+import uuid
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.numeric import utc_date
 from gaugeline.operators import delivery, ingest
 from gaugeline.operators.delivery import POSITION
 from gaugeline.operators.ingest import READING_FIELDS
-from gaugeline.sources.sinks import QUARANTINE, label_path, read_output, write_labelled, write_once
+from gaugeline.sources import storage
+from gaugeline.sources.sinks import QUARANTINE, label_path, read_output, run_together, write_labelled, write_once
 from gaugeline.sources.tables import READING, read_table, stream_table
 from gaugeline.sources.topics import Topic
 from gaugeline.streaming.batches import Batch, run_batches
@@ -38,25 +44,42 @@ def load_readings_table(
 ) -> None:
     """Load a topic, increment by increment, into a table of ``readings`` divided by event date.
 
-    Records that are no reading with a usable time are quarantined. Each increment is merged by log
-    position with what is stored, so a redelivered record or a repeated load changes nothing.
+    Records that are no reading with a usable time are quarantined. The table keeps the runs of offsets
+    that it holds, and each increment is merged against those alone. So a redelivered record or a
+    repeated load changes nothing, even from a new checkpoint, and no load reads the stored rows.
     """
-    table, quarantine = label_path(output, "readings"), label_path(output, QUARANTINE)
-    position = ["partition_id", "log_offset"]
+    loads, position = f"{output}/_loads", ["partition_id", "log_offset"]
     usable = F.col("is_valid") & ingest.has_event_time()
-    event_date = F.expr("date_from_unix_date(int(ts div 86400)) AS event_date")
+
+    def finish_load(number: int) -> None:
+        for label in ("readings", QUARANTINE):
+            storage.move_files(spark, f"{loads}/{number}/{label}", label_path(output, label))
 
     def load(batch: Batch) -> None:
-        stored = read_output(spark, table, STORED_POSITION)
-        stored = stored.union(read_output(spark, quarantine, STORED_POSITION))
-        records = batch.hold(ingest.log_readings(delivery.not_yet_stored(batch.rows, stored), "flag"))
-        readings = records.where(usable).select(*position, *READING_FIELDS, event_date)
-        rejects = records.where(~usable).select(*position, "payload")
-        batch.also(lambda: readings.write.parquet(table, mode="append", partitionBy="event_date"))
-        batch.also(lambda: rejects.write.parquet(quarantine, mode="append"))
-
-    log = topic.subscribe(spark, options.checkpoint_for(output))
-    run_batches(log.select("seq", *POSITION, "payload"), load, output, options)
+        done = max(map(int, filter(str.isdigit, storage.child_names(spark, loads))), default=-1)
+        finish_load(done)
+        stored = batch.rows.sparkSession.read.parquet(f"{loads}/{done}/runs") if done >= 0 else None
+        fresh = delivery.flag_redelivered(batch.held_rows, stored).where("NOT is_redelivered")
+        records = batch.hold(ingest.log_readings(fresh, "flag"))
+        readings = records.where(usable).select(*position, *READING_FIELDS, utc_date("ts").alias("event_date"))
+        writers = {
+            "readings": readings.write.partitionBy("event_date"),
+            QUARANTINE: records.where(~usable).select(*position, "payload").write,
+            "runs": delivery.offset_runs(batch.held_rows, stored).write,
+        }
+
+        def commit() -> None:
+            """One rename commits the rows together with their offsets. Moving the files can then be resumed."""
+            staged = f"{loads}/unfinished-{uuid.uuid4().hex}"
+            run_together(spark, [partial(writer.parquet, f"{staged}/{name}") for name, writer in writers.items()])
+            storage.rename(spark, staged, f"{loads}/{done + 1}")
+            finish_load(done + 1)
+
+        batch.also(commit)
+
+    checkpoint = options.checkpoint_for(output)
+    log = topic.subscribe(spark, checkpoint).select("seq", *POSITION, "payload")
+    run_batches(log, load, checkpoint, replace(options, checkpoint=checkpoint))
 
 
 def resume_groups(

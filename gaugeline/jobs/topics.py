@@ -1,23 +1,27 @@
 """Streaming jobs that subscribe to a message topic."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions import measures as M
 from gaugeline.functions.text import ordered_concat
-from gaugeline.operators import delivery, ingest
+from gaugeline.operators import ingest
 from gaugeline.operators.alerts import JUMP_THRESHOLD, JumpRule
 from gaugeline.operators.count_windows import CountWindows
-from gaugeline.operators.delivery import POSITION
+from gaugeline.operators.delivery import POSITION, in_offset_order
 from gaugeline.operators.ingest import READING_FIELDS
 from gaugeline.operators.rolling import count_scan
 from gaugeline.operators.scan import Scan
-from gaugeline.sources.sinks import QUARANTINE, label_path, read_output
+from gaugeline.sources.sinks import QUARANTINE, label_path
 from gaugeline.sources.topics import Topic
 from gaugeline.streaming.batches import Batch, run_batches
-from gaugeline.streaming.ordered import continue_count_windows, continue_scan
-from gaugeline.streaming.runner import UNTIL_DRAINED, RunOptions, append_stream
-from gaugeline.streaming.windowed import continue_event_counts
+from gaugeline.streaming.logs import continue_redeliveries, publish
+from gaugeline.streaming.ordered import continue_count_windows, continue_in_time_order, continue_scan
+from gaugeline.streaming.runner import UNTIL_DRAINED, RunOptions, append_stream, claim
+from gaugeline.streaming.windowed import continue_counts_past_idle, continue_event_counts
 
 RELAYED = "partition_id BIGINT, log_offset BIGINT, message STRING"
 MEMBER_END = "|||"
@@ -47,14 +51,10 @@ def land_positions(
 def relay_once(
     spark: SparkSession, topic: Topic, output: str, options: RunOptions = UNTIL_DRAINED
 ) -> None:
-    """Relay each record of a topic once, however much later it is delivered again.
-
-    The output itself is the memory of what was relayed, so there is no state to grow or expire.
-    """
+    """Relay each record of a topic once, however much later it is delivered again."""
 
     def relay(batch: Batch) -> None:
-        unseen = delivery.not_yet_stored(batch.rows, read_output(spark, output, RELAYED))
-        messages = ingest.with_message(unseen)
+        messages = ingest.with_message(continue_redeliveries(batch).where("NOT is_redelivered"))
         batch.append(messages.select("partition_id", "log_offset", "message"), output)
 
     log = _subscribe(spark, topic, output, options)
@@ -106,7 +106,7 @@ def pair_records(
         batch.append(closers.selectExpr("number div 2 AS pair_no", "earlier || text AS window_text"), output)
 
     members = _envelopes(_subscribe(spark, topic, output, options)).select("seq", text.alias("text"))
-    run_batches(members, pair_up, output, options)
+    run_batches(members, _in_order(topic, pair_up), output, options)
 
 
 def ingest_integers(
@@ -147,6 +147,7 @@ def count_event_windows(
 
     A window closes at the first reading ``delay`` seconds past its end. Given the number of
     ``partitions`` that carry readings, it waits until every one of them has delivered such a reading.
+    Where partitions come and go, use :func:`count_windows_past_idle`.
     """
     lanes = () if partitions is None else ("partition_id", partitions)
 
@@ -156,7 +157,30 @@ def count_event_windows(
 
     readings = ingest.log_readings(_subscribe(spark, topic, output, options))
     timed = readings.where(ingest.has_event_time()).select("seq", "partition_id", "ts")
-    run_batches(timed, count, output, options)
+    run_batches(timed, _in_order(topic, count), output, options)
+
+
+def count_windows_past_idle(
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    size: int = 5,
+    delay: int = 10,
+    idle: int = 20,
+    options: RunOptions = UNTIL_DRAINED,
+) -> None:
+    """Append event-time window counts by the slowest partition, but do not wait for one that is idle.
+
+    A partition is idle while its latest arrival is more than ``idle`` seconds behind the newest. New
+    and returning partitions are taken in while the job runs. ``closed_seq`` is the closing reading's.
+    """
+
+    def count(batch: Batch) -> None:
+        closed = continue_counts_past_idle(batch, "ts", "arrival_time", "seq", size, delay, "partition_id", idle)
+        batch.append(closed.withColumnRenamed("seq", "closed_seq"), output)
+
+    readings = ingest.log_readings(_subscribe(spark, topic, output, options)).where(ingest.has_event_time())
+    run_batches(readings.select("seq", "partition_id", "ts", "arrival_time"), _in_order(topic, count), output, options)
 
 
 def number_readings(
@@ -172,7 +196,7 @@ def number_readings(
     def number(batch: Batch) -> None:
         batch.append(continue_scan(batch, count_scan(key, "seq")), output)
 
-    run_batches(readings, number, output, options)
+    run_batches(readings, _in_order(topic, number), output, options)
 
 
 def alert_on_jumps(
@@ -190,7 +214,49 @@ def alert_on_jumps(
         batch.append(ingest.format_readings(alerts, "alert"), output)
 
     readings = ingest.log_readings(_subscribe(spark, topic, output, options))
-    run_batches(readings.select("seq", *READING_FIELDS), alert, output, options)
+    run_batches(readings.select("seq", *READING_FIELDS), _in_order(topic, alert), output, options)
+
+
+def alert_in_event_time(
+    spark: SparkSession,
+    topic: Topic,
+    alerts: Topic,
+    output: str,
+    threshold: float = JUMP_THRESHOLD,
+    delay: int = 10,
+    end_of_input: bool = False,
+    options: RunOptions = UNTIL_DRAINED,
+) -> None:
+    """Publish each temperature jump of a topic once to the topic ``alerts``, judging in event-time order.
+
+    Every delivery also goes to one labelled output: ``redelivered``, ``quarantine``, ``late`` (more than
+    ``delay`` seconds behind) or ``judged``. A reading is judged as soon as none can still precede it.
+    With ``end_of_input``, those still waiting when the run stops are judged too.
+    """
+    rule = JumpRule(order=["ts", "seq"], threshold=threshold)
+    is_usable = F.col("is_valid") & ingest.has_event_time()
+
+    def alert(batch: Batch) -> None:
+        records = batch.hold(ingest.log_readings(continue_redeliveries(batch), "flag"))
+        fresh = records.where("NOT is_redelivered")
+        readings = fresh.where(is_usable).select("seq", "arrival_time", *READING_FIELDS)
+        due, late = continue_in_time_order(batch.step("waiting", readings), "ts", "seq", delay)
+        judged = batch.hold(continue_scan(batch.step("previous", due), rule.scan).withColumn("is_alert", rule.is_alert))
+        outputs = {
+            "redelivered": records.where("is_redelivered").select("seq", *POSITION),
+            QUARANTINE: fresh.where(~is_usable).select("seq", *POSITION, "payload"),
+            "late": late,
+            "judged": judged,
+        }
+        for label, rows in outputs.items():
+            batch.append(rows, label_path(output, label))
+        messages = ingest.format_readings(judged.where("is_alert"), "message")
+        publish(batch.step("published", messages), alerts, rule.order)
+
+    if not alerts.servers:
+        claim(spark, alerts.partition_folder(0), options.checkpoint_for(output))
+    log = _subscribe(spark, topic, output, options)
+    run_batches(log, _in_order(topic, alert), output, options, end_of_input=end_of_input)
 
 
 def count_records(
@@ -208,5 +274,12 @@ def _subscribe(spark: SparkSession, topic: Topic, output: str, options: RunOptio
     return topic.subscribe(spark, options.checkpoint_for(output))
 
 
+def _in_order(topic: Topic, handler: Callable[[Batch], None]) -> Callable[[Batch], None]:
+    """``handler``, given rows whose ``seq`` follows the offsets. A folder's ``seq`` is its true delivery order."""
+    if not topic.servers:
+        return handler
+    return lambda batch: handler(replace(batch, rows=in_offset_order(batch.held_rows)))
+
+
 def _envelopes(log: DataFrame) -> DataFrame:
     return ingest.split_envelope(ingest.kafka_with_position(log, "envelope"))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import measures as M
 from gaugeline.operators.scan import Scan
+from gaugeline.plans.hot_keys import HotKeys
 from gaugeline.plans.lookups import attach
-from gaugeline.plans.ranges import bounding_ranges
 from gaugeline.plans.sizing import is_small, reusable
 
 PARTITION = ("topic", "partition_id")
@@ -32,17 +32,39 @@ def drop_redelivered(log: DataFrame, position: Sequence[str] = POSITION) -> Data
     return records.select(*position, "_first.*", "deliveries")
 
 
-def not_yet_stored(log: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first delivery of each record of one topic whose position is missing from ``stored``.
+def flag_redelivered(log: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Add ``is_redelivered``: the record came at a lower ``seq``, or lies in the :func:`offset_runs` ``seen``."""
+    rows = log.withColumn("_last", F.col("log_offset"))
+    if seen is not None:
+        # A run has no seq, which sorts it ahead of the deliveries of its first offset.
+        runs = seen.withColumnsRenamed({"first_offset": "log_offset", "last_offset": "_last"})
+        rows = rows.unionByName(runs, allowMissingColumns=True)
+    order = ["log_offset", "seq"]
+    scan = Scan(PARTITION, order, before={"_reached": M.largest("_last")})
+    deliveries = scan.apply(rows, hot=HotKeys.find(log, PARTITION, order)).where("seq IS NOT NULL")
+    return deliveries.select(*log.columns, F.expr("coalesce(log_offset <= _reached, false) AS is_redelivered"))
 
-    A large ``stored`` is read only in the offset ranges that ``log`` touches. The ranges reach the
-    Parquet scan, so an increment skips the row groups of older ones.
+
+def offset_runs(log: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """The longest runs, ``first_offset`` to ``last_offset``, of the offsets in ``log`` and in the runs ``seen``."""
+    runs = _runs_within_blocks(log)
+    runs = reusable(runs if seen is None else runs.unionByName(seen))
+    hot, order = HotKeys.find(runs, PARTITION, "first_offset"), ["first_offset", "last_offset"]
+    reached = Scan(PARTITION, order, before={"_reached": M.largest("last_offset")}).apply(runs, hot=hot)
+    opening = M.largest(F.expr("if(_reached >= first_offset - 1, NULL, first_offset)"))
+    opened = Scan(PARTITION, "first_offset", so_far={"_opening": opening}, with_ties=True).apply(reached, hot=hot)
+    merged = opened.groupBy(*PARTITION, F.col("_opening").alias("first_offset"))
+    return merged.agg(F.max("last_offset").alias("last_offset"))
+
+
+def in_offset_order(records: DataFrame) -> DataFrame:
+    """Mend the ``seq`` of a broker's records so that it rises with the offset within each partition.
+
+    Its timestamp becomes the partition's largest so far, so partitions still interleave by time.
     """
-    position = ["partition_id", "log_offset"]
-    stored = stored.select(*position)
-    if not is_small(stored):
-        stored = stored.where(bounding_ranges(log, position, bucket=F.col("partition_id")))
-    return drop_redelivered(log.drop("topic"), position).join(stored, position, "left_anti")
+    placed = records.withColumns({"_partition": F.col("seq.partition"), "_offset": F.col("seq.offset")})
+    clocked = Scan("_partition", "_offset", so_far={"_clock": M.largest("seq.timestamp")}).apply(placed)
+    return clocked.withColumn("seq", F.col("seq").withField("timestamp", F.col("_clock"))).select(*records.columns)
 
 
 def offset_gaps(log: DataFrame) -> DataFrame:
@@ -50,16 +72,13 @@ def offset_gaps(log: DataFrame) -> DataFrame:
 
     Compaction and transaction markers leave such gaps too, so a gap is not proof of a loss.
     """
-    blocks = log.groupBy(*PARTITION, F.expr(_BLOCK)).agg(F.expr(_BITS))
-    firsts = _offsets_of("_bits & ~shiftleft(_bits, 1)").alias("_first")
-    lasts = _offsets_of("_bits & ~shiftrightunsigned(_bits, 1)").alias("_last")
-    runs = reusable(blocks.select(*PARTITION, F.inline(F.arrays_zip(firsts, lasts))))
-    runs = Scan(PARTITION, "_first", before={"_reached": M.largest("_last")}).apply(runs)
-    return runs.where("_reached + 1 < _first").selectExpr(
+    scan = Scan(PARTITION, "first_offset", before={"_reached": M.largest("last_offset")})
+    runs = scan.apply(reusable(_runs_within_blocks(log)), hot=HotKeys() if is_small(log) else None)
+    return runs.where("_reached + 1 < first_offset").selectExpr(
         *PARTITION,
         "_reached + 1 AS first_missing",
-        "_first - 1 AS last_missing",
-        "_first - _reached - 1 AS n_missing",
+        "first_offset - 1 AS last_missing",
+        "first_offset - _reached - 1 AS n_missing",
     )
 
 
@@ -131,6 +150,13 @@ def still_to_consume(log: DataFrame, standing: DataFrame) -> DataFrame:
     return pending.drop("committed_offset")
 
 
+def _runs_within_blocks(log: DataFrame) -> DataFrame:
+    blocks = log.groupBy(*PARTITION, F.expr(_BLOCK)).agg(F.expr(_BITS))
+    firsts = _offsets_of("_bits & ~shiftleft(_bits, 1)").alias("first_offset")
+    lasts = _offsets_of("_bits & ~shiftrightunsigned(_bits, 1)").alias("last_offset")
+    return blocks.select(*PARTITION, F.inline(F.arrays_zip(firsts, lasts)))
+
+
 def _offsets_of(bits: str) -> Column:
     places = f"filter(sequence(0, 63), place -> getbit({bits}, place) = 1)"
     return F.expr(f"transform({places}, place -> _block + place)")

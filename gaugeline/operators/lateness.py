@@ -82,7 +82,7 @@ def counts_with_lateness(
     on_time = events.where("NOT is_update").groupBy(*BOUNDS).agg(F.sum("n").alias("n"))
     corrections = Scan(BOUNDS, order, so_far={"n": M.total("n")})
     updates = corrections.apply(events.where("is_update"), seed=on_time)
-    closings = _with_closing_row(on_time, events.where("_lifted IS NOT NULL"), order)
+    closings = with_closing_row(on_time, events.where("_lifted IS NOT NULL"), "_lifted", order)
     columns = [*BOUNDS, order, "n", "is_update"]
     first_results = closings.withColumn("is_update", F.lit(False))
     return first_results.select(*columns).union(updates.select(*columns))
@@ -114,10 +114,10 @@ def delay_sweep(df: DataFrame, time: str, order: str, size: int, delays: Sequenc
     return per_window.agg(F.array(*outcomes).alias("_outcomes")).select(F.inline("_outcomes"))
 
 
-def _with_closing_row(windows: DataFrame, lifts: DataFrame, order: str) -> DataFrame:
-    """The closed windows, each with the first row that lifted the watermark to its end."""
+def with_closing_row(windows: DataFrame, lifts: DataFrame, level: str, order: str) -> DataFrame:
+    """The closed windows, each with the ``order`` of the first of ``lifts`` whose ``level`` reaches its end."""
     probes = windows.withColumn("_depth", -F.col("window_end"))
-    marks = lifts.select((-F.col("_lifted")).alias("_depth"), F.col(order).alias("_at"))
+    marks = lifts.select((-F.col(level)).alias("_depth"), F.col(order).alias("_at"))
     from_the_top = Scan(None, ["_depth", "window_end"], so_far={order: M.smallest("_at")})
     both = from_the_top.apply(probes.unionByName(marks, allowMissingColumns=True))
     return both.dropna(subset=["window_end", order])

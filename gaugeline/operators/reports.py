@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions import measures as M
-from gaugeline.functions.numeric import differs_by_more, is_finite
+from gaugeline.functions.numeric import differs_by_more, is_finite, utc_date
 from gaugeline.operators.alerts import JUMP_THRESHOLD, JumpRule, jump_alerts
 from gaugeline.operators.delivery import POSITION
 from gaugeline.operators.ingest import log_readings
@@ -123,3 +123,22 @@ def sensor_outages(readings: DataFrame, silence: int) -> DataFrame:
     scan = Scan("sensor_id", START, before={"last_heard_us": M.largest(F.col(END) - gap)})
     resumed = scan.apply(bursts).where("last_heard_us IS NOT NULL")
     return resumed.select("sensor_id", "last_heard_us", F.col(START).alias("heard_again_us"))
+
+
+def daily_report(alerts: DataFrame, windows: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per sensor and UTC date: its readings, alerts, begun sessions and largest window count.
+
+    The inputs are on event time. ``windows`` are tumbling ones with a count ``n``, and belong to the day they start.
+    """
+
+    def dated(rows: DataFrame, second: str, *values: str) -> DataFrame:
+        return rows.select("sensor_id", utc_date(second).alias("event_date"), *map(F.expr, values))
+
+    parts = dated(windows, "window_start", "n", "0 AS alerts", "0 AS sessions")
+    parts = parts.union(dated(alerts, "ts", "0", "1", "0")).union(dated(sessions, START, "0", "0", "1"))
+    return parts.groupBy("sensor_id", "event_date").agg(
+        F.sum("n").alias("n"),
+        F.sum("alerts").alias("n_alerts"),
+        F.sum("sessions").alias("n_sessions"),
+        F.max("n").alias("peak_n"),
+    )

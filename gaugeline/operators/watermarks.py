@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType
 
 from gaugeline.functions import measures as M
 from gaugeline.operators.scan import Scan
+from gaugeline.plans.hot_keys import HotKeys
 from gaugeline.plans.lookups import group_limit
 from gaugeline.plans.ranges import NULL, array_constant, rank_among, sorted_rows
 from gaugeline.plans.sizing import reusable
@@ -28,7 +29,7 @@ def bounded_watermark(
 
     ``seen`` holds ``time`` values that came before all of ``df``.
     """
-    return _with_watermark(df, _first_arrivals(df, [time], order, seen), time, order, delay)
+    return with_watermark(df, _first_arrivals(df, [time], order, seen), time, order, delay)
 
 
 def slowest_partition_watermark(
@@ -62,7 +63,31 @@ def slowest_partition_watermark(
     final_time = df.sparkSession.range(slowest, slowest + 1).toDF(time)
     levels = keep(left_behind.unionByName(final_time, allowMissingColumns=True))
     reached = Scan(None, time, before={order: M.largest("_left_at")}).apply(levels)
-    return _with_watermark(df, reached.where(F.col(time) <= slowest), time, order, delay)
+    return with_watermark(df, reached.where(F.col(time) <= slowest), time, order, delay)
+
+
+def active_partition_levels(
+    df: DataFrame, partition: str, time: str, arrival: str, order: str, idle: int, progress: DataFrame
+) -> DataFrame:
+    """Each ``time`` that all active partitions had reached after some row, with the ``order`` of the first such row.
+
+    A partition is active once it is seen, while its latest ``arrival`` is at most ``idle`` seconds behind
+    that of any other. ``progress`` has a row for every partition seen so far or in ``df``, with its largest
+    ``time`` and ``arrival`` before ``df``. The partitions' names are collected, and each is two running maxima.
+    """
+    lanes = [lane for (lane,) in progress.select(partition).collect()]
+    marks = df.groupBy(partition, time, arrival).agg(F.min(order).alias(order))
+    marks = marks.unionByName(progress, allowMissingColumns=True).withColumn(arrival, F.unix_micros(arrival))
+    maxima = {
+        f"_{name}_{place}": M.largest(F.when(F.col(partition) == lane, F.col(name)))
+        for place, lane in enumerate(lanes or [None])
+        for name in (time, arrival)
+    }
+    scan = Scan(None, order, so_far={"_clock": M.largest(arrival), **maxima})
+    heard_since, names = F.col("_clock") - idle * 1_000_000, list(maxima)
+    active = [F.when(F.col(heard) >= heard_since, F.col(reached)) for reached, heard in zip(names[::2], names[1::2])]
+    scanned = scan.apply(marks, hot=HotKeys.find(df, None, order)).where(F.col(order).isNotNull())
+    return scanned.groupBy(F.array_min(F.array(*active)).alias(time)).agg(F.min(order).alias(order))
 
 
 def partition_progress(df: DataFrame, partition: str, time: str, delay: int) -> DataFrame:
@@ -93,7 +118,7 @@ def _first_arrivals(
     return arrivals.unionByName(seen.select(*group), allowMissingColumns=True)
 
 
-def _with_watermark(df: DataFrame, marks: DataFrame, time: str, order: str, delay: int) -> DataFrame:
+def with_watermark(df: DataFrame, marks: DataFrame, time: str, order: str, delay: int) -> DataFrame:
     """Give each row the largest ``time`` among the marks before it, minus ``delay``.
 
     There is about one mark per second of event time. Up to the group limit they become a constant

@@ -1,7 +1,6 @@
 """A caller's own logic over time windows: a fold, an accumulator or a whole-window function.
 
-The rules are functions of Columns, so they run in the JVM. They work on arrays of members, and no
-array grows much beyond ``spark.gaugeline.maxGroupRows``, however large a window is.
+The caller's rules yield every window, whatever its size. The stream forms are in ``streaming.windowed``.
 """
 
 from collections.abc import Callable
@@ -14,13 +13,15 @@ from pyspark.sql.types import StructType
 
 from gaugeline.functions.columns import ColumnOrName, Names, as_column, as_names
 from gaugeline.functions.text import ordered_list
+from gaugeline.operators.folds import STATES, Reduction, Rules, fold_groups
 from gaugeline.operators.rolling import CHUNK, with_chunks
 from gaugeline.operators.time_windows import BOUNDS, PANE, Panes, Windows
-from gaugeline.plans.lookups import attach, split_oversized
-from gaugeline.plans.sizing import materialize, spread_by
+from gaugeline.plans.lookups import split_oversized
+from gaugeline.plans.sizing import spread_by
 from gaugeline.plans.sorting import GROUP_HASH
 
 Rule = Callable[[Column, Column], Column]
+WindowLogic = Callable[[DataFrame, list[str]], DataFrame]
 
 _STATE, _MEMBERS = "_state", "_members"
 
@@ -29,15 +30,16 @@ _STATE, _MEMBERS = "_state", "_members"
 class Accumulator:
     """A state that begins as ``start``, takes members by ``add`` and ends as a ``finish`` struct.
 
-    ``merge`` joins the states of an earlier and a later stretch of members. It is optional, but
-    without it a very large window must be worked through piece after piece. ``any_order`` says
-    that the result does not depend on the members' order, so overlapping windows can share work.
+    The rules are functions of Columns, so they run in the JVM. ``merge`` joins the states of an earlier
+    and a later stretch of members, so that no array need grow much beyond ``spark.gaugeline.maxGroupRows``.
+    ``any_order`` says that the members' order does not matter, so overlapping windows can share work.
+    For states that cannot be merged, use :func:`window_fold`.
     """
 
     start: Column
     add: Rule
     finish: Callable[[Column], Column]
-    merge: Rule | None = None
+    merge: Rule
     any_order: bool = False
 
 
@@ -52,8 +54,8 @@ def window_aggregate(
 ) -> DataFrame:
     """Run ``accumulator`` over each window's ``member`` values, by rising ``order``."""
     keys, panes = as_names(key), Panes(windows, key)
-    df = df.withColumn(_MEMBERS, as_column(member))
-    if windows.overlap and accumulator.any_order and accumulator.merge:
+    df = _table(df).withColumn(_MEMBERS, as_column(member))
+    if windows.overlap and accumulator.any_order:
         rows = panes.with_blocks(panes.with_pane(df, time))
         states = panes.collect(_accumulate(rows, panes.block_key, [PANE], order, accumulator), _STATE)
         states = states.withColumn(_STATE, F.aggregate(_STATE, accumulator.start, accumulator.merge))
@@ -63,45 +65,38 @@ def window_aggregate(
     return finished.select(*keys, *BOUNDS, f"{_STATE}.*")
 
 
+def window_fold(
+    df: DataFrame, key: Names, time: str, windows: Windows, order: Names, member: ColumnOrName, rules: Rules
+) -> DataFrame:
+    """Run order-dependent Python ``rules`` over each window's ``member`` values, by rising ``order``."""
+    return fold_groups(windows.assign(_table(df), time), [*as_names(key), *BOUNDS], order, member, rules).drop(STATES)
+
+
 def window_reduce(
-    df: DataFrame,
-    key: Names,
-    time: str,
-    windows: Windows,
-    order: Names,
-    value: str,
-    combine: Rule,
-    join: Rule | None = None,
+    df: DataFrame, key: Names, time: str, windows: Windows, order: Names, value: str, combine: Callable
 ) -> DataFrame:
-    """``folded``: each window's first ``value``, combined with every further one in order.
+    """``folded``: each window's first ``value``, combined with every further one in order."""
+    reduction = Reduction(combine, f"folded {df.schema[value].dataType.simpleString()}")
+    return window_fold(df, key, time, windows, order, value, [reduction])
 
-    ``combine`` need be neither commutative nor associative. The optional ``join(folded, later)``
-    lets a very large window be folded in parallel. It continues a fold over a later stretch that
-    was folded on its own, given as a struct of ``n``, ``first`` and ``folded``.
-    """
 
-    def stretch(n: Column, first: Column, folded: Column) -> Column:
-        return F.struct(n.alias("n"), first.alias("first"), folded.alias("folded"))
+def window_apply(df: DataFrame, key: Names, time: str, windows: Windows, logic: WindowLogic, schema: str) -> DataFrame:
+    """Hand all windows, whole, to ``logic(members, group)``.
 
-    def add(state: Column, member: Column) -> Column:
-        longer = stretch(state["n"] + 1, state["first"], combine(state["folded"], member))
-        return F.when(state["n"] > 0, longer).otherwise(stretch(F.lit(1), member, member))
+    ``members`` has each row once for every window that holds it, and ``group`` names the key and the
+    bounds. The logic returns any number of rows per window, with ``group`` and the fields of ``schema``.
+    It is stated in DataFrame operations, so a window need not fit into one task.
+    """
+    return apply_logic(windows.assign(_table(df), time), key, logic, schema)
 
-    def merge(state: Column, later: Column) -> Column:
-        longer = stretch(state["n"] + later["n"], state["first"], join(state["folded"], later))
-        return F.when(state["n"] > 0, longer).otherwise(later)
 
-    nothing = F.lit(None).cast(df.schema[value].dataType)
-    fold = Accumulator(
-        start=stretch(F.lit(0).cast("bigint"), nothing, nothing),
-        add=add,
-        finish=lambda state: F.struct(state["folded"].alias("folded")),
-        merge=merge if join else None,
-    )
-    return window_aggregate(df, key, time, windows, order, value, fold)
+def apply_logic(members: DataFrame, key: Names, logic: WindowLogic, schema: str) -> DataFrame:
+    """:func:`window_apply` for rows that already have their window's bounds."""
+    group = [*as_names(key), *BOUNDS]
+    return logic(members, group).select(*group, *_typed(schema))
 
 
-def window_apply(
+def window_apply_arrays(
     df: DataFrame,
     key: Names,
     time: str,
@@ -109,27 +104,17 @@ def window_apply(
     member: ColumnOrName,
     logic: Callable[[Column, Column], Column],
     schema: str,
-    for_oversized: Callable[[DataFrame, list[str]], DataFrame] | None = None,
 ) -> DataFrame:
-    """Hand every window, whole, to ``logic(window, members)``.
+    """Hand every window to the expression ``logic(window, members)``. Each window must fit in an executor's memory.
 
     ``window`` is a struct of the key and the bounds, and ``members`` an unsorted array. The logic
     returns an array of structs with the fields of ``schema``, one for each result row.
-
-    Windows in a stretch too dense for arrays go to ``for_oversized(rows, group)`` instead, which states
-    the same logic with DataFrame operations. Leave it out only if every window fits in memory.
     """
     group, panes = [*as_names(key), *BOUNDS], Panes(windows, key)
-    fields = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
-    rows, oversized = panes.with_blocks(panes.with_pane(df, time)), None
-    if for_oversized:
-        rows, oversized = split_oversized(rows, panes.block_key)
+    rows = panes.with_blocks(panes.with_pane(_table(df), time))
     by_pane = _gather(rows, panes.block_key, [PANE], F.collect_list(member))
     whole = panes.collect(by_pane, _MEMBERS).withColumn(_MEMBERS, F.flatten(_MEMBERS))
-    results = whole.select(*group, F.inline(logic(F.struct(*group), F.col(_MEMBERS)))).select(*group, *fields)
-    if oversized is None:
-        return results
-    return results.union(for_oversized(panes.assign(oversized), group).select(*group, *fields))
+    return whole.select(*group, F.inline(logic(F.struct(*group), F.col(_MEMBERS)))).select(*group, *_typed(schema))
 
 
 def window_apply_pandas(
@@ -147,6 +132,16 @@ def window_apply_pandas(
     return windows.assign(df, time).groupBy(*as_names(key), *BOUNDS).applyInPandas(logic, schema)
 
 
+def _table(df: DataFrame) -> DataFrame:
+    if df.isStreaming:
+        raise TypeError("a stream needs state between batches: use gaugeline.streaming.windowed")
+    return df
+
+
+def _typed(schema: str) -> list[Column]:
+    return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
+
+
 def _gather(rows: DataFrame, together: list[str], within: list[str], members: Column) -> DataFrame:
     """An array of ``members`` per group. Arrays are no smaller than rows, so the shuffle comes first."""
     shuffled = spread_by(rows, together)
@@ -169,19 +164,5 @@ def _accumulate(
         return states.union(_accumulate(oversized, group, [], order, rules))
 
     chunks = with_chunks(oversized, group, order).groupBy(*group, CHUNK).agg(members.alias(_MEMBERS))
-    if rules.merge is None:
-        return states.union(_chunk_after_chunk(materialize(chunks), group, rules))
     merged = F.aggregate(ordered_list(_STATE, CHUNK), rules.start, rules.merge)
     return states.union(chunks.select(*group, CHUNK, state).groupBy(*group).agg(merged))
-
-
-def _chunk_after_chunk(chunks: DataFrame, group: list[str], rules: Accumulator) -> DataFrame:
-    """Feed all groups their first chunk, then their second, and so on, in one job for each."""
-    first_state = F.aggregate(_MEMBERS, rules.start, rules.add).alias(_STATE)
-    fed = F.aggregate(_MEMBERS, F.col(_STATE), rules.add)
-    next_state = F.when(F.col(_MEMBERS).isNull(), F.col(_STATE)).otherwise(fed).alias(_STATE)
-    states = chunks.where(F.col(CHUNK) == 0).select(*group, first_state)
-    for number in range(1, (chunks.agg(F.max(CHUNK)).first()[0] or 0) + 1):
-        due = chunks.where(F.col(CHUNK) == number)
-        states = materialize(attach(states, due, group, "left").select(*group, next_state))
-    return states

@@ -1,20 +1,24 @@
 """Window logic that a caller supplies, run on the stored ``readings``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions import measures as M
+from gaugeline.jobs import fleet
+from gaugeline.operators.folds import Fold, Reduction
 from gaugeline.operators.ingest import finite
-from gaugeline.operators.levels import array_median, exact_median
+from gaugeline.operators.levels import exact_median
 from gaugeline.operators.time_windows import Windows
-from gaugeline.operators.window_functions import (
-    Accumulator,
-    window_aggregate,
-    window_apply,
-    window_reduce,
-)
+from gaugeline.operators.window_functions import Accumulator, window_aggregate, window_apply, window_reduce
 from gaugeline.queries import sql_parts as sql
+from gaugeline.queries.locations import new_output, replayed
+from gaugeline.sources.sinks import read_output
 from gaugeline.sources.tables import load_table
 
+PODIUM = "place INT, seq BIGINT, sensor_id STRING, temperature DOUBLE, n BIGINT"
+
+_WINDOW = "window_start BIGINT, window_end BIGINT"
+
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return finite(load_table(spark, data_dir, "readings"))
@@ -29,14 +33,12 @@ def custom_window_fold(spark: SparkSession, data_dir: str) -> DataFrame:
         windows=Windows(20),
         order="seq",
         value="temperature",
-        combine=lambda folded, temperature: (folded + temperature) / 2,
-        join=_smooth_across,
+        combine=halfway,
     )
 
 
-def _smooth_across(folded: Column, later: Column) -> Column:
-    """Each step halves the weight of the start, so a different start shifts the result by little."""
-    return later["folded"] + (folded - later["first"]) * F.pow(0.5, later["n"])
+def halfway(folded: float, temperature: float) -> float:
+    return (folded + temperature) / 2
 
 
 CUSTOM_WINDOW_FOLD_SQL = f"""
@@ -80,20 +82,13 @@ CUSTOM_WINDOW_ACCUMULATOR_SQL = f"""
 
 def custom_whole_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median temperature of each sensor's last 10 seconds, every 2."""
-
-    def median(_window: Column, members: Column) -> Column:
-        middle = array_median(members).alias("median_temperature")
-        return F.array(F.struct(F.size(members).alias("n"), middle))
-
     return window_apply(
         _readings(spark, data_dir),
         key="sensor_id",
         time="arrival_time",
         windows=Windows(10, 2),
-        member="temperature",
-        logic=median,
+        logic=lambda members, group: exact_median(members, group, "temperature"),
         schema="n BIGINT, median_temperature DOUBLE",
-        for_oversized=lambda rows, group: exact_median(rows, group, "temperature"),
     )
 
 
@@ -101,3 +96,62 @@ CUSTOM_WHOLE_WINDOW_SQL = f"""
     SELECT sensor_id, window_start, window_end, count(*) AS n,
            median(temperature) AS median_temperature
     FROM {sql.arrival_windows(sql.FINITE, 10, 2)} GROUP BY ALL"""
+
+
+def stream_custom_window_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On a live stream, each sensor's smoothed temperature, count and largest step per 20 seconds, every 10."""
+    output, rules = new_output(spark), (Reduction(halfway), STEP_TRACKER)
+    for landing in replayed(spark, data_dir, "readings", order="arrival_time"):
+        fleet.fold_windows(spark, landing.path, output, *rules, size=20, slide=10, end_of_input=landing.is_complete)
+    return read_output(spark, output, f"sensor_id STRING, {_WINDOW}, folded DOUBLE, {STEP_TRACKER.schema}")
+
+
+def _take_step(state: tuple, temperature: float) -> tuple:
+    n, largest_step, previous = state
+    return n + 1, max(largest_step, abs(temperature - previous)) if n else 0.0, temperature
+
+
+STEP_TRACKER = Fold(
+    start=(0, 0.0, None),
+    add=_take_step,
+    finish=lambda state: state[:2],
+    state_schema="n BIGINT, largest_step DOUBLE, previous DOUBLE",
+    schema="n BIGINT, largest_step DOUBLE",
+)
+
+STREAM_CUSTOM_WINDOW_FOLD_SQL = f"""
+    SELECT sensor_id, window_start, window_end,
+           list_reduce(members, lambda folded, next: (folded + next) / 2) AS folded, len(members) AS n,
+           coalesce(list_max([abs(members[i + 1] - members[i]) FOR i IN range(1, n)]), 0.0) AS largest_step
+    FROM (SELECT sensor_id, window_start, window_end, list(temperature ORDER BY arrival_time, seq) AS members
+          FROM {sql.arrival_windows(sql.FINITE, 20, 10)} GROUP BY ALL)"""
+
+
+def stream_custom_whole_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On a live stream, the three hottest sensors of each five-second event window, as it closes."""
+    output = new_output(spark)
+    for landing in replayed(spark, data_dir, "readings"):
+        fleet.run_window_logic(spark, landing.path, output, three_hottest_sensors, PODIUM, size=5, delay=10)
+    return read_output(spark, output, f"{_WINDOW}, {PODIUM}")
+
+
+def three_hottest_sensors(members: DataFrame, group: list[str]) -> DataFrame:
+    """Rank each window's sensors by their hottest member. The lowest ``seq`` wins every tie."""
+    hottest = M.top_row("temperature", "seq").of_group().alias("hottest")
+    sensors = members.groupBy(*dict.fromkeys([*group, "sensor_id"])).agg(hottest)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("hottest"))
+    podium = sensors.withColumn("place", place).where("place <= 3")
+    sizes = members.groupBy(*group).agg(F.count("*").alias("n"))
+    return podium.join(sizes, group).select("*", "hottest.seq", "hottest.temperature")
+
+
+STREAM_CUSTOM_WHOLE_WINDOW_SQL = f"""
+    WITH traced AS {sql.with_watermark(sql.FINITE)},
+    hottest AS (
+        SELECT *, count(*) OVER (PARTITION BY window_start) AS n FROM traced
+        WHERE (watermark IS NULL OR window_end > watermark) AND window_end + 10 <= (SELECT max(ts) FROM traced)
+        QUALIFY row_number() OVER (PARTITION BY window_start, sensor_id ORDER BY temperature DESC, seq) = 1)
+    SELECT window_start, window_end,
+           (row_number() OVER (PARTITION BY window_start ORDER BY temperature DESC, seq))::INTEGER AS place,
+           seq, sensor_id, temperature, n
+    FROM hottest QUALIFY place <= 3"""

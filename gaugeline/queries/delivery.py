@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.jobs import landed_log
+from gaugeline.jobs import landed_log, stored
 from gaugeline.operators import delivery
 from gaugeline.operators.delivery import POSITION
 from gaugeline.operators.ingest import READING_FIELDS
 from gaugeline.queries import sql_parts as sql
 from gaugeline.queries.locations import PUBLISHED_TOPIC, READINGS_TOPIC, new_output, replayed_topic
-from gaugeline.sources.sinks import read_output
+from gaugeline.sources.sinks import label_path, read_output
 from gaugeline.sources.tables import READING, load_table, table_path
 
 _STANDING = """(
@@ -123,3 +123,21 @@ LOG_TO_READINGS_TABLE_SQL = f"""
     SELECT partition_id, log_offset, sensor_id, ts, temperature,
            DATE '1970-01-01' + (ts // 86400)::INTEGER AS event_date
     FROM {sql.parsed(sql.first_deliveries(sql.topic(READINGS_TOPIC)))} WHERE {sql.USABLE_TS}"""
+
+
+def log_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the readings topic's audit, alerts, windows and sessions, and return each sensor's daily report."""
+    output = new_output(spark)
+    stored.report_on_log(spark, table_path(data_dir, "topic_records"), READINGS_TOPIC, output)
+    schema = "sensor_id STRING, event_date DATE, n BIGINT, n_alerts BIGINT, n_sessions BIGINT, peak_n BIGINT"
+    return read_output(spark, label_path(output, "daily"), schema)
+
+
+LOG_DAILY_REPORT_SQL = f"""
+    WITH used AS (SELECT * FROM {sql.parsed(sql.first_deliveries(sql.topic(READINGS_TOPIC)))} WHERE {sql.USABLE_TS})
+    SELECT sensor_id, DATE '1970-01-01' + (ts // 86400)::INTEGER AS event_date, count(*) AS n,
+           count(*) FILTER (is_alert) AS n_alerts, count(*) FILTER (opens) AS n_sessions, max(in_window) AS peak_n
+    FROM (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts) > 10, true) AS opens,
+                 count(*) OVER (PARTITION BY sensor_id, ts // 5) AS in_window
+          FROM {sql.with_alerts("used")})
+    GROUP BY sensor_id, event_date"""

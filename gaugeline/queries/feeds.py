@@ -24,7 +24,7 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each reading of a live feed to a topic, in display form."""
     topic = Topic(new_output(spark), PUBLISHED_TOPIC)
     feeds.publish_readings(spark, stored_lines(data_dir, "feed_lines"), topic)
-    records = read_output(spark, topic.location, SCHEMAS["topic_records"])
+    records = read_output(spark, topic.partition_folder(0), SCHEMAS["topic_records"])
     return with_message(records).select("seq", "topic", "message")
 
 
@@ -76,6 +76,19 @@ FEED_SLIDING_MEMBERS_SQL = f"""
     FROM {sql.arrival_windows(_READINGS, 10, 2)}"""
 
 
+def feed_sliding_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's largest timestamp and temperature over the last 20 seconds, every 10, as windows end."""
+    output = new_output(spark)
+    for landing in replayed(spark, data_dir, "feed_lines", order="arrival_time"):
+        feeds.track_sliding_maxima(spark, Lines(landing.path), output, 20, 10, end_of_input=landing.is_complete)
+    return read_output(spark, output, f"sensor_id STRING, {_WINDOW}, max_ts BIGINT, max_temperature DOUBLE")
+
+
+FEED_SLIDING_MAX_SQL = f"""
+    SELECT sensor_id, window_start, window_end, max(ts) AS max_ts, max(temperature) AS max_temperature
+    FROM {sql.arrival_windows(_READINGS, 20, 10)} GROUP BY ALL"""
+
+
 def feed_offset_window_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 10-second window, shifted by 2: all sensor ids in order, and the last reading."""
     output = new_output(spark)

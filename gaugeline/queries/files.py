@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugeline.jobs import archive
 from gaugeline.operators.ingest import READING_FIELDS
 from gaugeline.queries import sql_parts as sql
-from gaugeline.queries.locations import as_text_files, new_output, replayed, stored_lines
+from gaugeline.queries.locations import as_text_files, new_output, replayed, replayed_text, stored_lines
 from gaugeline.sources.lines import Lines
 from gaugeline.sources.sinks import label_path, read_output
 from gaugeline.sources.tables import READING
@@ -111,6 +111,20 @@ ROLLING_AGGREGATES_SQL = f"""
         first(ts) OVER (PARTITION BY sensor_id, highest ORDER BY seq), highest FROM rolled"""
 
 
+def stream_rolling_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream plain text files in line order: each sensor's running maximum and hottest reading, by ``label``."""
+    output = new_output(spark)
+    for files in replayed_text(spark, data_dir, "file_lines"):
+        archive.running_maxima(spark, files, output)
+    return read_output(spark, output, "label STRING, sensor_id STRING, n BIGINT, ts BIGINT, temperature DOUBLE")
+
+
+STREAM_ROLLING_MAXIMA_SQL = f"""
+    SELECT label, sensor_id, row_number() OVER (PARTITION BY label, sensor_id ORDER BY seq) AS n, ts, temperature
+    FROM ({ROLLING_AGGREGATES_SQL}) WHERE label != 'sum'
+"""
+
+
 def validate_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the files in which every line parses, and report on each file."""
     output = new_output(spark)

@@ -10,7 +10,7 @@ from gaugeline.sources.lines import Lines, write_lines
 from gaugeline.sources.storage import scratch_folder, shared_path
 from gaugeline.sources.tables import load_table, table_path
 from gaugeline.sources.topics import Topic
-from gaugeline.streaming.replay import Landing, replay
+from gaugeline.streaming.replay import Landing, replay, replay_as_text
 
 READINGS_TOPIC, PUBLISHED_TOPIC, INTEGERS_TOPIC = "test", "sensor", "counter"
 
@@ -42,10 +42,22 @@ def replayed(spark: SparkSession, data_dir: str, table: str, order: str = "seq")
     return _replay(load_table(spark, data_dir, table), order)
 
 
+def replayed_text(spark: SparkSession, data_dir: str, table: str) -> Iterator[Lines]:
+    """A folder of plain text files with a stored table's lines in order, once after each increment has landed."""
+    with using_settings(spark, SHARE_COMPILED_CODE):
+        for landing in replay_as_text(load_table(spark, data_dir, table), "seq"):
+            yield Lines(landing.path, "text", by_name=True)
+
+
+def replayed_log(spark: SparkSession, data_dir: str, name: str = READINGS_TOPIC) -> Iterator[Landing]:
+    """One topic's records of the stored log, landing in increments."""
+    log = load_table(spark, data_dir, "topic_records")
+    return _replay(log.where(log["topic"] == name), "seq")
+
+
 def replayed_topic(spark: SparkSession, data_dir: str, name: str = READINGS_TOPIC) -> Iterator[Topic]:
     """A topic of the stored log, once after each of its increments has landed."""
-    log = load_table(spark, data_dir, "topic_records")
-    for landing in _replay(log.where(log["topic"] == name), "seq"):
+    for landing in replayed_log(spark, data_dir, name):
         yield Topic(landing.path, name, start="earliest")
 
 

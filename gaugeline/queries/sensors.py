@@ -1,5 +1,6 @@
 """Per-sensor layout, display, outages and streaming state over the stored ``readings``."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from gaugeline.sources.sinks import read_output
 from gaugeline.sources.tables import READING, load_table, table_path
 from gaugeline.streaming.keyed import KeyedLogic
 
+_SEARCHED_AT_ONCE = 512
+
 
 def readings_keyed_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readings, written to eight shards so that each sensor's stay together."""
@@ -39,6 +42,21 @@ SENSOR_OUTAGES_SQL = """
     FROM readings WHERE sensor_id IS NOT NULL QUALIFY heard_again_us - last_heard_us > 60000000"""
 
 
+def stream_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On a live stream, an alert for each silence of over a minute, without waiting for the sensor's return."""
+    output = new_output(spark)
+    for landing in replayed(spark, data_dir, "readings", order="arrival_time"):
+        fleet.alert_on_outages(spark, landing.path, output, silence=60)
+    return read_output(spark, output, "sensor_id STRING, last_seq BIGINT, last_seen_us BIGINT, deadline_us BIGINT")
+
+
+STREAM_OUTAGE_ALERTS_SQL = """
+    SELECT sensor_id, seq AS last_seq, epoch_us(arrival_time) AS last_seen_us, last_seen_us + 60000000 AS deadline_us
+    FROM readings WHERE sensor_id IS NOT NULL
+    QUALIFY deadline_us < coalesce(lead(last_seen_us) OVER (PARTITION BY sensor_id ORDER BY arrival_time, seq),
+                                   max(last_seen_us) OVER ())"""
+
+
 def stream_sensor_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of each sensor's count, total, hottest and latest reading, kept by a stream."""
     output = new_output(spark)
@@ -92,27 +110,41 @@ STREAM_COUNT_WITH_EXPIRY_SQL = f"""
 
 def stream_custom_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stateful Python logic per sensor: report only readings far from the last one reported."""
-    logic = KeyedLogic(
-        report_far_moves,
-        state_schema="reported DOUBLE, suppressed BIGINT",
-        schema="seq BIGINT, sensor_id STRING, temperature DOUBLE, n_suppressed BIGINT",
-        # A spike is reported whatever came before it, and from then on the past has no effect.
-        forgetful=True,
-    )
     output = new_output(spark)
     for landing in replayed(spark, data_dir, "readings"):
-        fleet.run_sensor_logic(spark, landing.path, output, logic)
-    return read_output(spark, output, logic.schema)
+        fleet.run_sensor_logic(spark, landing.path, output, FAR_MOVES)
+    return read_output(spark, output, FAR_MOVES.schema)
 
 
 def report_far_moves(state: tuple | None, readings: pa.RecordBatch) -> tuple[tuple, list[tuple]]:
     """Report a first reading, and then those over the jump threshold away from the last report."""
-    reported, suppressed = state or (None, 0)
-    sensor_id, seq, reports = readings["sensor_id"][0].as_py(), readings["seq"].to_numpy(), []
-    for place, temperature in enumerate(readings["temperature"].to_numpy().tolist()):
-        if reported is None or abs(temperature - reported) > JUMP_THRESHOLD:
-            reports.append((seq[place], sensor_id, temperature, suppressed))
-            reported, suppressed = temperature, 0
-        else:
-            suppressed += 1
+    reported, suppressed = state or (np.inf, 0)
+    sensor_id, seq = readings["sensor_id"][0].as_py(), readings["seq"].to_numpy()
+    temperatures, done, reports = readings["temperature"].to_numpy(), 0, []
+    while len(ahead := temperatures[done : done + _SEARCHED_AT_ONCE]):
+        is_far = np.abs(ahead - reported) > JUMP_THRESHOLD
+        calm = int(is_far.argmax()) if is_far.any() else len(ahead)
+        done, suppressed = done + calm, suppressed + calm
+        if calm < len(ahead):
+            reported = float(ahead[calm])
+            reports.append((seq[done], sensor_id, reported, suppressed))
+            done, suppressed = done + 1, 0
     return (reported, suppressed), reports
+
+
+def skip_calm_stretch(state: tuple, summary: tuple) -> tuple | None:
+    """Readings that all stay near the last report only add to the number suppressed."""
+    (reported, suppressed), (n, *extremes) = state, summary
+    is_calm = all(abs(temperature - reported) <= JUMP_THRESHOLD for temperature in extremes)
+    return (reported, suppressed + n) if is_calm else None
+
+
+FAR_MOVES = KeyedLogic(
+    report_far_moves,
+    state_schema="reported DOUBLE, suppressed BIGINT",
+    schema="seq BIGINT, sensor_id STRING, temperature DOUBLE, n_suppressed BIGINT",
+    # A spike is reported whatever came before it, and from then on the past has no effect.
+    forgetful=True,
+    summary="count(*), min(temperature), max(temperature)",
+    skip=skip_calm_stretch,
+)

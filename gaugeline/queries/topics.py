@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.jobs import topics
-from gaugeline.operators.ingest import has_event_time, log_readings
+from gaugeline.operators.ingest import READING_FIELDS, has_event_time, log_readings
 from gaugeline.queries import sql_parts as sql
 from gaugeline.queries.locations import (
     INTEGERS_TOPIC,
     PUBLISHED_TOPIC,
     READINGS_TOPIC,
     new_output,
+    replayed_log,
     replayed_topic,
     stored_topic,
 )
-from gaugeline.sources.sinks import read_output
-from gaugeline.sources.tables import load_table
+from gaugeline.sources.sinks import QUARANTINE, read_output
+from gaugeline.sources.tables import READING, load_table
+from gaugeline.sources.topics import Topic
 
 _WINDOW_COUNT = "window_start BIGINT, window_end BIGINT, n BIGINT"
 _PAIR = "pair_no BIGINT, window_text STRING"
@@ -153,6 +155,31 @@ TOPIC_PARTITION_WATERMARK_COUNTS_SQL = f"""
     FROM used JOIN closed USING (window_end) WHERE seq < closed_at GROUP BY ALL"""
 
 
+def topic_idle_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window counts by the slowest log partition, not waiting for one that has been idle for 20 seconds."""
+    schema = f"{_WINDOW_COUNT}, closed_seq BIGINT"
+    return _replay_through(topics.count_windows_past_idle, spark, data_dir, schema, idle=20)
+
+
+TOPIC_IDLE_PARTITION_COUNTS_SQL = f"""
+    WITH used AS MATERIALIZED (
+        SELECT seq, partition_id, {sql.EVENT_WINDOW}, max(ts) OVER own AS reached,
+               max(arrival_time) OVER own AS heard, max(arrival_time) OVER (ORDER BY seq) AS clock
+        FROM {_READINGS} WHERE {sql.USABLE_TS} WINDOW own AS (PARTITION BY partition_id ORDER BY seq)),
+    levels AS (
+        SELECT now.seq, min(latest.reached) AS slowest
+        FROM (SELECT seq, clock, unnest((SELECT list(DISTINCT partition_id) FROM used)) AS lane FROM used) now
+        ASOF JOIN used latest ON lane = latest.partition_id AND now.seq >= latest.seq
+        WHERE latest.heard >= now.clock - INTERVAL 20 SECONDS GROUP BY now.seq),
+    closed AS (
+        SELECT window_end, min(seq) AS closed_seq
+        FROM (SELECT DISTINCT window_end FROM used)
+        JOIN (SELECT slowest, min(seq) AS seq FROM levels GROUP BY slowest) ON slowest >= window_end + 10
+        GROUP BY window_end)
+    SELECT window_start, window_end, count(*) AS n, closed_seq
+    FROM used JOIN closed USING (window_end) WHERE seq <= closed_seq GROUP BY ALL"""
+
+
 def topic_sensor_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each sensor's readings as they come from the topic."""
     schema = "seq BIGINT, sensor_id STRING, n BIGINT"
@@ -187,6 +214,34 @@ TOPIC_JUMP_ALERTS_SQL = f"""
     FROM {sql.with_display(sql.with_alerts(_READINGS))} WHERE is_alert"""
 
 
+def topic_event_time_alerting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert from topic to topic in event-time order, and give the outcome of every delivery."""
+    output, alerts = new_output(spark), Topic(new_output(spark), "alerts")
+    for landing in replayed_log(spark, data_dir):
+        readings = Topic(landing.path, READINGS_TOPIC, start="earliest")
+        topics.alert_in_event_time(spark, readings, alerts, output, end_of_input=landing.is_complete)
+    schema = f"label STRING, seq BIGINT, {READING}, previous_temperature DOUBLE, is_alert BOOLEAN"
+    label = F.col("label")
+    outcome = F.when(F.col("is_alert"), "alert").when(label == "judged", "normal").when(label == QUARANTINE, "invalid")
+    fields = [F.when(label == "judged", F.col(name)).alias(name) for name in (*READING_FIELDS, "previous_temperature")]
+    return read_output(spark, output, schema).select("seq", outcome.otherwise(label).alias("outcome"), *fields)
+
+
+TOPIC_EVENT_TIME_ALERTING_SQL = f"""
+    WITH screened AS (
+        SELECT *, CASE WHEN seq > min(seq) OVER (PARTITION BY partition_id, log_offset) THEN 'redelivered'
+                       WHEN NOT (is_valid AND {sql.USABLE_TS}) THEN 'invalid' END AS fault
+        FROM {sql.flagged(sql.topic(READINGS_TOPIC))}),
+    sorted_out AS (
+        SELECT *, max(ts) FILTER (fault IS NULL) OVER (ORDER BY seq) AS reached,
+               coalesce(fault, if(ts < reached - 10, 'late', NULL)) AS outcome
+        FROM screened),
+    accepted AS (SELECT * FROM sorted_out WHERE outcome IS NULL)
+    SELECT seq, if(is_alert, 'alert', 'normal') AS outcome, sensor_id, ts, temperature, previous_temperature
+    FROM {sql.with_alerts("accepted", "ts, seq")}
+    UNION ALL BY NAME SELECT seq, outcome FROM sorted_out WHERE outcome IS NOT NULL"""
+
+
 def topic_resumable_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all deliveries of the topic with a counter that is stopped and resumed on the way."""
     totals = _replay_through(topics.count_records, spark, data_dir, "n BIGINT")

@@ -27,9 +27,12 @@ class KeyedTable:
     schema: str
     compact_every: int = 16
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were just ``before`` a version."""
-        return self._newest_rows(self._folders(before))
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were just ``before`` a version.
+
+        With ``keys``, only the keys that occur in that frame are picked out and sorted.
+        """
+        return self._newest_rows(self.folders(before), keys=keys)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> bool:
         """Insert or replace the rows of ``changes``, which holds a key at most once.
@@ -37,7 +40,7 @@ class KeyedTable:
         Without a ``version`` the next is used. One that the table already has is not applied
         again, and gives False.
         """
-        folders = self._folders()
+        folders = self.folders()
         next_version = max(folders, default=-1) + 1
         version = next_version if version is None else version
         if version < next_version:
@@ -47,7 +50,7 @@ class KeyedTable:
             rows, kind = self._newest_rows(folders, changes.withColumn(_VERSION, stamp)), _SNAPSHOT
         return write_once(rows.withColumn(_VERSION, stamp), f"{self.path}/{version:012d}-{kind}")
 
-    def _folders(self, before: int | None = None) -> dict[int, str]:
+    def folders(self, before: int | None = None) -> dict[int, str]:
         """The folders from the last snapshot on, by version."""
         folders = {}
         for name in child_names(self.spark, self.path):
@@ -58,8 +61,13 @@ class KeyedTable:
                 folders[int(number)] = f"{self.path}/{name}"
         return folders
 
-    def _newest_rows(self, folders: dict[int, str], extra: DataFrame | None = None) -> DataFrame:
+    def _newest_rows(
+        self, folders: dict[int, str], extra: DataFrame | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
         rows = self.spark.read.schema(f"{self.schema}, {_VERSION} BIGINT").parquet(*folders.values())
+        if keys is not None:
+            wanted = keys.select(*as_names(self.key)).distinct()
+            rows = rows.join(wanted, [rows[name].eqNullSafe(wanted[name]) for name in wanted.columns], "left_semi")
         if extra is not None:
             rows = rows.unionByName(extra)
         elif len(folders) <= 1:

@@ -1,9 +1,11 @@
 """Lines of text, from plain files, a socket or a receiver's Parquet landing folder."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.sources.tables import stream_parquet
@@ -48,46 +50,49 @@ class Lines:
 
     In ``parquet`` format a receiver has stamped the rows; a column that it left out is null.
     In ``text`` format a file arrives at its modification time, and ``seq`` is a struct that sorts
-    by that time, the file and the place in it.
+    by that time, the file's path and the place in it. Files that are written side by side, in the
+    order of their names, are sorted ``by_name`` alone. A large file is read by several tasks.
     """
 
     location: str
     format: str = "parquet"
     files_per_batch: int | None = None
+    by_name: bool = False
 
     def __post_init__(self):
         if self.format not in ("parquet", "text"):
             raise ValueError(f"format must be 'parquet' or 'text', not {self.format!r}")
 
-    @property
-    def is_stamped(self) -> bool:
-        return self.format == "parquet"
-
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.option("recursiveFileLookup", True)
-        if self.is_stamped:
+        if self.format == "parquet":
             return reader.schema(NUMBERED_LINE).parquet(self.location)
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-        lines = reader.text(self.location).select("_metadata", place.alias("place"), "value")
-        return _stamp(lines)
+        return self._stamp(reader.text(self.location), F.monotonically_increasing_id())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Stream the files as they land. Text files are read whole, so they should be small."""
-        if self.is_stamped:
+        """Stream the files as they land."""
+        if self.format == "parquet":
             return stream_parquet(spark, self.location, NUMBERED_LINE, self.files_per_batch)
         reader = spark.readStream.option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        files = reader.text(self.location, wholetext=True).where(F.col("value") != "")
-        lines = F.split(F.regexp_replace("value", r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n")
-        return _stamp(files.select("_metadata", F.posexplode(lines).alias("place", "value")))
-
-
-def _stamp(lines: DataFrame) -> DataFrame:
-    landed = F.col("_metadata.file_modification_time")
-    return lines.select(
-        F.struct(landed, "_metadata.file_path", "place").alias("seq"),
-        F.col("_metadata.file_path").alias("file_name"),
-        landed.alias("arrival_time"),
-        F.col("value").alias("line"),
-    )
+        # Streams refuse Spark's own row counter. Only a flag per line goes to Python, not the line.
+        row_counter = F.arrow_udf(_count_rows, "bigint").asNondeterministic()
+        return self._stamp(reader.text(self.location), row_counter(F.lit(True)))
+
+    def _stamp(self, text: DataFrame, row_in_task: Column) -> DataFrame:
+        landed, path = F.col("_metadata.file_modification_time"), F.col("_metadata.file_path")
+        file = [path] if self.by_name else [landed, path]
+        return text.select(
+            F.struct(*file, "_metadata.file_block_start", row_in_task.alias("row")).alias("seq"),
+            path.alias("file_name"),
+            landed.alias("arrival_time"),
+            F.col("value").alias("line"),
+        )
+
+
+def _count_rows(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    seen = 0
+    for chunk in chunks:
+        yield pa.array(np.arange(seen, seen + len(chunk)))
+        seen += len(chunk)

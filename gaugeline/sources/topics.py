@@ -5,10 +5,11 @@ Both kinds yield the columns of the ``topic_records`` table. A broker needs Spar
 """
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType
 
 from gaugeline.functions.records import encode_payload
 from gaugeline.sources.sinks import write_once
@@ -65,23 +66,22 @@ class Topic:
         passed = self._end_at_first_start(spark, checkpoint)
         return records if passed is None else records.where(F.col("seq") > passed)
 
-    def producer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that publishes the ``message`` column as keyless UTF-8 records.
+    def send(self, messages: DataFrame) -> None:
+        """Hand the ``message`` column to the broker, as keyless UTF-8 records."""
+        writer = messages.select(encode_payload("message").alias("value")).write.format("kafka")
+        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
-        A broker may get a record again after a failure. A folder gets each once.
-        """
-        if self.servers:
-            writer = messages.select(encode_payload("message").alias("value")).writeStream.format("kafka")
-            return writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name)
-        return self.as_records(messages).writeStream.format("parquet").option("path", self.location)
+    def partition_folder(self, partition: int) -> str:
+        """Where a publisher keeps one partition's records, apart from all else in the log's folder."""
+        return f"{self.location}/topic-{quote(self.name, safe='')}-{partition}"
 
-    def as_records(self, messages: DataFrame) -> DataFrame:
-        """Messages as records of this topic's partition 0, with their integer ``seq`` as offset."""
+    def as_records(self, messages: DataFrame, partition: int, offset: Column) -> DataFrame:
+        """Messages as log records of this topic. A ``seq`` that is no integer is replaced by the offset."""
         return messages.select(
-            "seq",
+            (F.col("seq") if messages.schema["seq"].dataType == LongType() else offset).alias("seq"),
             F.lit(self.name).alias("topic"),
-            F.lit(0).cast("bigint").alias("partition_id"),
-            F.col("seq").alias("log_offset"),
+            F.lit(partition).cast("bigint").alias("partition_id"),
+            offset.alias("log_offset"),
             encode_payload("message").alias("payload"),
             "arrival_time",
         )
@@ -97,7 +97,8 @@ def from_broker_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as log records.
 
     A broker has no delivery order across partitions, so ``seq`` is a struct that sorts by the
-    record's timestamp and then by its position.
+    record's timestamp and then by its position. Timestamps can step back, so pass the records through
+    ``operators.delivery.in_offset_order`` ahead of any order-sensitive operator.
     """
     return records.select(
         F.struct("timestamp", "partition", "offset").alias("seq"),

@@ -8,43 +8,75 @@ earlier batches wrote. When Spark runs a batch again after a failure, no row is
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.plans.sizing import is_small
+from gaugeline.functions.columns import Names
+from gaugeline.session import using_settings
+from gaugeline.sources import storage
 from gaugeline.sources.keyed_table import KeyedTable
 from gaugeline.sources.sinks import run_together, write_once
 from gaugeline.streaming.carried import CarriedState
 from gaugeline.streaming.runner import RunOptions, run_stream
 
+_END = "-end"
+_CACHE_IN_FEW_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+
+@dataclass
 class Batch:
-    """One micro-batch. Its writes are queued, and run side by side once all are declared."""
+    """One micro-batch. Its writes are queued, and run side by side once all are declared.
+
+    The end of the input is one more batch without rows, which ``is_last`` and shares its number with
+    the one before. Should input go on after all, the next batch ``follows_end``.
+    """
+
+    rows: DataFrame
+    number: int
+    carried: CarriedState
+    is_last: bool = False
+    follows_end: bool = False
+    _writes: list[Callable[[], bool | None]] = field(default_factory=list)
+    _held: list[DataFrame] = field(default_factory=list)
 
-    def __init__(self, rows: DataFrame, number: int, carried: CarriedState):
-        self.rows, self.number = rows, number
-        self._carried = carried
-        self._writes: list[Callable[[], bool | None]] = []
-        self._held: list[DataFrame] = []
+    @property
+    def name(self) -> str:
+        return f"{self.number}{_END * self.is_last}"
 
     @cached_property
     def state(self) -> DataFrame | None:
         """What the previous batch passed to :meth:`carry`; None in the very first batch."""
-        return self._carried.load(self.rows.sparkSession, self.number - 1) if self.number else None
+        previous = str(self.number) if self.is_last else f"{self.number - 1}{_END * self.follows_end}"
+        return self.carried.load(self.rows.sparkSession, previous) if self._version else None
 
     @cached_property
     def held_rows(self) -> DataFrame:
-        """The rows, for operators that read them several times. A large batch is parsed only once."""
-        return self.rows if is_small(self.rows, share=1 / 3) else self.hold(self.rows)
+        """The rows, for operators that read them several times: parsed once, and counted."""
+        return self.hold(self.rows)
+
+    def step(self, name: str, rows: DataFrame) -> "Batch":
+        """This batch with other ``rows`` and a state of its own, for a job that chains stateful operators."""
+        return replace(self, rows=rows, carried=self.carried.part(name))
 
     def carry(self, state: DataFrame) -> None:
         """Save ``state`` for the next batch, beside the stream's read position."""
-        self._writes.append(partial(self._carried.save, state, self.number))
+        self._writes.append(partial(self.carried.save, state, self.name))
+
+    def keyed_state(self, key: Names, schema: str) -> DataFrame | None:
+        """What :meth:`carry_changes` last saved for each key of this batch; None in the very first batch."""
+        table = self.carried.table(self.rows.sparkSession, key, schema)
+        return table.read(before=self._version, keys=self.held_rows) if self._version else None
+
+    def carry_changes(self, key: Names, schema: str, changes: DataFrame) -> None:
+        """Save one row for each key that the batch changed. Other keys keep theirs."""
+        table = self.carried.table(self.rows.sparkSession, key, schema)
+        self._writes.append(partial(self.carried.save_changes, table, changes, self._version))
 
     def append(self, rows: DataFrame, output: str) -> None:
         """Add ``rows`` to the Parquet folder ``output``."""
-        self._writes.append(partial(write_once, rows, f"{output}/batch={self.number}"))
+        self._writes.append(partial(write_once, rows, f"{output}/batch={self.name}"))
 
     def upsert(self, changes: DataFrame, table: KeyedTable) -> None:
         """Insert or replace rows of ``table``, as the version that has this batch's number."""
@@ -59,9 +91,8 @@ class Batch:
 
         It is computed at once, so that the writes do not each compute it and its row count is known.
         """
-        # The session is the stream's own copy. This lets a small result be cached in few partitions.
-        df.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-        self._held.append(df.persist())
+        with using_settings(df.sparkSession, _CACHE_IN_FEW_PARTITIONS):
+            self._held.append(df.persist())
         _read_through(df)
         return df.select("*")
 
@@ -73,9 +104,13 @@ class Batch:
                 # A retry had nothing left to write, but upstream state is saved only when read.
                 _read_through(self.rows)
         finally:
-            for df in self._held:
+            for df in reversed(self._held):
                 df.unpersist()
 
+    @property
+    def _version(self) -> int:
+        return 2 * self.number + self.is_last
+
 
 def run_batches(
     stream: DataFrame,
@@ -83,16 +118,34 @@ def run_batches(
     output: str,
     options: RunOptions,
     mode: str = "append",
+    end_of_input: bool = False,
 ) -> None:
-    """Call ``handler`` for every micro-batch of ``stream``.
+    """Call ``handler`` for every micro-batch of ``stream``, and with ``end_of_input`` for a last, empty one.
 
     Parse and project before this call: column pruning does not reach through a micro-batch.
     """
-    carried = CarriedState(options.checkpoint_for(output))
-    writer = stream.writeStream.outputMode(mode).foreachBatch(
-        lambda rows, number: Batch(rows, number, carried).run(handler)
-    )
-    run_stream(writer, output, options)
+    spark, checkpoint = stream.sparkSession, options.checkpoint_for(output)
+    carried, ends = CarriedState(f"{checkpoint}/carried"), f"{checkpoint}/ends"
+
+    def handle(rows: DataFrame, number: int) -> None:
+        Batch(rows, number, carried, follows_end=storage.exists(spark, f"{ends}/{number - 1}")).run(handler)
+
+    def end_after(number: int) -> None:
+        begun = storage.make_folder(spark, f"{ends}/{number}-begun")
+        Batch(spark.read.schema(stream.schema).parquet(), number, carried, is_last=True).run(handler)
+        storage.rename(spark, begun, f"{ends}/{number}")
+
+    if storage.exists(spark, ends) and storage.exists(spark, f"{ends}/{_last_committed(spark, checkpoint)}-begun"):
+        end_after(_last_committed(spark, checkpoint))
+    run_stream(spark, stream.writeStream.outputMode(mode).foreachBatch(handle), output, options)
+    last = _last_committed(spark, checkpoint) if end_of_input else None
+    if last is not None and not storage.exists(spark, f"{ends}/{last}"):
+        end_after(last)
+    carried.expire(spark)
+
+
+def _last_committed(spark: SparkSession, checkpoint: str) -> int | None:
+    return max(map(int, filter(str.isdigit, storage.child_names(spark, f"{checkpoint}/commits"))), default=None)
 
 
 def _read_through(df: DataFrame) -> None:

@@ -1,39 +1,62 @@
 """The state that a job carries from one micro-batch to the next."""
 
-from collections import deque
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.functions.columns import Names
 from gaugeline.sources import storage
+from gaugeline.sources.keyed_table import KeyedTable
 from gaugeline.sources.sinks import write_once
 
-# A batch can be run again until Spark commits it, and then needs the state of the one before.
-VERSIONS_NEEDED = 2
-
 
 class CarriedState:
-    """One Parquet folder per batch, inside the job's checkpoint.
+    """Parquet folders under ``root``, inside the job's checkpoint: a whole state per batch, or its changed keys.
 
-    A running job removes the superseded folders that it wrote itself, and no others.
+    A running job removes the superseded folders that it wrote itself, and no others. A batch can be
+    run again until Spark commits it, so what it read stays until then.
     """
 
-    def __init__(self, checkpoint: str):
-        self._root = f"{checkpoint}/carried"
-        self._written_here: deque[str] = deque()
+    def __init__(self, root: str):
+        self._root = root
+        self._parts: dict[str, CarriedState] = {}
+        self._written_here: set[str] = set()
+        self._current: set[str] = set()
+
+    def part(self, name: str) -> "CarriedState":
+        """The state of one of a job's several stateful steps."""
+        return self._parts.setdefault(name, CarriedState(f"{self._root}/{name}"))
+
+    def load(self, spark: SparkSession, batch: str) -> DataFrame:
+        return spark.read.parquet(f"{self._root}/{batch}")
+
+    def save(self, state: DataFrame, batch: str) -> bool:
+        """Store the whole state that a batch leaves, unless an earlier attempt did."""
+        folder = f"{self._root}/{batch}"
+        return write_once(state, folder) and self._move_on(state.sparkSession, folder, [folder])
 
-    def load(self, spark: SparkSession, number: int) -> DataFrame:
-        return spark.read.parquet(f"{self._root}/{number}")
+    def table(self, spark: SparkSession, key: Names, schema: str) -> KeyedTable:
+        return KeyedTable(spark, self._root, key, schema)
 
-    def save(self, state: DataFrame, number: int) -> bool:
-        """Store the state that batch ``number`` leaves, unless an earlier attempt did."""
-        folder = f"{self._root}/{number}"
-        if not write_once(state, folder):
+    def save_changes(self, table: KeyedTable, changes: DataFrame, version: int) -> bool:
+        """Store the keys that a batch changed, unless an earlier attempt did."""
+        if not table.upsert(changes, version):
             return False
-        self._written_here.append(folder)
-        if len(self._written_here) > VERSIONS_NEEDED:
-            storage.discard_own(state.sparkSession, self._written_here.popleft())
+        folders = table.folders()
+        return self._move_on(table.spark, folders[version], folders.values())
+
+    def expire(self, spark: SparkSession) -> None:
+        """Remove what this run wrote and the last batch superseded. Call it once that batch is committed."""
+        for state in (self, *self._parts.values()):
+            state._expire_own(spark)
+
+    def _move_on(self, spark: SparkSession, written: str, current: Iterable[str]) -> bool:
+        self._expire_own(spark)
+        self._written_here.add(written)
+        self._current = set(current)
         return True
 
-    def last_number(self, spark: SparkSession) -> int | None:
-        """The last batch that left a state, if any did."""
-        return max((int(name) for name in storage.child_names(spark, self._root) if name.isdigit()), default=None)
+    def _expire_own(self, spark: SparkSession) -> None:
+        for folder in self._written_here - self._current:
+            storage.discard_own(spark, folder)
+        self._written_here &= self._current

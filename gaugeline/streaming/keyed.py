@@ -7,22 +7,23 @@ of them in memory. Here Spark sorts them, and the logic gets them in pieces of o
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from gaugeline.functions.columns import Names, as_names
+from gaugeline.operators.folds import runs_of_equal_keys
 from gaugeline.plans.hot_keys import RANGE, HotKeys
+from gaugeline.plans.lookups import attach
+from gaugeline.plans.sizing import materialize
 from gaugeline.streaming.batches import Batch
 
 MAX_GUESSES = 4
 
-_RESULT, _BEGAN, _STATE = "_result", "_began", "_state"
+_RESULT, _BEGAN, _STATE, _SUMMARY = "_result", "_began", "_state", "_summary"
 
 
 @dataclass(frozen=True)
@@ -32,54 +33,90 @@ class KeyedLogic:
     The state is a tuple of ``state_schema``. It is None at first, and returning None releases it.
     The results are tuples of ``schema``. A step may be run again, so it must have no side effects.
 
-    ``forgetful`` says that the state after many rows hardly ever depends on the state before them.
-    That lets hot keys be shared out between tasks. A wrong claim costs time but changes no result.
+    ``forgetful`` says that the state after many rows hardly ever depends on the state before them,
+    unless ``skip`` can tell it. That lets hot keys be shared out between tasks. A wrong claim costs
+    time but changes no result. ``skip(state, summary)`` gives the state after a stretch of rows from
+    the values of the SQL aggregates ``summary`` over them, or None if those do not decide it.
     """
 
     step: Callable[[tuple | None, pa.RecordBatch], tuple[tuple | None, Iterable[tuple]]]
     state_schema: str
     schema: str
     forgetful: bool = False
+    summary: str = "count(*)"
+    skip: Callable[[tuple, tuple], tuple | None] | None = None
 
 
 def keyed_process(batch: Batch, key: Names, order: Names, logic: KeyedLogic) -> DataFrame:
     """The results of ``logic`` along each key's rows, by rising ``order``.
 
-    If the logic is forgetful, the ranges of a hot key run in parallel, each from the state that the
-    range before it last ended with. A key's results stand once those guesses prove right. For all
-    other keys, one task works through the key's rows of the batch, in constant memory.
+    If the logic is forgetful, the ranges of a hot key run in parallel from guessed states, and those
+    whose guess was wrong run again. A key's results stand once each range began as the one before it
+    ended. For all other keys, one task works through the key's rows of the batch, in constant memory.
     """
-    keys, rows, saved = as_names(key), batch.rows, batch.state
+    keys, rows, saved = as_names(key), batch.held_rows, batch.state
     if saved is None:
         saved = rows.select(*keys, F.lit(None).cast(StructType.fromDDL(logic.state_schema)).alias(_STATE)).limit(0)
-    saved = saved.withColumn(RANGE, F.lit(0))
+    saved, group = saved.withColumn(RANGE, F.lit(0)), [*keys, RANGE]
 
-    def run(ranges: DataFrame, states: DataFrame, chosen: Column) -> DataFrame:
-        outcomes = _run_groups(ranges.where(chosen), states.where(chosen), [*keys, RANGE], as_names(order), logic)
-        return batch.hold(outcomes)
+    def run(ranges: DataFrame, states: DataFrame) -> DataFrame:
+        return batch.hold(_run_groups(ranges, states, group, as_names(order), logic))
 
     # Few, long ranges give the logic time to forget.
     hot = HotKeys.find(rows, keys, order, ranges_per_partition=4) if logic.forgetful else HotKeys()
-    unsettled, guesses, settled = hot, saved.limit(0), []
-    while unsettled and len(settled) < MAX_GUESSES:
-        guessed = run(hot.with_range(rows), guesses, unsettled.contains_row)
-        chain = _with_due_state(guessed, saved.where(unsettled.contains_row), keys)
-        unsettled = unsettled.among(chain.where(~F.col(_STATE).eqNullSafe(F.col(_BEGAN))))
-        settled.append(guessed.where(~unsettled.contains_row))
-        guesses = chain.drop(_BEGAN).where(F.col(_STATE).isNotNull())
-    in_one_piece = run(rows.withColumn(RANGE, F.lit(0)), saved, ~hot.contains_row | unsettled.contains_row)
-
-    outcomes = reduce(lambda left, right: left.union(right), settled, in_one_piece)
+    in_one_piece, settled = F.lit(True), []
+    if hot:
+        ranges = hot.with_range(rows.where(hot.contains_row))
+        summaries = batch.hold(ranges.groupBy(*group).agg(F.expr(f"struct({logic.summary})").alias(_SUMMARY)))
+        known = summaries.unionByName(saved.where(hot.contains_row), allowMissingColumns=True)
+        guessed, wrong = _guess(ranges, known, keys, logic, run)
+        unsettled = hot.among(wrong).contains_row
+        in_one_piece, settled = ~hot.contains_row | unsettled, [guessed.where(~unsettled)]
+    whole = run(rows.where(in_one_piece).withColumn(RANGE, F.lit(0)), saved.where(in_one_piece))
+
+    outcomes = reduce(DataFrame.unionByName, settled, whole)
     states = outcomes.where(F.col(_RESULT).isNull()).groupBy(*keys).agg(F.max_by(_STATE, RANGE).alias(_STATE))
     batch.carry(states.where(F.col(_STATE).isNotNull()))
     return outcomes.where(F.col(_RESULT).isNotNull()).select(f"{_RESULT}.*")
 
 
-def _with_due_state(outcomes: DataFrame, saved: DataFrame, keys: list[str]) -> DataFrame:
-    """Each range with the state that it began with, and the one that its predecessor ended with."""
-    ends = outcomes.where(F.col(_RESULT).isNull()).drop(_RESULT).unionByName(saved, allowMissingColumns=True)
-    due = F.lag(_STATE).over(Window.partitionBy(*keys).orderBy(RANGE))
-    return ends.withColumn(_STATE, due).where(F.col(RANGE) > 0)
+def _guess(
+    ranges: DataFrame, known: DataFrame, keys: list[str], logic: KeyedLogic, run: Callable[..., DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The latest outcomes of all ranges, and the ranges whose first state is still wrong."""
+    group = [*keys, RANGE]
+    outcomes = run(ranges, known.select(*group, _STATE).limit(0))
+    for guesses_left in reversed(range(MAX_GUESSES)):
+        wrong = materialize(_wrongly_begun(outcomes, known, keys, logic.skip))
+        if not guesses_left or wrong.isEmpty():
+            break
+        again = wrong.select(*group, F.lit(True).alias("_again"))
+        standing = attach(outcomes, again, group, "left").where("_again IS NULL").drop("_again")
+        due = wrong.where(F.col(_STATE).isNotNull())
+        outcomes = standing.unionByName(run(attach(ranges, again, group).drop("_again"), due))
+    return outcomes, wrong
+
+
+def _wrongly_begun(outcomes: DataFrame, known: DataFrame, keys: list[str], skip: Callable | None) -> DataFrame:
+    """Follow each key through its bounded number of ranges, and list those that must begin with another state."""
+    schema = outcomes.select(*keys, RANGE, _STATE).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def follow(chain: pa.Table) -> pa.Table:
+        due, wrong = None, []
+        for link in chain.sort_by(RANGE).to_pylist():
+            began, ended, summary = (link[name] and tuple(link[name].values()) for name in (_BEGAN, _STATE, _SUMMARY))
+            # Unlike the states themselves, their texts are equal when both hold NaN.
+            if repr(began) != repr(due):
+                wrong.append(link | {_STATE: due})
+                ended = skip and due and skip(due, summary) or ended
+            due = ended
+        return pa.Table.from_pylist(wrong, arrow_schema)
+
+    facts = outcomes.where(F.col(_RESULT).isNull()).unionByName(known, allowMissingColumns=True)
+    present = [F.any_value(name, ignoreNulls=True).alias(name) for name in (_BEGAN, _STATE, _SUMMARY)]
+    links = facts.groupBy(*keys, RANGE).agg(*present)
+    return links.groupBy(*keys).applyInArrow(follow, schema)
 
 
 def _run_groups(
@@ -104,7 +141,7 @@ def _run_sorted(
     current = began = state = None
     for chunk in chunks:
         rows, outcomes = chunk.drop_columns([RANGE, _STATE]), []
-        for key, start, end in _runs_of_equal_keys(chunk, group):
+        for key, start, end in runs_of_equal_keys(chunk, group):
             if key != current:
                 if current:
                     outcomes.append((*current, None, began, state))
@@ -118,11 +155,3 @@ def _run_sorted(
         yield pack(outcomes)
     if current:
         yield pack([(*current, None, began, state)])
-
-
-def _runs_of_equal_keys(chunk: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, int, int]]:
-    codes = [chunk[name].dictionary_encode(null_encoding="encode").indices for name in keys]
-    starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
-    values = zip(*(chunk[name].take(starts).to_pylist() for name in keys))
-    for key, (start, end) in zip(values, pairwise([*starts.tolist(), chunk.num_rows])):
-        yield key, start, end

@@ -6,30 +6,66 @@ batches respect the operator's order, the results do not depend on where they we
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions import measures as M
 from gaugeline.functions.columns import Names, as_names
 from gaugeline.functions.numeric import floor_to
-from gaugeline.operators.count_windows import ORDINAL, Aggregates, CountWindows
+from gaugeline.operators.count_windows import ORDINAL, Aggregates, CountWindows, last_rows
 from gaugeline.operators.rolling import count_scan
 from gaugeline.operators.scan import Scan
 from gaugeline.operators.sessions import END, MICROS_PER_SECOND, Sessions
+from gaugeline.operators.watermarks import WATERMARK, bounded_watermark
 from gaugeline.plans.hot_keys import HotKeys
 from gaugeline.streaming.batches import Batch
 
 
 def continue_scan(
-    batch: Batch, scan: Scan, initial: Callable[[], DataFrame] | None = None
+    batch: Batch, scan: Scan, initial: Callable[[], DataFrame] | None = None, from_results: bool = False
 ) -> DataFrame:
-    """The batch's rows with the measures of ``scan``. The state is one row per key.
+    """The batch's rows with the measures of ``scan``. The state is a row per key; only the batch's keys are touched.
 
     ``initial`` supplies the state to begin with, and is called in the very first batch only.
+    ``from_results`` carries each key's last result instead of aggregating again in any order, which
+    sums of doubles need. It suits scans that have only ``so_far`` measures.
     """
-    seed = initial() if initial and batch.state is None else batch.state
-    batch.carry(scan.final_values(batch.held_rows, seed))
-    return scan.apply(batch.held_rows, seed)
+    keys, rows = as_names(scan.key), batch.held_rows
+    schema = scan.final_values(rows).schema.toNullable().toDDL()
+    seed = batch.keyed_state(keys, schema) if keys else batch.state
+    if seed is None and initial:
+        seed = initial()
+    results = scan.apply(rows, seed)
+    if from_results:
+        results = batch.hold(results)
+        finals = results.groupBy(*keys).agg(*M.aggregates({name: M.latest(name) for name in scan.so_far}, scan.order))
+    else:
+        finals = scan.final_values(rows, seed)
+    if keys:
+        batch.carry_changes(keys, schema, finals)
+    else:
+        batch.carry(finals)
+    return results
+
+
+def continue_in_time_order(batch: Batch, time: str, order: str, delay: int) -> tuple[DataFrame, DataFrame]:
+    """Restore event-time order. Returns the rows that nothing can precede any more, and the late ones.
+
+    A row is late if its ``time`` is more than ``delay`` below the largest before it. The state is the
+    rows that still wait, and one row without an ``order`` that holds the largest time.
+    """
+    waiting, moment = batch.state, F.col(time)
+    rows = bounded_watermark(batch.held_rows, time, order, delay, waiting and waiting.where(F.col(order).isNull()))
+    is_late = F.coalesce(moment < F.col(WATERMARK), F.lit(False))
+    known = rows.where(~is_late).drop(WATERMARK)
+    if waiting is not None:
+        known = known.unionByName(waiting)
+    (largest,) = known.agg(F.max(time)).first()
+    is_due = F.lit(True) if batch.is_last or largest is None else moment <= largest - delay
+    accepted = known.where(F.col(order).isNotNull())
+    clock = known.sparkSession.range(1, numPartitions=1).select(F.lit(largest).cast("bigint").alias(time))
+    batch.carry(accepted.where(~is_due).unionByName(clock, allowMissingColumns=True))
+    return accepted.where(is_due), rows.where(is_late).drop(WATERMARK)
 
 
 def continue_count_windows(batch: Batch, windows: CountWindows, aggregates: Aggregates) -> DataFrame:
@@ -39,7 +75,7 @@ def continue_count_windows(batch: Batch, windows: CountWindows, aggregates: Aggr
     numbered = batch.hold(windows.numbering.apply(batch.held_rows, seed)).withColumn("_new", F.lit(True))
     if tail is not None:
         numbered = numbered.unionByName(tail.withColumn("_new", F.lit(False)))
-    batch.carry(_last_rows(numbered.drop("_new"), keys, max(windows.size - 1, 1)))
+    batch.carry(last_rows(numbered.drop("_new"), keys, ORDINAL, windows.reach_back))
     return windows.aggregate_numbered(numbered, aggregates, may_fire=F.col("_new"))
 
 
@@ -79,17 +115,9 @@ def continue_expiring_count(
     return numbering.apply(rows, at_cell_start).drop("_cell")
 
 
-def continue_sessions(batch: Batch, sessions: Sessions, still_open: DataFrame | None) -> DataFrame:
-    """The sessions that the stream's time has moved past. The state is those ``still_open``."""
-    found = batch.hold(sessions.find(batch.rows, still_open))
-    has_ended = F.col(END) < found.agg(F.max(END) - sessions.gap).scalar()
+def continue_sessions(batch: Batch, sessions: Sessions) -> DataFrame:
+    """The sessions that the stream's time has moved past, or at the end of input all. The state is the open ones."""
+    found = batch.hold(sessions.find(batch.held_rows, batch.state))
+    has_ended = F.lit(True) if batch.is_last else F.col(END) < found.agg(F.max(END) - sessions.gap).scalar()
     batch.carry(found.where(~has_ended))
     return found.where(has_ended)
-
-
-def _last_rows(numbered: DataFrame, keys: list[str], count: int) -> DataFrame:
-    """Each key's last ``count`` rows. Spark trims to them before it shuffles."""
-    if not keys:
-        return numbered.orderBy(F.desc(ORDINAL)).limit(count)
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(ORDINAL)))
-    return numbered.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from gaugeline.plans.ranges import rank_among, sorted_sample
 from gaugeline.plans.sizing import estimated_rows
 from gaugeline.sources import storage
+from gaugeline.sources.lines import write_lines
 from gaugeline.sources.sinks import SHORT_LIVED
 
 MIN_INCREMENTS, MAX_INCREMENTS = 2, 4096
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 25_000, 10_000_000
 SAMPLES_PER_INCREMENT = 128
+# Spark pads the numbers in file names to five digits.
+MAX_NUMBERED_FILES = 100_000
 
 
 class Landing(NamedTuple):
@@ -50,5 +53,22 @@ def replay(table: DataFrame, order: str, increments: int | None = None) -> Itera
             yield Landing(landing, is_complete=number == increments - 1)
 
 
+def replay_as_text(table: DataFrame, order: str, increments: int | None = None) -> Iterator[Landing]:
+    """Like :func:`replay`, but land the ``line`` column as plain text files whose names rise with ``order``."""
+    spark = table.sparkSession
+    cores, rows = spark.sparkContext.defaultParallelism, estimated_rows(table)
+    increments = increments or _clamp(rows / cores / MAX_ROWS_PER_TASK, MIN_INCREMENTS, MAX_INCREMENTS)
+    n_files = _clamp(rows / MIN_ROWS_PER_TASK, increments, min(cores * increments, MAX_NUMBERED_FILES))
+
+    with storage.scratch_folder(spark, "replay") as folder:
+        waiting, landing = f"{folder}/waiting", storage.make_folder(spark, f"{folder}/landing")
+        write_lines(table.repartitionByRange(n_files, order).sortWithinPartitions(order), waiting)
+        files = [name for name in storage.child_names(spark, waiting) if name.startswith("part-")]
+        for number in range(increments):
+            for name in files[len(files) * number // increments : len(files) * (number + 1) // increments]:
+                storage.rename(spark, f"{waiting}/{name}", f"{landing}/{name}")
+            yield Landing(landing, is_complete=number == increments - 1)
+
+
 def _clamp(value: float, lowest: int, highest: int) -> int:
     return min(max(math.ceil(value), lowest), highest)

@@ -1,14 +1,16 @@
 """Starting, awaiting and restarting streaming queries."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 from time import sleep
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeline.functions.columns import Names, as_names
+from gaugeline.sources import storage
 
 logger = logging.getLogger(__name__)
 
@@ -34,8 +36,9 @@ class RunOptions:
 UNTIL_DRAINED = RunOptions()
 
 
-def run_stream(writer: DataStreamWriter, output: str, options: RunOptions) -> None:
+def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, options: RunOptions) -> None:
     """Run a streaming query to its end. Each restart resumes from the checkpoint."""
+    claim(spark, output, options.checkpoint_for(output))
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", options.checkpoint_for(output)).trigger(**trigger)
     for restarts_left in range(options.restarts, -1, -1):
@@ -57,4 +60,15 @@ def append_stream(
 ) -> None:
     """Append a stream's rows to a Parquet folder, each exactly once."""
     writer = stream.writeStream.format("parquet").option("path", output)
-    run_stream(writer.partitionBy(*as_names(partition_by)), output, options)
+    run_stream(stream.sparkSession, writer.partitionBy(*as_names(partition_by)), output, options)
+
+
+def claim(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """Tie an output to one checkpoint. Another would count batches from 0 again, and skip them as written."""
+    own, owner = (storage.child_names(spark, folder) for folder in (f"{checkpoint}/identity", f"{output}/_writer"))
+    if owner and owner != own:
+        raise FileExistsError(f"{output} was written from another checkpoint; restore that or choose a new output")
+    if not owner:
+        identity = own[0] if own else uuid.uuid4().hex
+        storage.make_folder(spark, f"{checkpoint}/identity/{identity}")
+        storage.make_folder(spark, f"{output}/_writer/{identity}")

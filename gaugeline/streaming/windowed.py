@@ -2,20 +2,28 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions import measures as M
-from gaugeline.functions.columns import as_names
+from gaugeline.functions.columns import ColumnOrName, Names, as_names
 from gaugeline.functions.numeric import floor_to, quotient
-from gaugeline.operators.lateness import is_past
-from gaugeline.operators.time_windows import BOUNDS, Windows
-from gaugeline.operators.watermarks import bounded_watermark, slowest_partition_watermark
+from gaugeline.operators.folds import STATES, Rules, fold_groups
+from gaugeline.operators.lateness import is_past, with_closing_row
+from gaugeline.operators.time_windows import BOUNDS, Windows, epoch_seconds, window_measures
+from gaugeline.operators.watermarks import (
+    WATERMARK,
+    active_partition_levels,
+    bounded_watermark,
+    slowest_partition_watermark,
+    with_watermark,
+)
+from gaugeline.operators.window_functions import WindowLogic, apply_logic
 from gaugeline.plans.ranges import bounding_ranges
 from gaugeline.sources.keyed_table import KeyedTable
 from gaugeline.streaming.batches import Batch
 
-_REACH = "_reach"
+_REACH, _SECOND = "_reach", "_second"
 _HOUR = 3600
 
 
@@ -61,6 +69,89 @@ def continue_event_counts(
     return news, rows.where(is_past()).select(*batch.rows.columns)
 
 
+def continue_counts_past_idle(
+    batch: Batch, time: str, arrival: str, order: str, size: int, delay: int, partition: str, idle: int
+) -> DataFrame:
+    """The event-time windows that the batch closes, with ``n`` and the ``order`` of the row that closed each.
+
+    A window closes for good once every active partition is ``delay`` seconds past its end. A partition
+    is not waited for while its latest ``arrival`` trails the newest by more than ``idle`` seconds. None
+    need be known beforehand. The state is each partition's progress, the open windows and the watermark.
+    """
+    rows = batch.held_rows.withColumn(_REACH, floor_to(F.col(time) - delay, size))
+    lanes, latest = batch.step("partitions", rows), [F.max(name).alias(name) for name in (_REACH, arrival)]
+    own = batch.hold(rows.groupBy(partition).agg(*latest))
+    known = lanes.state or own.limit(0)
+    lanes.carry(own.unionByName(known).groupBy(partition).agg(*latest))
+    before = known.unionByName(own.select(partition), allowMissingColumns=True).groupBy(partition).agg(*latest)
+    levels = batch.hold(active_partition_levels(rows, partition, _REACH, arrival, order, idle, before))
+
+    # The state's row without a window holds the watermark, and sorts ahead of all levels of this batch.
+    state = batch.state
+    marks = levels if state is None else levels.unionByName(state.select(_REACH), allowMissingColumns=True)
+    counted = Windows(size).assign(with_watermark(rows, marks, _REACH, order, 0), time).where(~is_past())
+    counts = counted.select(*BOUNDS, F.lit(1).alias("n"))
+    if state is not None:
+        counts = counts.unionByName(state.where("n IS NOT NULL").drop(_REACH))
+    counts = batch.hold(counts.groupBy(*BOUNDS).agg(F.sum("n").alias("n")))
+    watermark = marks.agg(F.max(_REACH).alias(_REACH))
+    still_open = counts.where(F.col("window_end") > watermark.scalar())
+    batch.carry(still_open.unionByName(watermark, allowMissingColumns=True))
+    return with_closing_row(counts, levels, _REACH, order).select(*BOUNDS, "n", order)
+
+
+def continue_window_measures(batch: Batch, key: Names, time: str, windows: Windows, measures: M.Measures) -> DataFrame:
+    """``measures`` of the windows that end in this batch, for rows that come by rising ``time``.
+
+    The state is the partial measures of the open windows.
+    """
+    partial = window_measures(batch.held_rows, key, time, windows, measures)
+    if batch.state is not None:
+        partial = partial.unionByName(batch.state).groupBy(*as_names(key), *BOUNDS)
+        partial = partial.agg(*M.aggregates(M.merged(measures)))
+    return _close(batch, batch.hold(partial), _latest(batch.held_rows, time))
+
+
+def continue_window_folds(
+    batch: Batch, key: Names, time: str, windows: Windows, tie_break: Names, member: ColumnOrName, rules: Rules
+) -> DataFrame:
+    """The results of order-dependent ``rules`` for the windows that end in this batch.
+
+    Rows come by rising ``time``. The state is that of the rules in each open window, not its members.
+    """
+    members, group = windows.assign(batch.held_rows, time), [*as_names(key), *BOUNDS]
+    folded = fold_groups(members, group, [time, *as_names(tie_break)], member, rules, batch.state)
+    return _close(batch, batch.hold(folded), _latest(batch.held_rows, time)).drop(STATES)
+
+
+def continue_window_apply(
+    batch: Batch,
+    key: Names,
+    time: str,
+    windows: Windows,
+    logic: WindowLogic,
+    schema: str,
+    order: str | None = None,
+    delay: int = 0,
+) -> DataFrame:
+    """Hand the windows that close in this batch, whole, to ``logic``, as ``window_apply`` does on a table.
+
+    A window closes at the first row that is ``delay`` seconds past its end. Give the ``order`` in which
+    rows come if it is not that of ``time``: those that come after their window closed are then left out.
+    The state is the members of the open windows, which always include the latest row.
+    """
+    rows, waiting = batch.held_rows.withColumn(_SECOND, epoch_seconds(batch.rows, time)), batch.state
+    if order:
+        seen = waiting and waiting.agg(F.max(_SECOND).alias(_SECOND))
+        members = windows.assign(bounded_watermark(rows, _SECOND, order, delay, seen), _SECOND)
+        members = members.where(~is_past()).drop(WATERMARK)
+    else:
+        members = windows.assign(rows, _SECOND)
+    members = batch.hold(members if waiting is None else members.unionByName(waiting))
+    closing = _close(batch, members, _latest(members, _SECOND) - delay)
+    return apply_logic(closing.drop(_SECOND), key, logic, schema)
+
+
 def merge_into_windows(
     batch: Batch, table: KeyedTable, pieces: DataFrame, merge: Callable[[DataFrame], DataFrame]
 ) -> None:
@@ -74,3 +165,14 @@ def merge_into_windows(
         stored = table.read(before=batch.number).where(touched)
         pieces = pieces.unionByName(stored, allowMissingColumns=True)
     batch.upsert(merge(pieces), table)
+
+
+def _latest(rows: DataFrame, time: str) -> Column:
+    return F.lit(rows.agg(F.max(epoch_seconds(rows, time))).first()[0]).cast("bigint")
+
+
+def _close(batch: Batch, windowed: DataFrame, reached: Column) -> DataFrame:
+    """The rows of windows that end by the second ``reached``, or at the end of input all. The rest are carried."""
+    has_ended = F.lit(True) if batch.is_last else F.coalesce(F.col("window_end") <= reached, F.lit(False))
+    batch.carry(windowed.where(~has_ended))
+    return windowed.where(has_ended)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from gaugeline.session import build_session, using_settings
+from gaugeline.streaming import batches
 from tests.layouts import COMPACT, SPREAD_OUT
 from tests.made_up import write_awkward_tables
 
@@ -29,6 +30,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def stored_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -57,3 +60,20 @@ def any_layout(request, configure):
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def crashes(monkeypatch):
+    """Fail the first batch after one of its writes, and the second after all of them."""
+    run_together, attempts = batches.run_together, []
+
+    def crashing(spark, writes):
+        attempts.append(len(attempts))
+        outcomes = run_together(spark, writes[:1] if attempts[-1] == 0 else writes)
+        if attempts[-1] in (0, 2):
+            raise RuntimeError("made-up crash before the batch is committed")
+        return outcomes
+
+    monkeypatch.setattr(batches, "run_together", crashing)
+    yield
+    assert len(attempts) > 3

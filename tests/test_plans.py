@@ -1,7 +1,13 @@
 """How the work is laid out: what is shuffled, broadcast and pushed down, and how hot keys spread."""
 
 import re
+from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -10,13 +16,15 @@ from gaugeline.operators.rolling import running_count
 from gaugeline.plans.hot_keys import RANGE, HotKeys
 from gaugeline.plans.lookups import GROUP_LIMIT_SETTING, attach, split_oversized
 from gaugeline.plans.ranges import bounding_ranges, sorted_sample
-from gaugeline.plans.sizing import SMALL_INPUT_SETTING
-from gaugeline.queries import alerts, custom_windows, delivery, lateness, windows
+from gaugeline.plans.sizing import SMALL_INPUT_SETTING, estimated_rows
+from gaugeline.queries import alerts, custom_windows, delivery, lateness, sensors, windows
 from gaugeline.streaming.batches import Batch
 from gaugeline.streaming.carried import CarriedState
 from gaugeline.streaming.keyed import KeyedLogic, keyed_process
+from tests.comparing import assert_same_rows
 
 ROWS = 240_000
+DELTA_ENCODED = {"use_dictionary": False, "column_encoding": "DELTA_BINARY_PACKED"}
 
 
 def plan_of(df) -> str:
@@ -75,6 +83,41 @@ def test_forgetful_logic_shares_out_a_hot_key_even_if_another_never_settles(skew
     Batch(rows, 0, CarriedState(output)).run(handle)
 
 
+@pytest.mark.parametrize("spike_every", [70_001, 10**9])
+def test_a_calm_hot_sensor_is_read_at_most_twice_and_never_by_one_task(spark, skewed, output, spike_every):
+    rows_read, most_in_a_task = spark.sparkContext.accumulator(0), ROWS // 3
+
+    def watched(state, rows):
+        rows_read.add(rows.num_rows)
+        task = TaskContext.get()
+        read = vars(task).setdefault("rows_by_attempt", Counter())
+        read[task.taskAttemptId()] += rows.num_rows
+        assert read[task.taskAttemptId()] < most_in_a_task
+        return sensors.report_far_moves(state, rows)
+
+    def handle(batch):
+        reports = keyed_process(batch, "sensor_id", "seq", replace(sensors.FAR_MOVES, step=watched))
+        spikes = range(spike_every, ROWS, spike_every)
+        seqs = [0, *(spike + after for spike in spikes for after in (0, 1))]
+        assert_same_rows(reports["seq", "n_suppressed"], [(b, b - a - 1) for a, b in pairwise([-1, *seqs])])
+
+    temperature = f"if(id > 0 AND id % {spike_every} = 0, 90D, 20D + id % 7) AS temperature"
+    readings = spark.range(ROWS).selectExpr("id AS seq", "'s' AS sensor_id", temperature)
+    Batch(readings, 0, CarriedState(output)).run(handle)
+    assert rows_read.value <= 2 * ROWS
+
+
+@pytest.mark.parametrize("copies", [1, 12])
+def test_a_hot_key_is_split_however_well_it_compresses(spark, tmp_path, copies):
+    file = str(tmp_path / "stuck sensor.parquet")
+    pq.write_table(pa.table({"seq": np.arange(1_200_000 // copies)}), file, **DELTA_ENCODED)
+    rows = spark.read.parquet(file).withColumn("key", F.lit("stuck"))
+    if copies > 1:
+        rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    assert estimated_rows(rows) < 20_000
+    assert len(HotKeys.find(rows, "key", "seq").cuts) > 100
+
+
 def test_a_modest_input_is_not_cut_finer_than_is_useful(skewed, configure):
     configure({SMALL_INPUT_SETTING: "200000", "spark.sql.shuffle.partitions": "2000"})
     hot = HotKeys.find(skewed, "key", "seq")
@@ -109,7 +152,7 @@ def test_oversized_groups_are_set_apart(skewed, configure):
         (windows.tumbling_max, 1),
         (windows.sliding_average, 2),
         (windows.sliding_count_total, 1),
-        (custom_windows.custom_window_fold, 1),
+        (custom_windows.custom_window_accumulator, 1),
         (delivery.drop_redelivered, 1),
         (lateness.late_readings, 0),
     ],
@@ -120,6 +163,22 @@ def test_queries_stay_in_the_jvm_and_shuffle_little(spark, stored_tables, query,
     assert shuffles(result) <= most_shuffles
 
 
+def test_a_fold_shuffles_once_at_every_size(spark, stored_tables, any_layout):
+    assert shuffles(custom_windows.custom_window_fold(spark, stored_tables)) == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "most_scans", "most_shuffles"),
+    [(alerts.jump_alerts, 2, 3), (windows.sliding_count_total, 3, 5), (windows.tumbling_count_window, 3, 5)],
+)
+def test_large_plans_shuffle_their_rows_once_and_otherwise_only_summaries(
+    spark, stored_tables, spread_out, query, most_scans, most_shuffles
+):
+    result = query(spark, stored_tables)
+    assert "REPARTITION_BY_COL" in re.search(r"\bExchange .*", plan_of(result))[0]
+    assert 1 < plan_of(result).count("FileScan") <= most_scans and shuffles(result) <= most_shuffles
+
+
 def test_an_increment_reads_only_the_stored_ranges_that_it_touches(spark, configure, output):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     spark.range(-1000, 1000).write.parquet(output)

@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from gaugeline import cli
 from gaugeline.jobs import archive, feeds, fleet, landed_log, topics
 from gaugeline.operators.alerts import jump_alerts
+from gaugeline.operators.delivery import offset_gaps
 from gaugeline.operators.ingest import log_readings
 from gaugeline.operators.lateness import late_records
 from gaugeline.queries.sensors import readings_keyed_by_sensor
@@ -18,11 +20,13 @@ from gaugeline.sources.database import jdbc_scan
 from gaugeline.sources.keyed_table import KeyedTable
 from gaugeline.sources.lines import BYTE_ORDER_MARK, Lines, read_lines, write_lines
 from gaugeline.sources.sinks import label_path, read_output, write_once
-from gaugeline.sources.tables import READING, load_table
+from gaugeline.sources.tables import READING, load_table, read_table
 from gaugeline.sources.topics import Topic, from_broker_records
+from gaugeline.streaming.runner import RunOptions, append_stream
 from tests import made_up
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import LONG_MAX, LONG_MIN, at, frame, land
+from tests.streams import records
 
 
 def text_files(folder: Path, *contents: bytes) -> str:
@@ -53,6 +57,15 @@ def test_plain_text_files_are_ordered_by_landing_time_and_place(spark, tmp_path,
     assert counts == [("a", 1), ("b", 1), ("", 1), ("a", 2), ("a", 3), ("b", 2)]
 
 
+def test_one_large_text_file_is_streamed_by_several_tasks_in_line_order(spark, tmp_path, output, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+    lines = [str(number) for number in range(20_000)]
+    source = Lines(text_files(tmp_path / "in", "\n".join(lines).encode()), "text")
+    append_stream(source.stream(spark).withColumn("task", F.spark_partition_id()), output, RunOptions())
+    streamed, tasks = zip(*rows_of(spark.read.parquet(output).orderBy("seq").select("line", "task")))
+    assert list(streamed) == lines and len(set(tasks)) > 4
+
+
 def test_ingest_keeps_a_raw_copy_maps_readings_and_sets_bad_lines_aside(spark, tmp_path, output):
     source = text_files(tmp_path / "in", b"s,1,100\nbad\n")
     cli.main(["ingest-files", "--source", source, "--output", output, "--mapping", f"{__name__}:to_fahrenheit"], spark)
@@ -96,6 +109,18 @@ def test_plain_text_files_are_published_with_consecutive_offsets(spark, tmp_path
     assert_same_rows(spark.read.parquet(output).select("line"), zip(expected))
 
 
+def test_topics_that_share_a_log_folder_stay_readable_and_have_no_gaps(spark, tmp_path, output):
+    log = land(tmp_path / "log", "topic_records", records(b"a", b"b"))
+    feed = land(tmp_path / "feed", "feed_lines", [(7, at(0), "s,1,1"), (157, at(0), "s,2,2")], [(900, at(0), "s,3,3")])
+    for name in ("sensor", "_copy/of it"):
+        feeds.publish_readings(spark, Lines(feed, files_per_batch=1), Topic(log, name))
+    stored = read_table(spark, log, "topic_records")
+    assert_same_rows(stored.groupBy("topic").count(), [("test", 2), ("sensor", 3), ("_copy/of it", 3)])
+    assert offset_gaps(stored).isEmpty()
+    topics.land_values(spark, Topic(log, "test", start="earliest"), output)
+    assert_same_rows(spark.read.parquet(output), [(0, "a"), (1, "b")])
+
+
 def test_a_sensors_shard_depends_on_its_id_alone(spark, awkward_tables, output):
     sharded = readings_keyed_by_sensor(spark, awkward_tables)
     assert_same_rows(sharded.drop("shard"), load_table(spark, awkward_tables, "readings").drop("arrival_time"))
@@ -134,6 +159,16 @@ def test_broker_records_work_with_the_ordered_operators(spark, any_layout):
     assert rows_of(late_records(readings, "ts", "seq", 5, 10).select("log_offset", "watermark")) == [(6, 290)]
 
 
+def test_a_brokers_clock_that_steps_back_does_not_reorder_a_partition(spark, tmp_path, output, monkeypatch):
+    schema = "value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    rows = [(b"s,1,20", "t", 0, 0, at(10)), (b"s,1,28", "t", 0, 1, at(9)), (b"s,1,36", "t", 0, 2, at(11))]
+    frame(spark, [*rows, (b"s,1,50", "t", 1, 0, at(12))], schema).write.parquet(str(tmp_path / "broker"))
+    delivered = from_broker_records(spark.readStream.schema(schema).parquet(str(tmp_path / "broker")))
+    monkeypatch.setattr(Topic, "subscribe", lambda *_: delivered)
+    topics.alert_on_jumps(spark, Topic("kafka://made-up.example:9092", "t"), output)
+    assert_same_rows(spark.read.parquet(output).select("previous_temperature", "temperature"), [(36.0, 50.0)])
+
+
 @pytest.fixture
 def database(spark) -> str:
     """The address of an embedded, in-memory database. No server runs."""

@@ -2,7 +2,7 @@
 
 import time
 from collections import Counter
-from itertools import pairwise
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gaugeline.functions import measures as M
-from gaugeline.jobs import feeds, fleet, landed_log, topics
+from gaugeline.jobs import archive, feeds, fleet, landed_log, topics
 from gaugeline.operators.sessions import session_summary
 from gaugeline.plans.sizing import estimated_rows
 from gaugeline.queries import feeds as feed_queries
@@ -30,45 +30,10 @@ from gaugeline.streaming.runner import RunOptions, append_stream
 from tests import by_hand, made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.made_up import at, frame, land, write_tables
+from tests.streams import RESTARTING, arrivals, final_state, pieces, records, state_folders, topic_of
 
 READINGS = made_up.readings(300)
 LOG = made_up.log(300, seed=1)
-RESTARTING = RunOptions(restarts=9, restart_delay=0)
-
-
-def pieces(rows):
-    """Uneven batches, one of them with a single row and one empty."""
-    return [rows[start:end] for start, end in pairwise([0, 31, 32, 32, len(rows)])]
-
-
-def topic_of(folder: Path, *batches_of_records) -> Topic:
-    return Topic(land(folder, "topic_records", *batches_of_records), "test", start="earliest", batch_limit=1)
-
-
-def records(*payloads, first=0):
-    return [(n, "test", 0, n, payload, at(0)) for n, payload in enumerate(payloads, first)]
-
-
-def final_state(spark, output):
-    carried = CarriedState(RunOptions().checkpoint_for(output))
-    return carried.load(spark, carried.last_number(spark))
-
-
-@pytest.fixture
-def crashes(monkeypatch):
-    """Fail the first batch after one of its writes, and the second after all of them."""
-    run_together, attempts = batches.run_together, []
-
-    def crashing(spark, writes):
-        attempts.append(len(attempts))
-        outcomes = run_together(spark, writes[:1] if attempts[-1] == 0 else writes)
-        if attempts[-1] in (0, 2):
-            raise RuntimeError("made-up crash before the batch is committed")
-        return outcomes
-
-    monkeypatch.setattr(batches, "run_together", crashing)
-    yield
-    assert len(attempts) > 3
 
 
 @pytest.mark.parametrize(
@@ -80,8 +45,9 @@ def crashes(monkeypatch):
         (topics.relay_once, {}, topic_queries.TOPIC_RELAY_ONCE_SQL),
         (topics.count_event_windows, {}, topic_queries.TOPIC_WATERMARK_COUNTS_SQL),
         (topics.count_event_windows, {"partitions": 3}, topic_queries.TOPIC_PARTITION_WATERMARK_COUNTS_SQL),
+        (topics.count_windows_past_idle, {}, topic_queries.TOPIC_IDLE_PARTITION_COUNTS_SQL),
     ],
-    ids=["alerts", "numbers", "pairs", "relay", "windows", "partition_windows"],
+    ids=["alerts", "numbers", "pairs", "relay", "windows", "partition_windows", "idle_partitions"],
 )
 def test_topic_jobs_lose_and_repeat_nothing(spark, tmp_path, output, crashes, job, settings, statement):
     job(spark, topic_of(tmp_path / "log", *pieces(LOG)), output, options=RESTARTING, **settings)
@@ -164,11 +130,59 @@ def test_position_windows_above_one_fill_only_through_redeliveries(spark, tmp_pa
     assert_same_rows(spark.read.parquet(output).drop("batch"), [(5, text)])
 
 
-def test_a_run_keeps_only_the_state_that_a_retry_could_need(spark, tmp_path, output):
-    topics.number_readings(spark, topic_of(tmp_path / "log", records(b"s,1,1")), output)
-    topic = topic_of(tmp_path / "log", *[records(b"s,1,1", first=number) for number in range(1, 4)])
-    topics.number_readings(spark, topic, output)
-    assert sorted(folder.name for folder in Path(output, "_checkpoint", "carried").iterdir()) == ["0", "2", "3"]
+def test_a_run_removes_the_superseded_state_that_it_wrote_and_no_other(spark, tmp_path, output):
+    topics.pair_records(spark, topic_of(tmp_path / "log", records(b"a")), output)
+    topics.pair_records(spark, topic_of(tmp_path / "log", *[records(b"a", first=n) for n in range(1, 4)]), output)
+    assert [folder.name for folder in state_folders(output)] == ["0", "3"]
+
+
+def test_a_batch_saves_only_the_words_that_it_brought(spark, tmp_path, output):
+    lines = [[(1, at(0), " ".join(f"w{number}" for number in range(5000)))], [(2, at(0), "w7")], [(3, at(0), "w7 w8")]]
+    feeds.count_words_live(spark, Lines(land(tmp_path / "in", "text_lines", *lines), files_per_batch=1), output)
+    assert_same_rows(spark.read.parquet(output).where("seq > 1")["word", "n"], [("w7", 2), ("w7", 3), ("w8", 2)])
+    assert [spark.read.parquet(str(folder)).count() for folder in state_folders(output)] == [5000, 1, 2]
+
+
+def test_changes_are_removed_only_once_a_snapshot_that_holds_them_is_committed(spark, output):
+    carried = CarriedState(output)
+    table = replace(carried.table(spark, "id", "id BIGINT"), compact_every=2)
+    kept = []
+    for version in range(4):
+        carried.save_changes(table, spark.range(version, version + 1), version)
+        kept.append(len(list(Path(output).iterdir())))
+    assert kept == [1, 2, 3, 2] and table.read().count() == 4
+
+
+def test_a_total_goes_on_from_the_last_one_emitted(spark, tmp_path, output):
+    lines = [(seq, "f", f"s,{seq},{value}") for seq, value in enumerate(["-1e308", "1e308", "1e308", "0"])]
+    source = Lines(land(tmp_path / "in", "file_lines", lines[2::-1], lines[3:]), files_per_batch=1)
+    archive.running_totals(spark, source, output)
+    totals = read_output(spark, label_path(output, "sum"), "seq BIGINT, total DOUBLE")
+    assert_same_rows(totals, enumerate([-1e308, 0.0, 1e308, 1e308]))
+    keyed = read_output(spark, label_path(output, "keyBy"), "ts BIGINT, temperature DOUBLE")
+    assert_same_rows(keyed, enumerate([-1e308, 1e308, 1e308, 0.0]))
+
+
+@pytest.mark.parametrize("job", [topics.relay_once, topics.land_values])
+def test_a_new_checkpoint_on_an_old_output_is_refused(spark, tmp_path, output, job):
+    topic = topic_of(tmp_path / "log", records(b"a"))
+    job(spark, topic, output)
+    with pytest.raises(FileExistsError, match="another checkpoint"):
+        job(spark, topic, output, RunOptions(checkpoint=str(tmp_path / "anew")))
+
+
+@pytest.mark.parametrize("job", [topics.relay_once, landed_log.load_readings_table])
+def test_redeliveries_are_known_without_reading_the_output(spark, tmp_path, output, job):
+    def deliver(first_seq, *offsets):
+        rows = [(seq, "test", 0, offset, b"s,1,1", at(0)) for seq, offset in enumerate(offsets, first_seq)]
+        job(spark, topic_of(tmp_path / "log", rows), output)
+        return {file for folder in Path(output).glob("[!_]*") for file in folder.rglob("*.parquet")}
+
+    earlier = deliver(0, *range(100), *range(101, 200))
+    for file in earlier:
+        file.write_text("made-up damage, which shows if the file is read again")
+    later = deliver(1000, 0, 100, 199, 200, 100) - earlier
+    assert_same_rows(spark.read.schema("log_offset BIGINT").parquet(*map(str, later)), [(100,), (200,)])
 
 
 def test_a_batch_of_unknown_size_is_counted_once_and_uncached_afterwards(spark, output):
@@ -179,9 +193,9 @@ def test_a_batch_of_unknown_size_is_counted_once_and_uncached_afterwards(spark,
 
 def test_history_is_read_at_the_first_start_only(spark, tmp_path, output):
     history = [(2, "f", "a,1,20"), (1, "f", "a,1,50"), (3, "f", "b,1,0")]
-    archive = Lines(land(tmp_path / "archive", "file_lines", history))
+    stored = Lines(land(tmp_path / "archive", "file_lines", history))
     feed = land(tmp_path / "feed", "feed_lines", [(1, at(0), "a,1,50")])
-    feeds.alert_from_history(spark, archive, Lines(feed), output)
+    feeds.alert_from_history(spark, stored, Lines(feed), output)
     land(tmp_path / "feed", "feed_lines", [(2, at(0), "a,1,20"), (3, at(0), "b,1,20")])
     feeds.alert_from_history(spark, Lines(str(tmp_path / "missing")), Lines(feed), output)
     alerts = spark.read.parquet(output).select("seq", "previous_temperature", "from_history")
@@ -198,10 +212,6 @@ def test_a_very_late_line_still_reaches_its_window(spark, tmp_path):
     assert_same_rows(feeds.window_ids_table(spark, ids).read(), [(2, 12, "aa", 1, 1.0), (4992, 5002, "b", 2, 2.0)])
 
 
-def arrivals(*sensors_and_seconds):
-    return [(int(second * 1e6), sensor, 0, 1.0, at(second)) for sensor, second in sensors_and_seconds]
-
-
 def test_silent_sensors_are_forgotten_only_after_the_full_minute(spark, tmp_path, output):
     for rows, remembered in [
         (arrivals(("a", 0), ("b", 1), ("c", 61)), ["b", "c"]),
@@ -297,6 +307,13 @@ def test_wall_clock_windows_hold_every_reading_and_end_before_they_are_written(s
     assert_same_rows(overall, run_sql(statement, awkward_tables)[1])
 
 
+def test_lines_that_land_later_fall_into_later_wall_clock_windows(spark, tmp_path, output):
+    for seq, line in enumerate(["s,1,5", "s,2,3"]):
+        feeds.wall_clock_maxima(spark, Lines(land(tmp_path / "in", "feed_lines", [(seq, at(0), line)])), output, 2, 1)
+    windows = spark.read.parquet(output).orderBy("window_start").select("n", "max_ts", "max_temperature")
+    assert rows_of(windows) == [(1, 1, 5.0)] * 2 + [(1, 2, 3.0)] * 2
+
+
 def test_a_replay_lands_everything_in_order_and_leaves_no_copy(spark):
     table, landed = frame(spark, READINGS, SCHEMAS["readings"]), []
     for landing in replay(table, "arrival_time", increments=4):

@@ -1,6 +1,6 @@
 import random
 import statistics
-from functools import reduce
+from functools import partial, reduce
 
 import pandas as pd
 import pytest
@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import measures as M
 from gaugeline.operators import sessions, time_windows
+from gaugeline.operators.folds import Fold
 from gaugeline.operators.levels import array_median, exact_median
 from gaugeline.operators.time_windows import Windows
 from gaugeline.operators.window_functions import (
     Accumulator,
     window_aggregate,
     window_apply,
+    window_apply_arrays,
     window_apply_pandas,
+    window_fold,
     window_reduce,
 )
 from gaugeline.sources.tables import SCHEMAS
@@ -25,6 +28,10 @@ from tests.made_up import at, frame
 ROWS = by_hand.finite(made_up.readings(400, start=-100))
 
 
+def _append(text, more):
+    return F.concat(text, more)
+
+
 @pytest.fixture
 def readings(spark):
     return frame(spark, ROWS, SCHEMAS["readings"])
@@ -83,7 +90,9 @@ def test_sessions_on_timestamps_equal_sparks_own(readings):
     assert_same_rows(result, native.select("sensor_id", "session_window.*", "count"))
 
 
-def test_a_fold_needs_neither_commutativity_nor_a_join_rule(readings, any_layout):
+def test_a_fold_needs_neither_commutativity_nor_a_join_rule(readings, any_layout, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+
     def combine(folded, value):
         return value - folded * 0.9
 
@@ -93,32 +102,34 @@ def test_a_fold_needs_neither_commutativity_nor_a_join_rule(readings, any_layout
     assert_same_rows(result, [(*key, reduce(combine, [row[3] for row in rows])) for key, rows in windows.items()])
 
 
-@pytest.mark.parametrize("merge", [None, lambda earlier, later: F.concat(earlier, later)], ids=["serial", "merged"])
-def test_an_accumulator_sees_its_members_in_order(readings, any_layout, merge):
-    trail = Accumulator(
-        start=F.lit(""),
-        add=lambda state, seq: F.concat(state, seq.cast("string")),
-        finish=lambda state: F.struct(state.alias("trail")),
-        merge=merge,
-    )
-    result = window_aggregate(readings, "sensor_id", "arrival_time", Windows(40, 20), "seq", "seq", trail)
+@pytest.mark.parametrize("n_rows", [3, 300_000])
+def test_a_fold_overflows_alike_at_every_size(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id AS seq", "0 AS ts", "if(id < 2, 1.7e308D, 20D) AS value")
+    result = window_reduce(rows, None, "ts", Windows(20), "seq", "value", lambda folded, value: (folded + value) / 2)
+    assert rows_of(result) == [(0, 20, made_up.INF)]
+
+
+@pytest.mark.parametrize("kind", ["serial", "merged"])
+def test_an_accumulator_sees_its_members_in_order(readings, any_layout, kind):
+    arguments = readings, "sensor_id", "arrival_time", Windows(40, 20), "seq", F.col("seq").cast("string")
+    if kind == "merged":
+        trail = Accumulator(F.lit(""), _append, lambda state: F.struct(state.alias("trail")), merge=_append)
+        result = window_aggregate(*arguments, trail)
+    else:
+        result = window_fold(*arguments, [Fold(("",), lambda s, seq: (s[0] + seq,), tuple, "s STRING", "trail STRING")])
     windows = by_hand.arrival_windows(ROWS, 40, 20)
     assert_same_rows(result, [(*key, "".join(str(row[0]) for row in rows)) for key, rows in windows.items()])
 
 
 def test_whole_window_logic_works_without_a_key(readings, any_layout):
-    result = window_apply(
-        readings,
-        None,
-        "arrival_time",
-        Windows(10, 5),
-        "temperature",
-        lambda _, members: F.array(F.struct(array_median(members).alias("median_temperature"))),
-        "median_temperature DOUBLE",
-        for_oversized=lambda rows, group: exact_median(rows, group, "temperature"),
-    )
+    def of_array(_, members):
+        return F.array(F.struct(array_median(members).alias("median_temperature")))
+
+    arguments, schema = (readings, None, "arrival_time", Windows(10, 5)), "median_temperature DOUBLE"
     windows = by_hand.arrival_windows([(row[0], None, *row[2:]) for row in ROWS], 10, 5)
-    assert_same_rows(result, [(*key[1:], statistics.median(row[3] for row in rows)) for key, rows in windows.items()])
+    expected = [(*key[1:], statistics.median(row[3] for row in rows)) for key, rows in windows.items()]
+    assert_same_rows(window_apply(*arguments, partial(exact_median, value="temperature"), schema), expected)
+    assert_same_rows(window_apply_arrays(*arguments, "temperature", of_array, schema), expected)
 
 
 def test_whole_window_logic_sees_the_window_and_may_give_many_rows(readings):
@@ -126,7 +137,7 @@ def test_whole_window_logic_sees_the_window_and_may_give_many_rows(readings):
         return F.transform(arrivals, lambda time: F.struct((window["window_end"] - time).alias("left")))
 
     second = F.unix_seconds("arrival_time")
-    result = window_apply(readings, "sensor_id", "arrival_time", Windows(7), second, time_left, "left INT")
+    result = window_apply_arrays(readings, "sensor_id", "arrival_time", Windows(7), second, time_left, "left INT")
     windows = by_hand.arrival_windows(ROWS, 7, 7)
     expected = [(*key, key[2] - int(row[4].timestamp() // 1)) for key, rows in windows.items() for row in rows]
     assert_same_rows(result, expected)
