@@ -18,6 +18,8 @@ from gaugeline.plans.sizing import materialize
 
 MAX_FILTER_BITS = 1 << 29
 
+_THINNING_BITS = 1 << 25
+
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -70,6 +72,19 @@ class BloomCascade:
         return verdict.otherwise(len(self.levels) % 2 == 1)
 
 
+def thinned_to(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is not among ``keys``, to spare a later join their shuffle.
+
+    The filter has a fixed largest size. If the keys are too many for it to help, all rows stay.
+    """
+    n_keys = max(keys.count(), 1)
+    bits_per_key = min(_THINNING_BITS // n_keys, 8)
+    if bits_per_key < 2:
+        return rows
+    wanted = BloomFilter.build(keys.toDF("key"), n_keys, bits_per_key, seed=0)
+    return rows.where(wanted.may_hold(F.col(column).cast(keys.schema[0].dataType)))
+
+
 def _positions(key: Column, seed: int, n_hashes: int, n_words: int) -> Column:
     hashes = (F.xxhash64(F.lit(seed * n_hashes + number), key) for number in range(n_hashes))
     return F.array(*(F.pmod(hashed, F.lit(64 * n_words)).cast("int") for hashed in hashes))

@@ -6,6 +6,8 @@ probability equal to their Jaccard similarity. Nodes are split until they are sm
 compared exhaustively. Independent trees are added until the chance of missing a link is low enough.
 
 - Documents with equal sets enter the trees once.
+- Large nodes are split by shuffles. A node that fits into a task is split further there, for as long
+  as that saves comparisons and its members are not yet connected.
 - A node compares parity bitmaps, whose difference is a lower bound for that of the sets. The pairs
   that pass are confirmed on their full sets of words.
 - Only connections matter, so a node first proposes a spanning forest rather than all its pairs. The
@@ -16,7 +18,7 @@ compared exhaustively. Independent trees are added until the chance of missing a
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, product
@@ -30,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import Words, lists, map_texts
+from gaugeline.llm.bloom_cascade import thinned_to
 from gaugeline.llm.components import connected_components
 from gaugeline.llm.expressions import text_or_empty
 from gaugeline.plans.lookups import attach
@@ -37,6 +40,7 @@ from gaugeline.plans.sizing import materialize
 
 _TOKEN_BYTES = 2
 _HASHED_AT_ONCE = 512
+_CLEAR_MARGIN = 3
 _MAX_BITMAP_BITS = 1 << 17
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -46,7 +50,8 @@ class ChosenPaths:
     """Link documents whose sets of ``shingle_words``-word shingles share ``percent`` of their union or more.
 
     A link just at the threshold is missed with a probability of at most ``miss_rate``, and closer
-    ones far more rarely. ``depth`` and ``leaf_size`` trade one kind of work for another.
+    ones far more rarely. The other settings change only the work: a task takes nodes of up to
+    ``task_size`` documents, and compares those of up to ``leaf_size`` without splitting them.
     """
 
     shingle_words: int = 5
@@ -54,13 +59,14 @@ class ChosenPaths:
     miss_rate: float = 1e-6
     depth: int = 4
     leaf_size: int = 256
+    task_size: int = 4096
     seed: int = 1
 
     def __post_init__(self):
         if not (0 < self.percent <= 100 and 0 < self.miss_rate < 1):
             raise ValueError("need 0 < percent <= 100 and 0 < miss_rate < 1")
-        if min(self.shingle_words, self.depth, self.leaf_size) < 1:
-            raise ValueError("shingle_words, depth and leaf_size must be positive")
+        if min(self.shingle_words, self.depth, self.leaf_size, self.task_size) < 1:
+            raise ValueError("shingle_words, depth, leaf_size and task_size must be positive")
 
     @property
     def fan_out(self) -> int:
@@ -74,9 +80,18 @@ class ChosenPaths:
             parted = (1 - self.percent / 100 * (1 - parted)) ** self.fan_out
         return math.ceil(math.log(self.miss_rate, parted)) if parted else 1
 
-    def branches(self, level: int) -> int:
-        """The branches of all trees at a level. Each has its own hash function."""
-        return self.n_trees * self.fan_out ** (level + 1)
+    @property
+    def n_roots(self) -> int:
+        """The branches at the top of all trees."""
+        return self.n_trees * self.fan_out
+
+    @property
+    def n_branches(self) -> int:
+        """All branches. They are numbered level by level, and each has its own hash function."""
+        return sum(self.n_roots * self.fan_out**level for level in range(self.depth))
+
+    def first_child(self, branch: int | Column) -> int | Column:
+        return self.n_roots + branch * self.fan_out
 
 
 def near_duplicate_groups(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
@@ -96,18 +111,20 @@ def near_duplicate_groups(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -
     copied = sets.where(F.col("id") < F.col("last_id")).select("fingerprint", "id")
     copies = attach(linkable.select("fingerprint", "doc_id"), copied, "fingerprint").select("doc_id", "id")
 
-    leaves, crowded = _grow_trees(sets, paths)
-    groups = leaves if crowded is None else leaves.unionByName(_blocks(crowded, paths).select("ids"))
-    groups = materialize(groups.where(F.size("ids") > 1).distinct().withColumn("group", F.xxhash64("ids")))
-    proposed = materialize(_compare(groups, sets.withColumn("component", F.col("id")), _spanning_pairs, paths))
-    judged = _confirm(proposed.select("a", "b").distinct(), docs, paths)
+    groups, crowded = _grow_trees(sets, paths)
+    if crowded is not None:
+        groups = groups.unionByName(_blocks(crowded, paths).select("ids"), allowMissingColumns=True)
+    groups = materialize(groups.distinct().withColumn("group", F.xxhash64("ids", "branch")))
+    sets = materialize(thinned_to(sets.drop("roots"), "id", groups.select(F.explode("ids")).distinct()))
+    proposed = materialize(_compare(groups, sets.withColumn("component", F.col("id")), paths, spanning=True))
+    judged = _confirm(materialize(proposed.select("a", "b").distinct()), docs, paths)
     labels = connected_components(judged.where("linked").select("a", "b").union(copies))
 
     refuted = proposed.join(judged.where(~F.col("linked")), ["a", "b"], "left_semi")
     undecided = groups.join(refuted, "group", "left_semi")
     if crowded is not None:
-        undecided = undecided.unionByName(_tiles(_labelled(crowded, labels), paths))
-    further = _compare(undecided, _labelled(sets, labels), _crossing_pairs, paths).select("a", "b").distinct()
+        undecided = undecided.unionByName(_tiles(_labelled(crowded, labels), paths), allowMissingColumns=True)
+    further = _compare(undecided, _labelled(sets, labels), paths, spanning=False).select("a", "b").distinct()
     further = materialize(further.join(judged, ["a", "b"], "left_anti"))
     if not further.isEmpty():
         labels = connected_components(_confirm(further, docs, paths).where("linked").select("a", "b").union(labels))
@@ -129,7 +146,7 @@ def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
 
 def _profiles(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Each set's size, fingerprint and parity bitmap, and its minwise tokens: whole at the roots, short below."""
-    n_roots, n_branches = paths.branches(0), sum(map(paths.branches, range(paths.depth)))
+    n_roots, n_branches = paths.n_roots, paths.n_branches
     permutations = np.random.default_rng(paths.seed).integers(1 << 63, size=(n_branches, 1), dtype=np.uint64) * 2 + 1
 
     def profile(texts: pa.Array) -> list[pa.Array]:
@@ -172,12 +189,12 @@ def _parity_bitmap(shingles: np.ndarray) -> bytes:
 
 
 def _grow_trees(sets: DataFrame, paths: ChosenPaths) -> tuple[DataFrame, DataFrame | None]:
-    """The ``ids`` of each small node, and the members (``node``, ``id``, ``size``) of any that stay large."""
+    """The nodes that fit into a task (``ids``, ``branch``), and any others' members (``node``, ``id``, ``size``)."""
     roots = sets.select("id", F.posexplode("roots").alias("branch", "token"))
-    members, settled, first_token = roots.select("id", "branch", F.xxhash64("branch", "token").alias("node")), [], 0
+    members, settled = roots.select("id", "branch", F.xxhash64("branch", "token").alias("node")), []
     for level in range(1, paths.depth + 1):
         sizes = members.groupBy("node").agg(F.count("*").alias("size"))
-        large = materialize(sizes.where(F.col("size") > paths.leaf_size))
+        large = materialize(sizes.where(F.col("size") > paths.task_size))
         if large.isEmpty():
             settled.append(members)
             crowded = None
@@ -186,19 +203,19 @@ def _grow_trees(sets: DataFrame, paths: ChosenPaths) -> tuple[DataFrame, DataFra
         settled.append(sized.where(F.col("size").isNull()).drop("size"))
         crowded = sized.where(F.col("size").isNotNull())
         if level < paths.depth:
-            first_child = F.col("branch") * paths.fan_out
+            first_child = paths.first_child(F.col("branch"))
             children = F.explode(F.sequence(first_child, first_child + paths.fan_out - 1))
-            token = F.col("tokens").substr((first_token + F.col("branch")) * _TOKEN_BYTES + 1, F.lit(_TOKEN_BYTES))
+            token = F.col("tokens").substr((F.col("branch") - paths.n_roots) * _TOKEN_BYTES + 1, F.lit(_TOKEN_BYTES))
             branched = crowded.join(sets.select("id", "tokens"), "id").withColumn("branch", children)
             members = materialize(branched.select("id", "branch", F.xxhash64("node", "branch", token).alias("node")))
-            first_token += paths.branches(level)
-    leaves = reduce(DataFrame.unionByName, settled).groupBy("node").agg(_sorted_ids())
-    return leaves.select("ids"), crowded
+    nodes = reduce(DataFrame.unionByName, settled).groupBy("node", "branch").agg(_sorted_ids()).where(F.size("ids") > 1)
+    # A leaf needs no branch, so the equal leaves of different trees are compared only once.
+    return nodes.select("ids", F.when(F.size("ids") > paths.leaf_size, F.col("branch")).alias("branch")), crowded
 
 
 def _blocks(crowded: DataFrame, paths: ChosenPaths, *within: str) -> DataFrame:
-    """The members of large nodes, dealt at random into blocks of about a leaf's size."""
-    block = F.pmod(F.xxhash64("node", "id"), F.ceil(F.col("size") / paths.leaf_size)).alias("block")
+    """The members of large nodes, dealt at random into blocks of which a task can take two."""
+    block = F.pmod(F.xxhash64("node", "id"), F.ceil(2 * F.col("size") / paths.task_size)).alias("block")
     return crowded.groupBy("node", *within, block).agg(_sorted_ids())
 
 
@@ -226,6 +243,7 @@ class _Member(NamedTuple):
     n_shingles: int
     id: int
     component: int
+    tokens: bytes
     width: int
     bitmap: int
 
@@ -242,48 +260,87 @@ class _Member(NamedTuple):
         return differing * (100 + percent) <= (100 - percent) * (small.n_shingles + large.n_shingles)
 
 
-_Proposer = Callable[[Sequence[_Member], int], Iterator[tuple[_Member, _Member]]]
-
-
-def _spanning_pairs(members: Sequence[_Member], percent: int) -> Iterator[tuple[_Member, _Member]]:
-    """A spanning forest of the pairs that may be linked."""
-    unreached, reached = list(members), []
-    while unreached:
-        member, farther = reached.pop() if reached else unreached.pop(), []
-        for other in unreached:
-            if member.may_link(other, percent):
-                reached.append(other)
-                yield member, other
-            else:
-                farther.append(other)
-        unreached = farther
-
-
-def _crossing_pairs(members: Sequence[_Member], percent: int) -> Iterator[tuple[_Member, _Member]]:
-    """The pairs that may be linked and are not yet connected."""
-    components = defaultdict(list)
-    for member in members:
-        components[member.component].append(member)
-    for one, another in combinations(components.values(), 2):
-        yield from (pair for pair in product(one, another) if pair[0].may_link(pair[1], percent))
-
-
-def _compare(groups: DataFrame, sets: DataFrame, propose: _Proposer, paths: ChosenPaths) -> DataFrame:
-    """The pairs ``a`` < ``b`` that ``propose`` picks in each bounded ``group``."""
+class _Subtree:
+    """Proposes pairs among a node's members that are not yet connected: all, or with ``spanning`` a forest of them."""
+
+    def __init__(self, paths: ChosenPaths, spanning: bool):
+        self.paths, self.spanning = paths, spanning
+        self.merged_into: dict[int, int] = {}
+
+    def pairs(self, members: Sequence[_Member], branch: int | None) -> Iterator[tuple[_Member, _Member]]:
+        if len(parts := self._parts(members)) < 2:
+            return
+        if children := self._children(members, branch):
+            for child in children:
+                yield from self.pairs(*child)
+        elif self.spanning:
+            # Clear links come first, so that few of the forest's pairs are refuted.
+            for percent in (min(self.paths.percent + _CLEAR_MARGIN, 100), self.paths.percent):
+                yield from self._span(self._parts(members), percent)
+        else:
+            for one, another in combinations(parts, 2):
+                yield from _possible_links(one, another, self.paths.percent)
+
+    def _children(self, members: Sequence[_Member], branch: int | None) -> list[tuple[list[_Member], int]]:
+        """The nodes below, with their branches; none if they would hold as many pairs as this one."""
+        paths, children = self.paths, []
+        if branch is None or len(members) <= paths.leaf_size or paths.first_child(branch) >= paths.n_branches:
+            return []
+        for child in range(paths.first_child(branch), paths.first_child(branch + 1)):
+            at = (child - paths.n_roots) * _TOKEN_BYTES
+            tokens = (member.tokens[at : at + _TOKEN_BYTES] for member in members)
+            children += [(node, child) for node in _grouped(members, tokens)]
+        return children if sum(len(node) ** 2 for node, _ in children) < len(members) ** 2 else []
+
+    def _span(self, unreached: list[list[_Member]], percent: int) -> Iterator[tuple[_Member, _Member]]:
+        reached = []
+        while unreached:
+            part, farther = reached.pop() if reached else unreached.pop(), []
+            for other in unreached:
+                if pair := next(_possible_links(part, other, percent), None):
+                    self.merged_into[self._component(pair[1])] = self._component(pair[0])
+                    yield pair
+                (reached if pair else farther).append(other)
+            unreached = farther
+
+    def _parts(self, members: Sequence[_Member]) -> list[list[_Member]]:
+        return _grouped(members, map(self._component, members))
+
+    def _component(self, member: _Member) -> int:
+        component = member.component
+        while component in self.merged_into:
+            component = self.merged_into[component]
+        return component
+
+
+def _grouped(members: Sequence[_Member], keys: Iterable) -> list[list[_Member]]:
+    groups = defaultdict(list)
+    for member, key in zip(members, keys):
+        groups[key].append(member)
+    return list(groups.values())
+
+
+def _possible_links(one: list[_Member], another: list[_Member], percent: int) -> Iterator[tuple[_Member, _Member]]:
+    return ((member, other) for member in one for other in another if member.may_link(other, percent))
+
+
+def _compare(groups: DataFrame, sets: DataFrame, paths: ChosenPaths, spanning: bool) -> DataFrame:
+    """The pairs ``a`` < ``b`` that each bounded ``group`` proposes."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for group, rows in zip(batch["group"].to_pylist(), batch["members"]):
+            for group, branch, rows in zip(batch["group"].to_pylist(), batch["branch"].to_pylist(), batch["members"]):
                 fields = zip(*(column.to_pylist() for column in rows.values.flatten()))
                 members = sorted(_Member(*row, 8 * len(bits), int.from_bytes(bits, "little")) for *row, bits in fields)
-                pairs = [(group, *sorted((a.id, b.id))) for a, b in propose(members, paths.percent)]
-                found.append(np.array(pairs, np.int64).reshape(-1, 3))
+                pairs = _Subtree(paths, spanning).pairs(members, branch)
+                found.append(np.fromiter(((group, *sorted((a.id, b.id))) for a, b in pairs), (np.int64, 3)))
             yield pa.record_batch(list(np.concatenate(found).T.copy()), names=["group", "a", "b"])
 
-    members = groups.select("group", F.explode("ids").alias("id")).join(sets, "id")
-    gathered = F.collect_list(F.struct("n_shingles", "id", "component", "bitmap")).alias("members")
-    return members.groupBy("group").agg(gathered).mapInArrow(compare, "group BIGINT, a BIGINT, b BIGINT")
+    members = groups.select("group", "branch", F.explode("ids").alias("id")).join(sets, "id")
+    tokens = F.when(F.col("branch").isNotNull(), F.col("tokens")).otherwise(F.lit(b"")).alias("tokens")
+    gathered = F.collect_list(F.struct("n_shingles", "id", "component", tokens, "bitmap")).alias("members")
+    return members.groupBy("group", "branch").agg(gathered).mapInArrow(compare, "group BIGINT, a BIGINT, b BIGINT")
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -304,6 +361,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame, paths: ChosenPaths) -> DataFrame
             yield batch.select(["a", "b"]).append_column("linked", pa.array(linked, pa.bool_()))
 
     texts = docs.select(F.col("doc_id").alias("id"), text_or_empty("text").cast("binary").alias("text"))
-    ends = pairs.withColumn("id", F.explode(F.array("a", "b"))).join(texts, "id")
+    ends = pairs.withColumn("id", F.explode(F.array("a", "b")))
+    ends = ends.join(thinned_to(texts, "id", ends.select("id")), "id")
     sides = [F.collect_set(F.when(F.col("id") == F.col(end), F.col("text"))).alias(f"of_{end}") for end in "ab"]
     return materialize(ends.groupBy("a", "b").agg(*sides).mapInArrow(judge, "a BIGINT, b BIGINT, linked BOOLEAN"))
