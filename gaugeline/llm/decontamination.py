@@ -71,7 +71,7 @@ def find_leaks(
 
     Columns: ``doc_id``, ``text_hash``, ``item_id``, ``n_passages`` (distinct passages found), ``edits``
     (of the closest one) and ``end`` (the code point after it; the earliest wins a tie). Null and empty
-    texts match nothing, repeated items count once, and repeated documents repeat their rows. The
+    texts match nothing, and repeated items and documents count once. The
     benchmark is indexed in blocks of about ``block_passages``, which bounds what is broadcast.
     """
 
@@ -83,8 +83,10 @@ def find_leaks(
     n_blocks = max(-(-passages.count() // block_passages), 1)
     block = F.pmod(F.xxhash64("item_id", "passage"), F.lit(n_blocks))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text_or_empty("text").alias("text"))
-    found = [materialize(_search(texts, passages.where(block == number), rules)) for number in range(n_blocks)]
-    return reduce(DataFrame.unionByName, found)
+    found = [materialize(_search(texts, passages.where(block == n), rules).distinct()) for n in range(n_blocks)]
+    leaks = reduce(DataFrame.unionByName, found).groupBy("doc_id", "text_hash", "item_id")
+    merged = leaks.agg(F.sum("n_passages").alias("n_passages"), F.min(F.struct("edits", "end")).alias("closest"))
+    return merged.select("*", "closest.*").drop("closest")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -92,7 +94,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: MatchRule
 
     Rows with a null or repeated id are each judged by their own text. Other columns are ignored.
     """
-    leaks = find_leaks(docs, benchmark, rules).distinct().groupBy("doc_id", "text_hash")
+    leaks = find_leaks(docs, benchmark, rules).groupBy("doc_id", "text_hash")
     found = leaks.agg(F.count("*").alias("n_items"), F.sum("n_passages").alias("n_passages"))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
     same_row = rows["doc_id"].eqNullSafe(found["doc_id"]) & (rows["text_hash"] == found["text_hash"])
@@ -105,7 +107,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: MatchRule
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """The rows of ``docs`` that quote no benchmark item, with all their columns."""
-    found = find_leaks(docs, benchmark, rules).select("doc_id", "text_hash").distinct()
+    found = materialize(find_leaks(docs, benchmark, rules).select("doc_id", "text_hash").distinct())
     same_row = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
     return docs.join(found, same_row, "left_anti")
 
