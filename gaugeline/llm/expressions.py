@@ -34,6 +34,13 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select(*others, F.inline(F.array(row)))
 
 
+def set_aside(df: DataFrame, *working: Column) -> tuple[DataFrame, dict[str, Column]]:
+    """The ``working`` columns beside those of ``df`` under neutral names, and by name the way to get each back."""
+    neutral = {name: f"given_{place}" for place, name in enumerate(df.columns)}
+    rows = df.select(*working, *(df[f"`{name}`"].alias(other) for name, other in neutral.items()))
+    return rows, {name: F.col(other).alias(name) for name, other in neutral.items()}
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running combination of an array without nulls, in n log n steps; appending would take n squared."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.boosting import BoostedTrees, platt_scaling, sigmoid
-from gaugeline.llm.expressions import constant, let, running, text_or_empty, with_computed
+from gaugeline.llm.expressions import constant, let, running, set_aside, text_or_empty, with_computed
 from gaugeline.llm.pii_candidates import KINDS, candidates
 
 _CALIBRATION_SHARE = 4
@@ -38,7 +38,7 @@ class SpanModel:
         are held out to calibrate the probabilities and to find the lowest thresholds that give ``precision``.
         """
         proposed = with_computed(examples.select("text", "spans"), found=candidates(text_or_empty("text")))
-        proposed = proposed.select(F.xxhash64("text").alias("draw"), "spans", F.inline("found")).where(~F.col("certain"))
+        proposed = proposed.select(F.xxhash64("text").alias("draw"), "spans", F.inline("found")).where("NOT certain")
 
         def is_proposed(true: Column) -> Column:
             same_place = (true["start"] == F.col("start")) & (true["end"] == F.col("end"))
@@ -55,7 +55,7 @@ class SpanModel:
         margins, labels, kinds = trees.margins(features[held_out]), labels[held_out], kinds[held_out]
         slope, intercept = platt_scaling(margins, labels)
         chances = sigmoid(slope * margins + intercept)
-        thresholds = [_threshold(chances[kinds == kind], labels[kinds == kind], precision) for kind in range(len(KINDS))]
+        thresholds = [_threshold(chances[kinds == n], labels[kinds == n], precision) for n in range(len(KINDS))]
         return cls(trees, slope, intercept, thresholds)
 
     def selection(self, found: str) -> Column:
@@ -73,8 +73,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     certain or of an earlier kind. A null or empty text has no spans, a text of any length is searched
     whole, repeated rows are each searched, and a column named ``spans`` is replaced.
     """
-    others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "spans"]
-    return _searched(docs, model, text).select(*others, "spans")
+    rows, given = _searched(docs, model, text)
+    return rows.select(*(column for name, column in given.items() if name.lower() != "spans"), "spans")
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
@@ -82,15 +82,15 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, text: str = "text")
 
     Overlapping spans become one mark, named after the first. Texts without spans, null included, stay as they are.
     """
-    original = F.col("row")[text]
-    redacted = F.when(F.size("spans") > 0, _redacted(F.col("text"), F.col("spans"))).otherwise(original)
-    return _searched(docs, model, text).select(F.col("row").withField(text, redacted).alias("row")).select("row.*")
+    rows, given = _searched(docs, model, text)
+    redacted = F.when(F.size("spans") > 0, _redacted(F.col("text"), F.col("spans"))).otherwise(given[text])
+    return rows.select(*(given | {text: redacted.alias(text)}).values())
 
 
-def _searched(docs: DataFrame, model: SpanModel, text: str) -> DataFrame:
-    rows = with_computed(docs.select(F.struct("*").alias("row")), text=text_or_empty(F.col("row")[text]))
-    proposed = with_computed(rows, found=candidates(F.col("text")))
-    return with_computed(proposed, spans=_without_contained(model.selection("found")))
+def _searched(docs: DataFrame, model: SpanModel, text: str) -> tuple[DataFrame, dict[str, Column]]:
+    rows, given = set_aside(docs)
+    proposed = with_computed(with_computed(rows, text=text_or_empty(given[text])), found=candidates(F.col("text")))
+    return with_computed(proposed, spans=_without_contained(model.selection("found"))), given
 
 
 def _without_contained(selected: Column) -> Column:
@@ -104,7 +104,7 @@ def _without_contained(selected: Column) -> Column:
 
     def uncontained(ordered: Column) -> Column:
         def beyond(reach: Column) -> Column:
-            return F.filter(ordered, lambda span, at: ~span["doubt"] | (at == 0) | (span["back"] < F.get(reach, at - 1)))
+            return F.filter(ordered, lambda span, at: ~span["doubt"] | (span["back"] < _before(reach, at)))
 
         return let(running(ordered["back"], F.least), beyond)
 
@@ -122,7 +122,7 @@ def _redacted(text: Column, spans: Column) -> Column:
             return F.substr(F.decode(cut, "UTF-32"), F.lit(2))
 
         def up_to_mark(span: Column, at: Column) -> Column:
-            done = F.coalesce(F.get(reach, at - 1), F.lit(0))
+            done = _before(reach, at)
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["start"] >= done, F.concat(between(done, (span["start"] - done) * _UTF32_BYTES), mark))
 
@@ -135,10 +135,14 @@ def _redacted(text: Column, spans: Column) -> Column:
 
         return let(running(ordered["end"], F.greatest), with_encoded)
 
-    by_position = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind"))))
+    by_position = F.transform(spans, lambda span: F.struct(*(span[f].alias(f) for f in ("start", "end", "kind"))))
     return let(F.sort_array(by_position), with_reach)
 
 
+def _before(reach: Column, at: Column) -> Column:
+    return F.coalesce(F.get(reach, at - 1), F.lit(0))
+
+
 def _kind_name(kind: Column) -> Column:
     return constant(KINDS, "ARRAY<STRING>")[kind]
 

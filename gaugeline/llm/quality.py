@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.llm.expressions import WORD, let, text_or_empty, with_computed
+from gaugeline.llm.expressions import WORD, let, set_aside, text_or_empty, with_computed
 from gaugeline.plans.lookups import attach
 from gaugeline.plans.sizing import materialize
 
@@ -63,16 +63,16 @@ def assess_quality(
     A null text is empty and so ``base_failed``. Repeated rows are each counted and judged, and other
     columns are ignored. ``references`` default to the :func:`language_references` of ``docs``.
     """
-    return _judged(docs.select("doc_id", "text", "lang"), rules, references).select(
-        "row.doc_id", *MEASURES, "base_failed", "kept", "char_distance", "word_distance"
-    )
+    judged = _judged(docs.select("doc_id", "text", "lang"), rules, references)
+    return judged.select("doc_id", *MEASURES, "base_failed", "kept", "char_distance", "word_distance")
 
 
 def keep_good_documents(
     docs: DataFrame, rules: QualityRules = QualityRules(), references: DataFrame | None = None
 ) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, with all their columns."""
-    return _judged(docs, rules, references).where("kept").select("row.*")
+    rows, given = set_aside(docs, F.col("text"), F.col("lang"))
+    return _judged(rows, rules, references).where("kept").select(*given.values())
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -118,11 +118,11 @@ def jensen_shannon_distance(shares: Column, reference: Column) -> Column:
 
 
 def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None) -> DataFrame:
-    """Each whole ``row`` beside its measures and verdicts."""
+    """``docs`` with their measures and verdicts."""
     if references is None:
         references = materialize(language_references(docs, rules))
-    rows = attach(docs.select(F.struct("*").alias("row"), "lang"), references, "lang", "left")
-    text, words, n_words = text_or_empty("row.text"), F.col("words"), F.col("n_words")
+    rows = attach(docs, references, "lang", "left")
+    text, words, n_words = text_or_empty("text"), F.col("words"), F.col("n_words")
     split = with_computed(rows, words=F.regexp_extract_all(text, F.lit(WORD), 0), rare=_rare_characters(text))
     measured = with_computed(
         split,
@@ -137,7 +137,8 @@ def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None)
 
     def compared(counts: str, reference: str, least: int, limit: float) -> tuple[Column, Column]:
         observations = _sum(F.col(counts))
-        distance = F.when(observations >= max(least, 1), jensen_shannon_distance(_shares(F.col(counts)), F.col(reference)))
+        distance = jensen_shannon_distance(_shares(F.col(counts)), F.col(reference))
+        distance = F.when(observations >= max(least, 1), distance)
         allowed = F.sqrt(limit**2 + F.try_divide(F.lit(rules.sampling_allowance), observations))
         return distance, F.coalesce(distance <= allowed, F.lit(True))
 
@@ -183,7 +184,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return _sum(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_REPEAT_WINDOW))))
+        gaps = F.transform(starts, lambda start, at: start - F.get(starts, at - 1))
+        return _sum(F.transform(gaps, lambda gap: F.least(gap, F.lit(_REPEAT_WINDOW))))
 
     def count(windows: Column) -> Column:
         numbered = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("start")))
