@@ -50,7 +50,7 @@ def decode(ids: ColumnOrName, tokenizer_path: str, readable: bool = False) -> Co
     tokens |= {added["id"]: added["content"] + word_end * readable for added in definition["added_tokens"]}
     if readable:
         byte_of = _bytes_by_character() | {" ": ord(" ")}
-        tokens = {number: bytes(map(byte_of.get, token.replace(word_end, " "))).hex() for number, token in tokens.items()}
+        tokens = {n: bytes(map(byte_of.get, token.replace(word_end, " "))).hex() for n, token in tokens.items()}
     table = constant([tokens.get(number) for number in range(max(tokens) + 1)], "ARRAY<STRING>")
     spelled = F.transform(as_column(ids), lambda number: F.get(table, number))
     if readable:
@@ -107,7 +107,8 @@ class WordEncoder:
         self.ids, self.word_end = model["vocab"], model["end_of_word_suffix"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.merges = {
-            (self.ids[left], self.ids[right]): (rank, self.ids[left + right]) for rank, (left, right) in enumerate(pairs)
+            (self.ids[left], self.ids[right]): (rank, self.ids[left + right])
+            for rank, (left, right) in enumerate(pairs)
         }
         self.special = {added["content"]: added["id"] for added in parsed["added_tokens"]}
         spellings = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)"

@@ -35,7 +35,8 @@ def connected_components(links: DataFrame, edges_per_task: int = 500_000) -> Dat
 
 def _stars(edges: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
     """Edges from every id to the smallest one that these ``edges`` connect it with."""
-    ids, places = np.unique(np.concatenate([edges["id"].to_numpy(), edges["component"].to_numpy()]), return_inverse=True)
+    both_ends = np.concatenate([edges["id"].to_numpy(), edges["component"].to_numpy()])
+    ids, places = np.unique(both_ends, return_inverse=True)
     ends, root = places.reshape(2, -1), np.arange(len(ids))
     while (root[ends[0]] != root[ends[1]]).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))

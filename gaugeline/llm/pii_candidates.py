@@ -163,7 +163,8 @@ def _passes_luhn(digits: Column) -> Column:
 def _passes_mod_97(value: Column) -> Column:
     rotated = F.regexp_extract_all(F.regexp_replace(value, "^(.{4})(.*)$", "$2$1"), F.lit(r"\w"), 0)
     numbers = F.transform(rotated, lambda character: F.conv(character, 36, 10).cast("int"))
-    return F.aggregate(numbers, F.lit(0), lambda rest, own: (rest * F.when(own < 10, 10).otherwise(100) + own) % 97) == 1
+    remainder = F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97)
+    return remainder == 1
 
 
 def _by_kind(kind: Column, choice: Callable[[str], Column]) -> Column:

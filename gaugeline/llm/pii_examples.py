@@ -16,12 +16,13 @@ from gaugeline.llm.pii_candidates import CUES, HARMLESS_CUES
 
 # Formats: # is a digit, % one from 2 to 8, ^ a capital, * a hexadecimal digit and ~ a word.
 _PERSONAL = {
-    "email": ("~ [at] ~ [dot] com", "~.~(at)~.org", "~## at ~ dot net", "~ AT ~ DOT de", "~.~ @ ~.fr", "~[at]~[dot]~[dot]es"),
+    "email": ("~ [at] ~ [dot] com", "~.~(at)~.org", "~## at ~ dot net", "~ AT ~ DOT de", "~.~ @ ~.fr",
+              "~[at]~[dot]~[dot]es"),
     "ip": ("2***:***:****:*:****:***:****:****", "2***:***::****:****", "fe80::****:***:****:****", "2***:****::*"),
     "card": ("%###############", "%############", "37#############", "37## ###### #####", "%###.####.####.####",
              "%### #### #### ####", "%###-####-####-####"),
-    "phone": ("(%##) %##-####", "%##-%##-####", "%##.%##.####", "+1 (###) %##-####", "+%# ## #### ####", "0%# #### ####",
-              "0% ## ## ## ##", "0%.##.##.##.##", "0%##/######", "(0%#) #### ####"),
+    "phone": ("(%##) %##-####", "%##-%##-####", "%##.%##.####", "+1 (###) %##-####", "+%# ## #### ####",
+              "0%# #### ####", "0% ## ## ## ##", "0%.##.##.##.##", "0%##/######", "(0%#) #### ####"),
     "ssn": ("%##-%#-%###",),
     "iban": ("DE####################", "GB## ^^^^ #### #### #### ##", "FR## #### #### #### #### #### ###",
              "ES## #### #### #### #### ####", "NL##^^^^##########"),

@@ -177,7 +177,7 @@ class CountingTransducer:
         return self._state(text[final.bit_length() - 1 :]), final.bit_count() - 1
 
     def _boundaries(self, text: str) -> int:
-        """A bit for each token boundary of ``text``, both ends included: the best pair merges first, leftmost in a tie."""
+        """A bit for each token boundary of ``text`` and its ends. The best pair merges first, leftmost in a tie."""
         parts, score = list(text), self.scores.get
         pairs = [score(left + right, _NO_MERGE) for left, right in zip(text, text[1:])]
         while pairs and (best := max(pairs)) > _NO_MERGE:
