@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm.expressions import constant
 from gaugeline.plans.sizing import materialize
 
-MAX_FILTER_BITS = 1 << 29
-
-_THINNING_BITS = 1 << 25
+MAX_FILTER_BITS = 1 << 26
 
 
 @dataclass(frozen=True)
@@ -32,7 +30,7 @@ class BloomFilter:
         """Set the bits with an aggregate. Only the filter itself, of checked size, is collected."""
         n_words, n_hashes = n_keys * bits_per_key // 64 + 1, max(round(0.69 * bits_per_key), 1)
         if 64 * n_words > MAX_FILTER_BITS:
-            raise ValueError(f"{n_keys} keys need more than {MAX_FILTER_BITS} bits; use fewer bits per key")
+            raise ValueError(f"{n_keys} keys need more than {MAX_FILTER_BITS} bits; split them")
         bits = keys.select(F.explode(_positions(F.col("key"), seed, n_hashes, n_words)).alias("bit"))
         masks = bits.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")))
         set_words = dict(masks.collect())
@@ -78,7 +76,7 @@ def thinned_to(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     The filter has a fixed largest size. If the keys are too many for it to help, all rows stay.
     """
     n_keys = max(keys.count(), 1)
-    bits_per_key = min(_THINNING_BITS // n_keys, 8)
+    bits_per_key = min(MAX_FILTER_BITS // 2 // n_keys, 8)
     if bits_per_key < 2:
         return rows
     wanted = BloomFilter.build(keys.toDF("key"), n_keys, bits_per_key, seed=0)

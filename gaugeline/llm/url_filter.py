@@ -19,10 +19,15 @@ from gaugeline.plans.sizing import materialize
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_FIT = "STRUCT<chars: INT, host_chars: INT, key: STRING, blocks: BOOLEAN>"
 
 
 def filter_urls(
-    pages: DataFrame, rules: DataFrame, url: str = "url", default: str | Column = ALLOW, bits_per_key: int = 10
+    pages: DataFrame,
+    rules: DataFrame,
+    url: str = "url",
+    default: str | Column = ALLOW,
+    rules_per_pass: int = 2_000_000,
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, the ``rule`` that decided (or null) and the ``verdict``.
 
@@ -33,24 +38,22 @@ def filter_urls(
     path and gets the ``default``. Repeated rows are each judged. Columns of the same names are replaced.
 
     The result is exact for the addresses in ``pages``, which must not change until it has been read.
+    A longer list than ``rules_per_pass`` is applied in several passes, which bounds the filters' size.
     """
     host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     shape = F.size(F.split(host, r"\.")).alias("labels"), F.length(path).alias("path_chars")
     listed = materialize(rules.where(host != "").select(F.concat(host, path).alias("key"), "verdict", *shape))
-    most_labels, path_lengths = listed.agg(F.max("labels"), F.sort_array(F.collect_set("path_chars"))).first()
+    n_rules, most_labels, path_lengths = listed.agg(F.count("*"), F.max("labels"), F.collect_set("path_chars")).first()
+    n_passes = max(-(-n_rules // rules_per_pass), 1)
 
-    parsed = with_computed(pages, host=host_of(url), path=path_of(url))
+    judged = with_computed(pages, host=host_of(url), path=path_of(url), rule=F.lit(None).cast(_FIT))
     keys = _keys(F.col("host"), F.col("path"), most_labels or 1, path_lengths)
-    is_rule = BloomCascade.build(listed, parsed.select(F.explode(keys).alias("key")), bits_per_key)
-    is_blocking = BloomCascade.build(listed.where(F.col("verdict") == BLOCK), listed, bits_per_key)
-
-    def longer(best: Column, key: Column) -> Column:
-        return F.when(F.length(best) > F.length(key), best).otherwise(key)
-
-    fitting = F.filter(keys, lambda key: is_rule.holds(key))
-    ruled = with_computed(parsed, rule=F.aggregate(fitting, F.lit(None).cast("string"), longer))
-    rule = F.col("rule")
-    return ruled.withColumn("verdict", F.when(rule.isNull(), default).when(is_blocking.holds(rule), BLOCK).otherwise(ALLOW))
+    universe = judged.select(F.explode(keys).alias("key"))
+    for number in range(n_passes):
+        fit = _best_fit(keys, listed.where(F.pmod(F.xxhash64("key"), F.lit(n_passes)) == number), universe)
+        judged = with_computed(materialize(judged) if number else judged, rule=F.greatest("rule", fit))
+    verdict = F.when(F.col("rule").isNull(), default).when(F.col("rule.blocks"), BLOCK).otherwise(ALLOW)
+    return judged.withColumns({"rule": F.col("rule.key"), "verdict": verdict})
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -77,8 +80,19 @@ def path_of(url: ColumnOrName) -> Column:
     return F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 2), F.lit(""))
 
 
+def _best_fit(keys: Column, listed: DataFrame, universe: DataFrame) -> Column:
+    is_rule = BloomCascade.build(listed, universe)
+    is_blocking = BloomCascade.build(listed.where(F.col("verdict") == BLOCK), listed)
+
+    def fit(key: Column) -> Column:
+        host_chars = F.length(F.substring_index(key, "/", 1))
+        return F.struct(F.length(key), host_chars, key, is_blocking.holds(key)).cast(_FIT)
+
+    return F.array_max(F.transform(F.filter(keys, lambda key: is_rule.holds(key)), fit))
+
+
 def _keys(host: Column, path: Column, most_labels: int, path_lengths: Sequence[int]) -> Column:
-    """Every key of a shape that some rule has, by rising length of the host."""
+    """Every key of a shape that some rule has."""
     suffixes = F.array_distinct(F.array(*(F.substring_index(host, ".", -n) for n in range(1, most_labels + 1))))
     lengths = F.filter(constant(path_lengths, "ARRAY<INT>"), lambda length: length <= F.length(path))
     by_suffix = F.transform(suffixes, lambda suffix: F.transform(lengths, lambda n: F.concat(suffix, F.left(path, n))))
