@@ -22,7 +22,7 @@ def array_median(values: Column) -> Column:
 def exact_median(df: DataFrame, key: Names, value: str) -> DataFrame:
     """``n`` and ``median_<value>`` per key, found by rank, so no task holds a key's values."""
     keys = as_names(key)
-    counts = _value_counts(df, keys, value)
+    counts = materialize(_value_counts(df, keys, value))
     ranked = Scan(keys, value, so_far={"_through": M.total("_copies")}).apply(counts)
     ranked = attach(ranked, counts.groupBy(*keys).agg(F.sum("_copies").alias("n")), keys)
     middle = ranked.where("2 * (_through - _copies) <= n AND n <= 2 * _through")
@@ -46,7 +46,7 @@ def clipped_baseline(
     keys take one distributed job per pass.
     """
     keys = as_names(key)
-    counts = _value_counts(df, keys, value).withColumn("_value", F.col(value).cast("double"))
+    counts = reusable(_value_counts(df, keys, value)).withColumn("_value", F.col(value).cast("double"))
 
     def is_near(number: Column, stats: Column) -> Column:
         return F.abs(number - stats["mean"]) <= F.sqrt(stats["variance"]) * deviations + slack
@@ -66,7 +66,7 @@ def clipped_baseline(
 
 def _value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     present = df.where(F.col(value).isNotNull())
-    return reusable(present.groupBy(*keys, value).agg(F.count("*").alias("_copies")))
+    return present.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
 
 
 def _clip_in_arrays(counts: DataFrame, keys: list[str], is_near, max_passes: int) -> DataFrame:

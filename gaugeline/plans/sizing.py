@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ _MAX_FOOTERS = 32
 _NEVER_ADD_ROWS = {"Project", "Filter", "Aggregate", "Window", "Sort", "RepartitionByExpression"}
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_counted: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate. It runs no job, and it is huge when the size is unknown."""
@@ -51,7 +54,9 @@ def rows_up_to(df: DataFrame, plenty: float) -> float:
     is_parquet = source.nodeName() == "LogicalRelation" and source.relation().toString() == "parquet"
     if is_parquet and len(files := df.inputFiles()) <= _MAX_FOOTERS:
         return sum(parquet_rows(df.sparkSession, file) for file in files)
-    return df.count()
+    if df not in _counted:
+        _counted[df] = df.count()
+    return _counted[df]
 
 
 def is_small(df: DataFrame, share: float = 1) -> bool:

@@ -38,11 +38,11 @@ def build_session(
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings until the block ends."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Change session settings until the block ends. Blocks with equal settings may overlap in several threads."""
+    before = {name: value for name in settings if (value := spark.conf.get(name, None)) != settings[name]}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():
