@@ -19,7 +19,7 @@ Nothing of the model is broadcast or collected. Work is done in three kinds of b
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -105,6 +105,7 @@ def score_texts(docs: DataFrame, held_out: Column, model: PitmanYor = PitmanYor(
 
 _CHUNK = "chunk BIGINT, n_tokens BIGINT, held_out BINARY, lengths BINARY, keys BINARY, tokens BINARY"
 _COUNTS = "keys ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+_TABLE_COUNTS = f"{_COUNTS}, needs_weight ARRAY<BOOLEAN>"
 _PAIR_COUNTS = "contexts ARRAY<BIGINT>, words ARRAY<BIGINT>, counts ARRAY<INT>"
 _CELL = (
     "cell BIGINT, once BIGINT, twice BIGINT, keys BINARY, run_lengths BINARY, dishes BINARY, customers BINARY, "
@@ -166,7 +167,8 @@ class _Chunk:
     def pair_counts(self) -> pa.Table:
         contexts, words, pair_of_token = self._pairs()
         counts = np.bincount(pair_of_token[self.is_training], minlength=len(words)).astype(np.int32)
-        return exchange.requests(self.number, self._cells(contexts, words), contexts=contexts, words=words, counts=counts)
+        cells = self._cells(contexts, words)
+        return exchange.requests(self.number, cells, contexts=contexts, words=words, counts=counts)
 
     def scores(self, replied: pa.Table, vocabulary: _Summary, strength: float) -> dict[str, np.ndarray]:
         contexts, words, pair_of_token = self._pairs()
@@ -235,7 +237,7 @@ def _add_up(
     draw: Callable[[int, np.ndarray, np.ndarray], np.ndarray] | None = None,
     folder: str | None = None,
 ) -> _Totals:
-    """Reply to every sender with the ``totals`` of its keys and the ``weights`` that ``draw`` gives for those."""
+    """Reply to every sender with the ``totals`` of its keys and, where it needs them, ``weights`` from ``draw``."""
 
     def add(asked: pa.Table) -> pa.Table:
         shard = asked["receiver"][0].as_py()
@@ -243,7 +245,8 @@ def _add_up(
         totals = np.bincount(slots, exchange.entries(asked, "counts")).astype(np.int64)
         weights = (draw(shard, keys, totals) if draw else np.zeros(len(keys))).astype(np.float32)
         senders, sizes = asked["sender"].to_numpy(), exchange.sizes_of(asked, "keys")
-        replies = exchange.replies(shard, senders, sizes, totals=totals[slots], weights=weights[slots])
+        needed = exchange.entries(asked, "needs_weight") if draw else False
+        replies = exchange.replies(shard, senders, sizes, totals=totals[slots], weights=weights[slots] * needed)
         known = (keys & _AS_CONTEXT == 0) & (totals > 0)
         summary = _Summary(totals[known].sum(), known.sum(), weights[known].sum(dtype=float))
         for name, value in summary._asdict().items():
@@ -262,12 +265,18 @@ class _Cell:
 
     def __init__(self, stored: pa.Table, side: int):
         self.row = stored.to_pylist()[0]
-        self.number, self.keys, self.customers = self.row["cell"], unpack(self.row["keys"]), unpack(self.row["customers"])
+        self.number = self.row["cell"]
+        self.keys, self.customers = unpack(self.row["keys"]), unpack(self.row["customers"])
         run_lengths = unpack(self.row["run_lengths"])
         self.restaurant = np.repeat(np.arange(len(run_lengths)), run_lengths)
         self.dish = unpack(self.row["dishes"]) + len(run_lengths)
         self.shards = _band(self.keys, side**2)
 
+    def by_key(self, counts: np.ndarray) -> np.ndarray:
+        """The pairs' ``counts``, summed for each restaurant and each dish."""
+        sums = sum(np.bincount(place, counts, len(self.keys)) for place in (self.restaurant, self.dish))
+        return sums.astype(np.int64)
+
 
 @dataclass(frozen=True)
 class _Sampler:
@@ -282,8 +291,9 @@ class _Sampler:
         def count_tables(stored: pa.Table, replied: pa.Table | None = None) -> pa.Table:
             cell = _Cell(stored, self.side)
             tables = self._seat(cell, number, replied, summaries)
-            counts = sum(np.bincount(place, tables, len(cell.keys)) for place in (cell.restaurant, cell.dish))
-            return exchange.requests(cell.number, cell.shards, keys=cell.keys, counts=counts.astype(np.int64))
+            # A lone customer has one table whatever the weights, and zeros in their place take no room.
+            counts = {"counts": cell.by_key(tables), "needs_weight": cell.by_key(cell.customers > 1) > 0}
+            return exchange.requests(cell.number, cell.shards, keys=cell.keys, **counts)
 
         def draw_weights(shard: int, keys: np.ndarray, tables: np.ndarray) -> np.ndarray:
             of_restaurant = self.model.strength / self.tables.discount + tables
@@ -294,9 +304,9 @@ class _Sampler:
         cells = cells.drop("askers", "asked", "steps")
         if earlier:
             with_weights = cells.groupBy("cell").cogroup(earlier[-1].replies.drop("totals").groupBy("receiver"))
-            counts = with_weights.applyInArrow(count_tables, f"{ADDRESS}, {_COUNTS}")
+            counts = with_weights.applyInArrow(count_tables, f"{ADDRESS}, {_TABLE_COUNTS}")
         else:
-            counts = exchange.for_each_block(cells, count_tables, _COUNTS)
+            counts = exchange.for_each_block(cells, count_tables, _TABLE_COUNTS)
         return _add_up(counts, draw_weights, folder)
 
     def predict(self, cells: DataFrame, sweeps: Sequence[_Totals]) -> DataFrame:
@@ -319,7 +329,8 @@ class _Sampler:
             return exchange.replies(cell.number, askers, asked, masses=wanted)
 
         needed = [sweeps[number].replies.withColumn("sweep", F.lit(number)) for number in (sampled[0] - 1, *sampled)]
-        replied = reduce(DataFrame.unionByName, needed).groupBy("receiver")
+        needed = [needed[0].drop("totals"), *needed[1:-1], needed[-1].drop("weights")]
+        replied = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), needed).groupBy("receiver")
         return cells.groupBy("cell").cogroup(replied).applyInArrow(average, f"{ADDRESS}, masses ARRAY<FLOAT>")
 
     def _seat(self, cell: _Cell, sweep: int, before: pa.Table | None, summaries: Sequence[_Summary]) -> np.ndarray:
