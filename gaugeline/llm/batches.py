@@ -1,12 +1,14 @@
 """Working through texts in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -55,11 +57,12 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = SLICE_
 
 def once_per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
     """A getter for ``build(*arguments)``, which each Python worker makes once and keeps between its tasks."""
-    shared = spark.sparkContext.broadcast({"arguments": arguments})
+    # A broadcast alone would pickle classes by name, which executors without this package cannot resolve.
+    shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(partial(build, *arguments))})
 
     def get() -> T:
         if "built" not in shared.value:
-            shared.value["built"] = build(*shared.value["arguments"])
+            shared.value["built"] = cloudpickle.loads(shared.value["recipe"])()
         return shared.value["built"]
 
     return get

@@ -38,6 +38,7 @@ from gaugeline.plans.sizing import materialize
 from gaugeline.sources.storage import scratch_folder
 
 _UNIGRAM_SMOOTHING = 0.1
+_LEAST_WEIGHT = 1e-18
 
 # A word's key is 62 bits of its hash. The lowest bit tells its restaurant from its dish in the parent.
 _END_KEY, _AS_CONTEXT = 0, 1
@@ -47,8 +48,8 @@ _END_KEY, _AS_CONTEXT = 0, 1
 class PitmanYor:
     """The model's priors and the sampler's effort. Without a ``discount``, one is estimated from the pair counts.
 
-    ``chunk_bytes`` and ``cell_tokens`` bound the memory of a task. The random draws depend on them
-    and on ``seed``, but not on how the input is partitioned.
+    ``chunk_bytes`` and ``cell_tokens`` bound the memory of a task. The random draws depend on
+    ``cell_tokens`` and ``seed``, but not on how the input is partitioned.
     """
 
     discount: float | None = None
@@ -88,8 +89,8 @@ def score_texts(docs: DataFrame, held_out: Column, model: PitmanYor = PitmanYor(
         sampler = _Sampler(model, TableSampler(model.discount or _estimated_discount(cells)), side)
         sweeps: list[_Totals] = []
         for _ in range(1 + model.burn_in + model.samples):
-            sweeps.append(sampler.sweep(cells, sweeps, scratch))
-        predictions = materialize(sampler.predict(cells, sweeps), options=LARGE_ROWS)
+            sweeps.append(_sweep(sampler, cells, sweeps, scratch))
+        predictions = materialize(_predict(sampler, cells, sweeps), options=LARGE_ROWS)
 
     vocabulary = words.summary
 
@@ -280,67 +281,78 @@ class _Cell:
 
 @dataclass(frozen=True)
 class _Sampler:
+    """The random draws. Each is seeded by its sweep and block, so a task that runs again draws the same."""
+
     model: PitmanYor
     tables: TableSampler
     side: int
 
-    def sweep(self, cells: DataFrame, earlier: Sequence[_Totals], folder: str) -> _Totals:
-        """Reseat all customers, add up the tables by restaurant and by dish, and draw new weights for both."""
-        number, summaries = len(earlier), [totals.summary for totals in earlier]
-
-        def count_tables(stored: pa.Table, replied: pa.Table | None = None) -> pa.Table:
-            cell = _Cell(stored, self.side)
-            tables = self._seat(cell, number, replied, summaries)
-            # A lone customer has one table whatever the weights, and zeros in their place take no room.
-            counts = {"counts": cell.by_key(tables), "needs_weight": cell.by_key(cell.customers > 1) > 0}
-            return exchange.requests(cell.number, cell.shards, keys=cell.keys, **counts)
-
-        def draw_weights(shard: int, keys: np.ndarray, tables: np.ndarray) -> np.ndarray:
-            of_restaurant = self.model.strength / self.tables.discount + tables
-            of_dish = np.maximum(tables - self.model.parent_discount, 0)
-            random = np.random.default_rng([self.model.seed, number, shard, 0])
-            return np.maximum(random.gamma(np.where(keys & _AS_CONTEXT, of_restaurant, of_dish)), 1e-18)
-
-        cells = cells.drop("askers", "asked", "steps")
-        if earlier:
-            with_weights = cells.groupBy("cell").cogroup(earlier[-1].replies.drop("totals").groupBy("receiver"))
-            counts = with_weights.applyInArrow(count_tables, f"{ADDRESS}, {_TABLE_COUNTS}")
-        else:
-            counts = exchange.for_each_block(cells, count_tables, _TABLE_COUNTS)
-        return _add_up(counts, draw_weights, folder)
-
-    def predict(self, cells: DataFrame, sweeps: Sequence[_Totals]) -> DataFrame:
-        """Reply to the chunks with each pair's mean predictive probability, times its restaurant's fixed size."""
-        summaries, model, discount = [totals.summary for totals in sweeps], self.model, self.tables.discount
-        sampled = range(len(sweeps) - model.samples, len(sweeps))
-
-        def average(stored: pa.Table, replied: pa.Table) -> pa.Table:
-            cell, masses = _Cell(stored, self.side), 0.0
-            for number in sampled:
-                before, after = (replied.filter(pc.equal(replied["sweep"], n)) for n in (number - 1, number))
-                totals, parent = exchange.answers(after, "totals", cell.shards), summaries[number]
-                unknown = model.parent_strength + model.parent_discount * parent.distinct
-                in_parent = np.where(totals > 0, totals - model.parent_discount, unknown)
-                passed_on = (model.strength + discount * totals) / (model.parent_strength + parent.total)
-                seated = cell.customers - discount * self._seat(cell, number, before, summaries)
-                masses += (seated + passed_on[cell.restaurant] * in_parent[cell.dish]) / len(sampled)
-            askers, asked, steps = (unpack(cell.row[name]) for name in ("askers", "asked", "steps"))
-            wanted = masses.astype(np.float32)[np.cumsum(steps) % len(masses)]
-            return exchange.replies(cell.number, askers, asked, masses=wanted)
-
-        needed = [sweeps[number].replies.withColumn("sweep", F.lit(number)) for number in (sampled[0] - 1, *sampled)]
-        needed = [needed[0].drop("totals"), *needed[1:-1], needed[-1].drop("weights")]
-        replied = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), needed).groupBy("receiver")
-        return cells.groupBy("cell").cogroup(replied).applyInArrow(average, f"{ADDRESS}, masses ARRAY<FLOAT>")
-
-    def _seat(self, cell: _Cell, sweep: int, before: pa.Table | None, summaries: Sequence[_Summary]) -> np.ndarray:
-        """A cell's table counts in a sweep. They follow from the seed, so they are drawn again rather than stored."""
+    def seat(self, cell: _Cell, sweep: int, before: pa.Table | None, summaries: Sequence[_Summary]) -> np.ndarray:
+        """A cell's table counts in a sweep, given the replies of the sweep ``before``. Sweep 0 is a rough start."""
         if sweep == 0:
             return np.rint(cell.customers**self.tables.discount)
-        weights = exchange.answers(before, "weights", cell.shards).astype(float)
+        weights, parent = exchange.answers(before, "weights", cell.shards).astype(float), summaries[sweep - 1]
         appeal = weights[cell.restaurant] * weights[cell.dish] * self.tables.discount
-        parent = summaries[sweep - 1]
-        unknown = self.model.parent_strength + self.model.parent_discount * parent.distinct
-        all_dishes = parent.weight + np.random.default_rng([self.model.seed, sweep, 0, 1]).gamma(unknown)
-        random = np.random.default_rng([self.model.seed, sweep, cell.number, 2])
-        return np.minimum(self.tables.draw(cell.customers, appeal / all_dishes, random), cell.customers)
+        all_dishes = parent.weight + self._random(sweep, 0, stream=1).gamma(self.unknown_mass(parent))
+        tables = self.tables.draw(cell.customers, appeal / all_dishes, self._random(sweep, cell.number, stream=2))
+        return np.minimum(tables, cell.customers)
+
+    def weigh(self, sweep: int, shard: int, keys: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """A gamma variable for each restaurant and each dish of the parent, given their ``tables``."""
+        of_restaurant = self.model.strength / self.tables.discount + tables
+        of_dish = np.maximum(tables - self.model.parent_discount, 0)
+        shapes = np.where(keys & _AS_CONTEXT, of_restaurant, of_dish)
+        return np.maximum(self._random(sweep, shard, stream=0).gamma(shapes), _LEAST_WEIGHT)
+
+    def unknown_mass(self, parent: _Summary) -> float:
+        return self.model.parent_strength + self.model.parent_discount * parent.distinct
+
+    def _random(self, sweep: int, block: int, stream: int) -> np.random.Generator:
+        return np.random.default_rng([self.model.seed, sweep, block, stream])
+
+
+def _sweep(sampler: _Sampler, cells: DataFrame, earlier: Sequence[_Totals], folder: str) -> _Totals:
+    """Reseat all customers, add up the tables by restaurant and by dish, and draw new weights for both."""
+    number, summaries = len(earlier), [totals.summary for totals in earlier]
+
+    def count_tables(stored: pa.Table, replied: pa.Table | None = None) -> pa.Table:
+        cell = _Cell(stored, sampler.side)
+        tables = sampler.seat(cell, number, replied, summaries)
+        # A lone customer has one table whatever the weights, and zeros in their place take no room.
+        counts = {"counts": cell.by_key(tables), "needs_weight": cell.by_key(cell.customers > 1) > 0}
+        return exchange.requests(cell.number, cell.shards, keys=cell.keys, **counts)
+
+    cells = cells.drop("askers", "asked", "steps")
+    if earlier:
+        with_weights = cells.groupBy("cell").cogroup(earlier[-1].replies.drop("totals").groupBy("receiver"))
+        counts = with_weights.applyInArrow(count_tables, f"{ADDRESS}, {_TABLE_COUNTS}")
+    else:
+        counts = exchange.for_each_block(cells, count_tables, _TABLE_COUNTS)
+    return _add_up(counts, partial(sampler.weigh, number), folder)
+
+
+def _predict(sampler: _Sampler, cells: DataFrame, sweeps: Sequence[_Totals]) -> DataFrame:
+    """Reply to the chunks with each pair's mean predictive probability, times its restaurant's fixed size.
+
+    The sampled seatings follow from the seed, so they are drawn again here rather than stored.
+    """
+    summaries, model, discount = [totals.summary for totals in sweeps], sampler.model, sampler.tables.discount
+    sampled = range(len(sweeps) - model.samples, len(sweeps))
+
+    def average(stored: pa.Table, replied: pa.Table) -> pa.Table:
+        cell, masses = _Cell(stored, sampler.side), 0.0
+        for number in sampled:
+            before, after = (replied.filter(pc.equal(replied["sweep"], n)) for n in (number - 1, number))
+            totals, parent = exchange.answers(after, "totals", cell.shards), summaries[number]
+            in_parent = np.where(totals > 0, totals - model.parent_discount, sampler.unknown_mass(parent))
+            passed_on = (model.strength + discount * totals) / (model.parent_strength + parent.total)
+            seated = cell.customers - discount * sampler.seat(cell, number, before, summaries)
+            masses += (seated + passed_on[cell.restaurant] * in_parent[cell.dish]) / len(sampled)
+        askers, asked, steps = (unpack(cell.row[name]) for name in ("askers", "asked", "steps"))
+        wanted = masses.astype(np.float32)[np.cumsum(steps) % len(masses)]
+        return exchange.replies(cell.number, askers, asked, masses=wanted)
+
+    needed = [sweeps[number].replies.withColumn("sweep", F.lit(number)) for number in (sampled[0] - 1, *sampled)]
+    needed = [needed[0].drop("totals"), *needed[1:-1], needed[-1].drop("weights")]
+    replied = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), needed).groupBy("receiver")
+    return cells.groupBy("cell").cogroup(replied).applyInArrow(average, f"{ADDRESS}, masses ARRAY<FLOAT>")
