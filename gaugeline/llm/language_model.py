@@ -2,7 +2,8 @@
 
 Every word has a Chinese restaurant for the words that follow it. These context restaurants share one
 parent, which gets a customer for each of their tables. The parent's vocabulary is open: it has one
-table for each known word, and its remaining mass is the probability of an unknown word.
+table for each known word, and its remaining mass is shared evenly by the unknown words, of which
+there are taken to be one more than known ones.
 
 The seating is sampled by blocked Gibbs sweeps. Given one gamma variable per restaurant and a draw of
 the parent's word weights, the table counts of all (context, word) pairs are independent, so a sweep
@@ -344,7 +345,8 @@ def _predict(sampler: _Sampler, cells: DataFrame, sweeps: Sequence[_Totals]) ->
         for number in sampled:
             before, after = (replied.filter(pc.equal(replied["sweep"], n)) for n in (number - 1, number))
             totals, parent = exchange.answers(after, "totals", cell.shards), summaries[number]
-            in_parent = np.where(totals > 0, totals - model.parent_discount, sampler.unknown_mass(parent))
+            of_unknown_word = sampler.unknown_mass(parent) / (parent.distinct + 1)
+            in_parent = np.where(totals > 0, totals - model.parent_discount, of_unknown_word)
             passed_on = (model.strength + discount * totals) / (model.parent_strength + parent.total)
             seated = cell.customers - discount * sampler.seat(cell, number, before, summaries)
             masses += (seated + passed_on[cell.restaurant] * in_parent[cell.dish]) / len(sampled)

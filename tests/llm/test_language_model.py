@@ -61,7 +61,7 @@ def exact_predictions(texts, model, wanted):
         weight /= rising(model.parent_strength, 1, tables.total())
         evidence += weight
         for context, word in wanted:
-            unknown = model.parent_strength + model.parent_discount * len(by_word)
+            unknown = (model.parent_strength + model.parent_discount * len(by_word)) / (len(by_word) + 1)
             in_parent = by_word[word] - model.parent_discount if word in by_word else unknown
             in_parent /= model.parent_strength + tables.total()
             passed_on = model.strength + model.discount * by_context[context]
@@ -111,6 +111,13 @@ def test_odd_rows_score_alike_however_they_are_partitioned(spark):
     assert_same_rows(score_texts(docs.repartition(5), held_out, model), scores)
 
 
+def test_gibberish_perplexes_more_than_prose_and_a_quotation_less(spark):
+    held_out = [prose(300, 5), prose(300, 99), " ".join(f"x{number}" for number in range(300))]
+    docs = documents(spark, [*held_out, *(prose(300, seed) for seed in range(20))])
+    perplexity = dict(rows_of(score_texts(docs, F.col("doc_id") < 3, PitmanYor(**QUICK))["doc_id", "perplexity"]))
+    assert perplexity[0] < perplexity[1] < perplexity[2] / 10
+
+
 def test_without_training_rows_everything_is_unknown(spark):
     scores = score_texts(documents(spark, ["a b", None]), F.lit(True), PitmanYor(**QUICK))
     assert_same_rows(scores, [(0, True, 3, 0, 0, 0.0, 0.0, 1.0), (1, True, 1, 0, 0, 0.0, 0.0, 1.0)])
