@@ -56,9 +56,9 @@ def load_readings_table(
             storage.move_files(spark, f"{loads}/{number}/{label}", label_path(output, label))
 
     def load(batch: Batch) -> None:
-        done = max(map(int, filter(str.isdigit, storage.child_names(spark, loads))), default=-1)
+        done = storage.last_number(spark, loads) or 0
         finish_load(done)
-        stored = batch.rows.sparkSession.read.parquet(f"{loads}/{done}/runs") if done >= 0 else None
+        stored = batch.rows.sparkSession.read.parquet(f"{loads}/{done}/runs") if done else None
         fresh = delivery.flag_redelivered(batch.held_rows, stored).where("NOT is_redelivered")
         records = batch.hold(ingest.log_readings(fresh, "flag"))
         readings = records.where(usable).select(*position, *READING_FIELDS, utc_date("ts").alias("event_date"))

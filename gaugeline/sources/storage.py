@@ -29,6 +29,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def last_number(spark: SparkSession, path: str) -> int | None:
+    """The highest of a folder's entries that are named by a number."""
+    return max(map(int, filter(str.isdigit, child_names(spark, path))), default=None)
+
+
 def parquet_rows(spark: SparkSession, uri: str) -> int:
     """The number of rows in one Parquet file, from its footer."""
     jvm, (_, location) = spark._jvm, _resolve(spark, unquote(uri))

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gaugeline.functions.columns import Names
 from gaugeline.session import using_settings
@@ -135,18 +135,19 @@ def run_batches(
         Batch(spark.read.schema(stream.schema).parquet(), number, carried, is_last=True).run(handler)
         storage.rename(spark, begun, f"{ends}/{number}")
 
-    if storage.exists(spark, ends) and storage.exists(spark, f"{ends}/{_last_committed(spark, checkpoint)}-begun"):
-        end_after(_last_committed(spark, checkpoint))
+    def last_in(log: str) -> int | None:
+        return storage.last_number(spark, f"{checkpoint}/{log}")
+
+    if storage.exists(spark, ends) and storage.exists(spark, f"{ends}/{last_in('commits')}-begun"):
+        end_after(last_in("commits"))
     run_stream(spark, stream.writeStream.outputMode(mode).foreachBatch(handle), output, options)
-    last = _last_committed(spark, checkpoint) if end_of_input else None
-    if last is not None and not storage.exists(spark, f"{ends}/{last}"):
+    # A stream that was stopped in the middle of a batch will run it again, from the state before it.
+    if (last := last_in("commits")) is None or last != last_in("offsets"):
+        return
+    if end_of_input and not storage.exists(spark, f"{ends}/{last}"):
         end_after(last)
     carried.expire(spark)
 
 
-def _last_committed(spark: SparkSession, checkpoint: str) -> int | None:
-    return max(map(int, filter(str.isdigit, storage.child_names(spark, f"{checkpoint}/commits"))), default=None)
-
-
 def _read_through(df: DataFrame) -> None:
     df.select().write.format("noop").mode("append").save()

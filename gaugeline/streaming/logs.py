@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import Names
 from gaugeline.operators import delivery
 from gaugeline.operators.rolling import count_scan
+from gaugeline.plans.sizing import rows_up_to
 from gaugeline.sources.topics import Topic
 from gaugeline.streaming.batches import Batch
 from gaugeline.streaming.ordered import continue_scan
@@ -28,6 +29,8 @@ def publish(batch: Batch, topic: Topic, order: Names, partition: int = 0) -> Non
     """
     if topic.servers:
         batch.also(lambda: topic.send(batch.rows))
-    else:
-        numbered = continue_scan(batch, count_scan(None, order, "_published"))
+        return
+    numbered = continue_scan(batch, count_scan(None, order, "_published"))
+    # An empty file would still wake the log's subscribers, and this job may be one of them.
+    if rows_up_to(batch.held_rows, 1):
         batch.append(topic.as_records(numbered, partition, F.col("_published") - 1), topic.partition_folder(partition))

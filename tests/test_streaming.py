@@ -136,6 +136,19 @@ def test_a_run_removes_the_superseded_state_that_it_wrote_and_no_other(spark, tm
     assert [folder.name for folder in state_folders(output)] == ["0", "3"]
 
 
+def test_a_stop_in_the_middle_of_a_batch_keeps_the_state_for_its_second_run(spark, tmp_path, output, monkeypatch):
+    def stopped_before_the_commit(*arguments):
+        runner.run_stream(*arguments)
+        Path(output, "_checkpoint", "commits", "1").unlink()
+
+    topic = topic_of(tmp_path / "log", records(b"a"), records(b"b", first=1))
+    with monkeypatch.context() as patch:
+        patch.setattr(batches, "run_stream", stopped_before_the_commit)
+        topics.pair_records(spark, topic, output)
+    topics.pair_records(spark, topic, output)
+    assert_same_rows(spark.read.parquet(output).select("pair_no"), [(1,)])
+
+
 def test_a_batch_saves_only_the_words_that_it_brought(spark, tmp_path, output):
     lines = [[(1, at(0), " ".join(f"w{number}" for number in range(5000)))], [(2, at(0), "w7")], [(3, at(0), "w7 w8")]]
     feeds.count_words_live(spark, Lines(land(tmp_path / "in", "text_lines", *lines), files_per_batch=1), output)
