@@ -198,7 +198,7 @@ class _Page(HTMLParser):
         if tag in _VOID or tag in _IGNORED:
             return
         outer = self._open[-1]
-        words, block = _naming_words(attrs), outer.block
+        words, block = _naming_words(tag, attrs), outer.block
         if tag in _BLOCKS:
             block = _Element(tag, outer.block, tag in _CONTENT or not words.isdisjoint(_CONTENT_WORDS))
             self.elements.append(block)
@@ -242,11 +242,13 @@ def _mended(html: str) -> str:
     return re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html.replace("<![", "<! ["))
 
 
-def _naming_words(attributes: list[tuple[str, str | None]]) -> set[str]:
+def _naming_words(tag: str, attributes: list[tuple[str, str | None]]) -> set[str]:
+    """The words that say what an element is for. A heading's id merely repeats its text."""
+    telling = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
     return {
         word.lower()
         for attribute, names in attributes
-        if names and attribute in ("class", "id", "role")
+        if names and attribute in telling
         for name in names.split()
         if not name.startswith(_LAYOUT_PREFIXES)
         for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)

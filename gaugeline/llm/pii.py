@@ -77,14 +77,17 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     return rows.select(*(column for name, column in given.items() if name.lower() != "spans"), "spans")
 
 
-def redact_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
+def redact_personal_data(docs: DataFrame, model: SpanModel, text: str = "text", length: str = "n_chars") -> DataFrame:
     """``docs`` with each span of :func:`find_personal_data` replaced by a mark such as ``[EMAIL]``.
 
     Overlapping spans become one mark, named after the first. Texts without spans, null included, stay as they are.
+    If there is a column ``length``, it is brought up to date for the texts that change.
     """
     rows, given = _searched(docs, model, text)
-    redacted = F.when(F.size("spans") > 0, _redacted(F.col("text"), F.col("spans"))).otherwise(given[text])
-    return rows.select(*(given | {text: redacted.alias(text)}).values())
+    rows = with_computed(rows, redacted=F.when(F.size("spans") > 0, _redacted(F.col("text"), F.col("spans"))))
+    changes = {text: F.col("redacted"), length: F.length("redacted")}
+    given |= {name: F.coalesce(value, given[name]).alias(name) for name, value in changes.items() if name in given}
+    return rows.select(*given.values())
 
 
 def _searched(docs: DataFrame, model: SpanModel, text: str) -> tuple[DataFrame, dict[str, Column]]:

@@ -24,7 +24,7 @@ LINKS = "".join(f'<li><a href="/{number}">Another story, number {number}, to rea
         ('<title>no</title><script>a="</p>"</script><style>p{}</style><p title="a>b">yes', "yes"),
         (f"<div><ul>{LINKS}</ul></div><div><p>{FIRST}</div>", FIRST),
         (f"<div><p>{FIRST}<p>{FIRST}</div><div><p>{SECOND}</div><div>Go up</div>", f"{FIRST} {FIRST} {SECOND}"),
-        (f"<h1>Title</h1><div><div><p>{FIRST}<p>{SECOND}</div></div>", f"Title {FIRST} {SECOND}"),
+        (f"<h1 id=social-life>Title</h1><div><div><p>{FIRST}<p>{SECOND}</div></div>", f"Title {FIRST} {SECOND}"),
         (f"<table><tr><td><ul>{LINKS}</ul><td>{FIRST}<br>{SECOND}</table>", f"{FIRST} {SECOND}"),
         (f'<article><p>Short.</article><div id="readerComments"><article><p>{CHATTER}</article></div>', "Short."),
         (f'<div class="page has-sidebar"><p>{FIRST}<div class="sidebar">{CHATTER}</div></div>', FIRST),

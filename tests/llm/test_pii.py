@@ -82,6 +82,11 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
     assert redact_personal_data(docs.limit(0), model).isEmpty()
 
 
+def test_only_changed_texts_get_a_new_length(spark, model):
+    docs = documents(spark, ["to jo@example.com", "clean", None]).selectExpr("text", "99L AS n_chars")
+    assert_same_rows(redact_personal_data(docs, model), [("to [EMAIL]", 10), ("clean", 99), (None, 99)])
+
+
 def test_very_long_and_very_crowded_texts(spark, model):
     runs = ["1 " * 200_000, "a" * 400_000 + "@", "9" * 400_000, "x at y " * 30_000, prose(100_000, 1)]
     texts = [*runs, "é a@b.co " * 20_000, "a@" + "b." * 100_000 + "c"]
