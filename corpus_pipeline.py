@@ -34,9 +34,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and bring ``n_chars`` up to date. Every row stays; a null text has null length."""
-    redacted = redact_personal_data(docs, SpanModel.fit(generated_examples(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by marks and mend ``n_chars``. Every row stays, and those without any stay as they are."""
+    return redact_personal_data(docs, SpanModel.fit(generated_examples(spark)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
