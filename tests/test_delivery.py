@@ -46,11 +46,18 @@ def test_gaps_and_audit_agree_with_the_offsets(spark, any_layout):
 
 
 def test_stored_records_are_not_taken_again(spark, any_layout):
-    stored = log_of(spark, {0: [0, 1, 2, 90], 1: [5], 64: [1]})
-    unseen = delivery.not_yet_stored(log_of(spark, {0: [2, 3, 3], 1: [2], 64: [1, 7]}), stored)
+    stored = delivery.offset_runs(log_of(spark, {0: [0, 1, 2, 90], 1: [5], 64: [1]}))
+    flagged = delivery.flag_redelivered(log_of(spark, {0: [2, 3, 3], 1: [2], 64: [1, 7]}), stored)
+    unseen = flagged.where("NOT is_redelivered")
     assert_same_rows(unseen.select("partition_id", "log_offset"), [(0, 3), (1, 2), (64, 7)])
 
 
+def test_runs_of_offsets_merge_across_blocks_and_increments(spark, any_layout):
+    earlier = delivery.offset_runs(log_of(spark, {0: [*range(-5, 200), *range(201, 300), 500], 1: [LONG_MAX]}))
+    runs = delivery.offset_runs(log_of(spark, {0: [-5, 7, 200, 301, 499], 1: [0]}), earlier).drop("topic")
+    assert_same_rows(runs, [(0, -5, 299), (0, 301, 301), (0, 499, 500), (1, 0, 0), (1, LONG_MAX, LONG_MAX)])
+
+
 def test_the_latest_commit_stands_even_after_a_reset(spark, any_layout):
     history = [
         ("g", "t", 0, 9, at(1)),
