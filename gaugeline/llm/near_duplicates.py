@@ -42,6 +42,8 @@ _TOKEN_BYTES = 2
 _HASHED_AT_ONCE = 512
 _CLEAR_MARGIN = 3
 _MAX_BITMAP_BITS = 1 << 17
+# For joins of exploded ids with sketches or texts: both sides grow with the corpus, and no estimate bounds either.
+_NO_BROADCAST = "merge"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -337,7 +339,7 @@ def _compare(groups: DataFrame, sets: DataFrame, paths: ChosenPaths, spanning: b
                 found.append(np.fromiter(((group, *sorted((a.id, b.id))) for a, b in pairs), (np.int64, 3)))
             yield pa.record_batch(list(np.concatenate(found).T.copy()), names=["group", "a", "b"])
 
-    members = groups.select("group", "branch", F.explode("ids").alias("id")).join(sets, "id")
+    members = groups.select("group", "branch", F.explode("ids").alias("id")).hint(_NO_BROADCAST).join(sets, "id")
     tokens = F.when(F.col("branch").isNotNull(), F.col("tokens")).otherwise(F.lit(b"")).alias("tokens")
     gathered = F.collect_list(F.struct("n_shingles", "id", "component", tokens, "bitmap")).alias("members")
     return members.groupBy("group", "branch").agg(gathered).mapInArrow(compare, "group BIGINT, a BIGINT, b BIGINT")
@@ -362,6 +364,6 @@ def _confirm(pairs: DataFrame, docs: DataFrame, paths: ChosenPaths) -> DataFrame
 
     texts = docs.select(F.col("doc_id").alias("id"), text_or_empty("text").cast("binary").alias("text"))
     ends = pairs.withColumn("id", F.explode(F.array("a", "b")))
-    ends = ends.join(thinned_to(texts, "id", ends.select("id")), "id")
+    ends = ends.hint(_NO_BROADCAST).join(thinned_to(texts, "id", ends.select("id")), "id")
     sides = [F.collect_set(F.when(F.col("id") == F.col(end), F.col("text"))).alias(f"of_{end}") for end in "ab"]
     return materialize(ends.groupBy("a", "b").agg(*sides).mapInArrow(judge, "a BIGINT, b BIGINT, linked BOOLEAN"))
