@@ -5,6 +5,7 @@ language by the Jensen-Shannon distance. The references are learnt from the corp
 that combine before the shuffle. Each document is then judged within its own row.
 """
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,15 +16,14 @@ from gaugeline.plans.lookups import attach
 from gaugeline.plans.sizing import materialize
 
 # Character classes; whatever fits none is a symbol. Digits count as prose, where figures are no fault.
-_PROSE = r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}\p{N}]"
+_PROSE = r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}\p{N}]"
 _RARER_CLASSES = {
     "capital": r"[\p{Lu}\p{Lt}]",
     "punctuation": r"""[.,;:?'"()¿。，、；：？\p{Pd}\p{Pi}\p{Pf}]""",
 }
 _N_CLASSES = len(_RARER_CLASSES) + 2
 _BASE_SYMBOLS = "[#*$%&|<>]"
-# Every word, captured only if it is all small or caseless letters.
-_PLAIN_OR_OTHER_WORD = r"([a-z\p{Ll}\p{Lo}\p{M}]++)(?!\S)|\S+"
+_PLAIN_WORD = r"\A[\p{Ll}\p{Lo}\p{M}]+\z"
 _REPEAT_WINDOW = 5
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -90,11 +90,11 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     characters = by_language.agg(F.count("*").alias("n_docs"), F.array(*medians).alias("per_mille"))
     characters = characters.where(F.col("n_docs") >= rules.min_reference_docs)
 
-    words = texts.where(F.col("lang").isNotNull()).select(
-        "lang", F.explode_outer(F.regexp_extract_all("text", F.lit(_PLAIN_OR_OTHER_WORD))).alias("word")
-    )
-    counts = words.groupBy("lang", "word").agg(F.count("word").alias("n"))
-    is_plain = F.coalesce(F.col("word") != "", F.lit(False))
+    words, word = texts.dropna().select("lang", F.explode(_pieces(F.col("text"))).alias("word")), F.col("word")
+    # Common words are all small or caseless letters. Those that plainly are not get one count before the shuffle.
+    may_be_plain = (word >= "a") & ~word.endswith(".") & ~word.endswith(",")
+    counts = words.where(word != "").groupBy("lang", F.when(may_be_plain, word).otherwise("").alias("word"))
+    counts, is_plain = counts.agg(F.count("*").alias("n")), word.rlike(_PLAIN_WORD)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(is_plain.desc(), F.desc("n"), "word"))
     commonest = counts.withColumn("place", place).where(F.col("place") <= rules.n_common_words).groupBy("lang")
     top = commonest.agg(F.sort_array(F.collect_list(F.when(is_plain, F.struct("place", "word", "n")))).alias("top"))
@@ -122,12 +122,12 @@ def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None)
     if references is None:
         references = materialize(language_references(docs, rules))
     rows = attach(docs, references, "lang", "left")
-    text, words, n_words = text_or_empty("text"), F.col("words"), F.col("n_words")
-    split = with_computed(rows, words=F.regexp_extract_all(text, F.lit(WORD), 0), rare=_rare_characters(text))
+    text, words, n_words = F.col("whole"), F.col("words"), F.col("n_words")
+    split = with_computed(with_computed(rows, whole=text_or_empty("text")), pieces=_pieces(text))
     measured = with_computed(
-        split,
+        with_computed(split, words=F.array_remove("pieces", ""), rare=_rare_characters(text)),
         n_words=F.size(words).cast("long"),
-        word_chars=F.length(F.array_join(words, "")).cast("long"),
+        word_chars=(F.length(text) - (F.size("pieces") - 1)).cast("long"),
         n_symbols=F.regexp_count("rare", F.lit(_BASE_SYMBOLS)).cast("long"),
         n_dup_lines=_duplicate_lines(text).cast("long"),
         n_repeat_words=_repeated_words(words).cast("long"),
@@ -149,9 +149,16 @@ def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None)
     return measured.withColumns({"char_distance": char_distance, "word_distance": word_distance, **verdicts})
 
 
+def _pieces(text: Column) -> Column:
+    """What lies between ASCII white space, empty pieces too. Splitting at one character needs no pattern matching."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.split(text, " ")
+
+
 def _rare_characters(text: Column) -> Column:
-    """The text without its prose characters, which makes every further count cheap."""
-    return F.regexp_replace(text, f"{_PROSE}+", "")
+    """The text without its prose characters, which makes further counts cheap. Listed letters match quickest."""
+    return F.regexp_replace(F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", ""), f"{_PROSE}+", "")
 
 
 def _char_counts(text: Column, rare: Column) -> Column:
@@ -163,38 +170,70 @@ def _char_counts(text: Column, rare: Column) -> Column:
 
 
 def _common_word_counts(words: Column, common: Column) -> Column:
-    def counts(found: Column) -> Column:
-        return F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
+    def counts(own: Column) -> Column:
+        return F.transform(common, lambda word: F.size(own) - F.size(F.array_remove(own, word)))
 
-    return _with_rest(let(F.filter(words, lambda word: F.array_contains(common, word)), counts), F.size(words))
+    def found(longest: Column) -> Column:
+        return F.filter(words, lambda word: (F.octet_length(word) <= longest) & F.array_contains(common, word))
+
+    return _with_rest(let(let(F.array_max(F.transform(common, F.octet_length)), found), counts), F.size(words))
 
 
 def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept)))
+    def count(lines: Column) -> Column:
+        with_words = F.filter(lines, lambda line: line.rlike(WORD))
+        return F.when(_n_repeats(lines) > 0, let(with_words, _n_repeats)).otherwise(0)
 
+    return let(F.split(text, "\n"), count)
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together. Most texts have none, which a hash set shows more cheaply."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1)["words"] == own["words"]) | (F.get(ordered, at + 1)["words"] == own["words"])
+def _repeated_words(words: Column) -> Column:
+    """Most texts have no two windows with the same hash. In the others, those windows are compared word by word."""
+    n_windows = F.size(words) - _REPEAT_WINDOW + 1
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def confirmed(starts: Column) -> Column:
+        windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, _REPEAT_WINDOW), " "))
+        return _with_twins(windows, starts)
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, at: start - F.get(starts, at - 1))
         return _sum(F.transform(gaps, lambda gap: F.least(gap, F.lit(_REPEAT_WINDOW))))
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("start")))
-        repeated = let(let(F.sort_array(numbered), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated)
+    def count(hashes: Column) -> Column:
+        suspects = _with_twins(hashes, F.sequence(F.lit(1), n_windows))
+        return F.when(_n_repeats(hashes) > 0, let(let(suspects, confirmed), covered))
+
+    return F.coalesce(F.when(n_windows > 1, let(F.slice(_five_word_hashes(words), 1, n_windows), count)), F.lit(0))
+
+
+def _five_word_hashes(words: Column) -> Column:
+    """A hash of the words from each place on, built from two and then four of them."""
+
+    def extended(first: Column, second: Column, by: int) -> Column:
+        following = F.slice(second, by + 1, F.size(words))
+        return F.zip_with(first, following, lambda own, later: own.bitwiseXOR(F.shiftleft(later, 7 * by)))
+
+    def from_singles(ones: Column) -> Column:
+        return extended(let(extended(ones, ones, 1), lambda twos: extended(twos, twos, 2)), ones, 4)
+
+    return let(F.transform(words, lambda word: F.xxhash64(word)), from_singles)
+
+
+def _with_twins(keys: Column, starts: Column) -> Column:
+    """The sorted ``starts`` whose key occurs more than once."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            return (F.get(ordered, at - 1)["key"] == own["key"]) | (F.get(ordered, at + 1)["key"] == own["key"])
+
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
+
+    keyed = F.zip_with(keys, starts, lambda key, start: F.struct(key.alias("key"), start.alias("start")))
+    return let(F.sort_array(keyed), twins)
+
 
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.array_join(F.slice(words, start, _REPEAT_WINDOW), " "))
-    return F.coalesce(F.when(F.size(words) > _REPEAT_WINDOW, let(windows, count)), F.lit(0))
+def _n_repeats(values: Column) -> Column:
+    return F.size(values) - F.size(F.array_distinct(values))
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
