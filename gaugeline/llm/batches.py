@@ -53,6 +53,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = SLICE_
         cuts = np.unique(np.searchsorted(ends, np.arange(parts + 1) * ends[-1] // parts, side="right"))
         for start, stop in zip(cuts, cuts[1:]):
             yield batch.slice(start, stop - start)
+            # Workers outlive their tasks, and Arrow would otherwise keep its peak for as long.
+            pa.default_memory_pool().release_unused()
 
 
 def once_per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:

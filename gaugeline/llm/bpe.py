@@ -10,16 +10,17 @@ import heapq
 import json
 import re
 from array import array
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugeline.functions.columns import ColumnOrName, Names, as_column
-from gaugeline.llm.batches import Words, lists, map_texts, offsets_of, once_per_worker, ranges, strings
+from gaugeline.llm.batches import Words, lists, map_texts, once_per_worker, strings
 from gaugeline.llm.expressions import constant
 from gaugeline.llm.vocabularies import read_vocabulary
 
@@ -27,6 +28,7 @@ Merges = Mapping[tuple[int, int], tuple[int, int]]
 
 _BORDER, _MERGED = -1, -2
 _REMEMBERED_WORDS = 400_000
+_NEW_AT_ONCE = 30_000
 
 
 def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", keep: Names = "doc_id") -> DataFrame:
@@ -58,8 +60,8 @@ def decode(ids: ColumnOrName, tokenizer_path: str, readable: bool = False) -> Co
     return F.array_join(spelled, " ")
 
 
-def merge_pairs(words: Iterable[Sequence[int]], merges: Merges) -> list[bytes]:
-    """The ids of each word, as packed 32-bit integers. ``merges`` maps a pair to its rank and merged symbol."""
+def merge_pairs(words: Iterable[Sequence[int]], merges: Merges) -> pa.ListArray:
+    """The ids of each word. ``merges`` maps a pair to its rank and merged symbol."""
     symbols = [_BORDER]
     for word in words:
         symbols += word
@@ -92,8 +94,31 @@ def merge_pairs(words: Iterable[Sequence[int]], merges: Merges) -> list[bytes]:
 
     left = np.array(symbols, np.int32)
     left = left[left != _MERGED]
-    borders, packed = (np.flatnonzero(left == _BORDER) * left.itemsize).tolist(), left.tobytes()
-    return [packed[start + left.itemsize : stop] for start, stop in zip(borders, borders[1:])]
+    borders = np.flatnonzero(left == _BORDER)
+    return lists(borders - np.arange(len(borders)), left[left != _BORDER])
+
+
+class _Remembered:
+    """The ids of the first strings that were encoded, which tend to be the frequent ones.
+
+    They are held in Arrow arrays, in a fraction of the memory that a dictionary would take.
+    """
+
+    def __init__(self):
+        self.keys, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def joined(self, words: Words, encode_new: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
+        """For each text, the ids of all its words in a row."""
+        distinct = words.distinct.cast(pa.string())
+        places = pc.index_in(distinct, self.keys).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self.keys) + np.arange(len(new))
+        learnt = (encode_new(strings(new.slice(at, _NEW_AT_ONCE))) for at in range(0, len(new), _NEW_AT_ONCE))
+        ids = pa.concat_arrays([self.ids, *learnt])
+        if len(self.keys) < _REMEMBERED_WORDS:
+            self.keys, self.ids = pa.concat_arrays([self.keys, new]), ids
+        of_each_word = ids.take(places[words.codes])
+        return lists(of_each_word.offsets.to_numpy()[words.offsets], of_each_word.values)
 
 
 class WordEncoder:
@@ -113,43 +138,34 @@ class WordEncoder:
         self.special = {added["content"]: added["id"] for added in parsed["added_tokens"]}
         spellings = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)"
         self.around_special = re.compile(f"({spellings})").split
-        self.known: dict[str, bytes] = {}
-        self.known_parts: dict[str | int, bytes] = {}
+        self.words, self.parts = _Remembered(), _Remembered()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words = Words.of(texts)
-        distinct = strings(words.distinct)
-        # Frequent words tend to come early, so it is the latest that are forgotten.
-        for memory in (self.known, self.known_parts):
-            while len(memory) > _REMEMBERED_WORDS:
-                memory.popitem()
-        self._learn([word for word in distinct if word not in self.known])
-        packed = [self.known[word] for word in distinct]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
-        lengths = sizes[words.codes]
-        return lists(offsets_of(lengths)[words.offsets], ids[ranges(offsets_of(sizes)[words.codes], lengths)])
-
-    def _learn(self, words: list[str]) -> None:
+        return self.words.joined(Words.of(texts), self._encode_words)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
         """Words that differ only in case or punctuation have parts in common, which are merged once."""
-        parts = [self._parts(word) for word in words]
-        new = list({part for own in parts for part in own if part not in self.known_parts})
-        self.known_parts.update(zip(new, merge_pairs(map(self._symbols, new), self.merges)))
-        self.known.update(zip(words, (b"".join(map(self.known_parts.__getitem__, own)) for own in parts)))
+        parts = pa.array(map(self._parts_of, words), pa.list_(pa.string()))
+        encoded = parts.values.dictionary_encode()
+        of_each_word = Words(encoded.dictionary, encoded.indices.to_numpy(), parts.offsets.to_numpy())
+        return self.parts.joined(of_each_word, self._encode_parts)
+
+    def _encode_parts(self, parts: list[str]) -> pa.ListArray:
+        return merge_pairs(map(self._symbols, parts), self.merges)
 
-    def _parts(self, word: str) -> list[str | int]:
-        """The stretches of ``word`` that are merged on their own, and the ids of special tokens between them."""
+    def _parts_of(self, word: str) -> list[str]:
+        """The stretches of ``word`` that are merged on their own. A leading space marks a special token."""
         parts = []
         for stretch in self.around_special(word):
             if stretch in self.special:
-                parts.append(self.special[stretch])
+                parts.append(f" {stretch}")
             else:
                 parts += [part for part, _ in self.split(self.normalize(stretch))]
         return parts
 
-    def _symbols(self, part: str | int) -> list[int]:
-        if isinstance(part, int):
-            return [part]
+    def _symbols(self, part: str) -> list[int]:
+        if part[0] == " ":
+            return [self.special[part[1:]]]
         return [*map(self.ids.__getitem__, part[:-1]), self.ids[part[-1] + self.word_end]]
 
 

@@ -50,7 +50,7 @@ def test_every_row_is_counted_without_a_shuffle(spark):
 def test_merges_go_by_rank_and_from_the_left():
     merges = {(1, 1): (0, 5), (2, 1): (2, 6), (5, 1): (1, 7), (5, 5): (3, 8)}
     merged = bpe.merge_pairs([[1, 1, 1], [2, 1, 1], [1] * 4, [], [2], [1, 2, 1]], merges)
-    assert [list(memoryview(ids).cast("i")) for ids in merged] == [[7], [2, 5], [8], [], [2], [1, 6]]
+    assert merged.to_pylist() == [[7], [2, 5], [8], [], [2], [1, 6]]
 
 
 def test_encoding_and_decoding_equal_the_librarys(spark):
