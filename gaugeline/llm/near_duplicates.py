@@ -6,8 +6,9 @@ probability equal to their Jaccard similarity. Nodes are split until they are sm
 compared exhaustively. Independent trees are added until the chance of missing a link is low enough.
 
 - Documents with equal sets enter the trees once.
-- Large nodes are split by shuffles. A node that fits into a task is split further there, for as long
-  as that saves comparisons and its members are not yet connected.
+- A node is split, to any depth, for as long as a sample of its members shows that this saves
+  comparisons. So documents that merely share a passage part ways. Large nodes are split by
+  shuffles, and those that fit into a task are split further there.
 - A node compares parity bitmaps, whose difference is a lower bound for that of the sets. The pairs
   that pass are confirmed on their full sets of words.
 - Only connections matter, so a node first proposes a spanning forest rather than all its pairs. The
@@ -16,13 +17,9 @@ compared exhaustively. Independent trees are added until the chance of missing a
   their main component are then compared with all the others.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations, product
-from typing import NamedTuple
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -33,69 +30,19 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import Words, lists, map_texts
 from gaugeline.llm.bloom_cascade import thinned_to
+from gaugeline.llm.chosen_paths import SAMPLED_MEMBERS, TOKEN, ChosenPaths, Subtree, splitting_pays
 from gaugeline.llm.components import connected_components
 from gaugeline.llm.expressions import text_or_empty
 from gaugeline.plans.lookups import attach
-from gaugeline.plans.sizing import materialize
+from gaugeline.plans.sizing import materialize, spread_by
 
-_TOKEN_BYTES = 2
 _HASHED_AT_ONCE = 512
-_CLEAR_MARGIN = 3
 _MAX_BITMAP_BITS = 1 << 17
 # For joins of exploded ids with sketches or texts: both sides grow with the corpus, and no estimate bounds either.
 _NO_BROADCAST = "merge"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-@dataclass(frozen=True)
-class ChosenPaths:
-    """Link documents whose sets of ``shingle_words``-word shingles share ``percent`` of their union or more.
-
-    A link just at the threshold is missed with a probability of at most ``miss_rate``, and closer
-    ones far more rarely. The other settings change only the work: a task takes nodes of up to
-    ``task_size`` documents, and compares those of up to ``leaf_size`` without splitting them.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
-    miss_rate: float = 1e-6
-    depth: int = 4
-    leaf_size: int = 256
-    task_size: int = 4096
-    seed: int = 1
-
-    def __post_init__(self):
-        if not (0 < self.percent <= 100 and 0 < self.miss_rate < 1):
-            raise ValueError("need 0 < percent <= 100 and 0 < miss_rate < 1")
-        if min(self.shingle_words, self.depth, self.leaf_size, self.task_size) < 1:
-            raise ValueError("shingle_words, depth, leaf_size and task_size must be positive")
-
-    @property
-    def fan_out(self) -> int:
-        """Enough children for a linked pair to share more than one on average."""
-        return 100 // self.percent + 1
-
-    @property
-    def n_trees(self) -> int:
-        parted = 0.0
-        for _ in range(self.depth):
-            parted = (1 - self.percent / 100 * (1 - parted)) ** self.fan_out
-        return math.ceil(math.log(self.miss_rate, parted)) if parted else 1
-
-    @property
-    def n_roots(self) -> int:
-        """The branches at the top of all trees."""
-        return self.n_trees * self.fan_out
-
-    @property
-    def n_branches(self) -> int:
-        """All branches. They are numbered level by level, and each has its own hash function."""
-        return sum(self.n_roots * self.fan_out**level for level in range(self.depth))
-
-    def first_child(self, branch: int | Column) -> int | Column:
-        return self.n_roots + branch * self.fan_out
-
-
 def near_duplicate_groups(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
     """For every row of ``docs`` (integer ``doc_id``, ``text``): ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -148,7 +95,7 @@ def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
 
 def _profiles(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Each set's size, fingerprint and parity bitmap, and its minwise tokens: whole at the roots, short below."""
-    n_roots, n_branches = paths.n_roots, paths.n_branches
+    n_roots, n_branches = paths.n_roots, paths.n_roots + paths.n_tokens
     permutations = np.random.default_rng(paths.seed).integers(1 << 63, size=(n_branches, 1), dtype=np.uint64) * 2 + 1
 
     def profile(texts: pa.Array) -> list[pa.Array]:
@@ -161,7 +108,7 @@ def _profiles(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
             pa.array(map(len, sets), pa.int64()),
             pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
             lists(np.arange(len(sets) + 1) * n_roots, minima[:, :n_roots].ravel().view(np.int64)),
-            pa.array(map(bytes, (minima[:, n_roots:] >> 16).astype(f"u{_TOKEN_BYTES}")), pa.binary()),
+            pa.array(map(bytes, (minima[:, n_roots:] >> 16).astype(TOKEN)), pa.binary()),
             pa.array(map(_parity_bitmap, sets), pa.binary()),
         ]
 
@@ -192,27 +139,55 @@ def _parity_bitmap(shingles: np.ndarray) -> bytes:
 
 def _grow_trees(sets: DataFrame, paths: ChosenPaths) -> tuple[DataFrame, DataFrame | None]:
     """The nodes that fit into a task (``ids``, ``branch``), and any others' members (``node``, ``id``, ``size``)."""
-    roots = sets.select("id", F.posexplode("roots").alias("branch", "token"))
-    members, settled = roots.select("id", "branch", F.xxhash64("branch", "token").alias("node")), []
-    for level in range(1, paths.depth + 1):
+    roots, tokens = sets.select("id", F.posexplode("roots").alias("branch", "token")), sets.select("id", "tokens")
+    members = roots.select("id", F.col("branch").cast("long"), F.xxhash64("branch", "token").alias("node"))
+    settled, crowded = [], []
+    while True:
         sizes = members.groupBy("node").agg(F.count("*").alias("size"))
         large = materialize(sizes.where(F.col("size") > paths.task_size))
         if large.isEmpty():
             settled.append(members)
-            crowded = None
             break
-        sized = attach(members, large, "node", "left")
-        settled.append(sized.where(F.col("size").isNull()).drop("size"))
-        crowded = sized.where(F.col("size").isNotNull())
-        if level < paths.depth:
-            first_child = paths.first_child(F.col("branch"))
-            children = F.explode(F.sequence(first_child, first_child + paths.fan_out - 1))
-            token = F.col("tokens").substr((F.col("branch") - paths.n_roots) * _TOKEN_BYTES + 1, F.lit(_TOKEN_BYTES))
-            branched = crowded.join(sets.select("id", "tokens"), "id").withColumn("branch", children)
-            members = materialize(branched.select("id", "branch", F.xxhash64("node", "branch", token).alias("node")))
+        large = materialize(_worth_splitting(attach(members, large, "node"), tokens, paths))
+        any_splits, all_split = large.agg(F.some("splits"), F.every("splits")).first()
+        judged = attach(members, large, "node", "left")
+        settled.append(judged.where(F.col("size").isNull()).select(*members.columns))
+        if not all_split:
+            crowded.append(judged.where(~F.col("splits")).select("node", "id", "size"))
+        if not any_splits:
+            break
+        members = materialize(_passed_down(judged.where("splits"), tokens, paths))
     nodes = reduce(DataFrame.unionByName, settled).groupBy("node", "branch").agg(_sorted_ids()).where(F.size("ids") > 1)
     # A leaf needs no branch, so the equal leaves of different trees are compared only once.
-    return nodes.select("ids", F.when(F.size("ids") > paths.leaf_size, F.col("branch")).alias("branch")), crowded
+    nodes = nodes.select("ids", F.when(F.size("ids") > paths.leaf_size, F.col("branch")).alias("branch"))
+    return nodes, reduce(DataFrame.unionByName, crowded) if crowded else None
+
+
+def _worth_splitting(members: DataFrame, tokens: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """Each ``node`` with its ``size`` and whether it ``splits``, from a small sample for each task that it would fill."""
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            saved = (paths.saved_by_splitting(sample.as_py()) for sample in batch["sample"])
+            yield batch.select(["node", "size"]).append_column("saved", pa.array(saved, pa.float64()))
+
+    drawn = members.withColumn("draw", F.pmod(F.xxhash64("node", "id"), "size"))
+    drawn = drawn.where(F.col("draw") < SAMPLED_MEMBERS * F.ceil(F.col("size") / paths.task_size))
+    drawn = drawn.hint(_NO_BROADCAST).join(thinned_to(tokens, "id", drawn.select("id")), "id")
+    sample = F.sort_array(F.collect_list(F.struct("draw", "tokens")))["tokens"].alias("sample")
+    samples = drawn.groupBy("node", "size", F.floor(F.col("draw") / SAMPLED_MEMBERS).alias("number")).agg(sample)
+    estimates = samples.mapInArrow(estimate, "node BIGINT, size BIGINT, saved DOUBLE").groupBy("node", "size")
+    return estimates.agg(splitting_pays(F.col("size"), F.avg("saved"), paths.task_size).alias("splits"))
+
+
+def _passed_down(members: DataFrame, tokens: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """The members of the nodes one level further down."""
+    first_child, width = paths.first_child(F.col("branch")), F.lit(TOKEN.itemsize)
+    children = F.explode(F.sequence(first_child, first_child + paths.fan_out - 1))
+    token = F.col("tokens").substr(paths.token_of(F.col("branch")) * width + 1, width)
+    branched = members.hint(_NO_BROADCAST).join(thinned_to(tokens, "id", members.select("id").distinct()), "id")
+    node = F.xxhash64("node", "branch", token).alias("node")
+    return branched.withColumn("branch", children).select("id", "branch", node)
 
 
 def _blocks(crowded: DataFrame, paths: ChosenPaths, *within: str) -> DataFrame:
@@ -229,7 +204,7 @@ def _tiles(crowded: DataFrame, paths: ChosenPaths) -> DataFrame:
     parts = {"is_main": is_main, "size": F.when(is_main, n_main).otherwise(F.col("size") - n_main)}
     blocks = materialize(_blocks(attach(crowded, main, "node").withColumns(parts), paths, "is_main"))
     outside = blocks.where(~F.col("is_main")).select("node", F.col("block").alias("own"), F.col("ids").alias("own_ids"))
-    tiles = outside.join(blocks, "node").where(F.col("is_main") | (F.col("own") <= F.col("block")))
+    tiles = attach(blocks, outside, "node").where(F.col("is_main") | (F.col("own") <= F.col("block")))
     return tiles.select(F.array_union("own_ids", "ids").alias("ids")).withColumn("group", F.xxhash64("ids")).distinct()
 
 
@@ -241,91 +216,6 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-class _Member(NamedTuple):
-    n_shingles: int
-    id: int
-    component: int
-    tokens: bytes
-    width: int
-    bitmap: int
-
-    def may_link(self, other: "_Member", percent: int) -> bool:
-        """False only if the sizes or the bitmaps prove that the two sets differ too much."""
-        small, large = (self, other) if self.n_shingles < other.n_shingles else (other, self)
-        if 100 * small.n_shingles < percent * large.n_shingles:
-            return False
-        width, bitmap = large.width, large.bitmap
-        while width > small.width:
-            width //= 2
-            bitmap = bitmap >> width ^ bitmap & (1 << width) - 1
-        differing = (bitmap ^ small.bitmap).bit_count()
-        return differing * (100 + percent) <= (100 - percent) * (small.n_shingles + large.n_shingles)
-
-
-class _Subtree:
-    """Proposes pairs among a node's members that are not yet connected: all, or with ``spanning`` a forest of them."""
-
-    def __init__(self, paths: ChosenPaths, spanning: bool):
-        self.paths, self.spanning = paths, spanning
-        self.merged_into: dict[int, int] = {}
-
-    def pairs(self, members: Sequence[_Member], branch: int | None) -> Iterator[tuple[_Member, _Member]]:
-        if len(parts := self._parts(members)) < 2:
-            return
-        if children := self._children(members, branch):
-            for child in children:
-                yield from self.pairs(*child)
-        elif self.spanning:
-            # Clear links come first, so that few of the forest's pairs are refuted.
-            for percent in (min(self.paths.percent + _CLEAR_MARGIN, 100), self.paths.percent):
-                yield from self._span(self._parts(members), percent)
-        else:
-            for one, another in combinations(parts, 2):
-                yield from _possible_links(one, another, self.paths.percent)
-
-    def _children(self, members: Sequence[_Member], branch: int | None) -> list[tuple[list[_Member], int]]:
-        """The nodes below, with their branches; none if they would hold as many pairs as this one."""
-        paths, children = self.paths, []
-        if branch is None or len(members) <= paths.leaf_size or paths.first_child(branch) >= paths.n_branches:
-            return []
-        for child in range(paths.first_child(branch), paths.first_child(branch + 1)):
-            at = (child - paths.n_roots) * _TOKEN_BYTES
-            tokens = (member.tokens[at : at + _TOKEN_BYTES] for member in members)
-            children += [(node, child) for node in _grouped(members, tokens)]
-        return children if sum(len(node) ** 2 for node, _ in children) < len(members) ** 2 else []
-
-    def _span(self, unreached: list[list[_Member]], percent: int) -> Iterator[tuple[_Member, _Member]]:
-        reached = []
-        while unreached:
-            part, farther = reached.pop() if reached else unreached.pop(), []
-            for other in unreached:
-                if pair := next(_possible_links(part, other, percent), None):
-                    self.merged_into[self._component(pair[1])] = self._component(pair[0])
-                    yield pair
-                (reached if pair else farther).append(other)
-            unreached = farther
-
-    def _parts(self, members: Sequence[_Member]) -> list[list[_Member]]:
-        return _grouped(members, map(self._component, members))
-
-    def _component(self, member: _Member) -> int:
-        component = member.component
-        while component in self.merged_into:
-            component = self.merged_into[component]
-        return component
-
-
-def _grouped(members: Sequence[_Member], keys: Iterable) -> list[list[_Member]]:
-    groups = defaultdict(list)
-    for member, key in zip(members, keys):
-        groups[key].append(member)
-    return list(groups.values())
-
-
-def _possible_links(one: list[_Member], another: list[_Member], percent: int) -> Iterator[tuple[_Member, _Member]]:
-    return ((member, other) for member in one for other in another if member.may_link(other, percent))
-
-
 def _compare(groups: DataFrame, sets: DataFrame, paths: ChosenPaths, spanning: bool) -> DataFrame:
     """The pairs ``a`` < ``b`` that each bounded ``group`` proposes."""
 
@@ -333,16 +223,15 @@ def _compare(groups: DataFrame, sets: DataFrame, paths: ChosenPaths, spanning: b
         for batch in batches:
             found = []
             for group, branch, rows in zip(batch["group"].to_pylist(), batch["branch"].to_pylist(), batch["members"]):
-                fields = zip(*(column.to_pylist() for column in rows.values.flatten()))
-                members = sorted(_Member(*row, 8 * len(bits), int.from_bytes(bits, "little")) for *row, bits in fields)
-                pairs = _Subtree(paths, spanning).pairs(members, branch)
-                found.append(np.fromiter(((group, *sorted((a.id, b.id))) for a, b in pairs), (np.int64, 3)))
+                pairs = Subtree(rows.values, paths, spanning).pairs(branch)
+                found.append(np.fromiter(((group, *sorted(pair)) for pair in pairs), (np.int64, 3)))
             yield pa.record_batch(list(np.concatenate(found).T.copy()), names=["group", "a", "b"])
 
     members = groups.select("group", "branch", F.explode("ids").alias("id")).hint(_NO_BROADCAST).join(sets, "id")
-    tokens = F.when(F.col("branch").isNotNull(), F.col("tokens")).otherwise(F.lit(b"")).alias("tokens")
-    gathered = F.collect_list(F.struct("n_shingles", "id", "component", tokens, "bitmap")).alias("members")
-    return members.groupBy("group", "branch").agg(gathered).mapInArrow(compare, "group BIGINT, a BIGINT, b BIGINT")
+    tokens = F.when(F.col("branch").isNotNull(), F.col("tokens")).otherwise(F.lit(b""))
+    gathered = F.collect_list(F.struct("n_shingles", "id", "component", "tokens", "bitmap")).alias("members")
+    nodes = spread_by(members.withColumn("tokens", tokens), ["group"]).groupBy("group", "branch").agg(gathered)
+    return nodes.mapInArrow(compare, "group BIGINT, a BIGINT, b BIGINT")
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, paths: ChosenPaths) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm import bpe
+from gaugeline.llm.chosen_paths import ChosenPaths
 from gaugeline.llm.decontamination import contamination_report
 from gaugeline.llm.html_extraction import extract_main_text
 from gaugeline.llm.language_model import score_texts
-from gaugeline.llm.near_duplicates import ChosenPaths, near_duplicate_groups
+from gaugeline.llm.near_duplicates import near_duplicate_groups
 from gaugeline.llm.pii import SpanModel, find_personal_data
 from gaugeline.llm.pii_examples import generated_examples
 from gaugeline.llm.quality import assess_quality

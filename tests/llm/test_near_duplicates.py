@@ -1,11 +1,13 @@
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
 from gaugeline.llm import near_duplicates, queries
+from gaugeline.llm.chosen_paths import ChosenPaths, Subtree
 from gaugeline.llm.components import connected_components
-from gaugeline.llm.near_duplicates import ChosenPaths, drop_near_duplicates, near_duplicate_groups
+from gaugeline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from gaugeline.llm.tables import load_corpus_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clashing
@@ -83,6 +85,44 @@ def test_the_trees_reach_their_target_recall_at_the_threshold(spark):
     assert paths.n_trees == 1 and 0.9 * 400 <= found < 400
 
 
+def test_texts_that_only_share_a_passage_part_ways_while_their_near_copies_are_found(spark):
+    texts = [f"{numbered(0, 25)} {numbered(100 * own, 100 * own + 45)}" for own in range(1, 400)]
+    texts += [f"{text} and a few more words" for text in texts[::9]]
+    docs, paths = documents(spark, texts), ChosenPaths(depth=2, leaf_size=8, task_size=100)
+    assert_same_rows(near_duplicate_groups(docs, paths), by_all_pairs(enumerate(texts), 5))
+
+
+def test_comparisons_grow_about_linearly_among_texts_that_share_a_passage(spark, monkeypatch):
+    paths, least_difference, compared = ChosenPaths(leaf_size=16), Subtree._least_difference, []
+
+    def counting(node, one, larger):
+        compared[-1] += len(larger)
+        return least_difference(node, one, larger)
+
+    texts = [f"{numbered(0, 25)} {numbered(100 * own, 100 * own + 35)}" for own in range(1, 4001)]
+    profiles = near_duplicates._profiles(documents(spark, texts), paths)
+    members = profiles.selectExpr("n_shingles", "doc_id", "doc_id AS component", "tokens", "bitmap").toArrow()
+    monkeypatch.setattr(Subtree, "_least_difference", counting)
+    for size in (500, 4000):
+        compared.append(0)
+        node = Subtree(members.slice(0, size).to_struct_array().combine_chunks(), paths, spanning=True)
+        assert not [pair for root in range(paths.n_roots) for pair in node.pairs(root)]
+    assert 0 < compared[1] < 12 * compared[0]
+
+
+def test_deep_trees_keep_their_recall_although_they_reuse_tokens():
+    paths = ChosenPaths()
+    agree = np.random.default_rng(0).random((paths.n_roots + paths.n_tokens, 20_000)) < 0.8
+
+    def survives(branch, levels):
+        together = agree[branch if branch < paths.n_roots else paths.n_roots + paths.token_of(branch)]
+        child = paths.first_child(branch)
+        return together & (survives(child, levels - 1) | survives(child + 1, levels - 1)) if levels else together
+
+    parted = np.array([~(survives(root, 11) | survives(root + 1, 11)) for root in range(0, paths.n_roots, 2)])
+    assert parted.mean() == pytest.approx(1 / 16, abs=0.002) and not parted.all(axis=0).any()
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(60, 1)
     rows = [(7, text), (3, text + " more"), (3, text + " more"), (None, text), (5, None), (6, None), (8, "")]
