@@ -87,10 +87,14 @@ def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
     """The document with the smallest id of each group, with all its columns. Of repeated rows, one stays."""
     verdicts = near_duplicate_groups(docs, paths).groupBy("doc_id", "kept").count()
     unusual = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
-    kept = docs.join(unusual.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
-    if not unusual.where("kept").isEmpty():
-        kept = kept.dropDuplicates(["doc_id", "text"])
-    return kept.select(*(f"`{name}`" for name in docs.columns))
+
+    def matched(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+
+    kept, repeated = matched(unusual, "left_anti"), unusual.where("kept")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(matched(materialize(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _profiles(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -164,7 +168,7 @@ def _grow_trees(sets: DataFrame, paths: ChosenPaths) -> tuple[DataFrame, DataFra
 
 
 def _worth_splitting(members: DataFrame, tokens: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """Each ``node`` with its ``size`` and whether it ``splits``, from a small sample for each task that it would fill."""
+    """Each ``node``, its ``size`` and whether it ``splits``, from a small sample for each task that it would fill."""
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
