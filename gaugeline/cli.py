@@ -10,7 +10,7 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from pkgutil import resolve_name
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
@@ -25,17 +25,22 @@ _CONVERTERS = {int: int, float: float, Callable: resolve_name, Mapping: json.loa
 _PLACEHOLDERS = {resolve_name: "MODULE:FUNCTION", json.loads: "JSON"}
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    given = vars(build_parser().parse_args(arguments))
-    job = jobs()[given["job"]]
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
+    program: str = "gaugeline",
+) -> None:
+    given = vars(build_parser(modules, program).parse_args(arguments))
+    job = jobs(modules)[given["job"]]
     job(spark or build_session(given["job"]), **_collect(job, given))
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """The public functions of the job modules that write their result, by command name."""
     return {
         name.replace("_", "-"): function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -43,10 +48,10 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gaugeline", description="Run one data job on Spark.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES, program: str = "gaugeline") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         _declare(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
