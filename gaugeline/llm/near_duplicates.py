@@ -152,10 +152,12 @@ def _grow_trees(sets: DataFrame, paths: ChosenPaths) -> tuple[DataFrame, DataFra
         if large.isEmpty():
             settled.append(members)
             break
-        large = materialize(_worth_splitting(attach(members, large, "node"), tokens, paths))
-        any_splits, all_split = large.agg(F.some("splits"), F.every("splits")).first()
-        judged = attach(members, large, "node", "left")
-        settled.append(judged.where(F.col("size").isNull()).select(*members.columns))
+        sized = attach(members, large, "node", "left")
+        settled.append(sized.where(F.col("size").isNull()).drop("size"))
+        in_large = materialize(sized.where(F.col("size").isNotNull()))
+        verdicts = materialize(_worth_splitting(in_large, tokens, paths).drop("size"))
+        any_splits, all_split = verdicts.agg(F.some("splits"), F.every("splits")).first()
+        judged = attach(in_large, verdicts, "node")
         if not all_split:
             crowded.append(judged.where(~F.col("splits")).select("node", "id", "size"))
         if not any_splits:
