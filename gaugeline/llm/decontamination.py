@@ -1,9 +1,10 @@
 """Finding benchmark passages in documents, also after small edits.
 
 By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least
-m + 1 - q(k + 1) of its q-grams with the text, all within k + 1 neighbouring diagonals. Shared
-q-grams are therefore counted in overlapping bands of diagonals, and only bands that reach the bound
-are aligned (Rasmussen, Stoye and Myers, 2006). The filter loses no match.
+m + 1 - q(k + 1) of its q-grams with the text, all within k + 1 neighbouring diagonals. Each
+item's q-grams are therefore indexed once, and the shared ones are counted in a window that slides
+along overlapping bands of diagonals. Only the passages that reach the bound are aligned (Rasmussen,
+Stoye and Myers, 2006). The filter loses no match, wherever in the item it starts.
 
 The corpus is scanned without a shuffle, once for each block of the benchmark.
 """
@@ -33,57 +34,69 @@ class MatchRules:
     """What counts as a leak.
 
     Texts are compared in lower case, with each run of other characters than letters and digits as
-    one space. An item longer than ``passage_chars`` is cut into passages of that length that overlap
-    by half, so a partial quotation counts too. A passage matches with up to ``error_rate`` edits per
-    character, but never so many that no q-gram need survive. Items under ``min_chars`` match nothing,
-    since clean texts hold them by chance.
+    one space. Every run of ``passage_words`` words or of ``passage_chars`` characters of an item is a
+    passage, and so is the whole of a shorter item, so a partial quotation counts wherever it starts. A
+    passage matches with up to ``error_rate`` edits per character, but never so many that no q-gram need
+    survive. Passages under ``min_chars`` match nothing, since clean texts hold them by chance.
     """
 
     q: int = 10
     error_rate: float = 0.08
     passage_chars: int = 100
     min_chars: int = 20
+    passage_words: int = 13
 
     def __post_init__(self):
         if not (0 < self.q <= self.min_chars <= self.passage_chars and 0 <= self.error_rate < 1):
             raise ValueError("need 0 < q <= min_chars <= passage_chars and 0 <= error_rate < 1")
+        if self.passage_words < 1:
+            raise ValueError("need 0 < passage_words")
 
     def edit_budget(self, length: int) -> int:
         return min(int(length * self.error_rate), length // self.q - 1)
 
-    def passages(self, item: str) -> list[str]:
-        text = " ".join("".join(map(fold_character, item)).split())
-        if len(text) < self.min_chars:
-            return []
-        last = max(len(text) - self.passage_chars, 0)
-        starts = [*range(0, last, -(-self.passage_chars // 2)), last]
-        return [text[start : start + self.passage_chars] for start in starts]
+    def passages(self, item: str) -> np.ndarray:
+        """Rows of (start, length) of a folded item's passages, ordered by start."""
+        longest = min(len(item), self.passage_chars)
+        words = offsets_of([len(word) + 1 for word in item.split(" ")])
+        firsts, anywhere = words[: -self.passage_words], np.arange(len(item) - longest + 1)
+        by_words = np.column_stack([firsts, words[self.passage_words :] - firsts - 1])
+        by_chars = np.column_stack([anywhere, np.full(len(anywhere), longest)])
+        spans = np.concatenate([by_words[by_words[:, 1] < longest], by_chars], dtype=np.int32)
+        spans = spans[spans[:, 1] >= self.min_chars]
+        return spans[np.argsort(spans[:, 0], kind="stable")]
 
 
 def fold_character(character: str) -> str:
     return character.lower()[0] if character.isalnum() else " "
 
 
+def fold_text(text: str) -> str:
+    return " ".join("".join(map(fold_character, text)).split())
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules(), block_passages: int = 40_000
 ) -> DataFrame:
     """One row per document (``doc_id``, ``text``) and benchmark item (``item_id``, ``text``) that it quotes.
 
-    Columns: ``doc_id``, ``text_hash``, ``item_id``, ``n_passages`` (distinct passages found), ``edits``
-    (of the closest one) and ``end`` (the code point after it; the earliest wins a tie). Null and empty
-    texts match nothing, and repeated items and documents count once. The
-    benchmark is indexed in blocks of about ``block_passages``, which bounds what is broadcast.
+    Columns: ``doc_id``, ``text_hash``, ``item_id``, ``n_passages`` (those found, counting as one where they
+    overlap in the item), ``edits`` (of the closest one) and ``end`` (the code point after it; of passages
+    that tie, the item's last one where it first occurs). Null and empty texts match nothing, and repeated
+    items and documents count once. The benchmark is indexed in blocks of whole items, each about as long
+    as ``block_passages`` passages end to end, which bounds what is broadcast.
     """
 
-    def cut(items: pa.Array) -> list[pa.Array]:
-        return [pa.array(map(rules.passages, strings(items)), pa.list_(pa.string()))]
+    def fold(items: pa.Array) -> list[pa.Array]:
+        return [pa.array(map(fold_text, strings(items)), items.type)]
 
-    items = map_texts(benchmark, "text", "item_id", cut, "passages ARRAY<STRING>")
-    passages = materialize(items.select("item_id", F.explode("passages").alias("passage")).distinct())
-    n_blocks = max(-(-passages.count() // block_passages), 1)
-    block = F.pmod(F.xxhash64("item_id", "passage"), F.lit(n_blocks))
+    items = map_texts(benchmark, "text", "item_id", fold, "item STRING")
+    items = materialize(items.where(F.length("item") >= rules.min_chars).distinct())
+    size = items.agg(F.sum(F.ceil(F.length("item") / rules.passage_chars))).first()[0] or 0
+    n_blocks = max(-(-size // block_passages), 1)
+    block = F.pmod(F.xxhash64("item_id", "item"), F.lit(n_blocks))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text_or_empty("text").alias("text"))
-    found = [materialize(_search(texts, passages.where(block == n), rules).distinct()) for n in range(n_blocks)]
+    found = [materialize(_search(texts, items.where(block == n), rules).distinct()) for n in range(n_blocks)]
     leaks = reduce(DataFrame.unionByName, found).groupBy("doc_id", "text_hash", "item_id")
     merged = leaks.agg(F.sum("n_passages").alias("n_passages"), F.min(F.struct("edits", "end")).alias("closest"))
     return merged.select("*", "closest.*").drop("closest")
@@ -113,49 +126,64 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
 
 
 def _search(texts: DataFrame, block: DataFrame, rules: MatchRules) -> DataFrame:
-    passages = block.toArrow()
-    item_ids = passages["item_id"].combine_chunks()
-    index = once_per_worker(texts.sparkSession, PassageIndex, passages["passage"].to_pylist(), rules)
+    items = block.toArrow()
+    item_ids = items["item_id"].combine_chunks()
+    index = once_per_worker(texts.sparkSession, PassageIndex, items["item"].to_pylist(), rules)
     item_of = item_ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
     measures = StructType.fromDDL("n_passages BIGINT, edits BIGINT, end BIGINT")
     schema = StructType([*texts.drop("text").schema, block.schema["item_id"], *measures])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
-            row, passage, edits, end = index().search(strings(rows["text"])).T
-            _, best, counts = np.unique(row * len(item_of) + item_of[passage], return_index=True, return_counts=True)
+            row, item, edits, end, n_passages = index().search(strings(rows["text"])).T
+            _, best, leak = np.unique(row * len(item_of) + item_of[item], return_index=True, return_inverse=True)
+            counts = np.bincount(leak, n_passages).astype(np.int64)
             quoting = rows.drop_columns("text").take(row[best])
-            found = [item_ids.take(passage[best]), counts, edits[best], end[best]]
+            found = [item_ids.take(item[best]), counts, edits[best], end[best]]
             yield pa.record_batch([*quoting.columns, *found], names=schema.names)
 
-    return (texts if len(passages) else texts.limit(0)).mapInArrow(search, schema)
+    return (texts if len(items) else texts.limit(0)).mapInArrow(search, schema)
 
 
 class PassageIndex:
-    """The q-grams of some passages, hashed into slots. A shared slot only adds hits, so the bound still holds."""
+    """The q-grams of some folded items, hashed into slots. A shared hash only adds hits, so the bound still holds.
 
-    def __init__(self, passages: Sequence[str], rules: MatchRules):
-        self.q = rules.q
+    The items lie end to end in ``characters``, and a passage is a range of places there.
+    """
+
+    def __init__(self, items: Sequence[str], rules: MatchRules):
+        self.q, self.n_items = rules.q, len(items)
         self.fold = code_points("".join(fold_character(chr(point)) for point in range(0x110000)))
-        self.lengths = np.array([len(passage) for passage in passages])
-        self.budgets = np.array([rules.edit_budget(length) for length in self.lengths])
+        self.characters = code_points("".join(items))
+        bounds, spans = offsets_of([len(item) for item in items]), [rules.passages(item) for item in items]
+        self.items = np.repeat(np.arange(len(items), dtype=np.int32), [len(own) for own in spans])
+        self.starts, self.lengths = np.concatenate(spans).T.copy()
+        self.starts += bounds[self.items]
+        self.longest = int(self.lengths.max())
+        self.budgets = np.array([rules.edit_budget(n) for n in range(self.longest + 1)], np.int32)[self.lengths]
         self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
         self.slack = int(self.budgets.max())
         self.stride = self.slack + 1
-        self.width = 2 * self.stride + 2 * self.slack
-        self.longest = int(self.lengths.max())
-        padded = code_points("".join(passage.ljust(self.longest) for passage in passages))
-        self.characters = padded.reshape(len(passages), self.longest)
+        self.width = self.stride + 2 * self.slack
+
+        # Per place: how many passages start before it, and the lowest bound of those that hold its q-gram.
+        self.started = offsets_of(np.bincount(self.starts, minlength=len(self.characters))).astype(np.int32)
+        self.least_needed = np.full(len(self.characters), self.needed.max())
+        lenient = np.flatnonzero(self.needed < self.needed.max())
+        for offset in range(self.longest - self.q + 1):
+            lenient = lenient[self.lengths[lenient] >= offset + self.q]
+            np.minimum.at(self.least_needed, self.starts[lenient] + offset, self.needed[lenient])
 
-        places = ranges(np.arange(len(passages)) * self.longest, self.lengths - self.q + 1)
+        places = ranges(bounds[:-1], np.maximum(np.diff(bounds) - self.q + 1, 0))
         self.slot_bits = min(len(places).bit_length() + 5, 23)
-        slots = self._slots(padded)[places]
-        self.places = places[np.argsort(slots, kind="stable")].astype(np.int32)
-        self.slot_starts = offsets_of(np.bincount(slots, minlength=1 << self.slot_bits)).astype(np.int32)
+        hashes = self._hashes(self.characters)[places]
+        order = np.argsort(hashes, kind="stable")
+        self.places, self.hashes = places[order].astype(np.int32), hashes[order]
+        self.slot_starts = offsets_of(np.bincount(self._slots(hashes), minlength=1 << self.slot_bits)).astype(np.int32)
         self.occupied = np.diff(self.slot_starts) > 0
 
     def search(self, texts: Sequence[str]) -> np.ndarray:
-        """Rows of (text, passage, edits, end): each passage's best occurrence in each text, the closest first."""
+        """Rows of (text, item, edits, end, passages) for each item that a text quotes, the closest first."""
         gap = self.width + self.stride
         starts = offsets_of([len(text) + gap for text in texts]) + gap
         folded = self.fold.take(code_points((" " * gap).join(["", *texts, ""])))
@@ -164,54 +192,114 @@ class PassageIndex:
         origin = np.flatnonzero(~(is_space & np.roll(is_space, 1)))
         stream = folded.take(origin)
 
-        bands = [self._bands(stream, at, at + _STRETCH_CHARS) for at in range(0, len(stream), _STRETCH_CHARS)]
-        candidates = np.unique(np.concatenate(bands))
-        found = [np.empty((0, 4), np.int64)]
-        for at in range(0, len(candidates), _ALIGNED_AT_ONCE):
-            passage, band = np.divmod(candidates[at : at + _ALIGNED_AT_ONCE], 1 << 32)
-            edits, last = self._align(stream, passage, band * self.stride - self.longest - self.slack)
-            last = origin.take(last, mode="clip")
-            text = np.searchsorted(starts, last, side="right") - 1
-            matches = np.column_stack([text, passage, edits, last + 1 - starts[text]])
-            found.append(matches[edits <= self.budgets[passage]])
-        matches = np.concatenate(found)
-        matches = matches[np.lexsort((matches[:, 3], matches[:, 2]))]
-        return matches[np.sort(np.unique(matches[:, 0] * len(self.lengths) + matches[:, 1], return_index=True)[1])]
-
-    def _slots(self, characters: np.ndarray) -> np.ndarray:
+        found, matches = [], [np.empty((0, 4), np.int64)]
+        for at in range(0, len(stream), _STRETCH_CHARS):
+            for stop, hits in self._hits(stream, at, at + _STRETCH_CHARS):
+                for passage, band in self._candidates(hits):
+                    lowest = band * self.stride - len(self.characters) + self.starts[passage] - self.slack
+                    edits, last = self._align(stream, passage, lowest)
+                    last = origin.take(last, mode="clip")
+                    text = np.searchsorted(starts, last, side="right") - 1
+                    aligned = np.column_stack([text, passage, edits, last + 1 - starts[text]])
+                    matches.append(aligned[edits <= self.budgets[passage]])
+                # Only the text that goes on in the next stretch needs a row for each of its passages.
+                best = self._best_occurrences(np.concatenate(matches))
+                goes_on = starts[best[:, 0] + 1] > origin.take(stop, mode="clip")
+                found.append(self._by_item(best[~goes_on]))
+                matches = [best[goes_on]]
+        leaks = np.concatenate([*found, self._by_item(matches[0])])
+        return leaks[np.lexsort((leaks[:, 3], leaks[:, 2]))]
+
+    def _hashes(self, characters: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(len(characters) - self.q + 1, 0), np.uint32)
         for shift in range(self.q):
             hashes += characters[shift : shift + len(hashes)]
             hashes *= np.uint32(0x9E3779B1)
+        return hashes
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint32(32 - self.slot_bits)).astype(np.intp)
 
-    def _bands(self, stream: np.ndarray, start: int, stop: int) -> np.ndarray:
-        """``passage << 32 | band`` of the bands that reach the bound, for matches that begin in this stretch.
+    def _hits(self, stream: np.ndarray, start: int, stop: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each part of a stretch, its end and the shared q-grams of matches that begin in it.
 
-        Band ``b`` spans the strides ``b`` and ``b + 1`` of the diagonals, so one of them holds any whole match.
+        A hit is ``stride << 32 | place``, where ``stride`` numbers its group of neighbouring diagonals.
         """
-        slots = self._slots(stream[start : stop + self.longest + self.slack])
+        hashes = self._hashes(stream[start : stop + self.longest + self.slack])
+        slots = self._slots(hashes)
         positions = np.flatnonzero(self.occupied.take(slots))
         slots = slots[positions]
         firsts = self.slot_starts[slots]
         counts = self.slot_starts[slots + 1] - firsts
         if counts.sum() > _MAX_HITS and stop - start > self.longest:
             middle = (start + stop) // 2
-            return np.concatenate([self._bands(stream, start, middle), self._bands(stream, middle, stop)])
-        passage, offset = np.divmod(self.places[ranges(firsts, counts)], self.longest)
-        diagonal = np.repeat(positions + start + self.longest, counts) - offset
-        strides, hits = np.unique(passage.astype(np.int64) << 32 | diagonal // self.stride, return_counts=True)
-        hits[:-1] += np.where(np.diff(strides) == 1, hits[1:], 0)
-        return strides[hits >= self.needed[strides >> 32]]
+            yield from self._hits(stream, start, middle)
+            yield from self._hits(stream, middle, stop)
+            return
+        entries, positions = ranges(firsts, counts), np.repeat(positions, counts)
+        same = self.hashes[entries] == hashes[positions]
+        places = self.places[entries[same]]
+        yield stop, (positions[same] + start + len(self.characters) - places) // self.stride << 32 | places
+
+    def _candidates(self, hits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of the passages that reach their bound in a band, and of those bands.
+
+        Band ``b`` spans the strides ``b`` and ``b + 1``, so it holds all of a match whose lowest hit is in ``b``.
+        """
+        hits = np.sort(hits)
+        banded = np.sort(np.concatenate([hits - (1 << 32), hits]), kind="stable")
+        # The last value stands for a hit beyond all bands.
+        banded = np.append(banded, np.iinfo(np.int64).max)
+        places, reach = banded[:-1] & 0xFFFFFFFF, self.longest - self.q
+        closing = banded.take(np.arange(len(places)) + self.least_needed[places] - 1, mode="clip")
+        openings = np.flatnonzero(closing <= banded[:-1] + reach)
+        for first in _batches(openings):
+            # The passages in which this hit comes first are those that start after the hit before it.
+            back = np.where(first > 0, np.minimum(banded[first] - banded[first - 1] - 1, reach), reach)
+            earliest = self.started[np.maximum(places[first] - back, 0)]
+            counts = self.started[places[first] + 1] - earliest
+            passage, first = ranges(earliest, counts), np.repeat(first, counts)
+            low = banded[first] - places[first] + self.starts[passage]
+            high = low + self.lengths[passage] - self.q
+            enough = np.flatnonzero(banded.take(first + self.needed[passage] - 1, mode="clip") <= high)
+            in_lower_stride = np.searchsorted(hits, low[enough]) < np.searchsorted(hits, high[enough], side="right")
+            for batch in _batches(enough[in_lower_stride]):
+                yield passage[batch], low[batch] >> 32
 
     def _align(self, stream: np.ndarray, passage: np.ndarray, lowest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits of each passage in the band from its ``lowest`` diagonal, and the last position aligned."""
-        window = stream.take(lowest + np.arange(self.longest + self.width)[:, None], mode="clip")
-        wanted, lengths = self.characters[passage].T, self.lengths[passage]
-        across = np.arange(self.width, dtype=np.int32)[:, None]
-        cost = np.zeros((self.width, len(passage)), np.int32)
-        for done in range(self.longest):
-            step = cost + (window[done : done + self.width] != wanted[done])
-            np.minimum(step[:-1], cost[1:] + 1, out=step[:-1])
-            cost = np.where(done < lengths, np.minimum.accumulate(step - across) + across, cost)
-        return cost.min(axis=0), lowest + lengths - 1 + cost.argmin(axis=0)
+        """The fewest edits of each passage in the band from its ``lowest`` diagonal, and the last position aligned.
+
+        A count beyond every budget may come out too high.
+        """
+        along = np.arange(self.longest + self.width)[:, None]
+        window = stream.take(lowest + along, mode="clip")
+        wanted = self.characters.take(self.starts[passage] + along[: self.longest], mode="clip")
+        lengths = self.lengths[passage]
+        cost, final = np.zeros((2, self.width, len(passage)), np.min_scalar_type(self.longest + self.width))
+        for done in range(lengths.max()):
+            above, cost = cost, cost + (window[done : done + self.width] != wanted[done])
+            np.minimum(cost[:-1], above[1:] + 1, out=cost[:-1])
+            for inserted in (1 << bit for bit in range(self.slack.bit_length())):
+                np.minimum(cost[inserted:], cost[:-inserted] + inserted, out=cost[inserted:])
+            ended = np.flatnonzero(lengths == done + 1)
+            final[:, ended] = cost[:, ended]
+        return final.min(axis=0), lowest + lengths - 1 + final.argmin(axis=0)
+
+    def _best_occurrences(self, matches: np.ndarray) -> np.ndarray:
+        """Of rows of (text, passage, edits, end), the closest and earliest per text and passage, ordered by these."""
+        matches = matches[np.lexsort((matches[:, 3], matches[:, 2]))]
+        return matches[np.unique(matches[:, 0] * len(self.lengths) + matches[:, 1], return_index=True)[1]]
+
+    def _by_item(self, occurrences: np.ndarray) -> np.ndarray:
+        """Merge the best occurrences of passages into rows of (text, item, edits, end, passages)."""
+        text, passage, edits, end = occurrences.T
+        item, starts = self.items[passage], text * len(self.characters) + self.starts[passage]
+        leak, stops = text * self.n_items + item, starts + self.lengths[passage]
+        is_separate = starts >= np.append(0, np.maximum.accumulate(stops))[:-1]
+        firsts = np.flatnonzero(np.diff(leak, prepend=-1))
+        best = np.lexsort((end, -stops, edits, leak))[firsts]
+        return np.column_stack([text[best], item[best], edits[best], end[best], np.add.reduceat(is_separate, firsts)])
+
+
+def _batches(values: np.ndarray) -> Iterator[np.ndarray]:
+    return (values[at : at + _ALIGNED_AT_ONCE] for at in range(0, len(values), _ALIGNED_AT_ONCE))

@@ -56,6 +56,47 @@ def test_the_filter_loses_no_match_and_alignment_admits_no_other(monkeypatch, se
     assert (np.diff(found[:, 2]) >= 0).all()
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_passages_at_all_offsets_match_as_by_brute_force(monkeypatch, seed):
+    monkeypatch.setattr(decontamination, "_STRETCH_CHARS", 150)
+    monkeypatch.setattr(decontamination, "_MAX_HITS", 100)
+    monkeypatch.setattr(decontamination, "_ALIGNED_AT_ONCE", 50)
+    chance = random.Random(seed)
+    rules = MatchRules(q=4, error_rate=0.15, passage_chars=24, min_chars=8, passage_words=5)
+
+    def words(n):
+        return " ".join("".join(chance.choices("abc", k=chance.randint(1, 7))) for _ in range(n))
+
+    def leak(item, text):
+        starts = [at for at in range(len(item)) if at == 0 or item[at - 1] == " "]
+        runs = [(at, " ".join(item[at:].split()[:5])) for at in starts[:-4]]
+        passages = [(at, item[at : at + 24]) for at in range(max(len(item) - 23, 1))]
+        passages += [(at, run) for at, run in runs if len(run) < 24]
+        distances = [(at, at + len(passage), fewest_edits(passage, text)) for at, passage in sorted(passages)]
+        found = [(at, stop, n) for at, stop, n in distances if n <= rules.edit_budget(stop - at)]
+        separate = sum(all(stop <= at for _, stop, _ in found[:place]) for place, (at, _, _) in enumerate(found))
+        return found and (min(n for _, _, n in found), separate)
+
+    items = [words(n) for n in (4, 7, 16)]
+    excerpts = [item[at : at + chance.randint(18, 30)] for item in items for at in range(len(item) - 10)]
+    texts = [words(n % 3) + edited(excerpt, n % 5, chance) + words(n % 2) for n, excerpt in enumerate(excerpts)]
+    texts = [" ".join(text.split()) for text in [*texts, *items, f"{items[2][-24:]} dddd {items[2][:24]}"]]
+    expected = {(t, i, *own) for t, i in np.ndindex(len(texts), len(items)) if (own := leak(items[i], texts[t]))}
+    found = PassageIndex(items, rules).search(texts)
+    assert sorted(map(tuple, found[:, [0, 1, 2, 4]].tolist())) == sorted(expected) and len(expected) > 20
+
+
+def test_a_verbatim_excerpt_is_found_wherever_it_starts(spark):
+    item = prose(70, 6).lower().replace(".", "")
+    words = item.split()
+    excerpts = [item[at : at + 100] for at in range(len(item) - 99)]
+    excerpts += [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]
+    too_short = [" ".join(words[at : at + 8]) for at in range(len(words) - 7)]
+    docs = documents(spark, [f"First this: {excerpt}, which is all." for excerpt in excerpts + too_short])
+    leaks = find_leaks(docs, benchmark(spark, item)).select("doc_id", "n_passages", "edits")
+    assert_same_rows(leaks, [(number, 1, 0) for number in range(len(excerpts))])
+
+
 def test_quotations_are_found_through_case_spacing_typos_and_cuts(spark):
     quoting = [
         ITEM,
