@@ -36,7 +36,9 @@ class QualityRules:
     It fails the base rules with fewer than ``min_words`` or more than ``max_repeat_percent`` of them
     in repeated passages. A distance is judged only from ``min_chars_compared`` or
     ``min_words_compared`` on, and only against a reference of ``min_reference_docs`` or more. Small
-    samples diverge by chance, so a squared limit grows by ``sampling_allowance`` over the sample's size.
+    samples diverge by chance, so a squared limit grows by an allowance over the sample's size. For
+    characters that is ``sampling_allowance``. For words it is ``word_sampling_allowance`` times the common
+    words' share of the language, since the rarer they are, the less it moves a text to lack them.
     """
 
     min_words: int = 10
@@ -48,6 +50,7 @@ class QualityRules:
     sampling_allowance: float = 4.0
     n_common_words: int = 16
     min_reference_docs: int = 10
+    word_sampling_allowance: float = 9.4
 
 
 def assess_quality(
@@ -135,15 +138,20 @@ def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None)
         word_counts=_common_word_counts(words, F.col("common_words")),
     )
 
-    def compared(counts: str, reference: str, least: int, limit: float) -> tuple[Column, Column]:
+    def compared(counts: str, reference: str, least: int, limit: float, allowance: Column) -> tuple[Column, Column]:
         observations = _sum(F.col(counts))
         distance = jensen_shannon_distance(_shares(F.col(counts)), F.col(reference))
         distance = F.when(observations >= max(least, 1), distance)
-        allowed = F.sqrt(limit**2 + F.try_divide(F.lit(rules.sampling_allowance), observations))
+        allowed = F.sqrt(limit**2 + F.try_divide(allowance, observations))
         return distance, F.coalesce(distance <= allowed, F.lit(True))
 
-    char_distance, chars_fit = compared("char_counts", "char_shares", rules.min_chars_compared, rules.max_char_distance)
-    word_distance, words_fit = compared("word_counts", "word_shares", rules.min_words_compared, rules.max_word_distance)
+    char_distance, chars_fit = compared(
+        "char_counts", "char_shares", rules.min_chars_compared, rules.max_char_distance, F.lit(rules.sampling_allowance)
+    )
+    word_allowance = rules.word_sampling_allowance * (1 - F.element_at("word_shares", -1))
+    word_distance, words_fit = compared(
+        "word_counts", "word_shares", rules.min_words_compared, rules.max_word_distance, word_allowance
+    )
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     verdicts = {"base_failed": base_failed, "kept": ~base_failed & chars_fit & words_fit}
     return measured.withColumns({"char_distance": char_distance, "word_distance": word_distance, **verdicts})

@@ -56,6 +56,16 @@ def test_divergent_documents_go_and_the_rest_keep_their_columns(spark, any_layou
     assert_same_rows(kept, docs.where(F.col("doc_id") < len(CLEAN)))
 
 
+def test_texts_without_common_words_go_even_where_those_are_few(spark):
+    # A made-up language with 18 % of common words, and made-up texts that lack them.
+    common, rare = VOCABULARY[:16], VOCABULARY[16:]
+    clean = [common * 2 + (rare * 2)[start : start + 143] for start in range(0, len(rare), 2)]
+    clean += [common[: n_words // 8] + rare[: n_words - n_words // 8] for n_words in (25, 50, 80, 110)]
+    foreign = [[f"{word}x" for word in rare[:n_words]] for n_words in range(50, 111, 10)]
+    assessed = assess_quality(documents(spark, map(" ".join, clean + foreign)))
+    assert_same_rows(assessed.select("doc_id", "kept"), [(n, n < len(clean)) for n in range(len(clean + foreign))])
+
+
 def test_guards_keep_what_cannot_be_compared(spark):
     foreign = " ".join(f"{word}x" for word in prose(200, 1).split())
     docs = documents(spark, CLEAN).union(documents(spark, [foreign], "rare"))
