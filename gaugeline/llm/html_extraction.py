@@ -28,6 +28,7 @@ _FURNITURE_BLOCKS = frozenset("nav menu header footer aside form dialog".split()
 _FURNITURE = _FURNITURE_BLOCKS | frozenset(
     "title script style noscript template iframe object svg canvas video audio button select textarea label".split()
 )
+_SET_APART = _FURNITURE - {"form"}
 _CONTAINERS = frozenset("div section td th details center".split())
 _BLOCKS = _PARAGRAPHS | _GROUPS | _CONTENT | _CONTAINERS | _FURNITURE_BLOCKS | {"hr"}
 _IGNORED = frozenset("html head body".split())
@@ -78,11 +79,15 @@ def extract_main_text(pages: DataFrame, html: str = "html", keep: Names = ("page
 
 @dataclass(eq=False)
 class _Element:
-    """A block element. The counts cover its whole subtree; ``listed_chars`` are those in lists of links."""
+    """A block element. The counts cover its whole subtree; ``listed_chars`` are those in lists of links.
+
+    It ``is_declared`` if it is, or belongs to, an ``article`` or ``main`` element that the page shows as its own.
+    """
 
     tag: str
     parent: "_Element | None"
     is_content: bool = False
+    is_declared: bool = False
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -105,14 +110,19 @@ class _Element:
 
 
 def main_text(html: str) -> str:
-    """The main text of one page. If there is none, the whole page may lie in a form or a misleadingly named wrapper."""
-    if text := _best_text(_Page(html, unwrap=False)):
-        return text
-    unwrapped = _best_text(_Page(html, unwrap=True))
-    return unwrapped if len(unwrapped) >= _MIN_UNWRAPPED_CHARS else ""
+    """The main text of one page. If there is none, the whole page may lie in a form or a misleadingly named wrapper.
+
+    A short text from there is taken for a notice, unless it stands in an ``article`` or ``main`` element.
+    """
+    if blocks := _best_blocks(_Page(html, unwrap=False)):
+        return " ".join(text for _, text in blocks)
+    blocks = _best_blocks(_Page(html, unwrap=True))
+    unwrapped = " ".join(text for _, text in blocks)
+    is_declared = any(element.is_declared for element, _ in blocks)
+    return unwrapped if is_declared or len(unwrapped) >= _MIN_UNWRAPPED_CHARS else ""
 
 
-def _best_text(page: "_Page") -> str:
+def _best_blocks(page: "_Page") -> list[tuple[_Element, str]]:
     for element, text in page.blocks:
         _award(element, text)
     for element in reversed(page.elements[1:]):
@@ -121,12 +131,12 @@ def _best_text(page: "_Page") -> str:
         element.parent.listed_chars += element.chars if element.is_link_list else element.listed_chars
     best = max(page.elements, key=lambda element: element.score)
     if best.score <= 0:
-        return ""
+        return []
     kept = _with_siblings(best, page.elements)
     for element in page.elements:
         if element.parent in kept and not element.is_link_list:
             kept.add(element)
-    return " ".join(text for element, text in page.blocks if element in kept)
+    return [(element, text) for element, text in page.blocks if element in kept]
 
 
 def _award(element: _Element, text: str) -> None:
@@ -168,6 +178,7 @@ class _OpenTag:
     is_furniture: bool = False
     is_link: bool = False
     in_article: bool = False
+    is_apart: bool = False
 
 
 class _Page(HTMLParser):
@@ -199,14 +210,17 @@ class _Page(HTMLParser):
             return
         outer = self._open[-1]
         words, block = _naming_words(tag, attrs), outer.block
+        is_hidden = any(starmap(_hides, attrs))
+        is_apart = outer.is_apart or is_hidden or tag in _SET_APART
+        is_furniture = outer.is_furniture or is_hidden or _is_furniture(tag, words, outer.in_article)
         if tag in _BLOCKS:
             block = _Element(tag, outer.block, tag in _CONTENT or not words.isdisjoint(_CONTENT_WORDS))
+            block.is_declared = tag in _CONTENT and not is_apart or outer.block.is_declared and not is_furniture
             self.elements.append(block)
-        is_furniture = outer.is_furniture or any(starmap(_hides, attrs)) or _is_furniture(tag, words, outer.in_article)
         if self._unwrap and (block is not outer.block and block.is_content or tag == "form" and len(self._open) == 1):
             is_furniture = False
         is_link = outer.is_link or tag == "a" and "href" in dict(attrs)
-        self._open.append(_OpenTag(tag, block, is_furniture, is_link, outer.in_article or tag == "article"))
+        self._open.append(_OpenTag(tag, block, is_furniture, is_link, outer.in_article or tag == "article", is_apart))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

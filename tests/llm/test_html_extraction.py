@@ -45,6 +45,26 @@ def test_the_article_is_told_from_the_rest(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("wrapper", ["<form>{}</form>", '<div class="sidebar-layout">{}</div>', "<div><form>{}"])
+@pytest.mark.parametrize("content", ["<article>{}</article>", "<main><div><p>{}</div></main>"])
+def test_a_short_article_is_found_inside_a_wrapper(wrapper, content):
+    page = f"<nav>{LINKS}</nav>" + content.format("Closed today.")
+    assert main_text(wrapper.format(page)) == main_text(page) == "Closed today."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form><p>Sign up<article></article></form>",
+        '<main><div class="cookie-notice"><div class="content">Accept cookies</div></div></main>',
+        "<div hidden><article>Not shown</article></div>",
+        "<aside><article>Read this next</article></aside>",
+    ],
+)
+def test_short_furniture_is_no_article(page):
+    assert main_text(page) == ""
+
+
 def test_odd_deep_and_long_pages(spark):
     cases = [(None, ""), ("", ""), ("bare", "bare"), ("bare", "bare"), ("<div><b>" * 30_000 + "deep", "deep")]
     cases.append((f"<p>{FIRST}" * 5000, " ".join([FIRST] * 5000)))
