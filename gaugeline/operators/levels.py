@@ -1,16 +1,18 @@
 """Robust statistics of each key's values: exact medians and outlier-clipped baselines.
 
-Values must be finite. Equal values are counted together first, which shrinks sensor data a lot.
+Values must be finite. Ahead of work that takes several passes, equal values are counted together,
+which shrinks sensor data a lot.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions import measures as M
 from gaugeline.functions.columns import Names, as_names
 from gaugeline.operators.scan import Scan
 from gaugeline.plans.lookups import attach, split_oversized
-from gaugeline.plans.sizing import materialize, reusable
+from gaugeline.plans.sizing import materialize, reusable, shuffle_by, tasks_needed
+from gaugeline.plans.sorting import ordered_window
 
 
 def array_median(values: Column) -> Column:
@@ -20,14 +22,16 @@ def array_median(values: Column) -> Column:
 
 
 def exact_median(df: DataFrame, key: Names, value: str) -> DataFrame:
-    """``n`` and ``median_<value>`` per key, found by rank, so no task holds a key's values."""
+    """``n`` and ``median_<value>`` per key, found by rank. Null values are skipped.
+
+    The values are shuffled once and ranked where they land. Only keys with more than
+    ``spark.gaugeline.maxGroupRows`` values are ranked across tasks, which takes several shuffles.
+    """
     keys = as_names(key)
-    counts = materialize(_value_counts(df, keys, value))
-    ranked = Scan(keys, value, so_far={"_through": M.total("_copies")}).apply(counts)
-    ranked = attach(ranked, counts.groupBy(*keys).agg(F.sum("_copies").alias("n")), keys)
-    middle = ranked.where("2 * (_through - _copies) <= n AND n <= 2 * _through")
-    median = F.min(value) / 2 + F.max(value) / 2
-    return middle.groupBy(*keys, "n").agg(median.alias(f"median_{value}"))
+    present = df.where(F.col(value).isNotNull()).select(*keys, value)
+    fitting, oversized = split_oversized(present, keys)
+    medians = _median_within_tasks(shuffle_by(fitting, keys, tasks_needed(present)), keys, value)
+    return medians if oversized is None else medians.unionByName(_median_across_tasks(oversized, keys, value))
 
 
 def clipped_baseline(
@@ -69,6 +73,30 @@ def _value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     return present.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
 
 
+def _median_within_tasks(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    # Adding zero turns -0.0 into 0.0, as counting equal values together does.
+    rows, by_value = ordered_window(df.withColumn(value, F.col(value) + 0), keys, value)
+    ranked = rows.select(
+        *keys,
+        value,
+        F.row_number().over(by_value).alias("_rank"),
+        F.lead(value).over(by_value).alias("_next"),
+        F.count("*").over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"),
+    )
+    upper = F.when(F.col("n") % 2 == 0, F.col("_next")).otherwise(F.col(value))
+    median = F.col(value) / 2 + upper / 2
+    return ranked.where("_rank = (n + 1) div 2").select(*keys, "n", median.alias(f"median_{value}"))
+
+
+def _median_across_tasks(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    counts = materialize(_value_counts(df, keys, value))
+    ranked = Scan(keys, value, so_far={"_through": M.total("_copies")}).apply(counts)
+    ranked = attach(ranked, counts.groupBy(*keys).agg(F.sum("_copies").alias("n")), keys)
+    middle = ranked.where("2 * (_through - _copies) <= n AND n <= 2 * _through")
+    median = F.min(value) / 2 + F.max(value) / 2
+    return middle.groupBy(*keys, "n").agg(median.alias(f"median_{value}"))
+
+
 def _clip_in_arrays(counts: DataFrame, keys: list[str], is_near, max_passes: int) -> DataFrame:
     def with_stats(kept: Column, settled: Column) -> Column:
         stats = _array_stats(kept)

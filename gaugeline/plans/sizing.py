@@ -1,5 +1,6 @@
 """How large a frame is, and what follows from that."""
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from weakref import WeakKeyDictionary
@@ -12,6 +13,8 @@ from gaugeline.sources.storage import parquet_rows, shared_root, working_folder
 
 SMALL_INPUT_SETTING = "spark.gaugeline.smallInputRows"
 DEFAULT_SMALL_INPUT_ROWS = 400_000
+TASK_ROWS_SETTING = "spark.gaugeline.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
 
 _ROW_OVERHEAD_BYTES = 8
 _TYPICAL_COMPRESSION = 5
@@ -44,19 +47,7 @@ def rows_up_to(df: DataFrame, plenty: float) -> float:
     Parquet footers give the bound where the plan cannot add rows. Otherwise the rows are counted.
     """
     estimate = estimated_rows(df)
-    if estimate >= plenty or _statistics(df).rowCount().isDefined():
-        return estimate
-    source = df._jdf.queryExecution().optimizedPlan()
-    while source.nodeName() in _NEVER_ADD_ROWS:
-        source = source.child()
-    if source.stats().rowCount().isDefined():
-        return int(source.stats().rowCount().get())
-    is_parquet = source.nodeName() == "LogicalRelation" and source.relation().toString() == "parquet"
-    if is_parquet and len(files := df.inputFiles()) <= _MAX_FOOTERS:
-        return sum(parquet_rows(df.sparkSession, file) for file in files)
-    if df not in _counted:
-        _counted[df] = df.count()
-    return _counted[df]
+    return estimate if estimate >= plenty else _most_rows(df)
 
 
 def is_small(df: DataFrame, share: float = 1) -> bool:
@@ -83,6 +74,24 @@ def useful_partitions(df: DataFrame) -> int:
     return min(partitions, int(rows_up_to(df, rows_each * partitions) / rows_each) + 1) if rows_each else partitions
 
 
+def tasks_needed(df: DataFrame) -> int | None:
+    """How many tasks must share ``df`` for each to get about ``spark.gaugeline.taskRows`` rows at most.
+
+    None if a task for each core is enough.
+    """
+    spark = df.sparkSession
+    tasks = math.ceil(_most_rows(df) / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return tasks if tasks > min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism) else None
+
+
+def shuffle_by(df: DataFrame, columns: Sequence[str], tasks: int | None) -> DataFrame:
+    """Shuffle ahead of a step that holds its rows in memory, into the ``tasks`` of :func:`tasks_needed`.
+
+    Adaptive execution sizes tasks by compressed bytes, which say little about the memory that their rows take.
+    """
+    return df.repartition(tasks, *columns) if tasks else df.repartition(*columns)
+
+
 def spread_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Shuffle ahead of a step that multiplies the rows.
 
@@ -115,6 +124,26 @@ def reusable(df: DataFrame) -> DataFrame:
     return df if _looks_small(df) else materialize(df)
 
 
+def _most_rows(df: DataFrame) -> int:
+    if df not in _counted:
+        _counted[df] = _find_most_rows(df)
+    return _counted[df]
+
+
+def _find_most_rows(df: DataFrame) -> int:
+    if _statistics(df).rowCount().isDefined():
+        return int(_statistics(df).rowCount().get())
+    source = df._jdf.queryExecution().optimizedPlan()
+    while source.nodeName() in _NEVER_ADD_ROWS:
+        source = source.child()
+    if source.stats().rowCount().isDefined():
+        return int(source.stats().rowCount().get())
+    is_parquet = source.nodeName() == "LogicalRelation" and source.relation().toString() == "parquet"
+    if is_parquet and len(files := df.inputFiles()) <= _MAX_FOOTERS:
+        return sum(parquet_rows(df.sparkSession, file) for file in files)
+    return df.count()
+
+
 def _looks_small(df: DataFrame) -> bool:
     """A free guess, for choices that leave all cores at work either way."""
     return estimated_rows(df) <= _small_input_rows(df)

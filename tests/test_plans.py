@@ -12,11 +12,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from gaugeline.operators.levels import exact_median
 from gaugeline.operators.rolling import running_count
 from gaugeline.plans.hot_keys import RANGE, HotKeys
 from gaugeline.plans.lookups import GROUP_LIMIT_SETTING, attach, split_oversized
 from gaugeline.plans.ranges import bounding_ranges, sorted_sample
-from gaugeline.plans.sizing import SMALL_INPUT_SETTING, estimated_rows
+from gaugeline.plans.sizing import SMALL_INPUT_SETTING, TASK_ROWS_SETTING, estimated_rows
 from gaugeline.queries import alerts, custom_windows, delivery, lateness, sensors, windows
 from gaugeline.streaming.batches import Batch
 from gaugeline.streaming.carried import CarriedState
@@ -167,6 +168,24 @@ def test_a_fold_shuffles_once_at_every_size(spark, stored_tables, any_layout):
     assert shuffles(custom_windows.custom_window_fold(spark, stored_tables)) == 1
 
 
+def test_window_medians_shuffle_once_and_store_nothing(spark, stored_tables):
+    result = custom_windows.custom_whole_window(spark, stored_tables)
+    assert shuffles(result) == 1
+    assert all("readings.parquet" in file for file in result.inputFiles())
+
+
+def test_medians_take_more_tasks_for_more_rows(skewed, configure):
+    configure({TASK_ROWS_SETTING: "4000", GROUP_LIMIT_SETTING: "10000"})
+    assert exact_median(skewed.where("key >= 0"), "key", "ts").rdd.getNumPartitions() >= ROWS * 2 // 3 // 4000
+
+
+def test_only_an_oversized_key_has_its_median_found_across_tasks(spark, skewed, configure):
+    configure({GROUP_LIMIT_SETTING: "10000"})
+    medians = exact_median(skewed, "key", "ts")
+    assert_same_rows(medians, skewed.groupBy("key").agg(F.count("*"), F.median("ts")))
+    assert_same_rows(spark.read.parquet(*medians.inputFiles()).select("key").distinct(), [(-1,)])
+
+
 @pytest.mark.parametrize(
     ("query", "most_scans", "most_shuffles"),
     [(alerts.jump_alerts, 2, 3), (windows.sliding_count_total, 3, 5), (windows.tumbling_count_window, 3, 5)],
