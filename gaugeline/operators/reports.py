@@ -13,8 +13,10 @@ from gaugeline.operators.routing import tag_watched_sensor
 from gaugeline.operators.scan import Scan
 from gaugeline.operators.sessions import END, MICROS_PER_SECOND, START, Sessions, session_summary
 from gaugeline.operators.time_windows import BOUNDS, Windows, window_measures
+from gaugeline.plans.hot_keys import RANGE
 from gaugeline.plans.lookups import attach
-from gaugeline.plans.sizing import reusable
+from gaugeline.plans.sizing import reusable, shuffle_by, tasks_needed
+from gaugeline.plans.sorting import ordered_window
 
 
 def alert_episodes(readings: DataFrame, gap: int, threshold: float = JUMP_THRESHOLD) -> DataFrame:
@@ -90,15 +92,22 @@ def sensor_health(readings: DataFrame, threshold: float = JUMP_THRESHOLD) -> Dat
         "n_out_of_order": M.count(ts < F.col("_ts")),
         "n_alerts": M.count(differs_by_more(temperature, "_temperature", threshold)),
     }
-    repeats = F.sum(F.when(is_complete, F.col("n_rows") - 1).otherwise(0)).alias("n_repeated")
-    names = list(measures)
+    ranged, _ = Scan("sensor_id", "seq", before=previous).apply_by_range(rows)
+    ranged, copies = ordered_window(ranged, ["sensor_id", RANGE, "ts", "temperature"], "seq")
+    # Only a sensor that was cut into ranges can have copies in other tasks, so only its readings are kept apart.
+    parts = (
+        ranged.withColumn("_is_first", is_complete & (F.row_number().over(copies) == 1))
+        .groupBy("sensor_id", RANGE, F.when(F.col(RANGE) > 0, F.struct(ts, temperature)).alias("_reading"))
+        .agg(F.count_if("_is_first").alias("_distinct"), *M.aggregates(measures))
+    )
+    if tasks := tasks_needed(rows):
+        parts = shuffle_by(parts, ["sensor_id", "_reading"], tasks)
+    names, totals = list(measures), M.aggregates(M.merged(measures))
     return (
-        Scan("sensor_id", "seq", before=previous)
-        .apply(rows)
-        .groupBy("sensor_id", ts, temperature)
-        .agg(*M.aggregates(measures))
+        parts.groupBy("sensor_id", "_reading")
+        .agg(F.max("_distinct").alias("_distinct"), *totals)
         .groupBy("sensor_id")
-        .agg(repeats, *M.aggregates(M.merged(measures)))
+        .agg(F.expr("sum(n_rows - n_incomplete - _distinct) AS n_repeated"), *totals)
         .select("sensor_id", *names[:3], "n_repeated", *names[3:])
     )
 

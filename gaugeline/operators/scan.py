@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import Names, as_names
 from gaugeline.functions.measures import Measures, aggregates, contributions, merged
 from gaugeline.plans.hot_keys import RANGE, HotKeys
+from gaugeline.plans.sizing import shuffle_by, tasks_needed
 from gaugeline.plans.sorting import GROUP_HASH, ordered_window
 
 _IS_ROW = "_is_row"
@@ -45,7 +46,8 @@ class Scan:
         """Add the measures to every row.
 
         ``seed`` holds the :meth:`final_values` of rows that came before ``df``. Pass ``hot`` to
-        share one sample between several scans with the same key and order.
+        share one sample between several scans with the same key and order. ``df`` is then neither
+        sampled nor counted, and the number of tasks is left to Spark.
         """
         return self.apply_by_range(df, seed, hot)[0].drop(RANGE, GROUP_HASH)
 
@@ -58,9 +60,10 @@ class Scan:
         """
         if df.isStreaming:
             raise TypeError("a stream needs state between batches: use gaugeline.streaming.ordered")
-        group, order = as_names(self.key), as_names(self.order)
+        group, order, tasks = as_names(self.key), as_names(self.order), None
         if hot is None:
-            hot = HotKeys.find(df, group, order)
+            tasks = tasks_needed(df)
+            hot = HotKeys.find(df, group, order, tasks=tasks)
         rows, lead_ins = df.withColumns(contributions(self.measures)), seed
         if hot:
             lead_ins = self._lead_ins(rows, seed, hot)
@@ -71,7 +74,7 @@ class Scan:
             order.append(_IS_ROW)
 
         # Partitioned by the group alone, the rows also suit a later aggregate by the key.
-        rows, window = ordered_window(rows.repartition(*group) if group else rows, group, order)
+        rows, window = ordered_window(shuffle_by(rows, group, tasks) if group else rows, group, order)
         between = window.rangeBetween if self.with_ties else window.rowsBetween
         through_row = between(Window.unboundedPreceding, Window.currentRow)
         ahead_of_row = window.rowsBetween(Window.unboundedPreceding, -1)

@@ -38,15 +38,18 @@ class HotKeys:
     cuts: Sequence[tuple[str, ...]] = ()
 
     @classmethod
-    def find(cls, df: DataFrame, key: Names, order: Names = None, ranges_per_partition: int = 16) -> "HotKeys":
+    def find(
+        cls, df: DataFrame, key: Names, order: Names = None, ranges_per_partition: int = 16, tasks: int | None = None
+    ) -> "HotKeys":
         """Find the keys with more than half a shuffle partition's share of the rows.
 
         There can be at most two per partition. Without ``key`` the whole frame is one hot key.
+        Pass ``tasks`` if the rows may go to more partitions than the session's shuffles have.
         """
         keys, order = as_names(key), as_names(order)
         if is_small(df, share=1 if keys else 1 / 3):
             return cls()
-        partitions = useful_partitions(df)
+        partitions = max(useful_partitions(df), tasks or 1)
         points = df.select(*order, _key_hash(keys).alias("_hash"))
         sample = sorted_sample(points, min(partitions * SAMPLES_PER_PARTITION, MAX_SAMPLE_SIZE))
         drawn = Counter(point[-1] for point in sample)

@@ -13,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gaugeline.operators.levels import exact_median
+from gaugeline.operators.reports import sensor_health
 from gaugeline.operators.rolling import running_count
 from gaugeline.plans.hot_keys import RANGE, HotKeys
 from gaugeline.plans.lookups import GROUP_LIMIT_SETTING, attach, split_oversized
@@ -55,6 +56,23 @@ def test_no_task_gets_a_hot_key_whole(skewed, key, order):
     assert busiest_share(running_count(skewed, key, order)) < 0.12
 
 
+@pytest.mark.parametrize("n_rows", [ROWS // 4, ROWS])
+def test_a_scan_gives_a_task_no_more_rows_as_its_input_grows(spark, spread_out, configure, n_rows):
+    configure({TASK_ROWS_SETTING: "5000"})
+    rows = spark.range(n_rows).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "id AS seq")
+    assert busiest_share(running_count(rows, "key", "seq")) * n_rows < 2 * 5000
+
+
+def test_sensor_health_bounds_its_tasks_and_finds_repeats_across_them(spark, spread_out, configure):
+    configure({TASK_ROWS_SETTING: "1000"})
+    sensor = "if(id % 2 = 0, 'hot', string(id % 400)) AS sensor_id"
+    temperature = "array(0D, double('NaN'), NULL, double('-0.0'), double('NaN'))[int(id div 4000)] AS temperature"
+    health = sensor_health(spark.range(20_000).selectExpr("id AS seq", sensor, "id % 4000 AS ts", temperature))
+    assert len(re.findall(r", 20\), REPARTITION_BY_NUM", plan_of(health))) == 2
+    others = [(str(number), 50, 10, 20, 20, 3, 0) for number in range(1, 400, 2)]
+    assert_same_rows(health, [("hot", 10_000, 2000, 4000, 4000, 3, 0), *others])
+
+
 def test_only_hot_keys_are_cut_into_ranges(skewed):
     ranged = HotKeys.find(skewed, "key", "seq").with_range(skewed)
     assert [row.key for row in ranged.where(F.col(RANGE) > 0).select("key").distinct().collect()] == [-1]
