@@ -237,11 +237,14 @@ def alert_in_event_time(
     is_usable = F.col("is_valid") & ingest.has_event_time()
 
     def alert(batch: Batch) -> None:
-        records = batch.hold(ingest.log_readings(continue_redeliveries(batch), "flag"))
+        parsed = ingest.log_readings(continue_redeliveries(batch), "flag")
+        # Only the quarantine still needs a payload.
+        records = batch.hold(parsed.withColumn("payload", F.when(~is_usable, F.col("payload"))))
         fresh = records.where("NOT is_redelivered")
         readings = fresh.where(is_usable).select("seq", "arrival_time", *READING_FIELDS)
-        due, late = continue_in_time_order(batch.step("waiting", readings), "ts", "seq", delay)
-        judged = batch.hold(continue_scan(batch.step("previous", due), rule.scan).withColumn("is_alert", rule.is_alert))
+        due, late = continue_in_time_order(batch.step("waiting", readings, is_held=True), "ts", "seq", delay)
+        with_previous = continue_scan(batch.step("previous", due, is_held=True), rule.scan, store_seed=True)
+        judged = batch.hold(with_previous.withColumn("is_alert", rule.is_alert))
         outputs = {
             "redelivered": records.where("is_redelivered").select("seq", *POSITION),
             QUARANTINE: fresh.where(~is_usable).select("seq", *POSITION, "payload"),

@@ -8,12 +8,14 @@ earlier batches wrote. When Spark runs a batch again after a failure, no row is
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from gaugeline.functions.columns import Names
+from gaugeline.plans.sizing import materialize
 from gaugeline.session import using_settings
 from gaugeline.sources import storage
 from gaugeline.sources.keyed_table import KeyedTable
@@ -38,8 +40,9 @@ class Batch:
     carried: CarriedState
     is_last: bool = False
     follows_end: bool = False
+    is_held: bool = False
     _writes: list[Callable[[], bool | None]] = field(default_factory=list)
-    _held: list[DataFrame] = field(default_factory=list)
+    _until_end: ExitStack = field(default_factory=ExitStack)
 
     @property
     def name(self) -> str:
@@ -54,11 +57,14 @@ class Batch:
     @cached_property
     def held_rows(self) -> DataFrame:
         """The rows, for operators that read them several times: parsed once, and counted."""
-        return self.hold(self.rows)
+        return self.rows if self.is_held else self.hold(self.rows)
 
-    def step(self, name: str, rows: DataFrame) -> "Batch":
-        """This batch with other ``rows`` and a state of its own, for a job that chains stateful operators."""
-        return replace(self, rows=rows, carried=self.carried.part(name))
+    def step(self, name: str, rows: DataFrame, is_held: bool = False) -> "Batch":
+        """This batch with other ``rows`` and a state of its own, for a job that chains stateful operators.
+
+        ``is_held`` says that the rows are merely picked from a held frame, so they are not cached a second time.
+        """
+        return replace(self, rows=rows, carried=self.carried.part(name), is_held=is_held)
 
     def carry(self, state: DataFrame) -> None:
         """Save ``state`` for the next batch, beside the stream's read position."""
@@ -92,20 +98,24 @@ class Batch:
         It is computed at once, so that the writes do not each compute it and its row count is known.
         """
         with using_settings(df.sparkSession, _CACHE_IN_FEW_PARTITIONS):
-            self._held.append(df.persist())
+            self._until_end.callback(df.persist().unpersist)
         _read_through(df)
         return df.select("*")
 
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute a frame into shared storage, until the batch ends.
+
+        A held frame's whole plan is repeated wherever it is read. A stored one is just a file scan.
+        """
+        return materialize(df, self._until_end.enter_context(storage.scratch_folder(df.sparkSession, "batch")))
+
     def run(self, handler: Callable[["Batch"], None]) -> None:
-        try:
+        with self._until_end:
             handler(self)
             outcomes = run_together(self.rows.sparkSession, self._writes)
             if all(outcome is False for outcome in outcomes):
                 # A retry had nothing left to write, but upstream state is saved only when read.
                 _read_through(self.rows)
-        finally:
-            for df in reversed(self._held):
-                df.unpersist()
 
     @property
     def _version(self) -> int:

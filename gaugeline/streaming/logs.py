@@ -17,6 +17,10 @@ def continue_redeliveries(batch: Batch) -> DataFrame:
 
     The state is the runs of offsets seen so far, so it grows with the gaps in the log and not with its records.
     """
+    if batch.is_last:
+        # The end of the input brings no deliveries, so the runs stand as they are.
+        batch.carry(batch.state)
+        return batch.rows.withColumn("is_redelivered", F.lit(False))
     batch.carry(delivery.offset_runs(batch.held_rows, batch.state))
     return delivery.flag_redelivered(batch.held_rows, batch.state)
 

@@ -22,19 +22,27 @@ from gaugeline.streaming.batches import Batch
 
 
 def continue_scan(
-    batch: Batch, scan: Scan, initial: Callable[[], DataFrame] | None = None, from_results: bool = False
+    batch: Batch,
+    scan: Scan,
+    initial: Callable[[], DataFrame] | None = None,
+    from_results: bool = False,
+    store_seed: bool = False,
 ) -> DataFrame:
     """The batch's rows with the measures of ``scan``. The state is a row per key; only the batch's keys are touched.
 
     ``initial`` supplies the state to begin with, and is called in the very first batch only.
     ``from_results`` carries each key's last result instead of aggregating again in any order, which
     sums of doubles need. It suits scans that have only ``so_far`` measures.
+    ``store_seed`` looks up the state of the batch's keys once, into shared storage, instead of at each of
+    its uses. That pays where the rows come from a long chain of steps.
     """
     keys, rows = as_names(scan.key), batch.held_rows
     schema = scan.final_values(rows).schema.toNullable().toDDL()
     seed = batch.keyed_state(keys, schema) if keys else batch.state
     if seed is None and initial:
         seed = initial()
+    if seed is not None and store_seed:
+        seed = batch.store(seed)
     results = scan.apply(rows, seed)
     if from_results:
         results = batch.hold(results)
@@ -52,20 +60,22 @@ def continue_in_time_order(batch: Batch, time: str, order: str, delay: int) -> t
     """Restore event-time order. Returns the rows that nothing can precede any more, and the late ones.
 
     A row is late if its ``time`` is more than ``delay`` below the largest before it. The state is the
-    rows that still wait, and one row without an ``order`` that holds the largest time.
+    rows that still wait, and one row without an ``order`` that holds the largest time. Both results are
+    picked from one held frame, so each row's watermark is looked up once.
     """
     waiting, moment = batch.state, F.col(time)
     rows = bounded_watermark(batch.held_rows, time, order, delay, waiting and waiting.where(F.col(order).isNull()))
-    is_late = F.coalesce(moment < F.col(WATERMARK), F.lit(False))
-    known = rows.where(~is_late).drop(WATERMARK)
     if waiting is not None:
-        known = known.unionByName(waiting)
+        rows = rows.unionByName(waiting, allowMissingColumns=True)
+    is_late = F.coalesce(moment < F.col(WATERMARK), F.lit(False))
+    rows = batch.hold(rows.withColumn("_is_late", is_late).drop(WATERMARK))
+    known = rows.where("NOT _is_late").drop("_is_late")
     (largest,) = known.agg(F.max(time)).first()
     is_due = F.lit(True) if batch.is_last or largest is None else moment <= largest - delay
     accepted = known.where(F.col(order).isNotNull())
     clock = known.sparkSession.range(1, numPartitions=1).select(F.lit(largest).cast("bigint").alias(time))
     batch.carry(accepted.where(~is_due).unionByName(clock, allowMissingColumns=True))
-    return accepted.where(is_due), rows.where(is_late).drop(WATERMARK)
+    return accepted.where(is_due), rows.where("_is_late").drop("_is_late")
 
 
 def continue_count_windows(batch: Batch, windows: CountWindows, aggregates: Aggregates) -> DataFrame:

@@ -62,6 +62,20 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def held(monkeypatch) -> list[tuple[int, str]]:
+    """The row count and the plan of every frame that a batch caches, in their order."""
+    hold, frames = batches.Batch.hold, []
+
+    def recording(batch, df):
+        kept = hold(batch, df)
+        frames.append((kept.count(), df._jdf.queryExecution().analyzed().toString()))
+        return kept
+
+    monkeypatch.setattr(batches.Batch, "hold", recording)
+    return frames
+
+
 @pytest.fixture
 def crashes(monkeypatch):
     """Fail the first batch after one of its writes, and the second after all of them."""

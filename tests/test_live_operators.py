@@ -147,3 +147,32 @@ def test_a_reading_is_judged_as_soon_as_none_can_precede_it(spark, tmp_path, out
     set_aside = read_output(spark, label_path(output, QUARANTINE), "log_offset BIGINT, payload BINARY")
     assert_same_rows(set_aside, [(2, b"junk")])
     assert_same_rows(read_output(spark, label_path(output, "late"), "ts BIGINT, temperature DOUBLE"), [(100, 9.0)])
+
+
+def test_alerting_caches_no_mere_selection_and_looks_up_its_sensors_once(spark, tmp_path, output, held):
+    log = records(*(b"s,%d,1" % ts for ts in range(200)))
+    topic = topic_of(tmp_path / "log", log[:100], log[100:])
+    topics.alert_in_event_time(spark, topic, replace(topic, name="alerts"), output)
+    # Each of the two batches is cached as delivered, as parsed, with its late rows marked, and as judged.
+    assert sum(rows >= 90 for rows, _ in held) == 2 * 4
+    assert not any("LeftSemi" in plan for _, plan in held)
+
+
+def test_alerting_keeps_its_state_through_odd_rows_and_an_end_of_input(spark, tmp_path, output):
+    # The corrupted payloads are made up for the test.
+    first, later = records(None, b"", b"s,-1,5", b",100,1", b"s,50,1"), records(b",101,30", first=5)
+    for landed in ([[], first + first[3:4]], [first[:1] + later]):
+        topic = topic_of(tmp_path / "log", *landed)
+        alerts = replace(topic, location=str(tmp_path / "alerts"), name="alerts")
+        topics.alert_in_event_time(spark, topic, alerts, output, end_of_input=True)
+    expected = [
+        (0, QUARANTINE, None, None),
+        (1, QUARANTINE, b"", None),
+        (2, QUARANTINE, b"s,-1,5", None),
+        (3, "judged", None, False),
+        (4, "late", None, None),
+        (3, "redelivered", None, None),
+        (0, "redelivered", None, None),
+        (5, "judged", None, True),
+    ]
+    assert_same_rows(read_output(spark, output, "seq BIGINT, label STRING, payload BINARY, is_alert BOOLEAN"), expected)

@@ -204,6 +204,19 @@ def test_a_batch_of_unknown_size_is_counted_once_and_uncached_afterwards(spark,
     assert counted == [2] and not rows.storageLevel.useMemory
 
 
+def test_a_stored_frame_is_removed_when_its_batch_fails(spark, tmp_path, output, monkeypatch):
+    def handle(batch):
+        assert_same_rows(batch.step("inner", batch.rows).store(batch.rows), [(0,), (1,)])
+        assert list(shared.iterdir())
+        raise RuntimeError("made-up crash")
+
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(batches.storage, "shared_root", lambda _: str(shared))
+    with pytest.raises(RuntimeError, match="made-up crash"):
+        batches.Batch(spark.range(2), 0, CarriedState(output)).run(handle)
+    assert not list(shared.iterdir())
+
+
 def test_history_is_read_at_the_first_start_only(spark, tmp_path, output):
     history = [(2, "f", "a,1,20"), (1, "f", "a,1,50"), (3, "f", "b,1,0")]
     stored = Lines(land(tmp_path / "archive", "file_lines", history))
