topic_idle_partition_counts: scan only rows that can move a window

Symptom: The search for idle partitions shuffled nearly every reading, with two running maxima per partition, so its cost was readings times partitions.
Evidence: Readings were grouped by their arrival to the microsecond, which left 858,002 marks of 949,211 deliveries, and each mark crossed three shuffles.
Fix: Round arrivals to a quarter of the idle time except where the exact value can decide who is idle, keep a partition's first row per slot and per event window, and compute these marks and the levels once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1182 -> 399 s, shuffle 0.67 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.60 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 285 -> 134 MB; at 6 GB of input CPU 6738 -> 1617 s, shuffle 5.27 -> 0.33 GB, spill 2.66 -> 0.00 GB, read 8.34 -> 9.62 GB, longest task 138 -> 33 s, peak JVM execution memory of a task 881 -> 608 MB; with hot keys, at 1 GB of input CPU 1116 -> 374 s, shuffle 0.67 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.60 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 285 -> 134 MB.

@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from gaugeline.functions import measures as M
+from gaugeline.functions.numeric import floor_to
 from gaugeline.operators.scan import Scan
 from gaugeline.plans.hot_keys import HotKeys
-from gaugeline.plans.lookups import group_limit
-from gaugeline.plans.ranges import NULL, array_constant, rank_among, sorted_rows
+from gaugeline.plans.lookups import attach, group_limit
+from gaugeline.plans.ranges import NULL, array_constant, is_among, rank_among, sorted_rows
 from gaugeline.plans.sizing import reusable
 
 WATERMARK = "watermark"
 
+_SLOT = "_slot"
+_SLOTS_PER_IDLE_TIME = 4
+_MICROS_PER_SECOND = 1_000_000
+
 
 def bounded_watermark(
     df: DataFrame, time: str, order: str, delay: int, seen: DataFrame | None = None
@@ -67,24 +72,37 @@ def slowest_partition_watermark(
 
 
 def active_partition_levels(
-    df: DataFrame, partition: str, time: str, arrival: str, order: str, idle: int, progress: DataFrame
+    df: DataFrame,
+    partition: str,
+    time: str,
+    arrival: str,
+    order: str,
+    idle: int,
+    progress: DataFrame,
+    keep: Callable[[DataFrame], DataFrame] = reusable,
 ) -> DataFrame:
     """Each ``time`` that all active partitions had reached after some row, with the ``order`` of the first such row.
 
     A partition is active once it is seen, while its latest ``arrival`` is at most ``idle`` seconds behind
     that of any other. ``progress`` has a row for every partition seen so far or in ``df``, with its largest
     ``time`` and ``arrival`` before ``df``. The partitions' names are collected, and each is two running maxima.
+    These run only over the rows that can raise a partition's ``time`` or change which partitions are active.
+    ``keep`` stores the intermediate results that are read more than once.
     """
     lanes = [lane for (lane,) in progress.select(partition).collect()]
-    marks = df.groupBy(partition, time, arrival).agg(F.min(order).alias(order))
-    marks = marks.unionByName(progress, allowMissingColumns=True).withColumn(arrival, F.unix_micros(arrival))
+    idle_micros = round(idle * _MICROS_PER_SECOND)
+    rows, seen = (frame.withColumn(arrival, F.unix_micros(arrival)) for frame in (df, progress))
+    rounded = _round_arrivals(rows, partition, arrival, order, idle_micros, seen, keep)
+    times = _first_arrivals(rows, [partition, time], order, None)
+    arrivals = _first_arrivals(rounded, [partition, arrival], order, None)
+    marks = keep(times.unionByName(arrivals, allowMissingColumns=True).unionByName(seen, allowMissingColumns=True))
     maxima = {
         f"_{name}_{place}": M.largest(F.when(F.col(partition) == lane, F.col(name)))
         for place, lane in enumerate(lanes or [None])
         for name in (time, arrival)
     }
-    scan = Scan(None, order, so_far={"_clock": M.largest(arrival), **maxima})
-    heard_since, names = F.col("_clock") - idle * 1_000_000, list(maxima)
+    scan = Scan(None, order, so_far={"_clock": M.largest(arrival), **maxima}, with_ties=True)
+    heard_since, names = F.col("_clock") - idle_micros, list(maxima)
     active = [F.when(F.col(heard) >= heard_since, F.col(reached)) for reached, heard in zip(names[::2], names[1::2])]
     scanned = scan.apply(marks, hot=HotKeys.find(df, None, order)).where(F.col(order).isNotNull())
     return scanned.groupBy(F.array_min(F.array(*active)).alias(time)).agg(F.min(order).alias(order))
@@ -118,6 +136,46 @@ def _first_arrivals(
     return arrivals.unionByName(seen.select(*group), allowMissingColumns=True)
 
 
+def _round_arrivals(
+    df: DataFrame,
+    partition: str,
+    arrival: str,
+    order: str,
+    idle_micros: int,
+    seen: DataFrame,
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Round ``arrival``, in microseconds, wherever that leaves the same partitions active after every row.
+
+    It is rounded down to slots that divide the idle time. That can hide that a partition is idle only while
+    its slot is exactly the idle time behind the newest, so the rows of such pairs of slots stay as they are.
+    """
+    slot_length = math.gcd(idle_micros, idle_micros // _SLOTS_PER_IDLE_TIME) or _MICROS_PER_SECOND
+    df, seen = (frame.withColumn(_SLOT, floor_to(arrival, slot_length)) for frame in (df, seen))
+    slots = keep(_first_arrivals(df, [partition, _SLOT], order, seen).where(F.col(_SLOT).isNotNull()))
+    undecided, limit = _undecided_slots(slots, partition, order, idle_micros), group_limit(df)
+    few = [slot for (slot,) in sorted_rows(undecided.limit(limit + 1))]
+    if len(few) > limit:
+        df = attach(df, undecided.distinct().withColumn("_is_exact", F.lit(True)), _SLOT, "left")
+    else:
+        df = df.withColumn("_is_exact", is_among(F.col(_SLOT), few, LongType()))
+    rounded = F.when(F.col("_is_exact"), F.col(arrival)).otherwise(F.col(_SLOT))
+    return df.withColumn(arrival, rounded).drop(_SLOT, "_is_exact")
+
+
+def _undecided_slots(slots: DataFrame, partition: str, order: str, idle_micros: int) -> DataFrame:
+    """Both slots of each pair, the idle time apart, whose later one began before a partition had left the earlier."""
+    from_the_top = Scan(partition, "_depth", before={"_left_at": M.smallest(order)})
+    slot = F.col(_SLOT)
+    visits = from_the_top.apply(slots.withColumn("_depth", -slot))
+    earlier = visits.select((slot + idle_micros).alias(_SLOT), "_left_at", F.isnull("_left_at").alias("_never_left"))
+    later = slots.select(_SLOT, order, F.isnull(order).alias("_carried_over"))
+    is_overtaken = F.min(order).isNotNull() & (F.bool_or("_never_left") | (F.max("_left_at") >= F.min(order)))
+    pairs = earlier.unionByName(later, allowMissingColumns=True).groupBy(_SLOT)
+    undecided = pairs.agg((is_overtaken | F.bool_or("_carried_over")).alias("_is_undecided")).where("_is_undecided")
+    return undecided.select(F.explode(F.array(slot - idle_micros, slot)).alias(_SLOT))
+
+
 def with_watermark(df: DataFrame, marks: DataFrame, time: str, order: str, delay: int) -> DataFrame:
     """Give each row the largest ``time`` among the marks before it, minus ``delay``.
 

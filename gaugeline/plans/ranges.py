@@ -58,6 +58,11 @@ def rank_among(value: Column, cuts: Sequence[str], data_type: DataType) -> Colum
     return F.greatest(found, F.bitwise_not(found), F.lit(0))
 
 
+def is_among(value: Column, values: Sequence[str], data_type: DataType) -> Column:
+    """Whether ``value`` is one of the sorted ``values``."""
+    return InternalFunction.array_binary_search(array_constant(values, data_type), value) >= 0
+
+
 def array_constant(values: Iterable[str], data_type: DataType) -> Column:
     """An array literal from JSON texts."""
     return F.from_json(F.lit(f"[{','.join(values)}]"), ArrayType(data_type), _EXACT_TIMES)

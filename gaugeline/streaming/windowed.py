@@ -84,7 +84,7 @@ def continue_counts_past_idle(
     known = lanes.state or own.limit(0)
     lanes.carry(own.unionByName(known).groupBy(partition).agg(*latest))
     before = known.unionByName(own.select(partition), allowMissingColumns=True).groupBy(partition).agg(*latest)
-    levels = batch.hold(active_partition_levels(rows, partition, _REACH, arrival, order, idle, before))
+    levels = batch.store(active_partition_levels(rows, partition, _REACH, arrival, order, idle, before, batch.hold))
 
     # The state's row without a window holds the watermark, and sorts ahead of all levels of this batch.
     state = batch.state

@@ -72,3 +72,16 @@ def emitted_counts(rows: Iterable[tuple], size: int, delay: int, lateness: int)
         results += [(end - size, end, seq, n, False) for end, n in counts.items() if watermark < end <= ts - delay]
         watermark = max(watermark, ts - delay)
     return results
+
+
+def active_partition_levels(rows: Iterable[tuple], idle: float, progress: Iterable[tuple]) -> list[tuple]:
+    """``rows`` are (seq, partition, time, arrival) and ``progress`` is (partition, time, arrival), in seconds."""
+    reached, heard, levels = {}, {}, {}
+    for seq, partition, *values in [*((None, *row) for row in progress), *rows]:
+        for largest, value in zip((reached, heard), values):
+            if value is not None:
+                largest[partition] = max(largest.get(partition, value), value)
+        active = [lane for lane in heard if lane is not None and heard[lane] >= max(heard.values()) - idle]
+        if seq is not None:
+            levels.setdefault(min((reached[lane] for lane in active if lane in reached), default=None), seq)
+    return list(levels.items())

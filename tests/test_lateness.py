@@ -5,7 +5,7 @@ import pytest
 from gaugeline.operators import lateness, watermarks
 from tests import by_hand, made_up
 from tests.comparing import assert_same_rows
-from tests.made_up import frame
+from tests.made_up import at, frame
 
 SCHEMA = "seq BIGINT, partition_id BIGINT, ts BIGINT"
 ROWS = [
@@ -66,3 +66,24 @@ def test_the_sweep_has_a_row_for_every_delay_even_without_input(spark):
     sweep = lateness.delay_sweep(in_order(spark, 199, 212, 198, 197, 201), "ts", "seq", 5, [0, 10, 13])
     assert_same_rows(sweep, [(0, 5, 3, 2), (10, 5, 2, 1), (13, 5, 0, 0)])
     assert_same_rows(lateness.delay_sweep(in_order(spark), "ts", "seq", 5, [0, 10]), [(0, 0, 0, 0), (10, 0, 0, 0)])
+
+
+@pytest.mark.parametrize("idle", [0, 3, 20])
+def test_partitions_fall_idle_at_the_exact_row(spark, any_layout, idle):
+    chance, clock, rows = random.Random(idle), -30.0, []
+    for seq in range(1500):
+        clock += chance.choices([0, 0.125, 0.5, idle, 45], [30, 90, 30, 1, 0.3])[0]
+        partition = chance.choices([0, 1, 2, 3, None], [60, 20, 2, 0.7, 1])[0]
+        lag = chance.choices([0, 1.25, idle, idle + 0.125], [20, 2, 2, 2])[0]
+        values = seq - 40 * (partition or 0) - chance.randrange(9), clock - lag
+        row = seq, partition, *(None if chance.random() < 0.02 else value for value in values)
+        rows += [row] * chance.choice([1, 1, 1, 2])
+    progress = [(0, -5, -26.375), (1, -70, -26.5 - idle), (2, None, None), (3, -200, -27), (None, None, None)]
+
+    def table(rows, schema):
+        return frame(spark, [(*row[:-1], None if row[-1] is None else at(row[-1])) for row in rows], schema)
+
+    df = table(rows, f"{SCHEMA}, arrival TIMESTAMP")
+    before = table(progress, "partition_id BIGINT, ts BIGINT, arrival TIMESTAMP")
+    levels = watermarks.active_partition_levels(df, "partition_id", "ts", "arrival", "seq", idle, before)
+    assert_same_rows(levels, by_hand.active_partition_levels(rows, idle, progress))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from gaugeline.operators.levels import exact_median
 from gaugeline.operators.reports import sensor_health
 from gaugeline.operators.rolling import running_count
+from gaugeline.operators.scan import Scan
+from gaugeline.operators.watermarks import active_partition_levels
 from gaugeline.plans.hot_keys import RANGE, HotKeys
 from gaugeline.plans.lookups import GROUP_LIMIT_SETTING, attach, split_oversized
 from gaugeline.plans.ranges import bounding_ranges, sorted_sample
@@ -230,3 +232,20 @@ def test_filters_and_projections_reach_the_scan(spark, stored_tables, configure)
     plan = plan_of(alerts.jump_alerts(spark, stored_tables))
     assert "PushedFilters: [IsNotNull(sensor_id)" in plan and "arrival_time" not in plan
     assert "payload" not in plan_of(delivery.delivery_audit(spark, stored_tables))
+
+
+def test_denser_partitions_add_no_rows_to_the_search_for_idle_ones(spark, monkeypatch):
+    apply, scanned = Scan.apply, Counter()
+
+    def counting(scan, df, **options):
+        scanned[per_second] += df.count()
+        return apply(scan, df, **options)
+
+    monkeypatch.setattr(Scan, "apply", counting)
+    progress = spark.range(2).selectExpr("id AS part", "0L AS ts", "timestamp_micros(0) AS arrival")
+    for per_second in (10, 100):
+        arrival = f"timestamp_micros(id * {1_000_000 // per_second}) AS arrival"
+        rows = spark.range(60 * per_second, 360 * per_second)
+        rows = rows.selectExpr("id AS seq", "id % 2 AS part", f"id div {per_second} AS ts", arrival)
+        active_partition_levels(rows, "part", "ts", "arrival", "seq", 20, progress)
+    assert scanned[100] == scanned[10] < 1000
