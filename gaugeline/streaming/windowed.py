@@ -119,6 +119,9 @@ def continue_window_folds(
 
     Rows come by rising ``time``. The state is that of the rules in each open window, not its members.
     """
+    if batch.is_last:
+        # The end of the input brings no members, and each open window was carried with its results so far.
+        return _close(batch, batch.state, F.lit(None)).drop(STATES)
     members, group = windows.assign(batch.held_rows, time), [*as_names(key), *BOUNDS]
     folded = fold_groups(members, group, [time, *as_names(tie_break)], member, rules, batch.state)
     return _close(batch, batch.hold(folded), _latest(batch.held_rows, time)).drop(STATES)

@@ -83,6 +83,23 @@ def test_folds_equal_their_table_form(spark, tmp_path, output, crashes, key):
     assert final_state(spark, output).isEmpty()
 
 
+def test_the_end_of_input_folds_no_window_again(spark, tmp_path, output, held):
+    odd = [(1, None, 0, 5.0, at(1)), (2, "s", 0, None, at(1)), (3, "s", 0, 5.0, None)]
+    rows = [*odd, (4, "s", 0, 10.0, at(2)), *[(5, "s", 0, 20.0, at(3))] * 2, (6, "", 0, 7.0, at(4))]
+    arguments = spark, land(tmp_path / "in", "readings", rows), output, Reduction(halfway), STEP_TRACKER
+    fleet.fold_windows(*arguments)
+    held.clear()
+    fleet.fold_windows(*arguments, end_of_input=True)
+    assert not held
+    expected = [("s", 0, 20, 17.5, 3, 10.0), ("", 0, 20, 7.0, 1, 0.0)]
+    assert_same_rows(spark.read.parquet(output).drop("batch"), expected)
+
+    for later in ([], [(7, "s", 0, 1.0, at(5))]):
+        land(tmp_path / "in", "readings", later)
+        fleet.fold_windows(*arguments, end_of_input=True)
+    assert_same_rows(spark.read.parquet(output).drop("batch"), [*expected, ("s", 0, 20, 1.0, 1, 0.0)])
+
+
 def test_whole_event_windows_close_once_across_crashes(spark, tmp_path, output, crashes):
     for rows in pieces(READINGS):
         source = land(tmp_path / "in", "readings", rows)
