@@ -22,7 +22,7 @@ from gaugeline.plans.sizing import spread_by
 
 STATES = "_states"
 
-_MEMBER = "_member"
+_MEMBER, _IS_STATE = "_member", "_is_state"
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,11 @@ def fold_groups(
     results = StructType.fromDDL(", ".join(rule.schema for rule in rules))
     schema = StructType([*rows.select(*group).schema.toNullable().add(STATES, state_type), *results])
     arrow_type = to_arrow_type(schema)
+    # Every member goes to Python beside an empty state, which costs far less as plain columns than as a struct.
+    state_fields = [
+        {f"_{rule.name}_{name}": (rule.name, name) for name in rule.dataType.names}
+        for rule in (state_type if states is not None else [])
+    ]
 
     def finished(key: tuple, own: list) -> tuple:
         return *key, tuple(own), *(value for rule, state in zip(rules, own) for value in rule.finish(state))
@@ -83,13 +88,14 @@ def fold_groups(
         current, own = None, []
         for chunk in chunks:
             members, done = python_values(chunk[_MEMBER]), []
-            is_state = python_values(chunk[STATES].is_valid())
+            is_state = python_values(chunk[_IS_STATE])
             for key, start, end in runs_of_equal_keys(chunk, group):
                 if key != current:
                     done += [finished(current, own)] if own else []
                     current, own = key, [None] * len(rules)
                 if is_state[start]:
-                    own, start = [tuple(state.values()) for state in chunk[STATES][start].as_py().values()], start + 1
+                    own = [tuple(chunk[flat][start].as_py() for flat in fields) for fields in state_fields]
+                    start += 1
                 own = [rule.extend(state, members[start:end]) for rule, state in zip(rules, own)]
             yield pa.RecordBatch.from_struct_array(pa.array(done, arrow_type))
         if own:
@@ -100,7 +106,8 @@ def fold_groups(
         # A state has no order value, which sorts it ahead of its group's members.
         rows = rows.unionByName(states.select(*group, STATES), allowMissingColumns=True)
     ordered = spread_by(rows, group).sortWithinPartitions(F.xxhash64(*group), *group, *order)
-    return ordered.select(*group, _MEMBER, STATES).mapInArrow(fold, schema)
+    saved = [F.col(STATES)[rule][name].alias(flat) for fields in state_fields for flat, (rule, name) in fields.items()]
+    return ordered.select(*group, _MEMBER, F.col(STATES).isNotNull().alias(_IS_STATE), *saved).mapInArrow(fold, schema)
 
 
 def runs_of_equal_keys(chunk: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, int, int]]:

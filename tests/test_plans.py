@@ -12,6 +12,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from gaugeline.operators.folds import STATES, fold_groups
 from gaugeline.operators.levels import exact_median
 from gaugeline.operators.reports import sensor_health
 from gaugeline.operators.rolling import running_count
@@ -188,6 +189,14 @@ def test_a_fold_shuffles_once_at_every_size(spark, stored_tables, any_layout):
     assert shuffles(custom_windows.custom_window_fold(spark, stored_tables)) == 1
 
 
+def test_a_fold_sends_no_struct_to_python(spark):
+    arguments = spark.range(4).selectExpr("id % 2 AS key", "id AS seq", "double(id) AS value"), "key", "seq", "value"
+    states = fold_groups(*arguments, [custom_windows.STEP_TRACKER])
+    resumed = fold_groups(*arguments, [custom_windows.STEP_TRACKER], states)
+    inputs = re.findall(r"MapInArrow fold\((.*?)\)", plan_of(resumed))
+    assert len(inputs) == 2 and not any(STATES in columns for columns in inputs)
+
+
 def test_window_medians_shuffle_once_and_store_nothing(spark, stored_tables):
     result = custom_windows.custom_whole_window(spark, stored_tables)
     assert shuffles(result) == 1

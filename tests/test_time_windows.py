@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import measures as M
 from gaugeline.operators import sessions, time_windows
-from gaugeline.operators.folds import Fold
+from gaugeline.operators.folds import STATES, Fold, Reduction, fold_groups
 from gaugeline.operators.levels import array_median, exact_median
 from gaugeline.operators.time_windows import Windows
 from gaugeline.operators.window_functions import (
@@ -109,6 +109,18 @@ def test_a_fold_overflows_alike_at_every_size(spark, n_rows):
     assert rows_of(result) == [(0, 20, made_up.INF)]
 
 
+def test_a_fold_resumes_from_null_and_nested_states(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    trail = Fold(([],), lambda state, value: ([*state[0], value],), tuple, "seen ARRAY<INT>", "seen ARRAY<INT>")
+    arguments = "key", "seq", "value", [Reduction(lambda first, _: first, "first INT"), trail]
+    schema = "key STRING, seq INT, value INT"
+    states = fold_groups(frame(spark, [(None, 1, None), ("a", 2, 5), ("b", 3, 6)], schema), *arguments)
+    later = frame(spark, [(None, 4, 7), ("a", 5, 8), ("a", 5, 8), ("", 6, 9)], schema)
+    expected = [(None, None, [None, 7]), ("a", 5, [5, 8, 8]), ("b", 6, [6]), ("", 9, [9])]
+    assert_same_rows(fold_groups(later, *arguments, states).drop(STATES), expected)
+    assert_same_rows(fold_groups(later.limit(0), *arguments, states), states)
+
+
 @pytest.mark.parametrize("kind", ["serial", "merged"])
 def test_an_accumulator_sees_its_members_in_order(readings, any_layout, kind):
     arguments = readings, "sensor_id", "arrival_time", Windows(40, 20), "seq", F.col("seq").cast("string")
